@@ -15,6 +15,9 @@ EXACT = "decimal(38,18)"
 # A sign, up to 20 digits, a point and up to 18 digits. Underscores may follow the first digit.
 _AMOUNT = r"^[+-]?(?=\.?[0-9])(?:[0-9]_*+){0,20}+(?:\._*+(?:[0-9]_*+){0,18}+)?\z"
 
+# Nearly every amount is of this form, which needs no trimming or rewriting.
+_PLAIN_AMOUNT = r"^[0-9]{1,20}+(?:\.[0-9]{0,18}+)?\z"
+
 
 def is_missing(text: Column) -> Column:
     """Whether no amount was given. White space alone is an amount, and an unreadable one."""
@@ -24,7 +27,8 @@ def is_missing(text: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """The exact value of a decimal text, or null if it is missing or unreadable."""
     trimmed = trim_space(text)
-    return F.when(trimmed.rlike(_AMOUNT), F.replace(trimmed, F.lit("_")).try_cast(EXACT))
+    plain = F.when(text.rlike(_PLAIN_AMOUNT), text).when(trimmed.rlike(_AMOUNT), F.replace(trimmed, F.lit("_")))
+    return plain.cast(EXACT)
 
 
 def parse_amount(text: Column) -> Column:

@@ -30,22 +30,15 @@ class Segmentation(NamedTuple):
     spreads: list[float]
     centres: list[list[float]]
 
-    def point(self) -> list[Column]:
+    def point(self) -> Column:
         """An account's coordinates. A trait that never varies counts as zero."""
         scaling = zip(TRAITS, self.means, self.spreads)
-        return [(F.log1p(trait) - mean) / spread if spread else F.lit(0.0) for trait, mean, spread in scaling]
-
-    def nearest(self) -> Column:
-        """An account's squared `distance` to the nearest centre, and that centre's `segment`."""
-        point, choices = self.point(), []
-        for segment, centre in enumerate(self.centres):
-            distance = sum((coordinate - middle) ** 2 for coordinate, middle in zip(point, centre))
-            choices.append(F.struct(distance.alias("distance"), F.lit(segment).alias("segment")))
-        return F.array_min(F.array(*choices))
+        return F.array(*((F.log1p(trait) - mean) / spread if spread else F.lit(0.0) for trait, mean, spread in scaling))
 
     def assign(self, accounts: DataFrame) -> DataFrame:
         """Add the `segment` of accounts that have the columns `TRAITS`."""
-        return accounts.withColumn("segment", self.nearest().segment)
+        located = accounts.withColumn("point", self.point())
+        return located.withColumn("segment", _nearest(self.centres).segment).drop("point")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store this segmentation in place of any earlier one."""
@@ -89,20 +82,32 @@ def fit(accounts: DataFrame, segments: int) -> Segmentation:
 
     scaling = Segmentation(means, spreads, [])
     with Scratch(accounts.sparkSession) as scratch:
-        weighted = scratch.stage(accounts.groupBy(*TRAITS).agg(F.count("*").alias("weight")))
-        ordered = weighted.repartition(math.ceil(count / _POINTS_PER_PARTITION), *TRAITS).sortWithinPartitions(*TRAITS)
-        points = ordered.select(array_to_vector(F.array(*scaling.point())).alias("features"), "weight")
-        model = KMeans(k=segments, seed=0, weightCol="weight", tol=0.01).fit(points)
+        points, distinct = scratch.stage_counted(accounts.groupBy(scaling.point().alias("point")).count())
+        if distinct <= segments:
+            return scaling._replace(centres=sorted(row.point for row in points.collect()))
+        ordered = points.repartition(math.ceil(distinct / _POINTS_PER_PARTITION), "point").sortWithinPartitions("point")
+        # With fewer seeding steps than centres, a small input can leave Spark short of seeds.
+        k_means = KMeans(k=segments, seed=0, weightCol="count", initSteps=segments, tol=0.02)
+        model = k_means.fit(ordered.withColumn("features", array_to_vector("point")))
         centres = sorted(centre.round(_PLACES).tolist() for centre in model.clusterCenters())
-        return _use_every_segment(scaling._replace(centres=centres), weighted, segments)
+        return scaling._replace(centres=_all_in_use(centres, points))
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The squared `distance` from the column `point` to the nearest centre, and that centre's `segment`."""
+    choices = []
+    for segment, centre in enumerate(centres):
+        distance = sum((F.col("point")[axis] - middle) ** 2 for axis, middle in enumerate(centre))
+        choices.append(F.struct(distance.alias("distance"), F.lit(segment).alias("segment")))
+    return F.array_min(F.array(*choices))
 
 
-def _use_every_segment(found: Segmentation, accounts: DataFrame, segments: int) -> Segmentation:
-    """K-means can leave a segment empty. Restart each such segment from the worst-fitting account."""
+def _all_in_use(centres: list[list[float]], points: DataFrame) -> list[list[float]]:
+    """K-means can leave a centre without points. Move each such centre to the worst-fitting point."""
+    wanted = len(centres)
     while True:
-        fits = accounts.select(found.nearest().alias("nearest"), F.array(*found.point()).alias("point"))
-        worst = dict(fits.groupBy("nearest.segment").agg(F.max(F.struct("nearest.distance", "point"))).collect())
-        distance, point = max(worst.values())
-        if len(worst) == segments or not distance:
-            return found
-        found = found._replace(centres=sorted([*(found.centres[segment] for segment in worst), point]))
+        fits = points.withColumn("nearest", _nearest(centres)).groupBy("nearest.segment")
+        worst = dict(fits.agg(F.max(F.struct("nearest.distance", "point"))).collect())
+        if len(worst) == wanted:
+            return centres
+        centres = sorted([*(centres[segment] for segment in worst), max(worst.values()).point])

@@ -4,6 +4,8 @@
 them shuffles, so they serve batches and streams alike.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ CLAIMS = ("dispute", "resolve", "chargeback")
 REASONS = ("bad_key", "bad_amount", "unknown_type")
 
 
+@cache
 def is_kind(*kinds: str) -> Column:
     """Whether a row is of one of the given kinds."""
     return F.col("kind").isin(*kinds)
@@ -40,14 +43,21 @@ def check(raw: DataFrame) -> DataFrame:
 
     `raw` has `type` and `amount` as text, and `client` and `tx` as numbers.
     """
+    kind, parsed, reason = _check_columns()
+    return evaluate_once(raw, kind=kind, parsed=parsed).withColumn("reason", reason)
+
+
+@cache
+def _check_columns() -> tuple[Column, Column, Column]:
     valid_keys = F.coalesce((F.col("client") >= 0) & (F.col("tx") >= 0), F.lit(False))
     reason = (
         F.when(~valid_keys, "bad_key")
         .when(F.col("parsed").isNull(), "bad_amount")
         .when(F.col("kind").isNull() | ~is_kind(*KINDS), "unknown_type")
     )
-    parsed = evaluate_once(raw, kind=trim_space(F.col("type")), parsed=money.parse_amount(F.col("amount")))
-    return parsed.withColumn("reason", reason)
+    sent = F.col("type")
+    kind = F.when(sent.isin(*KINDS), sent).otherwise(trim_space(sent))
+    return kind, money.parse_amount(F.col("amount")), reason
 
 
 def recover_aliases(checked: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -64,6 +74,7 @@ def recover_aliases(checked: DataFrame, aliases: DataFrame) -> DataFrame:
     return checked.where(~misspelt).withColumn("recovered", F.lit(False)).unionByName(looked_up)
 
 
+@cache
 def booked_amount() -> Column:
     """What the ledger books for a checked row. A claim's own amount is never used."""
     parsed = F.col("parsed")

@@ -20,11 +20,12 @@ over each transaction id, and the withdrawals are then decided against the funds
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import MONEY, or_zero
+from tallyhouse.functions.money import MONEY
 from tallyhouse.operators import payouts
 from tallyhouse.operators.cleansing import CLAIMS, TRANSFERS, deliveries, is_kind
 from tallyhouse.operators.holds import FEED_ORDER, STANDARD_HOLD, Hold, hold_micros, hold_withdrawals
@@ -45,9 +46,44 @@ CLAIM_ORDER = ("effective_at", "seq")
 
 # Rows that stand in for earlier runs sort ahead of the new rows by era, and among themselves by id.
 _ERA, _TIEBREAK = "era", "tiebreak"
-_EARLIER_TRANSFER, _EARLIER_DISPUTE, _OPENING, _NEW = range(4)
+_EARLIER_DEPOSIT, _EARLIER_WITHDRAWAL, _EARLIER_DISPUTE, _OPENING, _NEW = range(5)
+
+# `deposit` is the one already credited under the row's id, and `disputed` says whether it is held.
+_CLAIM_OUTCOME = """
+    CASE
+        WHEN kind IN ('withdraw', 'opening') THEN NULL
+        WHEN opened_by IS NULL OR place < opened_by THEN 'no_account'
+        WHEN kind = 'deposit' THEN CASE
+            WHEN place > locked_by THEN 'account_locked'
+            WHEN deposit IS NOT NULL THEN 'duplicate_tx'
+            WHEN amount <= 0 THEN 'non_positive_amount'
+            ELSE 'applied'
+        END
+        WHEN kind = 'dispute' THEN CASE
+            WHEN deposit IS NULL THEN 'unknown_deposit'
+            WHEN disputed THEN 'already_disputed'
+            ELSE 'applied'
+        END
+        WHEN deposit IS NOT NULL AND disputed THEN 'applied'
+        ELSE 'not_disputed'
+    END
+"""
+
+# `locked` is null until the account is opened, and `verdict` is that of the payout scan.
+_OUTCOME = f"""
+    CASE
+        WHEN kind != 'withdraw' THEN outcome
+        WHEN locked IS NULL THEN 'no_account'
+        WHEN locked THEN 'account_locked'
+        WHEN verdict = {DUPLICATE} THEN 'duplicate_tx'
+        WHEN amount <= 0 THEN 'non_positive_amount'
+        WHEN verdict = {PAID} THEN 'applied'
+        ELSE 'insufficient_funds'
+    END
+"""
 
 
+@cache
 def applied(*kinds: str) -> Column:
     """Whether a journal row took effect, and is of one of the kinds if any are given."""
     took_effect = F.col("outcome") == "applied"
@@ -59,12 +95,14 @@ def has_account() -> Column:
     return F.col("outcome") != "no_account"
 
 
+@cache
 def available_change() -> Column:
     """What a journal row added to the available funds; null for a kind that leaves them alone."""
     moved = F.col("moved")
     return F.when(is_kind("deposit", "resolve"), moved).when(is_kind("withdraw", "dispute"), -moved)
 
 
+@cache
 def held_change() -> Column:
     """What a journal row added to the held funds; null for a kind that leaves them alone."""
     moved = F.col("moved")
@@ -104,7 +142,7 @@ def replay(
         entries = _decide_withdrawals(_decide_claims(part, timeline), timeline)
         return entries.where(~is_kind("opening")).select(*columns, "pos", "outcome", "moved", *BALANCES)
 
-    return per_key(rows, account, order, decide, distinct=True, census=census)
+    return per_key(rows, account, order, decide, distinct=True, census=census, first_within=["tx"])
 
 
 def feed_journal(feed: DataFrame, hold: Hold = STANDARD_HOLD) -> DataFrame:
@@ -126,7 +164,7 @@ def claims_journal(feed: DataFrame, withdrawals: bool = False) -> DataFrame:
         return _decide_claims(part, timeline).select(*clean.columns, "outcome", "moved", "deposit")
 
     wanted = clean if withdrawals else clean.where(~is_kind("withdraw"))
-    return per_key(wanted, ["client"], CLAIM_ORDER, decide, distinct=True, census=feed)
+    return per_key(wanted, ["client"], CLAIM_ORDER, decide, distinct=True, census=feed, first_within=["tx"])
 
 
 def journals_by_hold(feed: DataFrame, holds: Mapping[str | int, Hold]) -> DataFrame:
@@ -137,7 +175,7 @@ def journals_by_hold(feed: DataFrame, holds: Mapping[str | int, Hold]) -> DataFr
     settings = F.explode(F.create_map(*(part for key, hold in holds.items() for part in (F.lit(key), hold_micros(hold)))))
     settings = settings.alias("setting", "hold")
     clean = deliveries(feed).drop("received_at", "partner_id")
-    claims = per_key(clean, ["client"], ["ts", "seq"], _decide_claims, distinct=True, census=feed)
+    claims = per_key(clean, ["client"], ["ts", "seq"], _decide_claims, distinct=True, census=feed, first_within=["tx"])
     held = hold_withdrawals(claims.select("*", settings), F.col("hold")).drop("ts", "effective_at", "hold")
     return per_key(held, ["client", "setting"], FEED_ORDER, _decide_withdrawals, census=feed.select("client", settings))
 
@@ -171,86 +209,59 @@ def _decide_claims(rows: DataFrame, timeline: Timeline) -> DataFrame:
     was a dispute. The lock is found as if it blocked nothing, which is sound: the first chargeback
     names a deposit that came before it.
     """
-    place, amount = timeline.place, F.col("amount")
-    positive = amount > 0
+    columns, place = rows.columns, timeline.place.alias("place")
     rows = timeline.accumulate(
         rows,
         "tx",
-        deposit=first(F.when(is_kind("deposit") & positive, F.struct(place.alias("place"), amount))).before(),
-        claim=latest(F.when(is_kind(*CLAIMS), F.struct(place.alias("place"), "kind"))).before(),
-        tries=count(is_kind("withdraw") & positive).before(),
+        candidate=first(F.when(F.expr("kind = 'deposit' AND amount > 0"), F.struct(place, "amount"))).before(),
+        claim=latest(F.when(is_kind(*CLAIMS), F.struct(place, "kind"))).before(),
+        tries=count(F.expr("kind = 'withdraw' AND amount > 0")).before(),
     )
-    if _ERA in timeline.order:
+    if _ERA in columns:
         rows = rows.where(F.col(_ERA) >= _OPENING)
 
-    disputed = (F.col("claim.kind") == "dispute") & (F.col("claim.place") > F.col("deposit.place"))
-    rows = rows.withColumns({"disputed": disputed, "retry": F.col("tries") > 0}).drop("claim", "tries")
     rows = timeline.earliest(
-        rows,
+        rows.withColumn("disputed", F.expr("claim.kind = 'dispute' AND claim.place > candidate.place")),
         opened_by=is_kind("deposit", "opening"),
-        locked_by=(is_kind("chargeback") & F.col("disputed")) | _opening_value(rows, "locked"),
+        locked_by=F.expr(f"(kind = 'chargeback' AND disputed) OR {_stored(columns, 'locked')}"),
     )
-
-    def after_lock(where: Column) -> Column:
-        return F.coalesce(where > F.col("locked_by"), F.lit(False))
-
-    rows = rows.withColumn("deposit", F.when(~after_lock(F.col("deposit.place")), F.col("deposit")))
-    credited = F.col("deposit").isNotNull()
-    disputed = credited & F.col("disputed")
-    outcome = (
-        F.when(is_kind("withdraw", "opening"), None)
-        .when(F.col("opened_by").isNull() | (place < F.col("opened_by")), "no_account")
-        .when(is_kind("deposit") & after_lock(place), "account_locked")
-        .when(is_kind("deposit") & credited, "duplicate_tx")
-        .when(is_kind("deposit"), F.when(positive, "applied").otherwise("non_positive_amount"))
-        .when(is_kind("dispute") & disputed, "already_disputed")
-        .when(is_kind("dispute"), F.when(credited, "applied").otherwise("unknown_deposit"))
-        .when(disputed, "applied")
-        .otherwise("not_disputed")
+    rows = rows.withColumns(
+        {"place": place, "deposit": F.expr("if(candidate.place > locked_by, NULL, candidate)"), "retry": F.expr("tries > 0")}
     )
-    moved = F.when(applied("deposit"), amount).when(applied(), F.col("deposit.amount"))
-    decided = rows.withColumn("outcome", outcome).withColumn("moved", or_zero(moved))
-    return decided.drop("disputed", "opened_by", "locked_by")
+    moved = f"CAST(if(outcome = 'applied', coalesce(deposit.amount, amount), 0) AS {MONEY}) AS moved"
+    return rows.withColumn("outcome", F.expr(_CLAIM_OUTCOME)).selectExpr(*columns, "outcome", moved, "deposit", "retry")
 
 
 def _decide_withdrawals(rows: DataFrame, timeline: Timeline) -> DataFrame:
     """Complete a journal whose other rows have `outcome` and `moved`, and whose withdrawals `retry`."""
-    moved, amount = F.col("moved"), F.col("amount")
+    columns = [name for name in rows.columns if name not in ("deposit", "opening")]
+    available, held, locked = (F.expr(_stored(rows.columns, name)) for name in ("available", "held", "locked"))
     rows = timeline.accumulate(
-        rows.drop("deposit"),
-        pos=count(~is_kind("opening")),
+        rows,
+        pos=count(F.expr("kind != 'opening'")),
         openings=count(is_kind("deposit", "opening")),
-        locks=count(applied("chargeback") | _opening_value(rows, "locked")),
-        funds=total(F.coalesce(available_change(), _opening_value(rows, "available"))),
-        held=total(F.coalesce(held_change(), _opening_value(rows, "held"))),
+        locks=count(applied("chargeback") | locked),
+        funds=total(F.coalesce(available_change(), available)),
+        held=total(F.coalesce(held_change(), held)),
+    ).selectExpr(
+        *columns,
+        *("pos", "funds", "held"),
+        "if(openings > 0, locks > 0, NULL) AS locked",
+        "kind = 'withdraw' AND locks = 0 AS request",
     )
-    locked = F.col("locks") > 0
-    rows = rows.withColumns({"locked": F.when(F.col("openings") > 0, locked), "request": is_kind("withdraw") & ~locked})
-    rows = payouts.decide(rows.drop("openings", "locks", "opening"), timeline)
-
-    opened, paid = F.col("locked").isNotNull(), F.col("verdict") == PAID
-    withdrawal_outcome = (
-        F.when(~opened, "no_account")
-        .when(F.col("locked"), "account_locked")
-        .when(F.col("verdict") == DUPLICATE, "duplicate_tx")
-        .when(amount <= 0, "non_positive_amount")
-        .when(paid, "applied")
-        .otherwise("insufficient_funds")
-    )
-    return rows.withColumns(
+    funds = {"available": "available", "held": "held", "total": "available + held"}
+    return payouts.decide(rows, timeline).withColumns(
         {
-            "outcome": F.when(is_kind("withdraw"), withdrawal_outcome).otherwise(F.col("outcome")),
-            "moved": F.when(paid, amount).otherwise(moved),
-            "available": F.when(opened, F.col("available")).cast(MONEY),
-            "held": F.when(opened, F.col("held")).cast(MONEY),
-            "total": F.when(opened, F.col("available") + F.col("held")).cast(MONEY),
+            "outcome": F.expr(_OUTCOME),
+            "moved": F.expr(f"if(verdict = {PAID}, amount, moved)"),
+            **{name: F.expr(f"CAST(nvl2(locked, {value}, NULL) AS {MONEY})") for name, value in funds.items()},
         }
-    ).drop("verdict")
+    )
 
 
-def _opening_value(rows: DataFrame, name: str) -> Column:
-    """One of the balances on an account's opening row; null on every other row."""
-    return F.col(f"opening.{name}") if "opening" in rows.columns else F.lit(None)
+def _stored(columns: Sequence[str], balance: str) -> str:
+    """SQL for one of the balances on an account's opening row, which is null on every other row."""
+    return f"opening.{balance}" if "opening" in columns else "NULL"
 
 
 def _with_opening(rows: DataFrame, account: Sequence[str], opening: Opening) -> DataFrame:
@@ -271,11 +282,12 @@ def _remembered_ids(journal: DataFrame, account: Sequence[str]) -> DataFrame:
     """The applied deposits and withdrawals of a journal, and a dispute for each one still open."""
     subject = F.when(is_kind(*TRANSFERS), F.col("kind")).otherwise("dispute")
     standing = F.sum(F.when(is_kind("resolve", "chargeback"), -1).otherwise(1)) > 0
+    era = F.when(is_kind("deposit"), _EARLIER_DEPOSIT).when(is_kind("withdraw"), _EARLIER_WITHDRAWAL)
     return (
         journal.where(applied())
         .groupBy(*account, "tx", subject.alias("subject"))
         .agg(F.max("amount").alias("amount"), standing.alias("standing"))
         .where("standing")
         .select(*account, "tx", "amount", F.col("subject").alias("kind"))
-        .withColumn(_ERA, F.when(is_kind("dispute"), _EARLIER_DISPUTE).otherwise(_EARLIER_TRANSFER))
+        .withColumn(_ERA, era.otherwise(_EARLIER_DISPUTE))
     )

@@ -5,10 +5,11 @@ smaller one through. This scan over Arrow batches keeps that running sum, in exa
 """
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 NO_REQUEST, PAID, REFUSED, DUPLICATE = range(4)
@@ -17,20 +18,25 @@ NO_REQUEST, PAID, REFUSED, DUPLICATE = range(4)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def scan_requests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Append to each row its `verdict` and `spent`, the sum paid out so far.
+def scan_requests(batches: Iterable[pa.RecordBatch], group: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Append to each row its `verdict` and `spent`, the sum that its group has paid out so far.
 
-    Rows arrive in order, with `restart` set on the first row of each account or slice. `request`
-    marks a withdrawal to decide, `retry` one whose `tx` was requested before, and `funds` is what
-    would be available if nothing had been paid out since the restart.
+    Rows arrive in order, one account or slice after another, told apart by the columns `group`.
+    `request` marks a withdrawal to decide, `retry` one whose `tx` was requested before, and `funds`
+    is what would be available if the group had paid out nothing.
     """
-    spent, unpaid = 0, set()
-    for batch in batches:
-        matters = _flags(batch["request"]) | _flags(batch["restart"])
-        steps = batch.select(["restart", "request", "retry", "tx", "amount", "funds"]).filter(matters)
+    spent, unpaid, last_key = 0, set(), None
+    for batch in filter(len, batches):
+        keys = batch.select(group)
+        restarts = _starts_of_groups(keys, last_key)
+        last_key = keys[-1:].to_pylist()
+        matters = restarts | _flags(batch["request"])
+        steps = batch.select(["request", "retry", "tx", "amount", "funds"]).filter(matters)
         verdicts, totals = [], [spent]
         for restart, request, retry, tx, amount, funds in zip(
-            *(_flags(steps[name]).tolist() for name in ("restart", "request", "retry")),
+            restarts[matters].tolist(),
+            _flags(steps["request"]).tolist(),
+            _flags(steps["retry"]).tolist(),
             steps["tx"].fill_null(0).to_numpy().tolist(),
             _units(steps["amount"]),
             _units(steps["funds"]),
@@ -57,6 +63,11 @@ def scan_requests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.append_column("verdict", pa.array(every_verdict)).append_column("spent", every_total)
 
 
+def _starts_of_groups(keys: pa.RecordBatch, last_key: list[dict] | None) -> np.ndarray:
+    changes = np.any([_flags(pc.not_equal(column[1:], column[:-1])) for column in keys.columns], axis=0)
+    return np.concatenate([[keys[:1].to_pylist() != last_key], changes])
+
+
 def _flags(column: pa.BooleanArray) -> np.ndarray:
     return column.fill_null(False).to_numpy(zero_copy_only=False)
 

@@ -11,6 +11,7 @@ slice decides the same whatever came before it.
 
 from collections import defaultdict
 from decimal import Decimal, localcontext
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -56,10 +57,8 @@ def decide(rows: DataFrame, timeline: Timeline) -> DataFrame:
 
 
 def _scan(rows: DataFrame, timeline: Timeline) -> DataFrame:
-    marked = rows.withColumn("restart", F.row_number().over(timeline.window()) == 1)
-    schema = StructType([*marked.schema, StructField("verdict", ByteType()), StructField("spent", _SUM)])
-    ordered = marked.sortWithinPartitions(*timeline.group, *timeline.order)
-    return ordered.mapInArrow(scan_requests, schema).drop("restart")
+    schema = StructType([*rows.schema, StructField("verdict", ByteType()), StructField("spent", _SUM)])
+    return timeline.in_order(rows).mapInArrow(partial(scan_requests, group=timeline.group), schema)
 
 
 def _settle_slices(rows: DataFrame, timeline: SlicedTimeline) -> tuple[DataFrame, DataFrame]:

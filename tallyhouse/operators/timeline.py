@@ -10,6 +10,8 @@ add up to. Both ways give the same exact result, so the choice affects speed onl
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property, reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
@@ -98,14 +100,14 @@ def latest(value: Column) -> Running:
 
 
 class Timeline:
-    """Ordered operations on keys that each fit in a task."""
+    """Ordered operations on keys that each fit in a task, for rows that are partitioned by key."""
 
     def __init__(self, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = list(order)
         self.group = list(keys)
 
-    @property
+    @cached_property
     def place(self) -> Column:
         """A row's position among the rows of its key, as one comparable value."""
         return F.struct(*self.order)
@@ -124,6 +126,16 @@ class Timeline:
         whole_key = Window.partitionBy(*self.keys)
         return rows.withColumns({name: self._earliest(met).over(whole_key) for name, met in conditions.items()})
 
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        """The rows with each `group` together in one task and in order, for a scan in Python."""
+        return rows.sortWithinPartitions(*self.group, *self.order)
+
+    def drop_copies(self, rows: DataFrame, *within: str) -> DataFrame:
+        """Keep one row per place. Sorted as the next window needs them anyway, copies are neighbours."""
+        window = self.window(*within)
+        is_copy = reduce(and_, (F.lag(name).over(window).eqNullSafe(F.col(name)) for name in self.order))
+        return rows.withColumn("is_copy", is_copy).where("NOT is_copy").drop("is_copy")
+
     def reorder(self, rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, "Timeline"]:
         """The same rows, and a timeline that takes each key's rows in another order."""
         return rows, Timeline(self.keys, order)
@@ -149,6 +161,9 @@ class SlicedTimeline(Timeline):
         """Give each row its slice, so that slices are of about equal size and rise with the order."""
         return rows.repartitionByRange(self.slices, *self.keys, *self.order).withColumn(SLICE, F.spark_partition_id())
 
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        return super().in_order(rows.repartitionById(self.slices, F.col(SLICE)))
+
     def reorder(self, rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Timeline]:
         other = SlicedTimeline(self.keys, order, self.slices, self.scratch)
         return other.cut(self.scratch.stage(rows)), other
@@ -189,18 +204,21 @@ def per_key(
     work: Callable[[DataFrame, Timeline], DataFrame],
     distinct: bool = False,
     census: DataFrame | None = None,
+    first_within: Sequence[str] = (),
 ) -> DataFrame:
     """Apply `work` to the rows of ordinary keys and of busy keys, each with its kind of timeline.
 
-    `order` must tell apart the rows of a key; with `distinct`, exact copies are dropped first.
+    `order` must tell apart the rows of a key; with `distinct`, exact copies are dropped first. That
+    takes no sort of its own if `first_within` is the `within` of the first aggregates in `work`.
+
     Key sizes are estimated right away from `census`: any table that is cheap to read and has the
     key columns with about as many rows per key. Without one, `rows` are staged and serve as it.
     """
     spark = rows.sparkSession
 
     def on_whole_keys(part: DataFrame) -> DataFrame:
-        together = part.repartition(*keys)
-        return work(together.distinct() if distinct else together, Timeline(keys, order))
+        together, whole = part.repartition(*keys), Timeline(keys, order)
+        return work(whole.drop_copies(together, *first_within) if distinct else together, whole)
 
     if input_bytes(rows if census is None else census) < _min_slice_rows(spark) * _BYTES_PER_ROW:
         return on_whole_keys(rows)

@@ -1,35 +1,32 @@
-"""Listing of folders through Hadoop, so that every path Spark can read works here too."""
+"""Folders as Hadoop sees them, so that every path Spark can read works here too."""
 
 from pyspark.sql import SparkSession
 
 
-def hadoop_path(spark: SparkSession, path: str):
-    """The Hadoop file system that serves a path, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+class Folder:
+    """A folder on any of the cluster's file systems. It need not exist yet."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        self.location = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self.file_system = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """A path as a full URI, with the scheme of the file system that Spark would use for it."""
-    file_system, location = hadoop_path(spark, path)
-    return file_system.makeQualified(location).toUri().toString()
+    @property
+    def uri(self) -> str:
+        """The full URI, with the scheme of the file system that serves the folder."""
+        return self.file_system.makeQualified(self.location).toUri().toASCIIString()
 
+    def make(self) -> "Folder":
+        """Create the folder and its parents, unless it is there already."""
+        self.file_system.mkdirs(self.location)
+        return self
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at a path."""
-    file_system, location = hadoop_path(spark, path)
-    return file_system.exists(location)
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder at a path below this one."""
+        return self.file_system.exists(self.location.suffix(f"/{name}"))
 
-
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless it is there already."""
-    file_system, location = hadoop_path(spark, path)
-    file_system.mkdirs(location)
-
-
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
-    file_system, location = hadoop_path(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    def names(self) -> list[str]:
+        """The sorted names in the folder; none if it does not exist."""
+        if not self.file_system.exists(self.location):
+            return []
+        return sorted(status.getPath().getName() for status in self.file_system.listStatus(self.location))

@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.filesystem import hadoop_path
+from tallyhouse.sources.filesystem import Folder
 
 
 class Scratch:
@@ -22,9 +22,8 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self.path = f"{_shared_root(spark)}/tallyhouse-{uuid.uuid4().hex}"
-        self._file_system, self._location = hadoop_path(spark, self.path)
-        self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
+        self._made = Folder(spark, self.path).make()
+        self._made.file_system.deleteOnExit(self._made.location)
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and return them as a scan of a table in this folder."""
@@ -42,8 +41,8 @@ class Scratch:
         return self
 
     def __exit__(self, *failure) -> None:
-        self._file_system.cancelDeleteOnExit(self._location)
-        self._file_system.delete(self._location, True)
+        self._made.file_system.cancelDeleteOnExit(self._made.location)
+        self._made.file_system.delete(self._made.location, True)
 
 
 def stage(rows: DataFrame) -> DataFrame:

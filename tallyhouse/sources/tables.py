@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources import filesystem
+from tallyhouse.sources.filesystem import Folder
 
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)-\w+")
 
@@ -25,27 +25,25 @@ class Table:
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
+        self._folder = Folder(spark, path)
         self._finished: set[str] = set()
         self._schema = None
 
     def commits(self, before: int | None = None) -> dict[int, str]:
         """The folders of the finished commits by rising number, optionally only below `before`."""
         found = {}
-        for name in filesystem.children(self.spark, self.path):
+        for name in self._folder.names():
             match = _COMMIT_FOLDER.match(name)
-            if match and (name in self._finished or filesystem.exists(self.spark, f"{self.path}/{name}/_SUCCESS")):
+            if match and (name in self._finished or self._folder.has(f"{name}/_SUCCESS")):
                 self._finished.add(name)
                 found.setdefault(int(match[1]), f"{self.path}/{name}")
         return {number: found[number] for number in sorted(found) if before is None or number < before}
 
-    def next_number(self) -> int:
-        """The number after that of the last finished commit."""
-        return max(self.commits(), default=-1) + 1
-
     def commit(self, rows: DataFrame, number: int | None = None, label: str = "") -> str:
         """Write rows as the commit `number`, or as the next one, and return the commit's folder."""
-        number = self.next_number() if number is None else number
-        folder = self.commits().get(number)
+        finished = self.commits()
+        number = max(finished, default=-1) + 1 if number is None else number
+        folder = finished.get(number)
         if folder is None:
             folder = f"{self.path}/commit={number:08d}-{uuid.uuid4().hex[:8]}{label}"
             # Rebalancing gathers each partition's rows into few files, but splits an oversized one.
@@ -101,7 +99,7 @@ class PartitionedTable(Table):
         """The newest version of every partition; None before the first commit."""
         commits, newest = list(self.commits().values()), {}
         for folder in commits:
-            newest |= {name: f"{folder}/{name}" for name in filesystem.children(self.spark, folder) if "=" in name}
+            newest |= {name: f"{folder}/{name}" for name in Folder(self.spark, folder).names() if "=" in name}
         return self._scan(list(newest.values()) or commits)
 
 

@@ -2,12 +2,23 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.sources import filesystem
+from tallyhouse.sources.filesystem import Folder
+
+# On a plain disk, Spark's default checkpoint writer starts several processes for every file it renames.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
+# Jobs start one at a time, so that none sees another's settings.
+_STARTING = Lock()
 
 
 class Flow(NamedTuple):
@@ -48,9 +59,10 @@ class StreamJob:
 
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Look for input at every `interval`, such as "5 minutes", or without one only for what is there."""
-        filesystem.make_folder(self.spark, self.inbox)
+        Folder(self.spark, self.inbox).make()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _session_settings(self.spark, self.settings):
+        on_disk = Folder(self.spark, self.output).uri.startswith("file:")
+        with _STARTING, _session_settings(self.spark, {**(_LOCAL_DISK_SETTINGS if on_disk else {}), **self.settings}):
             return [
                 flow.stream.writeStream.outputMode(flow.output_mode)
                 .option("checkpointLocation", f"{self.output}/checkpoints/{flow.name}")
@@ -72,26 +84,20 @@ class StreamJob:
 
 
 def _as_step(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Stateful operators save their state as the batch is computed, so all of it must be.
-            batch.write.format("noop").mode("append").save()
-            handle(batch, 2 * batch_id)
-        finally:
-            batch.unpersist()
-
-    return run
+    return lambda batch, batch_id: handle(batch, 2 * batch_id)
 
 
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings while queries start. Each query keeps a copy of the session as it was then."""
-    previous = {name: spark.conf.get(name) for name in settings}
+    previous = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in previous.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

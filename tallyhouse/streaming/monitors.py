@@ -3,7 +3,7 @@
 They use Spark's own stateful operators, whose state a watermark keeps to the last few days.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 
 import numpy as np
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import utc
 from tallyhouse.functions.money import money_sum
 from tallyhouse.operators.cleansing import TRANSFERS, is_kind
-from tallyhouse.sources import filesystem
-from tallyhouse.sources.tables import AppendTable, KeyedTable
+from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.tables import AppendTable, KeyedTable, Table
 from tallyhouse.streaming.feed import LATENESS, EventTimeJob
 from tallyhouse.streaming.job import Flow
 
@@ -23,7 +23,15 @@ from tallyhouse.streaming.job import Flow
 class Monitor(EventTimeJob):
     """A job with one watermarked query, beside one that fills the side tables."""
 
-    settings = {"spark.sql.streaming.multipleWatermarkPolicy": "min", "spark.sql.session.timeZone": "UTC"}
+    settings = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.multipleWatermarkPolicy": "min",
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
     def watch(self) -> Flow:
         """The monitor's own query."""
@@ -72,12 +80,15 @@ class PartnerVolume(Monitor):
             .join(self.partners, "partner_id", "left")
             .select(F.col("window.start").alias("hour_start"), "partner_id", "kind", "partner_name", "row_count", "amount")
         )
-        return Flow("volume", hourly, self.volume.upsert, "update")
+        return Flow("volume", hourly, _sink(self.volume, self.volume.upsert), "update")
 
 
 class FastDisputes(Monitor):
     """Appends to `alerts` every deposit and dispute of it that lie at most `within` apart."""
 
+    # This format keeps a join's state in one store per partition instead of four.
+    settings = {**Monitor.settings, "spark.sql.streaming.join.stateFormatVersion": "3"}
+
     # The deposits of one id are spread over this many state partitions, and its disputes visit all.
     SALTS = 8
 
@@ -113,14 +124,19 @@ class FastDisputes(Monitor):
         )
         pairs = deposits.alias("deposit").join(disputes.alias("dispute"), soon_after)
         columns = "dispute_seq", "deposit_seq", "deposit.client", "deposit.tx", "amount", "deposited_at", "disputed_at"
-        return Flow("pairs", pairs.select(*columns), self.alerts.commit)
+        return Flow("pairs", pairs.select(*columns), _sink(self.alerts, self.alerts.commit))
 
 
 class ClientSessions(Monitor):
     """Appends to `sessions` each burst of a client's deposits and withdrawals, once it cannot grow."""
 
-    # Every task merges its own rows into sessions first, so a busy client shuffles only those.
-    settings = {**Monitor.settings, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    # Every task merges its own rows into sessions first, so a busy client shuffles only those. And a
+    # session ends when the watermark passes it, whether or not more rows come.
+    settings = {
+        **Monitor.settings,
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    }
 
     def __init__(
         self,
@@ -145,7 +161,7 @@ class ClientSessions(Monitor):
         self.catch_up()
 
     def watch(self) -> Flow:
-        filesystem.make_folder(self.spark, self._end_marks)
+        Folder(self.spark, self._end_marks).make()
         end_marks = self.spark.readStream.schema("ts timestamp").parquet(self._end_marks)
         positive = F.col("amount") > 0
         sessions = (
@@ -160,7 +176,19 @@ class ClientSessions(Monitor):
                 money_sum("amount", is_kind("withdraw") & positive).alias("withdrawn"),
             )
         )
-        return Flow("sessions", sessions.drop("session_window"), self.sessions.commit)
+        return Flow("sessions", sessions.drop("session_window"), _sink(self.sessions, self.sessions.commit))
+
+
+def _sink(table: Table, write: Callable[[DataFrame, int], object]) -> Callable[[DataFrame, int], None]:
+    """Write each step once, but compute a repeated one too: that is when operators save their state."""
+
+    def handle(batch: DataFrame, step: int) -> None:
+        if step in table.commits():
+            batch.write.format("noop").mode("append").save()
+        else:
+            write(batch, step)
+
+    return handle
 
 
 def _interval(duration: timedelta) -> str:

@@ -4,12 +4,13 @@ import pytest
 
 from tallyhouse.operators.timeline import MIN_SLICE_ROWS_SETTING
 from tallyhouse.session import local_session
+from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = local_session()
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
@@ -25,6 +26,11 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return odd_tables.write(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def slicing(spark):
     """Treat a key as busy from a handful of rows on, so that small inputs take the sliced path."""

@@ -17,10 +17,14 @@ CLEAN = "seq bigint, ts timestamp, kind string, client bigint, tx bigint, amount
 LETTERS = {"d": "deposit", "w": "withdraw", "x": "dispute", "r": "resolve", "c": "chargeback"}
 
 
+def arrow_table(rows: list[dict], schema: str) -> pa.Table:
+    """A table of dicts, with a schema given as DDL or as the name of an input table."""
+    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema))))
+
+
 def frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    """A DataFrame of dicts, with a schema given as DDL or as the name of an input table."""
-    struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(struct)), struct)
+    """The same as a DataFrame."""
+    return spark.createDataFrame(arrow_table(rows, schema))
 
 
 def records(rows: DataFrame) -> list[dict]:

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.operators import payouts
 from tallyhouse.operators.holds import END_OF_INPUT, NO_HOLD, hold_withdrawals
-from tallyhouse.operators.ledger import BALANCES, Opening, closing_balances, feed_claims, feed_journal, replay
+from tallyhouse.operators.ledger import BALANCES, Opening, claims_journal, closing_balances, feed_journal, replay
 from tests import row_by_row
 from tests.logs import CLEAN, LETTERS, START, frame, in_release_order, random_log, records, shorthand
 
@@ -136,7 +136,7 @@ def test_claims_need_no_withdrawals(spark, either_path):
     rows = [{**row, "type": row["kind"], "amount": str(row["amount"] or "")} for row in random_log(6, 900, 0.02, 30)]
     feed = frame(spark, rows, "payment_feed")
     expected = records(feed_journal(feed).where("kind != 'withdraw'"))
-    assert by_seq(records(feed_claims(feed)), ("outcome", "moved")) == by_seq(expected, ("outcome", "moved"))
+    assert by_seq(records(claims_journal(feed)), ("outcome", "moved")) == by_seq(expected, ("outcome", "moved"))
 
 
 def test_an_empty_feed_has_no_accounts(spark):
