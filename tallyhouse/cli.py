@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import csv_settlement, publishing
 from tallyhouse.operators import holds
+from tallyhouse.operators.csv_rows import Rules
 from tallyhouse.plans.catalog import QUERIES
 from tallyhouse.session import local_session
+from tallyhouse.sources.inputs import SCHEMAS
 
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -40,7 +42,9 @@ def parse_hold(text: str) -> holds.Hold:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.command == "settle":
-        return csv_settlement.settle_folder(spark, options.input, options.output, options.hold, options.strict)
+        aliases = spark.createDataFrame(list(dict(options.alias).items()), SCHEMAS["type_aliases"])
+        rules = Rules(aliases if options.alias else None, options.narrow_ids)
+        return csv_settlement.settle_folder(spark, options.input, options.output, options.hold, options.strict, rules)
     if options.command == "settle-each":
         return csv_settlement.settle_separately(spark, options.input, options.output)
     if options.command == "settle-feed":
@@ -59,6 +63,10 @@ def _parser() -> argparse.ArgumentParser:
     settle = commands.add_parser("settle", help="settle a CSV file, or a folder of them, as one ledger")
     settle.add_argument("--hold", type=parse_hold, default=holds.MINIMAL_HOLD, help="hold on withdrawals (1ms)")
     settle.add_argument("--strict", action="store_true", help="fail on a bad header, a malformed line or a bad key")
+    settle.add_argument("--narrow-ids", action="store_true", help="accept only 16-bit clients and 32-bit ids")
+    settle.add_argument(
+        "--alias", nargs=2, action="append", default=[], metavar=("SPELLING", "KIND"), help="accept another spelling"
+    )
     each = commands.add_parser("settle-each", help="settle every CSV file of a folder by itself")
     feed = commands.add_parser("settle-feed", help="settle a Parquet feed")
     feed.add_argument("--hold", type=parse_hold, default=holds.STANDARD_HOLD, help="hold on withdrawals (24h)")

@@ -8,15 +8,24 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs.publishing import export_accounts, publish
 from tallyhouse.operators import csv_rows, ledger
+from tallyhouse.operators.csv_rows import STANDARD_RULES, Rules
 from tallyhouse.operators.holds import END_OF_INPUT, FILE_ORDER, MINIMAL_HOLD, Hold, hold_withdrawals
-from tallyhouse.session import side_by_side
+from tallyhouse.session import shuffle_partitions, side_by_side
 from tallyhouse.sources import landing
 from tallyhouse.sources.account_csv import AccountCsv
 from tallyhouse.sources.scratch import Scratch
 
+# The accounts of a file with more lines than this are written in several parts, by several tasks.
+_LINES_PER_EXPORT = 10_000_000
+
 
 def settle_folder(
-    spark: SparkSession, folder: str, output: str, hold: Hold = MINIMAL_HOLD, strict: bool = False
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    hold: Hold = MINIMAL_HOLD,
+    strict: bool = False,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Settle one file, or all files of a folder, as a single ledger. Returns the CSV as read back.
 
@@ -27,13 +36,13 @@ def settle_folder(
         lines = scratch.stage(landing.read_lines(spark, folder))
         if strict:
             csv_rows.require_headers(lines)
-            csv_rows.require_readable_rows(lines)
-        held = hold_withdrawals(csv_rows.transactions(lines), hold, clock="landed_at")
+            csv_rows.require_readable_rows(lines, rules)
+        held = hold_withdrawals(csv_rows.transactions(lines, rules), hold, clock="landed_at")
         export, *_ = side_by_side(
             spark,
             lambda: export_accounts(ledger.settle(held, FILE_ORDER), output),
             lambda: quarantine_files(lines, output),
-            lambda: quarantine_lines(lines, output),
+            lambda: quarantine_lines(lines, output, rules=rules),
         )
     return export.read()
 
@@ -53,12 +62,11 @@ def settle_separately(spark: SparkSession, folder: str, output: str) -> DataFram
         status = F.when(F.col("verdict") != "ok", "refused").when(F.col("broken"), "aborted").otherwise("settled")
         judged = csv_rows.verdicts(lines).join(broken.withColumn("broken", F.lit(True)), "file_id", "left")
         usable = csv_rows.transactions(lines).join(broken, "file_id", "left_anti")
-        held = hold_withdrawals(usable, END_OF_INPUT, clock="landed_at")
         export = AccountCsv(spark, f"{output}/accounts", ["file_id"])
         statuses, _ = side_by_side(
             spark,
             lambda: publish(judged.select("file_id", status.alias("status")), f"{output}/file_statuses"),
-            lambda: export.commit(ledger.settle(held, ["turn", "row_no"], ["file_id", "client"])),
+            lambda: export.commit(_balances_per_file(usable)),
         )
     return statuses.join(export.read(), "file_id", "left")
 
@@ -68,8 +76,17 @@ def quarantine_files(lines: DataFrame, output: str) -> DataFrame:
     return publish(csv_rows.refused_files(lines), f"{output}/refused_files")
 
 
-def quarantine_lines(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
+def quarantine_lines(lines: DataFrame, output: str, strict: bool = False, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Store the lines that are no transactions as `rejected_lines`, or if `strict` fail on a broken one."""
     if strict:
-        csv_rows.require_readable_rows(lines)
-    return publish(csv_rows.rejected_lines(lines), f"{output}/rejected_lines")
+        csv_rows.require_readable_rows(lines, rules)
+    return publish(csv_rows.rejected_lines(lines, rules), f"{output}/rejected_lines")
+
+
+def _balances_per_file(transactions: DataFrame) -> DataFrame:
+    """Every file's own accounts, spread over all tasks for writing, as each file is small but slow."""
+    held = hold_withdrawals(transactions, END_OF_INPUT, clock="landed_at").drop("partner_id", "landed_at", "effective_at")
+    account = ["file_id", "client"]
+    part = F.floor(F.min("row_no") / _LINES_PER_EXPORT).alias("part")
+    accounts = ledger.closing_balances(ledger.replay(held, ["turn", "row_no"], account), part, account=account)
+    return accounts.repartition(shuffle_partitions(transactions.sparkSession), "file_id", "part")

@@ -48,14 +48,15 @@ def clean_feed(feed: DataFrame, output: str) -> DataFrame:
 
 def publish_journal(journal: DataFrame, output: str) -> DataFrame:
     """Store a journal as the table `journal`, partitioned by the added column `effective_date`."""
-    return publish(journal.withColumn("effective_date", utc.day("effective_at")), f"{output}/journal", "effective_date")
+    dated = journal.withColumn("effective_date", utc.day("effective_at"))
+    return publish(_in_few_files(dated, "effective_date"), f"{output}/journal", "effective_date")
 
 
 def publish_daily_balances(journal: DataFrame, output: str) -> DataFrame:
     """Store in `daily_balances` the dates that a journal has rows for, leaving other dates as they are."""
     table = PartitionedTable(journal.sparkSession, f"{output}/daily_balances", "balance_date")
     history = balances.daily(journal)
-    table.commit(history)
+    table.commit(_in_few_files(history, "balance_date"))
     return table.read().select(*history.columns)
 
 
@@ -89,6 +90,11 @@ def check_exports(exported: DataFrame, output: str) -> DataFrame:
     return validated.drop("written")
 
 
+def _in_few_files(rows: DataFrame, date: str) -> DataFrame:
+    """Gather each date's rows for writing. Unlike repartitioning, this splits a date that is too large."""
+    return rows.hint("rebalance", date)
+
+
 def _publish_with_quarantine(feed: DataFrame, rows: DataFrame, output: str, name: str) -> DataFrame:
     stored, _ = side_by_side(
         feed.sparkSession,

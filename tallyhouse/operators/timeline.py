@@ -184,7 +184,12 @@ class SlicedTimeline(Timeline):
                 for name, running in aggregates.items()
             ),
         )
-        joined = rows.join(carries.where(F.col("slice_no") > 1).drop("slice_no"), group, "left")
+        carries = carries.where(F.col("slice_no") > 1).drop("slice_no")
+        if within:
+            joined = rows.join(carries, group, "left")
+        else:
+            # One row per boundary between slices, and there are no more slices than shuffle partitions.
+            joined = self.in_order(rows.join(F.broadcast(carries), group, "left"))
         window = self.window(*within)
         return joined.withColumns(
             {name: running.merge(F.col(carried[name]), running.over(window)) for name, running in aggregates.items()}
@@ -192,7 +197,8 @@ class SlicedTimeline(Timeline):
 
     def earliest(self, rows: DataFrame, **conditions: Column) -> DataFrame:
         rows = self.scratch.stage(rows)
-        places = rows.groupBy(*self.keys).agg(*(self._earliest(met).alias(name) for name, met in conditions.items()))
+        firsts = (self._earliest(met).alias(name) for name, met in conditions.items())
+        places = rows.groupBy(*self.keys).agg(*firsts)
         # One row per busy key, and there are fewer of those than shuffle partitions.
         return rows.join(F.broadcast(places), self.keys)
 

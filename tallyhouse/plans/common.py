@@ -35,7 +35,7 @@ def files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of the archived files."""
-    return landing.split_contents(files(spark, data_dir))
+    return landing.archived_lines(files(spark, data_dir))
 
 
 def landed(spark: SparkSession, data_dir: str) -> str:

@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money, utc
 from tallyhouse.operators import cleansing, timeline
 from tallyhouse.operators.cleansing import TRANSFERS, is_kind
 from tallyhouse.operators.holds import FEED_ORDER, STANDARD_HOLD, Hold, hold_withdrawals
+from tallyhouse.sources.scratch import stage
 
 # The order in which the rows of CSV files arrived.
 ARRIVAL_ORDER = ("landed_at", "file_id", "row_no")
@@ -117,12 +118,11 @@ def reconciliation(file_transactions: DataFrame, feed_transactions: DataFrame) -
     """Deposits and withdrawals in files against those on the feed, for the clients that files cover."""
     key = ["client", "kind", "tx"]
 
-    def side(rows: DataFrame, name: str, *order: str) -> DataFrame:
-        first_amount = F.min_by("amount", F.struct(*order) if len(order) > 1 else order[0])
-        transfers = rows.where(is_kind(*TRANSFERS)).groupBy(*key)
-        return transfers.agg(F.count("*").alias(f"{name}_rows"), first_amount.alias(f"{name}_amount"))
+    def side(rows: DataFrame, name: str, place: Column) -> DataFrame:
+        return rows.groupBy(*key).agg(F.count("*").alias(f"{name}_rows"), F.min_by("amount", place).alias(f"{name}_amount"))
 
-    covered = feed_transactions.join(file_transactions.select("client").distinct(), "client", "left_semi")
+    in_files = stage(side(file_transactions, "file", F.struct(*ARRIVAL_ORDER)))
+    covered = feed_transactions.join(in_files.select("client").distinct(), "client", "left_semi")
     status = (
         F.when(F.col("file_rows").isNull(), "feed_only")
         .when(F.col("feed_rows").isNull(), "files_only")
@@ -130,8 +130,8 @@ def reconciliation(file_transactions: DataFrame, feed_transactions: DataFrame) -
         .otherwise("amount_differs")
     )
     return (
-        side(covered, "feed", "seq")
-        .join(side(file_transactions, "file", *ARRIVAL_ORDER), key, "full")
+        side(covered.where(is_kind(*TRANSFERS)), "feed", F.col("seq"))
+        .join(in_files.where(is_kind(*TRANSFERS)), key, "full")
         .select(*key, "feed_rows", "file_rows", "feed_amount", "file_amount", status.alias("status"))
         .fillna(0, ["feed_rows", "file_rows"])
     )

@@ -28,6 +28,11 @@ def local_session(cores: int | str = "*", partitions: int = 8, memory: str = "8g
     return SparkSession.builder.master(f"local[{cores}]").appName("tallyhouse").config(map=_LOCAL_SETTINGS | sizes).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

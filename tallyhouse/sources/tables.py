@@ -46,9 +46,7 @@ class Table:
         folder = finished.get(number)
         if folder is None:
             folder = f"{self.path}/commit={number:08d}-{uuid.uuid4().hex[:8]}{label}"
-            # Rebalancing gathers each partition's rows into few files, but splits an oversized one.
-            arranged = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-            writer = self._writer(arranged).partitionBy(*self.partition_by)
+            writer = self._writer(rows).partitionBy(*self.partition_by)
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
         self._schema = rows.schema
         return folder

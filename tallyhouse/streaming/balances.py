@@ -6,19 +6,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import MONEY
 from tallyhouse.operators import cleansing
 from tallyhouse.operators.holds import FEED_ORDER, MINIMAL_HOLD, hold_withdrawals
 from tallyhouse.operators.ledger import applied, available_change
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.tables import AppendTable
+from tallyhouse.sources.tables import AppendTable, KeyedTable
 from tallyhouse.streaming.feed import FeedJob
 from tallyhouse.streaming.job import Flow
-from tallyhouse.streaming.live_ledger import HoldQueue, LiveLedger
+from tallyhouse.streaming.live_ledger import ACCOUNT_SCHEMA, HoldQueue, LiveLedger
 
 
 class LiveBalances(FeedJob):
     """Keeps the table `accounts` current for a feed that arrives in `seq` order, with no hold."""
 
+    schema = f"{ACCOUNT_SCHEMA}, applied_rows bigint"
+
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         super().__init__(spark, inbox, output)
         self.ledger = LiveLedger(spark, output, ["seq"])
@@ -26,8 +29,8 @@ class LiveBalances(FeedJob):
     def flows(self) -> list[Flow]:
         return [Flow("ledger", self.feed(), self._handle)]
 
-    def result(self) -> DataFrame:
-        return self.ledger.accounts.read()
+    def main_table(self) -> KeyedTable:
+        return self.ledger.accounts
 
     def _handle(self, batch: DataFrame, step: int) -> None:
         side_by_side(self.spark, lambda: self._post(batch, step), lambda: self.set_aside(batch, step))
@@ -39,12 +42,14 @@ class LiveBalances(FeedJob):
 class AccountAlerts(LiveBalances):
     """Also appends to `alerts` each row that leaves an account `overdrawn`, `recovered` or `locked`."""
 
+    schema = f"seq bigint, client bigint, tx bigint, ts timestamp, alert string, available {MONEY}, total {MONEY}"
+
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         super().__init__(spark, inbox, output)
         self.alerts = AppendTable(spark, f"{output}/alerts")
 
-    def result(self) -> DataFrame:
-        return self.alerts.read()
+    def main_table(self) -> AppendTable:
+        return self.alerts
 
     def _post(self, batch: DataFrame, step: int) -> DataFrame:
         entries = super()._post(batch, step)
@@ -73,6 +78,8 @@ class WallClockLedger(FeedJob):
     batch sees the same times. Clock ticks run a step even when no row comes, to release what is due.
     """
 
+    schema = ACCOUNT_SCHEMA
+
     def __init__(self, spark: SparkSession, inbox: str, output: str, hold: timedelta = MINIMAL_HOLD):
         super().__init__(spark, inbox, output)
         self.hold = hold
@@ -84,8 +91,8 @@ class WallClockLedger(FeedJob):
         stream = self.feed().unionByName(ticks, allowMissingColumns=True)
         return [Flow("ledger", stream.withColumn("arrived_at", F.current_timestamp()), self._handle)]
 
-    def result(self) -> DataFrame:
-        return self.ledger.accounts.read()
+    def main_table(self) -> KeyedTable:
+        return self.ledger.accounts
 
     def close(self) -> None:
         """Wait until the last withdrawal has been held for its full time, then release the rest."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import utc
+from tallyhouse.functions.money import MONEY
 from tallyhouse.operators.cleansing import is_kind
 from tallyhouse.operators.holds import FEED_ORDER, NO_HOLD, STANDARD_HOLD, hold_withdrawals
 from tallyhouse.reports import disputes
@@ -56,6 +57,11 @@ class OrderedLedgerJob(EventTimeJob):
 class HeldWithdrawals(OrderedLedgerJob):
     """Appends to `payouts` one final decision per withdrawal, made once its hold has run out."""
 
+    schema = (
+        f"seq bigint, client bigint, tx bigint, amount {MONEY}, "
+        f"released_at timestamp, outcome string, available {MONEY}"
+    )
+
     def __init__(
         self, spark: SparkSession, inbox: str, output: str, hold: timedelta = STANDARD_HOLD, lateness: timedelta = LATENESS
     ):
@@ -63,8 +69,8 @@ class HeldWithdrawals(OrderedLedgerJob):
         self.hold = hold
         self.payouts = AppendTable(spark, f"{output}/payouts")
 
-    def result(self) -> DataFrame:
-        return self.payouts.read()
+    def main_table(self) -> AppendTable:
+        return self.payouts
 
     def arrivals(self, clean: DataFrame) -> DataFrame:
         return hold_withdrawals(clean, self.hold)
@@ -83,6 +89,8 @@ class OverdueDisputes(OrderedLedgerJob):
     The cases that are open and not yet due wait in the table `watched_cases`.
     """
 
+    schema = f"dispute_seq bigint, client bigint, tx bigint, amount {MONEY}, opened_at timestamp, due_at timestamp"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -96,8 +104,8 @@ class OverdueDisputes(OrderedLedgerJob):
         self.watched = SnapshotTable(spark, f"{output}/watched_cases")
         self.alerts = AppendTable(spark, f"{output}/alerts")
 
-    def result(self) -> DataFrame:
-        return self.alerts.read()
+    def main_table(self) -> AppendTable:
+        return self.alerts
 
     def arrivals(self, clean: DataFrame) -> DataFrame:
         """All but withdrawals, which decide no case; the latest of them stays, since it tells the time."""

@@ -9,7 +9,6 @@ from tallyhouse.functions import utc
 from tallyhouse.operators import cleansing
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.inputs import SCHEMAS
-from tallyhouse.sources.landing import ANY_FILE_AGE
 from tallyhouse.sources.tables import AppendTable
 from tallyhouse.streaming.job import StreamJob
 
@@ -25,7 +24,7 @@ class FeedJob(StreamJob):
 
     def feed(self) -> DataFrame:
         """The raw rows of the files that arrive in the inbox."""
-        return self.spark.readStream.schema(SCHEMAS["payment_feed"]).options(**ANY_FILE_AGE).parquet(self.inbox)
+        return self.reader().schema(SCHEMAS["payment_feed"]).parquet(self.inbox)
 
     def set_aside(self, batch: DataFrame, step: int) -> None:
         """Store the rows of a raw micro-batch that the job does not use."""

@@ -6,16 +6,14 @@ from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
+from tallyhouse.session import is_local, shuffle_partitions
 from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.tables import AppendTable, KeyedTable
 
-# On a plain disk, Spark's default checkpoint writer starts several processes for every file it renames.
-_LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
-}
+_PLAIN_CHECKPOINTS = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 # Jobs start one at a time, so that none sees another's settings.
 _STARTING = Lock()
@@ -38,22 +36,35 @@ class StreamJob:
     once. Micro-batches take the even steps, which leaves an odd one after each for `close`.
     """
 
-    # Session settings that the job's queries depend on.
+    # The columns of the job's main table, and the session settings that its queries depend on.
+    schema: str
     settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         self.spark = spark
         self.inbox = inbox
         self.output = output
+        self.batch_bytes: int | None = None
 
     def flows(self) -> list[Flow]:
         """The job's streaming queries."""
         raise NotImplementedError
 
-    def result(self) -> DataFrame:
-        """The job's main table as it stands, once it has handled a micro-batch."""
+    def main_table(self) -> AppendTable | KeyedTable:
+        """The table that the job exists to keep."""
         raise NotImplementedError
 
+    def result(self) -> DataFrame:
+        """The job's main table as it stands."""
+        stored, schema = self.main_table().read(), StructType.fromDDL(self.schema)
+        return self.spark.createDataFrame([], schema) if stored is None else stored.select(*schema.names)
+
+    def reader(self) -> DataStreamReader:
+        """A reader for the inbox. Set `batch_bytes` to work off a backlog in parts, oldest files first."""
+        # By default a file stream skips files that are a week older than the newest one it has seen.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        return reader.option("maxBytesPerTrigger", self.batch_bytes) if self.batch_bytes else reader
+
     def close(self) -> None:
         """Finish what was waiting for more input. Call it on a stopped job whose input has ended."""
 
@@ -61,8 +72,7 @@ class StreamJob:
         """Look for input at every `interval`, such as "5 minutes", or without one only for what is there."""
         Folder(self.spark, self.inbox).make()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        on_disk = Folder(self.spark, self.output).uri.startswith("file:")
-        with _STARTING, _session_settings(self.spark, {**(_LOCAL_DISK_SETTINGS if on_disk else {}), **self.settings}):
+        with _STARTING, _session_settings(self.spark, {**self._one_machine_settings(), **self.settings}):
             return [
                 flow.stream.writeStream.outputMode(flow.output_mode)
                 .option("checkpointLocation", f"{self.output}/checkpoints/{flow.name}")
@@ -82,6 +92,20 @@ class StreamJob:
             for query in queries:
                 query.stop()
 
+    def _one_machine_settings(self) -> dict[str, str]:
+        """Avoid costs per state file that only a cluster makes up for.
+
+        On a plain disk the default checkpoint writer starts processes for every file that it renames,
+        and state partitions beyond the cores add files to every micro-batch but no parallelism.
+        """
+        if not (is_local(self.spark) and Folder(self.spark, self.output).uri.startswith("file:")):
+            return {}
+        partitions = min(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
+        return {
+            "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_CHECKPOINTS,
+            "spark.sql.shuffle.partitions": str(partitions),
+        }
+
 
 def _as_step(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     return lambda batch, batch_id: handle(batch, 2 * batch_id)

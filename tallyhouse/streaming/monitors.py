@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import utc
-from tallyhouse.functions.money import money_sum
+from tallyhouse.functions.money import MONEY, money_sum
 from tallyhouse.operators.cleansing import TRANSFERS, is_kind
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.tables import AppendTable, KeyedTable, Table
@@ -64,13 +64,18 @@ class Monitor(EventTimeJob):
 class PartnerVolume(Monitor):
     """Keeps the table `hourly_volume` current: rows and amounts per hour, partner and kind."""
 
+    schema = (
+        "hour_start timestamp, partner_id bigint, kind string, "
+        f"partner_name string, row_count bigint, amount {MONEY}"
+    )
+
     def __init__(self, spark: SparkSession, inbox: str, output: str, partners: DataFrame, lateness: timedelta = LATENESS):
         super().__init__(spark, inbox, output, lateness)
         self.partners = partners
         self.volume = KeyedTable(spark, f"{output}/hourly_volume", ["hour_start", "partner_id", "kind"])
 
-    def result(self) -> DataFrame:
-        return self.volume.read()
+    def main_table(self) -> KeyedTable:
+        return self.volume
 
     def watch(self) -> Flow:
         hourly = (
@@ -86,6 +91,11 @@ class PartnerVolume(Monitor):
 class FastDisputes(Monitor):
     """Appends to `alerts` every deposit and dispute of it that lie at most `within` apart."""
 
+    schema = (
+        "dispute_seq bigint, deposit_seq bigint, client bigint, tx bigint, "
+        f"amount {MONEY}, deposited_at timestamp, disputed_at timestamp"
+    )
+
     # This format keeps a join's state in one store per partition instead of four.
     settings = {**Monitor.settings, "spark.sql.streaming.join.stateFormatVersion": "3"}
 
@@ -104,8 +114,8 @@ class FastDisputes(Monitor):
         self.within = within
         self.alerts = AppendTable(spark, f"{output}/alerts")
 
-    def result(self) -> DataFrame:
-        return self.alerts.read()
+    def main_table(self) -> AppendTable:
+        return self.alerts
 
     def watch(self) -> Flow:
         deposits = (
@@ -130,6 +140,11 @@ class FastDisputes(Monitor):
 class ClientSessions(Monitor):
     """Appends to `sessions` each burst of a client's deposits and withdrawals, once it cannot grow."""
 
+    schema = (
+        "client bigint, started_at timestamp, ended_at timestamp, "
+        f"deposits bigint, withdrawals bigint, deposited {MONEY}, withdrawn {MONEY}"
+    )
+
     # Every task merges its own rows into sessions first, so a busy client shuffles only those. And a
     # session ends when the watermark passes it, whether or not more rows come.
     settings = {
@@ -151,8 +166,8 @@ class ClientSessions(Monitor):
         self.sessions = AppendTable(spark, f"{output}/sessions")
         self._end_marks = f"{output}/end_marks"
 
-    def result(self) -> DataFrame:
-        return self.sessions.read()
+    def main_table(self) -> AppendTable:
+        return self.sessions
 
     def close(self) -> None:
         """Move the watermark to the end of time, which finishes every session. No input can follow."""

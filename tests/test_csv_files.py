@@ -30,16 +30,18 @@ def written(spark, output):
 
 
 @pytest.mark.parametrize(
-    "content, hold, line",
+    "content, options, line",
     [
-        (CASH_OUT, "1ms", "3,0.0000,80.0000,80.0000,false"),
-        (CASH_OUT, "none", "3,-80.0000,80.0000,0.0000,false"),
-        (CHARGED_BACK, "end_of_input", "3,12.5000,0.0000,12.5000,true"),
+        (CASH_OUT, "--strict", "3,0.0000,80.0000,80.0000,false"),
+        (CASH_OUT, "--hold none", "3,-80.0000,80.0000,0.0000,false"),
+        (CHARGED_BACK, "--hold end_of_input", "3,12.5000,0.0000,12.5000,true"),
+        (CHARGED_BACK, "--hold none --alias withdrawal withdraw", "3,10.5000,0.0000,10.5000,true"),
+        (HEADER + "deposit,65535,1,1\ndeposit,65536,1,1", "--narrow-ids", "65535,1.0000,0.0000,1.0000,false"),
     ],
 )
-def test_one_file_from_the_command_line(spark, tmp_path, content, hold, line):
+def test_one_file_from_the_command_line(spark, tmp_path, content, options, line):
     (tmp_path / "my file.csv").write_text(content)
-    cli.main(["settle", str(tmp_path / "my file.csv"), str(tmp_path / "out"), "--hold", hold, "--strict"])
+    cli.main(["settle", str(tmp_path / "my file.csv"), str(tmp_path / "out"), *options.split()])
     assert list(written(spark, tmp_path / "out").values()) == [["client,available,held,total,locked", line]]
 
 
@@ -59,18 +61,21 @@ def test_fields(spark):
         "a,b,c": (None,) * 4,
         "a,b,c,d,": (None,) * 4,
     }
-    rows = records(csv_rows.raw_rows(landing.split_contents(archive(spark, HEADER + "\n \n".join(lines)))).orderBy("row_no"))
+    rows = records(csv_rows.raw_rows(landing.archived_lines(archive(spark, HEADER + "\n \n".join(lines)))).orderBy("row_no"))
     assert [(row["type"], row["client"], row["tx"], row["amount"]) for row in rows] == list(lines.values())
     assert [(row["row_no"], row["malformed"]) for row in rows] == [(number, number > 4) for number in range(1, 7)]
 
 
 def test_large_files_keep_their_order_when_read_in_pieces(spark, tmp_path):
     body = "".join(f"deposit,1,{tx},1.5\r\n" + " \r\n" * (tx % 7 == 0) for tx in range(3000))
-    files = archive(spark, "\N{BYTE ORDER MARK}" + HEADER + body, "\n" * 9000 + HEADER + body[:-9], "x\n" + body, CASH_OUT, None)
-    landing.land(files, str(tmp_path / "a landing"))
+    marked = "\N{BYTE ORDER MARK}" + HEADER
+    large = [marked + body, marked + body[:-1], HEADER + body[:-1], "\n" * 9000 + HEADER + body[:-9], "x\n" + body]
+    files = archive(spark, *large, " \n" * 5000, "\n" * 5000 + "\r", CASH_OUT, None)
+    folder = str(tmp_path / "a landing")
+    landing.land(files, folder)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    assert_same_rows(landing.read_lines(session, str(tmp_path / "a landing"), whole_file_bytes=1000), landing.split_contents(files))
+    assert_same_rows(landing.read_lines(session, folder, whole_file_bytes=1000), landing.archived_lines(files, 1000))
 
 
 @pytest.mark.parametrize(
