@@ -13,7 +13,7 @@ from tallyhouse.jobs import csv_settlement, publishing
 from tallyhouse.operators import holds
 from tallyhouse.operators.csv_rows import Rules
 from tallyhouse.plans.catalog import QUERIES
-from tallyhouse.session import local_session
+from tallyhouse.session import local_rows, local_session
 from tallyhouse.sources.inputs import SCHEMAS
 
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -42,7 +42,7 @@ def parse_hold(text: str) -> holds.Hold:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.command == "settle":
-        aliases = spark.createDataFrame(list(dict(options.alias).items()), SCHEMAS["type_aliases"])
+        aliases = local_rows(spark, list(dict(options.alias).items()), SCHEMAS["type_aliases"])
         rules = Rules(aliases if options.alias else None, options.narrow_ids)
         return csv_settlement.settle_folder(spark, options.input, options.output, options.hold, options.strict, rules)
     if options.command == "settle-each":

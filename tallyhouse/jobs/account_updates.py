@@ -22,7 +22,8 @@ def changed_accounts(current: DataFrame, stored: DataFrame | None) -> DataFrame:
     before = (current.limit(0) if stored is None else stored).select("client", F.struct(*BALANCES).alias("before"))
     change = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
     compared = current.join(before, "client", "left")
-    return compared.where(~F.col("before").eqNullSafe(F.struct(*BALANCES))).select("client", *BALANCES, change.alias("change"))
+    differing = compared.where(~F.col("before").eqNullSafe(F.struct(*BALANCES)))
+    return differing.select("client", *BALANCES, change.alias("change"))
 
 
 class MonthlySettlement:
@@ -101,7 +102,7 @@ def roll_forward(exported: DataFrame, feed: DataFrame, output: str, hold: timede
 
     before = opening.select("client", F.struct(*BALANCES).alias("before"))
     change = F.when(F.col("before").isNull(), "inserted").when(F.col("before") == F.struct(*BALANCES), "unchanged")
-    labelled = rolled.join(before, "client", "left").select("client", *BALANCES, change.otherwise("updated").alias("change"))
+    labelled = rolled.join(before, "client", "left").withColumn("change", change.otherwise("updated")).drop("before")
     table.upsert(labelled.join(table.read(), labelled.columns, "left_anti"))
     return table.read()
 
@@ -120,7 +121,8 @@ def restate(feed: DataFrame, close: datetime, output: str, hold: timedelta = STA
         return hold_withdrawals(cleansing.deliveries(part), hold).where(F.col("effective_at") < utc.instant(close))
 
     def restated_accounts() -> DataFrame:
-        late = stage(period_rows(begun.where(is_late)).groupBy("client").agg(F.count_distinct("seq").alias("late_rows")))
+        late_rows = F.count_distinct("seq").alias("late_rows")
+        late = stage(period_rows(begun.where(is_late)).groupBy("client").agg(late_rows))
         affected = begun.join(late, "client", "left_semi")
         return stage(late.join(settle(period_rows(affected), census=affected), "client", "left"))
 

@@ -56,7 +56,9 @@ def settle_separately(spark: SparkSession, folder: str, output: str) -> DataFram
     """
     with Scratch(spark) as scratch:
         lines = scratch.stage(landing.read_lines(spark, folder))
-        rejected, _ = side_by_side(spark, lambda: quarantine_lines(lines, output), lambda: quarantine_files(lines, output))
+        rejected, _ = side_by_side(
+            spark, lambda: quarantine_lines(lines, output), lambda: quarantine_files(lines, output)
+        )
         broken = rejected.where(F.col("reason").isin(*csv_rows.FATAL_REASONS)).select("file_id").distinct()
 
         status = F.when(F.col("verdict") != "ok", "refused").when(F.col("broken"), "aborted").otherwise("settled")
@@ -85,7 +87,7 @@ def quarantine_lines(lines: DataFrame, output: str, strict: bool = False, rules:
 
 def _balances_per_file(transactions: DataFrame) -> DataFrame:
     """Every file's own accounts, spread over all tasks for writing, as each file is small but slow."""
-    held = hold_withdrawals(transactions, END_OF_INPUT, clock="landed_at").drop("partner_id", "landed_at", "effective_at")
+    held = hold_withdrawals(transactions, END_OF_INPUT, clock="landed_at").drop("landed_at", "effective_at")
     account = ["file_id", "client"]
     part = F.floor(F.min("row_no") / _LINES_PER_EXPORT).alias("part")
     accounts = ledger.closing_balances(ledger.replay(held, ["turn", "row_no"], account), part, account=account)

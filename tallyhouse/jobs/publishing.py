@@ -64,7 +64,8 @@ def publish_postings(postings: DataFrame, output: str) -> DataFrame:
     """Store postings as the table `postings`, unless their debits and credits differ."""
     with Scratch(postings.sparkSession) as scratch:
         staged = scratch.stage(postings)
-        debits, credits = staged.agg(*(money_sum("amount", F.col("side") == side) for side in ("debit", "credit"))).first()
+        sums = (money_sum("amount", F.col("side") == side) for side in ("debit", "credit"))
+        debits, credits = staged.agg(*sums).first()
         if debits != credits:
             raise UnbalancedBooks(f"Debits of {debits} stand against credits of {credits}.")
         return publish(staged, f"{output}/postings")

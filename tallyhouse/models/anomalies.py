@@ -28,7 +28,8 @@ def unusual_days(transactions: DataFrame) -> DataFrame:
     """
     days = stage(_measured_days(transactions))
     measures = ("burst", "size", "night", "silence")
-    population = days.agg(*(F.struct(F.round(F.avg(name), 8), F.round(F.var_pop(name), 8)) for name in measures)).first()
+    overall = (F.struct(F.round(F.avg(name), 8), F.round(F.var_pop(name), 8)) for name in measures)
+    population = days.agg(*overall).first()
     departures = {name: _departure(name, *moments) for name, moments in zip(measures, population)}
 
     strongest = F.greatest(*(F.struct(F.col(name).alias("departure"), F.lit(name).alias("name")) for name in measures))

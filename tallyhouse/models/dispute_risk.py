@@ -74,10 +74,13 @@ def dispute_examples(journal: DataFrame) -> DataFrame:
             withdrawn=timeline.total(F.when(is_kind("withdraw"), F.col("moved"))),
         )
         deposit = timeline.first(F.when(is_kind("deposit"), F.struct("effective_at", "withdrawn")))
-        return line.accumulate(known.where(is_kind("deposit", "dispute")), "tx", deposit=deposit).where(is_kind("dispute"))
+        linked = line.accumulate(known.where(is_kind("deposit", "dispute")), "tx", deposit=deposit)
+        return linked.where(is_kind("dispute")).withColumnRenamed("seq", "dispute_seq")
 
-    rows = journal.where(applied()).select("client", "pos", "seq", "tx", "kind", "effective_at", "moved", "available", "locked")
-    openings = timeline.per_key(rows, ["client"], ["pos"], describe, census=rows).withColumnRenamed("seq", "dispute_seq")
+    rows = journal.where(applied()).select(
+        "client", "pos", "seq", "tx", "kind", "effective_at", "moved", "available", "locked"
+    )
+    openings = timeline.per_key(rows, ["client"], ["pos"], describe, census=rows)
     cases, features = disputes.cases(journal), _dispute_features()
     label = F.when(F.col("status") != "open", F.col("status") == "charged_back").alias("label")
     described = cases.join(openings.drop("client", "tx"), "dispute_seq").withColumns(features)

@@ -52,9 +52,10 @@ def forecast(payouts: DataFrame, start: date, days: int) -> DataFrame:
 
     fade = 0.5 ** (1 / HALF_LIFE_DAYS)
     total_weight = (1 - fade ** (span or 1)) / (1 - fade)
+    last_week = (F.sum(F.when((age <= 7) & (weekday == day), paid).otherwise(0)) for day in range(7))
     partners = past.groupBy("partner_id").agg(
         (F.sum((paid * F.pow(fade, age - 1)).cast("decimal(38,6)")).cast("double") / total_weight).alias("level"),
-        F.array(*(F.sum(F.when((age <= 7) & (weekday == day), paid).otherwise(0)) for day in range(7))).alias("last_week"),
+        F.array(*last_week).alias("last_week"),
     )
     ahead = utc.days_from(F.lit(start), F.lit(start + timedelta(days=days - 1)))
     return (

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import local_rows
 from tallyhouse.sources.tables import SnapshotTable
 
 # Categories are hashed into this many features, so an unseen one simply has no weight.
@@ -20,6 +21,9 @@ _RIDGE = 0.002
 # Scores are rounded to this many places, which hides the order in which tasks summed their parts.
 _PLACES = 6
 
+_VERSION_SCHEMA = "examples bigint, base_rate double, saved_as string"
+_QUALITY_SCHEMA = "examples bigint, positives bigint, brier_score double, area_under_roc double"
+
 
 class RiskModel:
     """The chance of a boolean `label`, from columns of numbers and of categories.
@@ -36,32 +40,34 @@ class RiskModel:
     def fit(self, examples: DataFrame) -> None:
         """Learn from labelled examples. Without both labels, only their smoothed base rate is saved."""
         rows, positives = examples.agg(F.count("*"), F.count_if("label")).first()
-        saved_as = None
-        if 0 < positives < rows:
-            saved_as = f"regression-{uuid.uuid4().hex}"
-            training = self._vectors(examples).select("features", F.col("label").cast("double")).persist()
-            try:
-                GeneralizedLinearRegression(family="binomial", regParam=_RIDGE).fit(training).save(f"{self.path}/{saved_as}")
-            finally:
-                training.unpersist()
-        version = {"examples": F.lit(rows), "base_rate": F.lit((positives + 1) / (rows + 2)), "saved_as": F.lit(saved_as).cast("string")}
-        self.versions.commit(_one_row(examples.sparkSession, version))
+        saved_as = self._fit_regression(examples) if 0 < positives < rows else None
+        version = rows, (positives + 1) / (rows + 2), saved_as
+        self.versions.commit(local_rows(examples.sparkSession, [version], _VERSION_SCHEMA))
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add each example's `probability` according to the last saved version."""
         version = self.versions.read().first()
         if version.saved_as is None:
             return examples.withColumn("probability", F.lit(version.base_rate))
-        predicted = GeneralizedLinearRegressionModel.load(f"{self.path}/{version.saved_as}").transform(self._vectors(examples))
+        regression = GeneralizedLinearRegressionModel.load(f"{self.path}/{version.saved_as}")
+        predicted = regression.transform(self._vectors(examples))
         return predicted.select(*examples.columns, F.round("prediction", _PLACES).alias("probability"))
 
+    def _fit_regression(self, examples: DataFrame) -> str:
+        name = f"regression-{uuid.uuid4().hex}"
+        training = self._vectors(examples).select("features", F.col("label").cast("double")).persist()
+        try:
+            regression = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE).fit(training)
+        finally:
+            training.unpersist()
+        regression.save(f"{self.path}/{name}")
+        return name
+
     def _vectors(self, examples: DataFrame) -> DataFrame:
         inputs = self.numbers
         if self.categories:
-            hasher = FeatureHasher(
-                inputCols=self.categories, categoricalCols=self.categories, numFeatures=_CATEGORY_SLOTS, outputCol="hashed"
-            )
-            examples, inputs = hasher.transform(examples), [*inputs, "hashed"]
+            hasher = FeatureHasher(inputCols=self.categories, numFeatures=_CATEGORY_SLOTS, outputCol="hashed")
+            examples, inputs = hasher.setCategoricalCols(self.categories).transform(examples), [*inputs, "hashed"]
         return VectorAssembler(inputCols=inputs, outputCol="features").transform(examples)
 
 
@@ -70,15 +76,6 @@ def quality(scored: DataFrame) -> DataFrame:
     known = scored.where(F.col("label").isNotNull()).select(F.col("label").cast("double"), "probability")
     error = F.col("probability") - F.col("label")
     rows, positives, brier = known.agg(F.count("*"), F.count_if(F.col("label") == 1), F.avg(error * error)).first()
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(known) if 0 < positives < rows else None
-    figures = {
-        "examples": F.lit(rows).cast("bigint"),
-        "positives": F.lit(positives).cast("bigint"),
-        "brier_score": F.lit(brier).cast("double"),
-        "area_under_roc": F.lit(area).cast("double"),
-    }
-    return _one_row(scored.sparkSession, figures)
-
-
-def _one_row(spark: SparkSession, values: dict[str, Column]) -> DataFrame:
-    return spark.range(1, numPartitions=1).withColumns(values).drop("id")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    area = evaluator.evaluate(known) if 0 < positives < rows else None
+    return local_rows(scored.sparkSession, [(rows, positives, brier, area)], _QUALITY_SCHEMA)

@@ -3,7 +3,6 @@
 import math
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_sum
 from tallyhouse.operators.ledger import applied, has_account
+from tallyhouse.session import local_rows
 from tallyhouse.sources.scratch import Scratch, stage
 from tallyhouse.sources.tables import SnapshotTable
 
@@ -42,7 +42,8 @@ class Segmentation(NamedTuple):
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store this segmentation in place of any earlier one."""
-        SnapshotTable(spark, path).commit(spark.createDataFrame(pa.Table.from_pylist([self._asdict()])))
+        schema = "means array<double>, spreads array<double>, centres array<array<double>>"
+        SnapshotTable(spark, path).commit(local_rows(spark, [self], schema))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Segmentation":
@@ -74,7 +75,8 @@ def traits(journal: DataFrame) -> DataFrame:
 
 def fit(accounts: DataFrame, segments: int) -> Segmentation:
     """Standardise the accounts' traits and cluster them, with equal accounts as one weighted point."""
-    moments = (F.array(*(F.round(figure(F.log1p(trait)), _PLACES) for trait in TRAITS)) for figure in (F.avg, F.stddev_pop))
+    logs = [F.log1p(trait) for trait in TRAITS]
+    moments = (F.array(*(F.round(moment(log), _PLACES) for log in logs)) for moment in (F.avg, F.stddev_pop))
     count, means, spreads = accounts.agg(F.count("*"), *moments).first()
     origin = [0.0] * len(TRAITS)
     if not count:

@@ -24,7 +24,7 @@ def shared_links(rows: DataFrame) -> DataFrame:
 def connected_groups(links: DataFrame) -> DataFrame:
     """A `group` label for every linked `client`, equal for clients that a chain of links connects.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
+    This is randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the
     neighbour with the smallest hash, which shrinks any graph by a constant factor per step. The
     merges are then followed back from the last step to the first.
     """
@@ -32,37 +32,48 @@ def connected_groups(links: DataFrame) -> DataFrame:
         edges = links.where("client != first_client").selectExpr("client AS a", "first_client AS b")
         merges = []
         for step in count():
-            ends = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
-            own, others = (F.xxhash64(F.lit(step), name) for name in ("node", "other"))
-            target = F.when(F.min(others) < own, F.min_by("other", others)).otherwise(F.col("node"))
-            merges.append(scratch.stage(ends.groupBy("node").agg(target.alias("group"))))
-            merged = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
-            edges, remaining = scratch.stage_counted(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+            merges.append(scratch.stage(_choose_merges(edges, seed=step)))
+            edges, remaining = scratch.stage_counted(_contract(edges, merges[-1]))
             if not remaining:
                 break
         labels = reduce(lambda later, merge: _relabel(merge, "group", later), reversed(merges))
         return stage(labels.withColumnRenamed("node", "client"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace each node in a column by its `group` in `labels`, if it has one there."""
-    renamed = labels.select(F.col("node").alias(column), F.col("group").alias("label"))
-    return rows.join(renamed, column, "left").withColumn(column, F.coalesce("label", column)).drop("label")
-
-
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """For every other `client` that links lead to from `sources`: the `hops` to its nearest `source`.
 
     All sources spread out together, breadth first, and the smallest wins a tie. Links lead both ways,
     so a client that was reached before can only be in the last two levels.
     """
+    nearest = F.min("source").alias("source")
     with Scratch(links.sparkSession) as scratch:
-        levels = [scratch.stage(sources.select("client", F.lit(0).cast("bigint").alias("hops"), F.col("client").alias("source")))]
+        levels = [sources.selectExpr("client", "0L AS hops", "client AS source")]
         for hops in count(1):
-            ids = links.join(levels[-1], "client").groupBy("tx").agg(F.min("source").alias("source"))
-            seen = reduce(DataFrame.union, levels[-2:])
-            reached = links.join(ids, "tx").join(seen, "client", "left_anti").groupBy("client")
-            level, size = scratch.stage_counted(reached.agg(F.lit(hops).cast("bigint").alias("hops"), F.min("source").alias("source")))
+            ids = links.join(levels[-1], "client").groupBy("tx").agg(nearest)
+            reached = links.join(ids, "tx").join(reduce(DataFrame.union, levels[-2:]), "client", "left_anti")
+            distance = F.lit(hops).cast("bigint").alias("hops")
+            level, size = scratch.stage_counted(reached.groupBy("client").agg(distance, nearest))
             levels.append(level)
             if not size:
                 return stage(reduce(DataFrame.union, levels[1:]))
+
+
+def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with its `group`: itself or a neighbour, whichever has the smallest hash."""
+    ends = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
+    own, others = (F.xxhash64(F.lit(seed), name) for name in ("node", "other"))
+    group = F.when(F.min(others) < own, F.min_by("other", others)).otherwise(F.col("node"))
+    return ends.groupBy("node").agg(group.alias("group"))
+
+
+def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The edges that are left between different groups, each once."""
+    between_groups = _relabel(_relabel(edges, "a", merges), "b", merges).where("a != b")
+    return between_groups.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace each node in a column by its `group` in `labels`, if it has one there."""
+    renamed = labels.select(F.col("node").alias(column), F.col("group").alias("label"))
+    return rows.join(renamed, column, "left").withColumn(column, F.coalesce("label", column)).drop("label")

@@ -131,7 +131,8 @@ def replay(
     """The journal: each row once, with its `pos`, `outcome`, amount `moved` and `BALANCES` after it.
 
     `rows` need `kind`, `tx`, `amount` and the columns of `order` and `account`; other columns pass
-    through, and exact copies count once. `census` is as for `timeline.per_key`.
+    through, and exact copies count once. With an `opening`, balances go on from it, while `pos` counts
+    only the new rows. `census` is as for `timeline.per_key`.
     """
     columns = rows.columns
     if opening:
@@ -155,13 +156,14 @@ def claims_journal(feed: DataFrame, withdrawals: bool = False) -> DataFrame:
     """The part of a raw feed's journal that no hold can change, at about half the cost of all of it.
 
     Deposits and claims get their `outcome` and `moved`; there is no `pos` and there are no balances.
-    `deposit` is the deposit already credited under the row's id, if any: its `amount`, and as `place`
-    its `effective_at` and `seq`. Withdrawals, if asked for, come along unheld and without outcome.
+    `deposit` is the deposit already credited under the row's id, if any, as its `effective_at`,
+    `seq` and `amount`. Withdrawals, if asked for, come along unheld and without outcome.
     """
     clean = deliveries(feed).withColumnRenamed("ts", "effective_at").drop("received_at")
 
     def decide(part: DataFrame, timeline: Timeline) -> DataFrame:
-        return _decide_claims(part, timeline).select(*clean.columns, "outcome", "moved", "deposit")
+        deposit = F.expr("nvl2(deposit, struct(deposit.place.*, deposit.amount), NULL) AS deposit")
+        return _decide_claims(part, timeline).select(*clean.columns, "outcome", "moved", deposit)
 
     wanted = clean if withdrawals else clean.where(~is_kind("withdraw"))
     return per_key(wanted, ["client"], CLAIM_ORDER, decide, distinct=True, census=feed, first_within=["tx"])
@@ -172,8 +174,8 @@ def journals_by_hold(feed: DataFrame, holds: Mapping[str | int, Hold]) -> DataFr
 
     Deposits and claims fare the same under every hold, so only the withdrawals are decided anew.
     """
-    settings = F.explode(F.create_map(*(part for key, hold in holds.items() for part in (F.lit(key), hold_micros(hold)))))
-    settings = settings.alias("setting", "hold")
+    keys_and_holds = (part for key, hold in holds.items() for part in (F.lit(key), hold_micros(hold)))
+    settings = F.explode(F.create_map(*keys_and_holds)).alias("setting", "hold")
     clean = deliveries(feed).drop("received_at", "partner_id")
     claims = per_key(clean, ["client"], ["ts", "seq"], _decide_claims, distinct=True, census=feed, first_within=["tx"])
     held = hold_withdrawals(claims.select("*", settings), F.col("hold")).drop("ts", "effective_at", "hold")
@@ -226,7 +228,11 @@ def _decide_claims(rows: DataFrame, timeline: Timeline) -> DataFrame:
         locked_by=F.expr(f"(kind = 'chargeback' AND disputed) OR {_stored(columns, 'locked')}"),
     )
     rows = rows.withColumns(
-        {"place": place, "deposit": F.expr("if(candidate.place > locked_by, NULL, candidate)"), "retry": F.expr("tries > 0")}
+        {
+            "place": place,
+            "deposit": F.expr("if(candidate.place > locked_by, NULL, candidate)"),
+            "retry": F.expr("tries > 0"),
+        }
     )
     moved = f"CAST(if(outcome = 'applied', coalesce(deposit.amount, amount), 0) AS {MONEY}) AS moved"
     return rows.withColumn("outcome", F.expr(_CLAIM_OUTCOME)).selectExpr(*columns, "outcome", moved, "deposit", "retry")

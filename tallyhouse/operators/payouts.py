@@ -14,7 +14,6 @@ from decimal import Decimal, localcontext
 from functools import partial
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, DecimalType, StructField, StructType
@@ -22,6 +21,7 @@ from pyspark.sql.types import ByteType, DecimalType, StructField, StructType
 from tallyhouse.functions.money import SMALLEST
 from tallyhouse.operators.payout_scan import PAID, REFUSED, scan_requests
 from tallyhouse.operators.timeline import SLICE, SlicedTimeline, Timeline
+from tallyhouse.session import local_rows
 
 _SUM = DecimalType(38, 4)
 
@@ -82,7 +82,9 @@ def _settle_slices(rows: DataFrame, timeline: SlicedTimeline) -> tuple[DataFrame
         trials, disturbed = _digest(findings, previous, timeline)
         spent_before = _chain(slices, trials)
         stale = {
-            key: spent for key, spent in spent_before.items() if key in disturbed or trials[key].nearest_start(spent) != spent
+            key: spent
+            for key, spent in spent_before.items()
+            if key in disturbed or trials[key].nearest_start(spent) != spent
         }
     return _starts(spent_before, rows, timeline), findings
 
@@ -102,8 +104,7 @@ def _linked_requests(rows: DataFrame, timeline: SlicedTimeline) -> DataFrame:
 def _starts(spent_before: dict[SliceKey, Decimal], rows: DataFrame, timeline: SlicedTimeline) -> DataFrame:
     schema = StructType([*rows.select(*timeline.group).schema, StructField("spent_before", _SUM)])
     records = [(*key, spent) for key, spent in spent_before.items()]
-    columns = {name: [record[index] for record in records] for index, name in enumerate(schema.names)}
-    return F.broadcast(rows.sparkSession.createDataFrame(pa.table(columns), schema))
+    return F.broadcast(local_rows(rows.sparkSession, records, schema))
 
 
 def _reopened(findings: DataFrame, timeline: SlicedTimeline) -> DataFrame:

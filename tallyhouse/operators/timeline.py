@@ -127,7 +127,7 @@ class Timeline:
         return rows.withColumns({name: self._earliest(met).over(whole_key) for name, met in conditions.items()})
 
     def in_order(self, rows: DataFrame) -> DataFrame:
-        """The rows with each `group` together in one task and in order, for a scan in Python."""
+        """The rows with each `group` together in one task and in order."""
         return rows.sortWithinPartitions(*self.group, *self.order)
 
     def drop_copies(self, rows: DataFrame, *within: str) -> DataFrame:
@@ -170,30 +170,18 @@ class SlicedTimeline(Timeline):
 
     def accumulate(self, rows: DataFrame, *within: str, **aggregates: Running) -> DataFrame:
         rows = self.scratch.stage(rows)
-        group = [*self.group, *within]
-        carried = {name: f"{name}_carried" for name in aggregates}
-        summaries = rows.groupBy(*group).agg(
-            *(running.summary(self.place).alias(name) for name, running in aggregates.items())
-        )
-        slices = Window.partitionBy(*self.keys, *within).orderBy(SLICE)
-        carries = summaries.select(
-            *group,
-            F.row_number().over(slices).alias("slice_no"),
-            *(
-                Running(running.method, F.col(name)).before().over(slices).alias(carried[name])
-                for name, running in aggregates.items()
-            ),
-        )
-        carries = carries.where(F.col("slice_no") > 1).drop("slice_no")
+        if within and not busy_keys(rows, [*self.keys, *within]):
+            return Timeline(self.keys, self.order).accumulate(rows, *within, **aggregates)
+
+        carries, group = self._carries(rows, within, aggregates), [*self.group, *within]
         if within:
             joined = rows.join(carries, group, "left")
         else:
             # One row per boundary between slices, and there are no more slices than shuffle partitions.
             joined = self.in_order(rows.join(F.broadcast(carries), group, "left"))
-        window = self.window(*within)
-        return joined.withColumns(
-            {name: running.merge(F.col(carried[name]), running.over(window)) for name, running in aggregates.items()}
-        ).drop(*carried.values())
+        window, carried = self.window(*within), F.col("carried")
+        finished = {name: running.merge(carried[name], running.over(window)) for name, running in aggregates.items()}
+        return joined.withColumns(finished).drop("carried")
 
     def earliest(self, rows: DataFrame, **conditions: Column) -> DataFrame:
         rows = self.scratch.stage(rows)
@@ -202,6 +190,23 @@ class SlicedTimeline(Timeline):
         # One row per busy key, and there are fewer of those than shuffle partitions.
         return rows.join(F.broadcast(places), self.keys)
 
+    def _carries(self, rows: DataFrame, within: Sequence[str], aggregates: dict[str, Running]) -> DataFrame:
+        """For every slice that continues a key, the aggregates `carried` in from the slices before."""
+        group = [*self.group, *within]
+        summaries = (running.summary(self.place).alias(name) for name, running in aggregates.items())
+        slices = Window.partitionBy(*self.keys, *within).orderBy(SLICE)
+        earlier = (
+            replace(running, value=F.col(name)).before().over(slices).alias(name)
+            for name, running in aggregates.items()
+        )
+        return (
+            rows.groupBy(*group)
+            .agg(*summaries)
+            .select(*group, F.struct(*earlier).alias("carried"), F.row_number().over(slices).alias("slice_no"))
+            .where("slice_no > 1")
+            .drop("slice_no")
+        )
+
 
 def per_key(
     rows: DataFrame,

@@ -26,7 +26,8 @@ def scan_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed ids of every well-formed row, and whether 16-bit and 32-bit consumers can take them."""
     rows = csv_rows.with_keys(csv_rows.raw_rows(file_lines(spark, data_dir)).where("NOT malformed"))
-    return rows.select("file_id", "row_no", "client", "tx", fits_narrow(F.col("client"), F.col("tx")).alias("fits_narrow"))
+    fits = fits_narrow(F.col("client"), F.col("tx"))
+    return rows.select("file_id", "row_no", "client", "tx", fits.alias("fits_narrow"))
 
 
 def rejected_rows(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:

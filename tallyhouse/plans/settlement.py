@@ -68,7 +68,8 @@ def restate_closed_quarter(spark: SparkSession, data_dir: str, output: str | Non
 
 def validate_account_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read earlier exports back, check them against the ledger's invariants and quarantine failures."""
-    return publishing.check_exports(read_table(spark, data_dir, "account_exports"), folder(spark, output)).drop("locked")
+    exported = read_table(spark, data_dir, "account_exports")
+    return publishing.check_exports(exported, folder(spark, output)).drop("locked")
 
 
 def diff_account_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 SELECT
     seq, side, client, effective_at, book, moved AS amount,
-    (sum(CASE side WHEN 'credit' THEN moved ELSE -moved END) OVER (PARTITION BY client, book ORDER BY pos))::DECIMAL(28, 4)
-        AS book_balance
+    (
+        sum(CASE side WHEN 'credit' THEN moved ELSE -moved END) OVER (PARTITION BY client, book ORDER BY pos)
+    )::DECIMAL(28, 4) AS book_balance
 FROM $applied
 JOIN (
     VALUES

@@ -4,7 +4,8 @@ FROM (
         file_id,
         CASE
             WHEN verdict <> 'ok' THEN 'refused'
-            WHEN file_id IN (SELECT file_id FROM $rejected_lines WHERE reason IN ('malformed_row', 'bad_key')) THEN 'aborted'
+            WHEN file_id IN (SELECT file_id FROM $rejected_lines WHERE reason IN ('malformed_row', 'bad_key'))
+                THEN 'aborted'
             ELSE 'settled'
         END AS status
     FROM $file_verdicts

@@ -6,6 +6,7 @@ SELECT
     row_number() OVER (PARTITION BY cutoff, client ORDER BY held.pos) AS pos
 FROM $held($clean) AS held
 JOIN (
-    SELECT DISTINCT (date_trunc('month', received_at AT TIME ZONE 'UTC') + INTERVAL 1 MONTH) AT TIME ZONE 'UTC' AS cutoff
+    SELECT DISTINCT
+        (date_trunc('month', received_at AT TIME ZONE 'UTC') + INTERVAL 1 MONTH) AT TIME ZONE 'UTC' AS cutoff
     FROM payment_feed
 ) ON received_at < cutoff AND effective_at < cutoff

@@ -8,6 +8,8 @@ SELECT
     ) AS fields
 FROM (
     SELECT file_id, partner_id, landed_at, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
-    FROM (SELECT *, regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') AS lines FROM partner_files)
+    FROM (
+        SELECT *, regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') AS lines FROM partner_files
+    )
 )
 WHERE NOT regexp_full_match(line, '[ \t]*')

@@ -4,6 +4,7 @@ SELECT
     client AS account,
     row_number() OVER (
         PARTITION BY client
-        ORDER BY epoch_us(landed_at) + CASE WHEN kind = 'withdraw' THEN 1000 ELSE 0 END, kind <> 'withdraw', file_id, row_no
+        ORDER BY
+            epoch_us(landed_at) + CASE WHEN kind = 'withdraw' THEN 1000 ELSE 0 END, kind <> 'withdraw', file_id, row_no
     ) AS pos
 FROM $file_log

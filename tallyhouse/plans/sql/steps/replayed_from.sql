@@ -42,7 +42,8 @@ state AS (
                 ELSE 'applied'
             END AS verdict,
             CASE WHEN verdict = 'applied' THEN kind ELSE '' END AS done,
-            CASE WHEN done = '' THEN 0 ELSE coalesce(amount, deposit_amounts[list_position(deposit_ids, tx)]) END AS delta
+            CASE WHEN done = '' THEN 0 ELSE coalesce(amount, deposit_amounts[list_position(deposit_ids, tx)]) END
+                AS delta
         FROM state
         JOIN marked ON marked.account = state.account AND marked.pos = state.pos + 1
     )

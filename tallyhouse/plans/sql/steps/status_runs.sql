@@ -5,8 +5,9 @@ FROM (
     FROM (
         SELECT
             *,
-            CASE WHEN locked THEN 'locked' WHEN available < 0 THEN 'overdrawn' WHEN held > 0 THEN 'disputed' ELSE 'good' END
-                AS status
+            CASE
+                WHEN locked THEN 'locked' WHEN available < 0 THEN 'overdrawn' WHEN held > 0 THEN 'disputed' ELSE 'good'
+            END AS status
         FROM $journal
         WHERE outcome <> 'no_account'
     )

@@ -41,7 +41,8 @@ def row_standings(feed: DataFrame, hold: Hold = STANDARD_HOLD) -> DataFrame:
         opening = F.col("opening")
         standing = F.when(opening.isNull(), "never_opened").when(opening < line.place, "known").otherwise("too_early")
         others = line.earliest(part, opening=is_kind("deposit")).where(~is_kind("deposit"))
-        return others.select("seq", "client", "kind", standing.alias("standing"), opening.effective_at.alias("opened_at"))
+        opened_at = opening["effective_at"].alias("opened_at")
+        return others.select("seq", "client", "kind", standing.alias("standing"), opened_at)
 
     order = [*FEED_ORDER, "effective_at"]
     return timeline.per_key(rows, ["client"], order, compare_with_opening, distinct=True, census=feed)
@@ -105,7 +106,8 @@ def dormant(journal: DataFrame, idle_days: int = 60) -> DataFrame:
         )
     )
     now = clients.select(F.max("last_row_at")).scalar()
-    aged = clients.select("client", *BALANCES, "last_active_at", utc.whole_days("last_active_at", now).alias("idle_days"))
+    idle = utc.whole_days("last_active_at", now)
+    aged = clients.select("client", *BALANCES, "last_active_at", idle.alias("idle_days"))
     return aged.where((F.col("total") > 0) & (F.col("idle_days") >= idle_days))
 
 

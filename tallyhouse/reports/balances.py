@@ -95,7 +95,8 @@ def as_of(journal: DataFrame, inquiries: DataFrame) -> DataFrame:
     answerable = F.col("client").isNotNull() & F.col("as_of").isNotNull()
     questions = inquiries.select("client", "as_of", F.lit(True).alias("asked"), F.col("inquiry_id").alias("number"))
     merged = states.unionByName(questions.where(answerable), allowMissingColumns=True)
-    answered = timeline.accumulate(merged, ["client"], ["as_of", "asked", "number"], answer=timeline.latest(F.col("state")))
+    answer = timeline.latest(F.col("state"))
+    answered = timeline.accumulate(merged, ["client"], ["as_of", "asked", "number"], answer=answer)
     return (
         answered.where("asked")
         .unionByName(questions.where(~answerable), allowMissingColumns=True)

@@ -27,15 +27,16 @@ def matched_deposits(claims: DataFrame) -> DataFrame:
         "client",
         "tx",
         "kind",
-        F.col("deposit.place.seq").alias("deposit_seq"),
-        F.col("deposit.place.effective_at").alias("deposited_at"),
+        F.col("deposit.seq").alias("deposit_seq"),
+        F.col("deposit.effective_at").alias("deposited_at"),
         F.col("deposit.amount").alias("deposit_amount"),
     )
 
 
 def still_open(claims: DataFrame) -> DataFrame:
     """The deposits that are under dispute at the end. They make up each account's held funds."""
-    last = claims.where(applied(*CLAIMS)).groupBy("client", "tx").agg(F.max(F.struct(*CLAIM_ORDER, "kind", "moved")).alias("last"))
+    last_claim = F.max(F.struct(*CLAIM_ORDER, "kind", "moved"))
+    last = claims.where(applied(*CLAIMS)).groupBy("client", "tx").agg(last_claim.alias("last"))
     return last.where(F.col("last.kind") == "dispute").select(
         "client",
         "tx",
@@ -82,7 +83,11 @@ def aging(dispute_cases: DataFrame, activity: DataFrame) -> DataFrame:
         .withColumn("month_start", F.explode(F.filter("months", open_at_end)))
         .withColumn("age", age)
         .groupBy("month_start", band.alias("age_from"))
-        .agg(F.count("*").alias("cases"), F.count_distinct("client").alias("accounts"), money_sum("amount").alias("amount"))
+        .agg(
+            F.count("*").alias("cases"),
+            F.count_distinct("client").alias("accounts"),
+            money_sum("amount").alias("amount"),
+        )
     )
 
 
@@ -97,7 +102,8 @@ def partner_rates(claims: DataFrame, partners: DataFrame) -> DataFrame:
             F.count("disputed_at").alias("disputed"),
             F.count("charged_back_at").alias("charged_back"),
         )
-        .withColumns({"dispute_rate": F.expr("disputed / deposits"), "chargeback_rate": F.expr("charged_back / deposits")})
+        .withColumn("dispute_rate", F.col("disputed") / F.col("deposits"))
+        .withColumn("chargeback_rate", F.col("charged_back") / F.col("deposits"))
     )
     named = monthly.join(partners, "partner_id", "left")
     return named.select("partner_id", "month_start", "partner_name", *monthly.columns[2:])
@@ -134,7 +140,7 @@ def cohorts(claims: DataFrame, weeks: int = 12) -> DataFrame:
 
 def losses(journal: DataFrame) -> DataFrame:
     """Each chargeback split into what the client's funds covered and what was lost."""
-    chargebacks = journal.where(applied("chargeback")).select("seq", "client", "tx", "pos", "effective_at", "moved", "total")
+    chargebacks = journal.where(applied("chargeback"))
     moved = F.col("moved")
     loss = F.least(moved, F.greatest(-F.col("total"), F.lit(0)))
     return timeline.accumulate(chargebacks, ["client", "tx"], ["pos"], times_charged=timeline.count()).select(
@@ -158,7 +164,8 @@ def cash_outs(journal: DataFrame) -> DataFrame:
     payout, opens = is_kind("withdraw"), is_kind("dispute")
 
     def since_deposit(part: DataFrame, line: timeline.Timeline) -> DataFrame:
-        totals = line.accumulate(part, payouts=timeline.count(payout), paid=timeline.total(F.when(payout, F.col("moved"))))
+        paid = timeline.total(F.when(payout, F.col("moved")))
+        totals = line.accumulate(part, payouts=timeline.count(payout), paid=paid)
         deposit = timeline.first(F.when(is_kind("deposit"), F.struct("seq", "payouts", "paid")))
         linked = line.accumulate(totals.where(~payout), "tx", deposit=deposit, round_no=timeline.count(opens))
         return linked.where(is_kind(*CLAIMS))
@@ -176,7 +183,9 @@ def cash_outs(journal: DataFrame) -> DataFrame:
             _case_status(),
         )
         .where("uncovered > 0 AND withdrawals > 0")
-        .select("dispute_seq", "client", "tx", "deposit_seq", "amount", "withdrawals", "withdrawn", "uncovered", "status")
+        .select(
+            "dispute_seq", "client", "tx", "deposit_seq", "amount", "withdrawals", "withdrawn", "uncovered", "status"
+        )
     )
 
 
@@ -187,11 +196,12 @@ def unmatched_causes(claims: DataFrame, clean: DataFrame) -> DataFrame:
             *CLAIM_ORDER, "client", "tx", "partner_id"
         )
     )
+    place = F.struct(F.col("ts").alias("effective_at"), "seq")
     uses = stage(
         clean.where(is_kind(*TRANSFERS))
         .join(unmatched.select("tx").distinct(), "tx", "left_semi")
         .groupBy("client", "tx")
-        .agg(F.min(F.when(is_kind("deposit"), F.struct(F.col("ts").alias("effective_at"), "seq"))).alias("first_deposit"))
+        .agg(F.min(F.when(is_kind("deposit"), place)).alias("first_deposit"))
     )
     cause = (
         F.when(F.col("first_deposit") < F.struct(*CLAIM_ORDER), "deposit_refused")

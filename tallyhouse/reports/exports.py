@@ -1,6 +1,6 @@
 """Earlier account exports: reading them back, checking them, and telling what changed between them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
@@ -14,8 +14,7 @@ def validated(exports: DataFrame) -> DataFrame:
     """Every exported row with typed balances, a `verdict` on the ledger's invariants, and as `written`."""
     originals = exports.withColumn("written", F.struct(*exports.columns))
     parsed = evaluate_once(originals, **{f"exact_{name}": money.parse_decimal(F.col(name)) for name in FUNDS})
-    exact = {name: F.col(f"exact_{name}") for name in FUNDS}
-    typed = {name: F.when(money.beyond_four_places(value) == 0, value.cast(money.MONEY)) for name, value in exact.items()}
+    typed = {name: _as_money(F.col(f"exact_{name}")) for name in FUNDS}
     available, held, total = map(F.col, FUNDS)
     verdict = (
         F.when(F.col("client").isNull() | (F.col("client") < 0), "bad_key")
@@ -25,7 +24,8 @@ def validated(exports: DataFrame) -> DataFrame:
         .when(total != available + held, "total_mismatch")
         .otherwise("ok")
     )
-    return parsed.withColumns(typed).select("row_id", "client", "exported_at", *BALANCES, verdict.alias("verdict"), "written")
+    judged = parsed.withColumns(typed).withColumn("verdict", verdict)
+    return judged.select("row_id", "client", "exported_at", *BALANCES, "verdict", "written")
 
 
 def latest_balances(validated_rows: DataFrame) -> DataFrame:
@@ -40,17 +40,11 @@ def changes(exports: DataFrame) -> DataFrame:
     Each row counts as the `new` side of its own export and the `old` side of the next, so that a
     single aggregation both picks the rows that count and pairs them.
     """
-    in_order = Window.orderBy("exported_at")
-    dates = exports.select("exported_at").distinct()
-    compared_at = F.array(
-        F.when(F.lag("exported_at").over(in_order).isNotNull(), F.col("exported_at")), F.lead("exported_at").over(in_order)
-    )
-    roles = dates.withColumn("compared_at", compared_at).withColumn("compared_at", F.explode(F.array_compact("compared_at")))
     is_new = F.col("compared_at") == F.col("exported_at")
     pairs = (
         validated(exports)
         .where("verdict = 'ok'")
-        .join(roles, "exported_at")
+        .join(_comparisons(exports), "exported_at")
         .groupBy("compared_at", "client")
         .agg(
             F.max_by(F.struct(*BALANCES), F.when(~is_new, F.col("row_id"))).alias("old"),
@@ -72,3 +66,17 @@ def changes(exports: DataFrame) -> DataFrame:
         change.alias("change"),
         *(difference.cast(money.MONEY).alias(f"{name}_change") for name, difference in differences.items()),
     )
+
+
+def _comparisons(exports: DataFrame) -> DataFrame:
+    """The comparisons that each export takes part in. The window sees one row per export."""
+    in_order = Window.orderBy("exported_at")
+    as_new = F.when(F.row_number().over(in_order) > 1, F.col("exported_at"))
+    as_old = F.lead("exported_at").over(in_order)
+    dates = exports.select("exported_at").distinct().withColumn("roles", F.array_compact(F.array(as_new, as_old)))
+    return dates.select("exported_at", F.explode("roles").alias("compared_at"))
+
+
+def _as_money(exact: Column) -> Column:
+    """An exact value as money, or null if it needs more than four places."""
+    return F.when(money.beyond_four_places(exact) == 0, exact.cast(money.MONEY))

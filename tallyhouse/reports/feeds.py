@@ -119,7 +119,8 @@ def reconciliation(file_transactions: DataFrame, feed_transactions: DataFrame) -
     key = ["client", "kind", "tx"]
 
     def side(rows: DataFrame, name: str, place: Column) -> DataFrame:
-        return rows.groupBy(*key).agg(F.count("*").alias(f"{name}_rows"), F.min_by("amount", place).alias(f"{name}_amount"))
+        first_amount = F.min_by("amount", place)
+        return rows.groupBy(*key).agg(F.count("*").alias(f"{name}_rows"), first_amount.alias(f"{name}_amount"))
 
     in_files = stage(side(file_transactions, "file", F.struct(*ARRIVAL_ORDER)))
     covered = feed_transactions.join(in_files.select("client").distinct(), "client", "left_semi")

@@ -10,6 +10,7 @@ from tallyhouse.functions.money import money_sum
 from tallyhouse.operators.cleansing import is_kind
 from tallyhouse.operators.holds import END_OF_INPUT, MINIMAL_HOLD, NO_HOLD, STANDARD_HOLD, Hold
 from tallyhouse.operators.ledger import applied, closing_balances, feed_journal, journals_by_hold
+from tallyhouse.session import local_rows
 from tallyhouse.sources.scratch import stage
 
 CANDIDATE_HOLDS = {
@@ -31,7 +32,7 @@ def sweep(feed: DataFrame, holds: Mapping[str, Hold] = CANDIDATE_HOLDS) -> DataF
         F.count_if(F.col("outcome") == "insufficient_funds").alias("unfunded"),
         account=("client", "setting"),
     )
-    every_setting = feed.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(holds))).alias("setting"))
+    every_setting = local_rows(feed.sparkSession, [(name,) for name in holds], "setting string")
     overdrawn = F.col("available") < 0
     return (
         accounts.unionByName(every_setting, allowMissingColumns=True)

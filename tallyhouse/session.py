@@ -1,10 +1,13 @@
 """A Spark session for one machine, and what jobs ask of any session."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # On one machine, inputs are small and files are cheap to open, so the fixed cost of a job is what counts.
 _LOCAL_SETTINGS = {
@@ -18,14 +21,17 @@ _LOCAL_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn1g",
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn1g"
+    ),
 }
 
 
 def local_session(cores: int | str = "*", partitions: int = 8, memory: str = "8g") -> SparkSession:
     """Start or reuse a local session. On a cluster, use the one that spark-submit provides."""
     sizes = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": partitions}
-    return SparkSession.builder.master(f"local[{cores}]").appName("tallyhouse").config(map=_LOCAL_SETTINGS | sizes).getOrCreate()
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("tallyhouse")
+    return builder.config(map=_LOCAL_SETTINGS | sizes).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -44,6 +50,13 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
+def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows as a DataFrame. Sent through Arrow, they have a known size and need no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time. Waits for all, then raises the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:

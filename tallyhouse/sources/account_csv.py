@@ -30,7 +30,8 @@ class AccountCsv(SnapshotTable):
     def lines(self) -> DataFrame:
         """The data lines of the current export as written, each with its `client`."""
         text = self.spark.read.text(self.current_folder()).where(F.col("value") != HEADER_LINE)
-        return text.select(F.substring_index("value", ",", 1).cast("bigint").alias("client"), F.col("value").alias("line"))
+        client = F.substring_index("value", ",", 1).cast("bigint")
+        return text.select(client.alias("client"), F.col("value").alias("line"))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return format_accounts(rows, *self.partition_by).write.format("csv").option("header", True)

@@ -63,7 +63,12 @@ class HeldWithdrawals(OrderedLedgerJob):
     )
 
     def __init__(
-        self, spark: SparkSession, inbox: str, output: str, hold: timedelta = STANDARD_HOLD, lateness: timedelta = LATENESS
+        self,
+        spark: SparkSession,
+        inbox: str,
+        output: str,
+        hold: timedelta = STANDARD_HOLD,
+        lateness: timedelta = LATENESS,
     ):
         super().__init__(spark, inbox, output, lateness)
         self.hold = hold
@@ -80,7 +85,8 @@ class HeldWithdrawals(OrderedLedgerJob):
             missed = self.too_late.read_commit(step).withColumn("outcome", F.lit("too_late"))
             entries = entries.unionByName(missed, allowMissingColumns=True)
         released = entries.where(is_kind("withdraw")).withColumnRenamed("effective_at", "released_at")
-        self.payouts.commit(released.select("seq", "client", "tx", "amount", "released_at", "outcome", "available"), step)
+        decisions = released.select("seq", "client", "tx", "amount", "released_at", "outcome", "available")
+        self.payouts.commit(decisions, step)
 
 
 class OverdueDisputes(OrderedLedgerJob):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import is_local, shuffle_partitions
+from tallyhouse.session import is_local, local_rows, shuffle_partitions
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.tables import AppendTable, KeyedTable
 
@@ -57,7 +57,7 @@ class StreamJob:
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
         stored, schema = self.main_table().read(), StructType.fromDDL(self.schema)
-        return self.spark.createDataFrame([], schema) if stored is None else stored.select(*schema.names)
+        return local_rows(self.spark, [], schema) if stored is None else stored.select(*schema.names)
 
     def reader(self) -> DataStreamReader:
         """A reader for the inbox. Set `batch_bytes` to work off a backlog in parts, oldest files first."""

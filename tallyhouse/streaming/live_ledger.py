@@ -67,7 +67,8 @@ class HoldQueue:
     def has_due(self, frontier: Column, step: int) -> bool:
         """Whether a step without arrivals would take out any row."""
         previous = self.table.read(before=step)
-        return previous is not None and not previous.where(~self._is_due() & (F.col("effective_at") < frontier)).isEmpty()
+        newly_due = ~self._is_due() & (F.col("effective_at") < frontier)
+        return previous is not None and not previous.where(newly_due).isEmpty()
 
     def drain(self) -> tuple[DataFrame, int] | None:
         """Take out every row, in the odd step after the last micro-batch. None if there was no batch."""

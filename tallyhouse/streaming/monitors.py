@@ -57,7 +57,8 @@ class Monitor(EventTimeJob):
             return marked.withWatermark("ts", _interval(self.lateness + timedelta(seconds=1)))
 
         ts, end = F.col("ts"), utc.instant(utc.END_OF_TIME)
-        both = watermarked(rows).where(ts < end).unionByName(watermarked(arrivals).where(ts > end), allowMissingColumns=True)
+        no_rows = watermarked(arrivals).where(ts > end)
+        both = watermarked(rows).where(ts < end).unionByName(no_rows, allowMissingColumns=True)
         return both.dropDuplicates(["seq", "ts"])
 
 
@@ -69,7 +70,9 @@ class PartnerVolume(Monitor):
         f"partner_name string, row_count bigint, amount {MONEY}"
     )
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str, partners: DataFrame, lateness: timedelta = LATENESS):
+    def __init__(
+        self, spark: SparkSession, inbox: str, output: str, partners: DataFrame, lateness: timedelta = LATENESS
+    ):
         super().__init__(spark, inbox, output, lateness)
         self.partners = partners
         self.volume = KeyedTable(spark, f"{output}/hourly_volume", ["hour_start", "partner_id", "kind"])
@@ -83,7 +86,7 @@ class PartnerVolume(Monitor):
             .groupBy(F.window("ts", "1 hour"), "partner_id", "kind")
             .agg(F.count("*").alias("row_count"), money_sum("amount", F.col("amount") > 0).alias("amount"))
             .join(self.partners, "partner_id", "left")
-            .select(F.col("window.start").alias("hour_start"), "partner_id", "kind", "partner_name", "row_count", "amount")
+            .selectExpr("window.start AS hour_start", "partner_id", "kind", "partner_name", "row_count", "amount")
         )
         return Flow("volume", hourly, _sink(self.volume, self.volume.upsert), "update")
 

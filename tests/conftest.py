@@ -5,6 +5,7 @@ import pytest
 from tallyhouse.operators.timeline import MIN_SLICE_ROWS_SETTING
 from tallyhouse.session import local_session
 from tests import odd_tables
+from tests.plain_sql import Comparison, selected_names
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +32,18 @@ def odd_dir(spark, tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session", autouse=True)
+def odd(request, spark, odd_dir):
+    """The queries on the odd tables, started at once so that they run alongside the other tests.
+
+    Their session's time zone is not UTC, and changes its clocks within the tables' span.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Australia/Adelaide")
+    with Comparison(session, odd_dir, selected_names(request, "test_on_odd_tables")) as comparison:
+        yield comparison
+
+
 @pytest.fixture
 def slicing(spark):
     """Treat a key as busy from a handful of rows on, so that small inputs take the sliced path."""

@@ -18,8 +18,10 @@ TYPES = {"deposit": 30, "withdraw": 36, "dispute": 14, "resolve": 8, "chargeback
 ODD_TYPES = ["\u3000deposit\t", " withdraw", "Deposit", "deposit\u200b", "fee", "", None]
 ODD_AMOUNTS = [
     *(None, "", " ", "0", "-3", "+4.", ".5", "1_0.2_5", "_1", "\u00a07 ", "1e1", "1,5", "NaN", "2.00005", "2.00015"),
-    *("0.00005", "-0.00009", "3.000050000000000001", "1.1234567890123456789", "31415926535897932384.62645"),
+    *("0.00005", "-0.00009", "3.000050000000000001", "1.1234567890123456789"),
 ]
+FORTUNE = "31415926535897932384.62645"
+ALIASES = {"withdrawal": "withdraw", "Deposit": "withdrawal", "fee": None, "dispute": "deposit"}
 HEADERS = ['"type",client,"tx",amount', "\ufefftype,client,tx,amount", " \n\ntype,client,tx,amount"]
 BAD_HEADERS = ["type,tx,client,amount", "type,client,tx", "type,client,tx,amount,tx", "type, client,tx,amount", "\t"]
 ODD_LINES = ["", " \t", "type,client,tx,amount", "dispute,1,1", "deposit,1,1,1,1", ",,,", '"a""b",1,2,"1,5"', "a\rb"]
@@ -39,10 +41,7 @@ def write(folder: Path, seed: int = 0) -> str:
             {"partner_id": number, "partner_name": name, "dispute_window_ms": window}
             for number, name, window in [(1, "Twin", 0), (2, "Twin", 3_600_000), (3, None, None), (4, "Odd", -5)]
         ],
-        "type_aliases": [
-            {"spelling": spelling, "kind": kind}
-            for spelling, kind in [("withdrawal", "withdraw"), ("Deposit", "withdrawal"), ("fee", None), ("dispute", "deposit")]
-        ],
+        "type_aliases": [{"spelling": spelling, "kind": kind} for spelling, kind in ALIASES.items()],
     }
     return write_tables(folder, tables)
 
@@ -60,10 +59,12 @@ def _feed(chance: random.Random) -> list[dict]:
     for _ in range(1200):
         client = chance.choice([1, 1, 1, 2, *chance.sample(range(3, 30), 3)])
         kind = chance.choices(list(TYPES), list(TYPES.values()))[0]
-        ts = FIRST_DAY + timedelta(days=chance.choice([0, *range(8, 15), 30, 41, 42, 110])) + HALF_HOUR * chance.randrange(4)
+        day = FIRST_DAY + timedelta(days=chance.choice([0, *range(8, 15), 30, 41, 42, 110]))
+        ts = day + HALF_HOUR * chance.randrange(4)
         delay = timedelta(hours=chance.choice([0] * 12 + [1, 24, 25, 48, 49, 700, -3, -900]))
         if kind == "chargeback" and client == 1 and ts < FIRST_DAY + timedelta(days=42):
             kind = "resolve"
+        odd_amounts = ODD_AMOUNTS if client < 3 else [*ODD_AMOUNTS, FORTUNE]
         own_id = client * 100 + chance.randrange(80 if client == 1 else 8)
         rows.append(
             {
@@ -73,7 +74,7 @@ def _feed(chance: random.Random) -> list[dict]:
                 "type": _mostly(chance, kind, ODD_TYPES),
                 "client": _mostly(chance, client, [None, -1, 2**40, 99]),
                 "tx": _mostly(chance, own_id, [None, -1, 0 if client < 4 else 2**60 + client // 2, own_id + 100]),
-                "amount": _mostly(chance, str(chance.randrange(1, 40) / 4), ODD_AMOUNTS[: 19 if client < 3 else 20], 0.15),
+                "amount": _mostly(chance, str(chance.randrange(1, 40) / 4), odd_amounts, 0.15),
             }
         )
     rows.sort(key=lambda row: row["received_at"])
@@ -94,7 +95,8 @@ def _files(chance: random.Random, feed: list[dict]) -> list[dict]:
     covered = [row for row in feed if row["client"] in (1, 2, 3, 4) and (row["tx"] or 0) > 0]
     for _ in range(36):
         header = _mostly(chance, chance.choice(HEADERS), BAD_HEADERS, 0.2)
-        lines = [_mostly(chance, line(row), ODD_LINES, 0.03) for row in chance.sample(covered, chance.choice([3, 8, 50]))]
+        reported = chance.sample(covered, chance.choice([3, 8, 50]))
+        lines = [_mostly(chance, line(row), ODD_LINES, 0.03) for row in reported]
         end = chance.choice(["\n", "\r\n"])
         contents.append(end.join([header, *lines]) + chance.choice(["", end]))
     contents += contents[:8]
@@ -116,13 +118,14 @@ def _exports(chance: random.Random) -> list[dict]:
     rows = []
     for row_id in range(160):
         available, held = chance.choice([0, 5, -2]), chance.choice([0, 0, 0, 3, 3, -1])
-        texts = [chance.choice(["{}", "{}.0000", " {}.000000 "]).format(value) for value in (available, held, available + held)]
+        funds = {"available": available, "held": held, "total": available + held}
+        texts = {name: chance.choice(["{}", "{}.0000", " {}.000000 "]).format(value) for name, value in funds.items()}
         rows.append(
             {
                 "row_id": row_id,
                 "exported_at": datetime(2024, chance.choice([8, 9, 11, 12]), 1, tzinfo=UTC),
                 "client": _mostly(chance, chance.randrange(15, 40), [None, -1]),
-                **{name: _mostly(chance, text, ODD_AMOUNTS) for name, text in zip(("available", "held", "total"), texts)},
+                **{name: _mostly(chance, text, [*ODD_AMOUNTS, FORTUNE]) for name, text in texts.items()},
                 "locked": chance.choice([False] * 6 + [True, True, None]),
             }
         )
@@ -134,7 +137,11 @@ def _exports(chance: random.Random) -> list[dict]:
 def _inquiries(chance: random.Random, feed: list[dict]) -> list[dict]:
     offsets = [timedelta(0), timedelta(hours=24), timedelta(microseconds=-1), timedelta(days=-400), timedelta(days=400)]
     return [
-        {"inquiry_id": number, "client": row["client"], "as_of": _mostly(chance, row["ts"] + chance.choice(offsets), [None])}
+        {
+            "inquiry_id": number,
+            "client": row["client"],
+            "as_of": _mostly(chance, row["ts"] + chance.choice(offsets), [None]),
+        }
         for number, row in enumerate(chance.choices(feed, k=200))
     ]
 

@@ -1,13 +1,16 @@
 """Running the queries' plain SQL statements in DuckDB, and comparing results with them."""
 
 import os
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import sql
+from tallyhouse.plans.catalog import QUERIES
 from tallyhouse.sources.inputs import SCHEMAS
 
 
@@ -28,6 +31,35 @@ class PlainSql:
         return self.connection.sql(body).to_arrow_table()
 
 
+class Comparison:
+    """Runs queries in the background, several at a time, since each is too small to fill the machine."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, names: Iterable[str]):
+        self.pool = ThreadPoolExecutor(4)
+        self.plain = PlainSql(data_dir)
+        self.results = {name: self.pool.submit(self._run, QUERIES[name], spark, data_dir) for name in names}
+
+    def __enter__(self) -> "Comparison":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.pool.shutdown(cancel_futures=True)
+
+    def check(self, name: str) -> None:
+        expected = self.plain.result(name)
+        assert expected.num_rows, "the comparison would show nothing"
+        assert_same_rows(self.results[name].result(), expected)
+
+    @staticmethod
+    def _run(query, spark: SparkSession, data_dir: str) -> pa.Table:
+        return query(spark, data_dir).toArrow()
+
+
+def selected_names(request, test: str) -> list[str]:
+    """The values of `name` with which a parametrised test is going to run."""
+    return [item.callspec.params["name"] for item in request.session.items if item.originalname == test]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any order. Doubles may differ in their last digits."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
@@ -40,5 +72,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         if pa.types.is_floating(actual[name].type):
             np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-12, err_msg=name)
         elif not actual[name].equals(expected[name]):
-            got, wanted = next(pair for pair in zip(actual.to_pylist(), expected.to_pylist()) if pair[0][name] != pair[1][name])
+            pairs = zip(actual.to_pylist(), expected.to_pylist())
+            got, wanted = next(pair for pair in pairs if pair[0][name] != pair[1][name])
             raise AssertionError(f"{name} differs: {got} instead of {wanted}")

@@ -38,7 +38,8 @@ def evaluate(spark, texts, expression):
 
 
 def test_amounts(spark):
-    assert evaluate(spark, AMOUNTS, money.parse_amount) == {text: value and Decimal(value) for text, value in AMOUNTS.items()}
+    expected = {text: value and Decimal(value) for text, value in AMOUNTS.items()}
+    assert evaluate(spark, AMOUNTS, money.parse_amount) == expected
 
 
 def test_keys(spark):
@@ -67,4 +68,4 @@ def test_the_first_failed_check_is_the_reason(spark):
     rows = [{"seq": seq, **dict(zip(("type", "client", "tx", "amount"), case))} for seq, (case, _) in enumerate(cases)]
     feed = frame(spark, rows * 2, "payment_feed")
     found = records(cleansing.rejects(feed)) + records(cleansing.transactions(feed))
-    assert sorted((row["seq"], row.get("reason")) for row in found) == [(seq, case[1]) for seq, case in enumerate(cases)]
+    assert [row.get("reason") for row in sorted(found, key=lambda row: row["seq"])] == [reason for _, reason in cases]

@@ -15,12 +15,14 @@ from tests.logs import START, frame, records
 from tests.plain_sql import assert_same_rows
 
 HEADER = "type,client,tx,amount\n"
+ACCOUNT_HEADER = "client,available,held,total,locked"
 CASH_OUT = HEADER + "deposit,3,10,80\nwithdraw,3,11,80\ndispute,3,10,\n"
 CHARGED_BACK = HEADER + "deposit,3,10,80\ndeposit,3,11,12.5\nwithdrawal,3,12,2\ndispute,3,10,\nchargeback,3,10,\n"
 
 
 def archive(spark, *contents):
-    return frame(spark, [{"file_id": n, "landed_at": START, "content": text} for n, text in enumerate(contents)], "partner_files")
+    files = [{"file_id": number, "landed_at": START, "content": text} for number, text in enumerate(contents)]
+    return frame(spark, files, "partner_files")
 
 
 def written(spark, output):
@@ -38,18 +40,20 @@ def written(spark, output):
         (CHARGED_BACK, "--hold none --alias withdrawal withdraw", "3,10.5000,0.0000,10.5000,true"),
         (HEADER + "deposit,65535,1,1\ndeposit,65536,1,1", "--narrow-ids", "65535,1.0000,0.0000,1.0000,false"),
     ],
+    ids=["held", "not held", "charged back", "alias", "narrow ids"],
 )
 def test_one_file_from_the_command_line(spark, tmp_path, content, options, line):
     (tmp_path / "my file.csv").write_text(content)
     cli.main(["settle", str(tmp_path / "my file.csv"), str(tmp_path / "out"), *options.split()])
-    assert list(written(spark, tmp_path / "out").values()) == [["client,available,held,total,locked", line]]
+    assert list(written(spark, tmp_path / "out").values()) == [[ACCOUNT_HEADER, line]]
 
 
 def test_the_command_line_lists_and_runs_queries(spark, tiny_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "account_balances: Replay" in capsys.readouterr().out
     cli.main(["run", "validate_feed_headers", tiny_dir, str(tmp_path)])
-    assert SnapshotTable(spark, f"{tmp_path}/validate_feed_headers").read().count() == common.files(spark, tiny_dir).count()
+    verdicts = SnapshotTable(spark, f"{tmp_path}/validate_feed_headers").read()
+    assert verdicts.count() == common.files(spark, tiny_dir).count()
 
 
 def test_fields(spark):
@@ -61,7 +65,8 @@ def test_fields(spark):
         "a,b,c": (None,) * 4,
         "a,b,c,d,": (None,) * 4,
     }
-    rows = records(csv_rows.raw_rows(landing.archived_lines(archive(spark, HEADER + "\n \n".join(lines)))).orderBy("row_no"))
+    files = archive(spark, HEADER + "\n \n".join(lines))
+    rows = records(csv_rows.raw_rows(landing.archived_lines(files)).orderBy("row_no"))
     assert [(row["type"], row["client"], row["tx"], row["amount"]) for row in rows] == list(lines.values())
     assert [(row["row_no"], row["malformed"]) for row in rows] == [(number, number > 4) for number in range(1, 7)]
 
@@ -80,7 +85,11 @@ def test_large_files_keep_their_order_when_read_in_pieces(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "content, complaint",
-    [("type,tx,client,amount\n", "wrong_order"), (HEADER + "dispute,1,1", "malformed_row"), (HEADER + "deposit,-1,1,5", "bad_key")],
+    [
+        ("type,tx,client,amount\n", "wrong_order"),
+        (HEADER + "dispute,1,1", "malformed_row"),
+        (HEADER + "deposit,-1,1,5", "bad_key"),
+    ],
 )
 def test_a_strict_run_fails_and_writes_nothing(spark, tmp_path, content, complaint):
     (tmp_path / "in.csv").write_text(content)
@@ -98,7 +107,8 @@ def test_a_broken_file_spoils_only_its_own_output(spark, tmp_path):
         ("refused", None),
         ("settled", None),
     ]
-    assert written(spark, tmp_path / "out") == {"file_id=0": ["client,available,held,total,locked", "3,12.5000,0.0000,12.5000,true"]}
+    assert written(spark, tmp_path / "out") == {"file_id=0": [ACCOUNT_HEADER, "3,12.5000,0.0000,12.5000,true"]}
     rejected = SnapshotTable(spark, f"{tmp_path}/out/rejected_lines").read()
     assert sorted(row[:3] for row in rejected.collect()) == [(0, 3, "unknown_type"), (1, 4, "bad_key")]
-    assert [row.missing for row in SnapshotTable(spark, f"{tmp_path}/out/refused_files").read().collect()] == ["client,tx,amount"]
+    refused = SnapshotTable(spark, f"{tmp_path}/out/refused_files").read()
+    assert [row.missing for row in refused.collect()] == ["client,tx,amount"]

@@ -20,7 +20,8 @@ def uses():
 
 @pytest.fixture(scope="module")
 def links(spark, uses):
-    return stage(graph.shared_links(frame(spark, [{"client": c, "tx": tx} for c, tx in uses[1]], "client bigint, tx bigint")))
+    rows = [{"client": client, "tx": tx} for client, tx in uses[1]]
+    return stage(graph.shared_links(frame(spark, rows, "client bigint, tx bigint")))
 
 
 def test_connected_groups(uses, links):
@@ -42,8 +43,10 @@ def test_nearest_sources_match_a_search_from_each_source(spark, uses, links):
             if not new:
                 break
             reached |= new
-            expected |= {client: min(expected.get(client, (hops, source)), (hops, source)) for client in new - set(sources)}
+            for client in new - set(sources):
+                expected[client] = min(expected.get(client, (hops, source)), (hops, source))
 
-    found = graph.nearest_sources(links, frame(spark, [{"client": client} for client in sources], "client bigint")).collect()
+    starts = frame(spark, [{"client": client} for client in sources], "client bigint")
+    found = graph.nearest_sources(links, starts).collect()
     assert len(found) == len(expected)
     assert {row.client: (row.hops, row.source) for row in found} == expected

@@ -42,7 +42,8 @@ def test_a_feed_without_its_columns_is_refused(spark, tmp_path):
 
 def test_dated_tables_are_read_and_replaced_by_date(spark, tmp_path):
     journal = publishing.publish_journal(feed_journal(feed_of(spark, "d1:5@0 w2:1@1", "d1:9@2")), str(tmp_path))
-    assert {file.split("/")[-2] for file in journal.inputFiles()} == {"effective_date=2025-01-01", "effective_date=2025-01-03"}
+    partitions = {file.split("/")[-2] for file in journal.inputFiles()}
+    assert partitions == {"effective_date=2025-01-01", "effective_date=2025-01-03"}
 
     publishing.publish_daily_balances(journal, str(tmp_path))
     rewritten = publishing.publish_daily_balances(journal.where("client = 2"), str(tmp_path))
@@ -101,6 +102,7 @@ def test_a_restatement_keeps_the_closed_balances(spark, tmp_path):
     feed = feed_of(spark, "d1:3@0 w2:5@2 d3:4@1>20", "d1:6@0", "d1:2@9>10")
     for _ in range(2):
         report = account_updates.restate(feed, START + 10 * DAY, str(tmp_path)).collect()
-        assert sorted((row.client, row.closed_available, row.restated_available) for row in report) == [(1, 3, 2), (3, None, 2)]
+        sides = sorted((row.client, row.closed_available, row.restated_available) for row in report)
+        assert sides == [(1, 3, 2), (3, None, 2)]
         assert stored_totals(spark, tmp_path) == {1: 2, 2: 6, 3: 2}
     assert stored_totals(spark, tmp_path, before=1) == {1: 3, 2: 6}

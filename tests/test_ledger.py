@@ -70,9 +70,10 @@ def test_worked_examples(spark, cases, hold):
     rows = [row for client, (text, _, _) in enumerate(cases.values()) for row in shorthand(text, client)]
     journal = feed_journal(frame(spark, rows, "payment_feed"), hold)
     entries = records(journal)
-    closing = {row["client"]: (row["available"], row["held"], row["locked"]) for row in records(closing_balances(journal))}
+    closing = {row.client: (row.available, row.held, row.locked) for row in closing_balances(journal).collect()}
     for client, (name, (_, final, refusals)) in enumerate(cases.items()):
-        refused = {e["seq"] % 1000: e["outcome"] for e in entries if e["client"] == client and e["outcome"] != "applied"}
+        outcomes = {entry["seq"] % 1000: entry["outcome"] for entry in entries if entry["client"] == client}
+        refused = {number: outcome for number, outcome in outcomes.items() if outcome != "applied"}
         assert refused == refusals, name
         assert closing.get(client) == (final and (Decimal(final[0]), Decimal(final[1]), final[2])), name
 

@@ -42,7 +42,8 @@ def test_chargebacks_are_predicted_on_later_disputes(spark, journal, tmp_path):
 
 def test_disputes_are_predicted_on_later_deposits(spark, journal, tmp_path):
     scored = dispute_risk.predict_deposit_disputes(journal, insights.RISK_SPLIT, str(tmp_path)).toPandas()
-    assert len(scored) == journal.where(ledger.applied("deposit") & (F.col("effective_at") >= insights.RISK_SPLIT)).count()
+    later = journal.where(ledger.applied("deposit") & (F.col("effective_at") >= insights.RISK_SPLIT))
+    assert len(scored) == later.count()
     assert scored.probability.between(0, 1).all()
     assert area_under_roc(scored.probability, scored.disputed) >= 0.68
 
@@ -91,7 +92,7 @@ def test_segments_are_tight_and_repeatable(spark, journal, tmp_path):
 @pytest.mark.parametrize("distinct", [1, 3, 5])
 def test_every_distinct_account_gets_a_segment_while_there_are_enough(spark, distinct):
     sizes = [0] * 3000 + list(range(distinct))
-    rows = [{"client": n, "deposits": size, "withdrawals": 0, "disputes": 2, "deposited": size} for n, size in enumerate(sizes)]
+    rows = [{"deposits": size, "withdrawals": 0, "disputes": 2, "deposited": size} for size in sizes]
     accounts = frame(spark, rows, ACCOUNTS)
     pairs = segments.fit(accounts, 5).assign(accounts).select("deposits", "segment").distinct().collect()
     assert len(pairs) == len({row.segment for row in pairs}) == distinct
@@ -125,8 +126,10 @@ def test_planted_oddities_are_ranked_first_by_each_accounts_own_habits(spark):
     burst = " ".join(f"w{tx}:20@{24 * 60 + 12}" for tx in range(40))
     histories = [habit(20) + f" w1:9000@{24 * 60 + 12}", habit(20) + " " + burst, habit(9000), "d1:30@12"]
     rows = [row for client, text in enumerate(histories) for row in shorthand(text, client)]
-    ranked = anomalies.unusual_days(cleansing.transactions(frame(spark, rows, "payment_feed"))).orderBy("rank").collect()
+    clean = cleansing.transactions(frame(spark, rows, "payment_feed"))
+    ranked = anomalies.unusual_days(clean).orderBy("rank").collect()
     assert [row.rank for row in ranked] == list(range(1, 184))
     planted = START.date() + timedelta(days=60)
-    assert {(row.client, row.activity_date, row.stands_out) for row in ranked[:2]} == {(0, planted, "size"), (1, planted, "burst")}
+    leaders = {(row.client, row.activity_date, row.stands_out) for row in ranked[:2]}
+    assert leaders == {(0, planted, "size"), (1, planted, "burst")}
     assert ranked[1].score > 3 * ranked[2].score

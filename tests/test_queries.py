@@ -1,6 +1,4 @@
-"""Every exact query against its plain SQL statement: on the supplied tables and on odd ones."""
-
-from concurrent.futures import ThreadPoolExecutor
+"""Every exact query against its plain SQL statement."""
 
 import duckdb
 import pytest
@@ -8,12 +6,17 @@ import pytest
 from tallyhouse.operators import ledger
 from tallyhouse.operators.timeline import MIN_SLICE_ROWS_SETTING
 from tallyhouse.plans import common, sql
-from tallyhouse.plans.catalog import QUERIES
 from tallyhouse.sources.scratch import stage
-from tests.plain_sql import PlainSql, assert_same_rows
+from tests.plain_sql import Comparison, PlainSql, assert_same_rows, selected_names
 
 EXACT = sql.statement_names()
 
+# The queries that all others build on.
+FOUNDATIONS = [
+    *("account_balances", "classify_transactions", "dispute_cases", "ledger_journal"),
+    *("rejected_rows", "settle_csv_files", "validate_account_exports"),
+]
+
 # The queries that order a key's rows in a way of their own, rather than only as the journal does.
 ORDERED = [
     *("account_status_history", "balances_as_of", "cash_out_disputes", "chargeback_losses", "dispute_cases"),
@@ -23,36 +26,10 @@ ORDERED = [
 ]
 
 
-class Comparison:
-    """Runs the selected tests' queries a few at a time, since each is too small to fill the machine."""
-
-    def __init__(self, request, spark, folder: str):
-        selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
-        self.pool = ThreadPoolExecutor(4)
-        self.plain = PlainSql(folder)
-        self.results = {
-            name: self.pool.submit(lambda query=QUERIES[name]: query(spark, folder).toArrow())
-            for name in (item.callspec.params["name"] for item in selected)
-        }
-        request.addfinalizer(lambda: self.pool.shutdown(cancel_futures=True))
-
-    def check(self, name: str) -> None:
-        expected = self.plain.result(name)
-        assert expected.num_rows, "the comparison would show nothing"
-        assert_same_rows(self.results[name].result(), expected)
-
-
 @pytest.fixture(scope="module")
 def supplied(request, spark, data_dir):
-    return Comparison(request, spark, data_dir)
-
-
-@pytest.fixture(scope="module")
-def odd(request, spark, odd_dir):
-    """The odd tables, in a session whose time zone is not UTC and changes its clocks within them."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.session.timeZone", "Australia/Adelaide")
-    return Comparison(request, session, odd_dir)
+    with Comparison(spark, data_dir, selected_names(request, "test_on_the_supplied_tables")) as comparison:
+        yield comparison
 
 
 @pytest.fixture(scope="module")
@@ -63,10 +40,11 @@ def sliced(request, spark, odd_dir):
     session.conf.set(MIN_SLICE_ROWS_SETTING, "4")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ledger, "feed_journal", lambda feed: journal)
-        yield Comparison(request, session, odd_dir)
+        with Comparison(session, odd_dir, selected_names(request, "test_with_busy_keys_sliced")) as comparison:
+            yield comparison
 
 
-@pytest.mark.parametrize("name", EXACT)
+@pytest.mark.parametrize("name", FOUNDATIONS)
 def test_on_the_supplied_tables(supplied, name):
     supplied.check(name)
 

@@ -81,7 +81,8 @@ def test_a_quiet_clients_withdrawal_is_released_by_other_traffic(spark, folders,
 
 def test_overdue_disputes_are_reported_once_and_not_before_their_time(spark, folders):
     job = OverdueDisputes(spark, *folders, deadline=100 * HOUR)
-    histories = ["d1:5@0 x1@1 x1@50", "d1:5@0 x1@1 r1@101>149", "d1:5@0 x1@1 r1@102 x1@103", "d1:5@0 x1@104", "w1:1@203"]
+    repeated, just_in_time, reopened = "x1@1 x1@50", "x1@1 r1@101>149", "x1@1 r1@102 x1@103"
+    histories = [f"d1:5@0 {rest}" for rest in (repeated, just_in_time, reopened, "x1@104", "w2:1@203")]
     rows = [row for client, text in enumerate(histories, 1) for row in shorthand(text, client)]
     deliver(job, [row for row in rows if row["received_at"] < START + 140 * HOUR])
     assert records(job.result()) == []
@@ -146,7 +147,8 @@ def test_a_late_row_joins_two_sessions(spark, folders):
 
 def land(job, file_id, lines, hour=0):
     """Land a made-up file."""
-    file = {"file_id": file_id, "landed_at": START + hour * HOUR, "content": "type,client,tx,amount\n" + "\n".join(lines)}
+    content = "\n".join(["type,client,tx,amount", *lines])
+    file = {"file_id": file_id, "landed_at": START + hour * HOUR, "content": content}
     landing.land(frame(job.spark, [file], "partner_files"), job.inbox)
 
 
@@ -158,7 +160,8 @@ def test_an_interrupted_ingestion_loads_no_file_twice(spark, folders, monkeypatc
     land(job, 2, ["deposit,1,1,5"], hour=1)
     job.catch_up()
     assert column_values(job.transactions.read(), "file_id", "row_no") == [(1, 1), (2, 1)]
-    assert column_values(job.result(), "file_id", "row_count", "loaded", "malformed_row") == [(1, 2, 1, 1), (2, 1, 1, 0)]
+    manifest = column_values(job.result(), "file_id", "row_count", "loaded", "malformed_row")
+    assert manifest == [(1, 2, 1, 1), (2, 1, 1, 0)]
 
 
 def test_files_that_land_together_are_ordered_across_batches(spark, folders):

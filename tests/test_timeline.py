@@ -1,4 +1,5 @@
 import random
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,14 +35,18 @@ def test_running_aggregates_match_brute_force(spark, either_path, rows, within):
         "previous": timeline.latest(value).before(),
     }
     table = frame(spark, rows + rows[::5], SCHEMA)
-    found = timeline.per_key(table, ["key"], ["at"], lambda part, line: line.accumulate(part, *within, **aggregates), True)
+    found = timeline.per_key(
+        table, ["key"], ["at"], lambda part, line: line.accumulate(part, *within, **aggregates), distinct=True
+    )
 
     expected = []
     for row in rows:
-        so_far = [other for other in rows[: row["at"] + 1] if all(other[name] == row[name] for name in ("key", *within))]
+        group = itemgetter("key", *within)
+        so_far = [other for other in rows[: row["at"] + 1] if group(other) == group(row)]
         values = [other["value"] for other in so_far if other["value"] is not None]
         earlier = [other["value"] for other in so_far[:-1] if other["value"] is not None]
-        figures = len(so_far), sum(values), max(values, default=None), next(iter(values), None), next(reversed(earlier), None)
+        first, previous = next(iter(values), None), next(reversed(earlier), None)
+        figures = len(so_far), sum(values), max(values, default=None), first, previous
         expected.append(row | dict(zip(aggregates, figures)))
     assert sorted(records(found), key=lambda row: row["at"]) == expected
 
