@@ -6,9 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
 DAY_MICROS = 86_400_000_000
 
+# Longer than the whole calendar, yet far from overflowing a bigint.
+FOREVER_MICROS = 2**60
+
 
 def micros(duration: timedelta) -> int:
     """A duration as a whole number of microseconds."""
@@ -21,6 +23,11 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros(aware - EPOCH)))
 
 
+def end_of_time() -> Column:
+    """A timestamp later than any that data can hold."""
+    return F.timestamp_micros(F.lit(FOREVER_MICROS))
+
+
 def shift(at: Column | str, duration: timedelta) -> Column:
     """A timestamp moved by an exact duration, unaffected by daylight saving."""
     return F.timestamp_micros(F.unix_micros(at) + micros(duration))
@@ -46,6 +53,11 @@ def day(at: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(at), DAY_MICROS).cast("int"))
 
 
+def hour(at: Column | str) -> Column:
+    """The UTC hour of a timestamp, from 0 to 23."""
+    return F.pmod(floor_div(F.unix_micros(at), DAY_MICROS // 24), F.lit(24))
+
+
 def week(at: Column | str) -> Column:
     """The Monday of a timestamp's UTC week."""
     return F.trunc(day(at), "week")

@@ -13,7 +13,8 @@ from tallyhouse.operators.ledger import BALANCES, Opening, settle
 from tallyhouse.reports.exports import latest_balances
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.inputs import require_columns
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.lookup import matching
+from tallyhouse.sources.scratch import stage, staging_scope
 from tallyhouse.sources.tables import AppendTable, KeyedTable
 
 
@@ -68,9 +69,11 @@ class MonthlySettlement:
 
         effective = self.history.read().where(F.col("effective_at") < end)
         if finished:
-            is_news = F.greatest("received_at", "effective_at") >= utc.instant(_end_of_month(max(finished)))
-            effective = effective.join(effective.where(is_news).select("client").distinct(), "client", "left_semi")
-        self.change_log.commit(self._changes(effective, self.accounts.read(), cutoff), number)
+            last_cutoff = utc.instant(_end_of_month(max(finished)))
+            is_news = (F.col("received_at") >= last_cutoff) | (F.col("effective_at") >= last_cutoff)
+            effective = matching(effective, effective.where(is_news), ["client"])
+        with staging_scope(self.spark):
+            self.change_log.commit(self._changes(effective, self.accounts.read(), cutoff), number)
         self.accounts.upsert(self.change_log.read_commit(number).select("client", *BALANCES), number)
 
     def _held(self, feed: DataFrame) -> DataFrame:
@@ -123,7 +126,7 @@ def restate(feed: DataFrame, close: datetime, output: str, hold: timedelta = STA
     def restated_accounts() -> DataFrame:
         late_rows = F.count_distinct("seq").alias("late_rows")
         late = stage(period_rows(begun.where(is_late)).groupBy("client").agg(late_rows))
-        affected = begun.join(late, "client", "left_semi")
+        affected = matching(begun, late, ["client"])
         return stage(late.join(settle(period_rows(affected), census=affected), "client", "left"))
 
     table = KeyedTable(feed.sparkSession, f"{output}/accounts", ["client"])

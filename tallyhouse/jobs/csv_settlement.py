@@ -13,7 +13,7 @@ from tallyhouse.operators.holds import END_OF_INPUT, FILE_ORDER, MINIMAL_HOLD, H
 from tallyhouse.session import shuffle_partitions, side_by_side
 from tallyhouse.sources import landing
 from tallyhouse.sources.account_csv import AccountCsv
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import stage, staging_scope
 
 # The accounts of a file with more lines than this are written in several parts, by several tasks.
 _LINES_PER_EXPORT = 10_000_000
@@ -32,8 +32,8 @@ def settle_folder(
     Rows take effect when their file landed, so under any hold a file's other rows overtake its
     withdrawals. A `strict` run writes nothing if a header, a line's shape or a key is broken.
     """
-    with Scratch(spark) as scratch:
-        lines = scratch.stage(landing.read_lines(spark, folder))
+    with staging_scope(spark):
+        lines = stage(landing.read_lines(spark, folder))
         if strict:
             csv_rows.require_headers(lines)
             csv_rows.require_readable_rows(lines, rules)
@@ -54,8 +54,8 @@ def settle_separately(spark: SparkSession, folder: str, output: str) -> DataFram
     under `accounts`, and `file_statuses` tells which were `settled`, `refused` or `aborted`.
     Returns the statuses joined with the accounts as read back.
     """
-    with Scratch(spark) as scratch:
-        lines = scratch.stage(landing.read_lines(spark, folder))
+    with staging_scope(spark):
+        lines = stage(landing.read_lines(spark, folder))
         rejected, _ = side_by_side(
             spark, lambda: quarantine_lines(lines, output), lambda: quarantine_files(lines, output)
         )

@@ -14,7 +14,7 @@ from tallyhouse.reports import balances, exports, summaries
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.account_csv import AccountCsv
 from tallyhouse.sources.inputs import require_columns
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import stage, staging_scope
 from tallyhouse.sources.tables import PartitionedTable, SnapshotTable
 
 
@@ -37,7 +37,8 @@ def feed_balances(feed: DataFrame, hold: Hold = STANDARD_HOLD) -> DataFrame:
 def settle_feed(feed: DataFrame, hold: Hold, output: str) -> DataFrame:
     """Replay a raw feed into the table `accounts`, and set its rejected rows aside in `quarantine`."""
     require_columns(feed, "payment_feed")
-    return _publish_with_quarantine(feed, feed_balances(feed, hold), output, "accounts")
+    with staging_scope(feed.sparkSession):
+        return _publish_with_quarantine(feed, feed_balances(feed, hold), output, "accounts")
 
 
 def clean_feed(feed: DataFrame, output: str) -> DataFrame:
@@ -62,8 +63,8 @@ def publish_daily_balances(journal: DataFrame, output: str) -> DataFrame:
 
 def publish_postings(postings: DataFrame, output: str) -> DataFrame:
     """Store postings as the table `postings`, unless their debits and credits differ."""
-    with Scratch(postings.sparkSession) as scratch:
-        staged = scratch.stage(postings)
+    with staging_scope(postings.sparkSession):
+        staged = stage(postings)
         sums = (money_sum("amount", F.col("side") == side) for side in ("debit", "credit"))
         debits, credits = staged.agg(*sums).first()
         if debits != credits:

@@ -44,7 +44,7 @@ def unusual_days(transactions: DataFrame) -> DataFrame:
 
 
 def _measured_days(transactions: DataFrame) -> DataFrame:
-    at_night = F.pmod(F.unix_micros("ts"), F.lit(utc.DAY_MICROS)) < utc.DAY_MICROS // 4
+    at_night = utc.hour("ts") < 6
     previous_day = F.lag("activity_date").over(Window.partitionBy("client").orderBy("activity_date"))
     return (
         positive_transfers(transactions)
@@ -62,8 +62,12 @@ def _measured_days(transactions: DataFrame) -> DataFrame:
 
 
 def _departure(measure: str, overall_mean: float | None, overall_variance: float | None) -> Column:
-    """By how many standard deviations a day exceeds the account's other days; zero if it does not."""
-    value, account = F.col(measure), Window.partitionBy("client")
+    """By how many standard deviations a day exceeds the account's other days; zero if it does not.
+
+    The window holds one row per day, in a fixed order so that its sums are repeatable.
+    """
+    value, by_day = F.col(measure), Window.partitionBy("client").orderBy("activity_date")
+    account = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     others = F.count(value).over(account) - 1
     total, squares = F.sum(value).over(account) - value, F.sum(value * value).over(account) - value * value
     mean = F.try_divide(total + _MEAN_PRIOR_DAYS * (overall_mean or 0.0), others + _MEAN_PRIOR_DAYS)

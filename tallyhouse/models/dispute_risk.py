@@ -17,7 +17,7 @@ from tallyhouse.operators import timeline
 from tallyhouse.operators.cleansing import is_kind
 from tallyhouse.operators.ledger import applied
 from tallyhouse.reports import deposits, disputes
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import stage, staging_scope
 
 DISPUTE_HORIZON = timedelta(hours=336)
 
@@ -27,9 +27,9 @@ def predict_deposit_disputes(
 ) -> DataFrame:
     """Score the deposits from `split` on for a dispute within `horizon`, learning from labels known by then."""
     features = _deposit_features()
-    with Scratch(claims.sparkSession) as scratch:
-        entries = scratch.stage(claims.where(applied("deposit", "dispute")).drop("deposit"))
-        examples = scratch.stage(deposit_examples(entries, horizon))
+    with staging_scope(claims.sparkSession):
+        entries = stage(claims.where(applied("deposit", "dispute")).drop("deposit"))
+        examples = stage(deposit_examples(entries, horizon))
         model = risk.RiskModel(claims.sparkSession, f"{output}/model", features, ["partner_id"])
         model.fit(examples.where(F.col("effective_at") < utc.instant(split - horizon)))
         scored = model.score(examples.where(F.col("effective_at") >= utc.instant(split)))
@@ -39,8 +39,8 @@ def predict_deposit_disputes(
 def predict_chargebacks(journal: DataFrame, split: datetime, output: str) -> DataFrame:
     """Score the disputes opened from `split` on for a chargeback, learning from those closed before."""
     features = _dispute_features()
-    with Scratch(journal.sparkSession) as scratch:
-        examples = scratch.stage(dispute_examples(scratch.stage(journal.where(applied()))))
+    with staging_scope(journal.sparkSession):
+        examples = stage(dispute_examples(stage(journal.where(applied()))))
         model = risk.RiskModel(journal.sparkSession, f"{output}/model", features)
         model.fit(examples.where(F.col("closed_at") < utc.instant(split)))
         scored = model.score(examples.where(F.col("opened_at") >= utc.instant(split)))
@@ -112,8 +112,8 @@ def _shared_features() -> dict[str, Column]:
 
 
 def _deposit_features() -> dict[str, Column]:
-    hour = F.pmod(F.unix_micros("effective_at"), F.lit(utc.DAY_MICROS)) / utc.DAY_MICROS * 24
-    return {**_shared_features(), "at_night": (hour < 6).cast("double"), "dispute_record": F.log1p("disputes")}
+    at_night = utc.hour("effective_at") < 6
+    return {**_shared_features(), "at_night": at_night.cast("double"), "dispute_record": F.log1p("disputes")}
 
 
 def _dispute_features() -> dict[str, Column]:

@@ -13,7 +13,7 @@ from tallyhouse.functions import utc
 from tallyhouse.functions.money import money_sum, or_zero
 from tallyhouse.jobs.publishing import publish
 from tallyhouse.operators.ledger import applied
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import stage, staging_scope
 
 HALF_LIFE_DAYS = 28
 
@@ -24,8 +24,8 @@ def forecast_payouts(journal: DataFrame, start: date, output: str, days: int = 2
     Stores the table `forecast`, and in `errors` its squared error beside that of a baseline that
     repeats the last week.
     """
-    with Scratch(journal.sparkSession) as scratch:
-        stored = publish(forecast(scratch.stage(daily_payouts(journal)), start, days), f"{output}/forecast")
+    with staging_scope(journal.sparkSession):
+        stored = publish(forecast(stage(daily_payouts(journal)), start, days), f"{output}/forecast")
     errors = (F.sum((F.col(name) - F.col("actual")) ** 2).alias(f"{name}_error") for name in ("forecast", "baseline"))
     publish(stored.agg(F.count("*").alias("partner_days"), *errors), f"{output}/errors")
     return stored.drop("baseline")

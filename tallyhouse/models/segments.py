@@ -1,6 +1,5 @@
 """Segments of accounts that behave alike, found by k-means and saved for assigning new accounts."""
 
-import math
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -20,7 +19,7 @@ TRAITS = ("deposits", "withdrawals", "disputes", "deposited")
 _PLACES = 8
 
 # K-means seeds depend on the partitioning, so that is set by the data alone, not by the cluster.
-_POINTS_PER_PARTITION = 500_000
+_LEAST_PARTITIONS, _POINTS_PER_PARTITION = 8, 2_000_000
 
 
 class Segmentation(NamedTuple):
@@ -87,7 +86,8 @@ def fit(accounts: DataFrame, segments: int) -> Segmentation:
         points, distinct = scratch.stage_counted(accounts.groupBy(scaling.point().alias("point")).count())
         if distinct <= segments:
             return scaling._replace(centres=sorted(row.point for row in points.collect()))
-        ordered = points.repartition(math.ceil(distinct / _POINTS_PER_PARTITION), "point").sortWithinPartitions("point")
+        partitions = _LEAST_PARTITIONS + distinct // _POINTS_PER_PARTITION
+        ordered = points.repartition(partitions, "point").sortWithinPartitions("point")
         # With fewer seeding steps than centres, a small input can leave Spark short of seeds.
         k_means = KMeans(k=segments, seed=0, weightCol="count", initSteps=segments, tol=0.02)
         model = k_means.fit(ordered.withColumn("features", array_to_vector("point")))

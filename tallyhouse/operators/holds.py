@@ -25,16 +25,13 @@ Hold = timedelta | Column | Literal["end_of_input"]
 FEED_ORDER = ("turn", "seq")
 FILE_ORDER = ("turn", "file_id", "row_no")
 
-# Longer than the whole calendar, yet far from overflowing a bigint of microseconds.
-_FOREVER_MICROS = 2**60
-
 
 def hold_micros(hold: Hold) -> Column:
     """A hold as a column of microseconds."""
     if isinstance(hold, Column):
         return hold
     if hold == END_OF_INPUT:
-        return F.lit(_FOREVER_MICROS)
+        return F.lit(utc.FOREVER_MICROS)
     if hold < NO_HOLD:
         raise ValueError(f"A hold cannot be negative: {hold}")
     return F.lit(utc.micros(hold)).cast("bigint")
@@ -51,7 +48,7 @@ def hold_withdrawals(clean: DataFrame, hold: Hold, clock: str = "ts") -> DataFra
     due = F.unix_micros(clock) + wait
     return clean.withColumns(
         {
-            "effective_at": F.when(wait < _FOREVER_MICROS, F.timestamp_micros(due)),
+            "effective_at": F.when(wait < utc.FOREVER_MICROS, F.timestamp_micros(due)),
             "turn": due * 2 + (wait == 0).cast("int"),
         }
     )
@@ -59,7 +56,7 @@ def hold_withdrawals(clean: DataFrame, hold: Hold, clock: str = "ts") -> DataFra
 
 def hold_by_partner(clean: DataFrame, partners: DataFrame, default: timedelta = MINIMAL_HOLD) -> DataFrame:
     """Hold each withdrawal for the window agreed with its sender, or `default` without one."""
-    window = F.least("dispute_window_ms", F.lit(_FOREVER_MICROS // 1000)) * 1000
+    window = F.least("dispute_window_ms", F.lit(utc.FOREVER_MICROS // 1000)) * 1000
     agreed = partners.where(F.col("dispute_window_ms") >= 0).select("partner_id", window.alias("agreed"))
     hold = F.coalesce("agreed", hold_micros(default))
     return hold_withdrawals(clean.join(agreed, "partner_id", "left"), hold).drop("agreed")

@@ -14,6 +14,7 @@ from tallyhouse.operators import timeline
 from tallyhouse.operators.cleansing import CLAIMS, TRANSFERS, is_kind
 from tallyhouse.operators.ledger import CLAIM_ORDER, applied
 from tallyhouse.reports.deposits import fates
+from tallyhouse.sources.lookup import matching
 from tallyhouse.sources.scratch import stage
 
 # The ages in days at which the bands of the backlog begin.
@@ -198,8 +199,7 @@ def unmatched_causes(claims: DataFrame, clean: DataFrame) -> DataFrame:
     )
     place = F.struct(F.col("ts").alias("effective_at"), "seq")
     uses = stage(
-        clean.where(is_kind(*TRANSFERS))
-        .join(unmatched.select("tx").distinct(), "tx", "left_semi")
+        matching(clean.where(is_kind(*TRANSFERS)), unmatched, ["tx"])
         .groupBy("client", "tx")
         .agg(F.min(F.when(is_kind("deposit"), place)).alias("first_deposit"))
     )

@@ -11,6 +11,7 @@ from tallyhouse.operators.cleansing import is_kind
 from tallyhouse.operators.holds import END_OF_INPUT, MINIMAL_HOLD, NO_HOLD, STANDARD_HOLD, Hold
 from tallyhouse.operators.ledger import applied, closing_balances, feed_journal, journals_by_hold
 from tallyhouse.session import local_rows
+from tallyhouse.sources.lookup import matching
 from tallyhouse.sources.scratch import stage
 
 CANDIDATE_HOLDS = {
@@ -70,7 +71,7 @@ def shortest_safe(feed: DataFrame, days: range = range(2, 31)) -> DataFrame:
     figures = F.min("available").alias("worst_available"), money_sum("moved", is_kind("withdraw")).alias("withdrawn")
     overdrawn = stage(feed_journal(feed).groupBy("client").agg(*figures).where("worst_available < 0"))
     safest = (
-        journals_by_hold(feed.join(overdrawn, "client", "left_semi"), {count: timedelta(days=count) for count in days})
+        journals_by_hold(matching(feed, overdrawn, ["client"]), {count: timedelta(days=count) for count in days})
         .groupBy("client", "setting")
         .agg(*figures)
         .where("worst_available >= 0")

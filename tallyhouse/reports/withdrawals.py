@@ -11,6 +11,7 @@ from tallyhouse.operators import timeline
 from tallyhouse.operators.cleansing import TRANSFERS, deliveries, is_kind, positive_transfers
 from tallyhouse.operators.holds import FEED_ORDER, STANDARD_HOLD, hold_withdrawals
 from tallyhouse.operators.ledger import applied, settle
+from tallyhouse.sources.lookup import matching
 from tallyhouse.sources.scratch import stage
 
 
@@ -69,7 +70,7 @@ def pending(feed: DataFrame, cutoff: datetime, hold: timedelta = STANDARD_HOLD)
         queue_pos=timeline.count(),
         queued_amount=timeline.total(F.when(F.col("amount") > 0, F.col("amount"))),
     )
-    history = by_cutoff.join(waiting.select("client").distinct(), "client", "left_semi")
+    history = matching(by_cutoff, waiting, ["client"])
     effective = hold_withdrawals(deliveries(history), hold).where(F.col("effective_at") <= utc.instant(cutoff))
     return queues.join(settle(effective, census=history), "client", "left").select(
         "seq",

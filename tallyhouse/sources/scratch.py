@@ -6,6 +6,9 @@ That cuts its lineage, outlives any executor, and lets each reader scan only the
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,6 +17,8 @@ from pyspark.sql import functions as F
 from tallyhouse.session import is_local
 from tallyhouse.sources.filesystem import Folder
 
+_scope: ContextVar["Scratch | None"] = ContextVar("staging_scope", default=None)
+
 
 class Scratch:
     """A new, uniquely named folder that this object creates and is the only one to remove.
@@ -47,8 +52,19 @@ class Scratch:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them for as long as the application runs."""
-    return Scratch(rows.sparkSession).stage(rows)
+    """Compute rows once and keep them until the enclosing `staging_scope` ends, or else the application."""
+    return (_scope.get() or Scratch(rows.sparkSession)).stage(rows)
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """A block that stores its results elsewhere, so that whatever is staged within it can go at its end."""
+    with Scratch(spark) as scratch:
+        token = _scope.set(scratch)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def _shared_root(spark: SparkSession) -> str:

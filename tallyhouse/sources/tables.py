@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.lookup import matching
 
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)-\w+")
 
@@ -135,7 +136,7 @@ class KeyedTable(Table):
         if versions is None:
             return None
         if only is not None:
-            versions = versions.join(only.select(*self.keys).distinct(), self.keys, "left_semi")
+            versions = matching(versions, only, self.keys)
         return self._newest(versions) if len(live) > 1 else versions.drop("commit")
 
     def _live_folders(self, before: int | None) -> list[str]:

@@ -9,6 +9,7 @@ from tallyhouse.functions import utc
 from tallyhouse.operators import cleansing
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.inputs import SCHEMAS
+from tallyhouse.sources.lookup import matching
 from tallyhouse.sources.tables import AppendTable
 from tallyhouse.streaming.job import StreamJob
 
@@ -62,4 +63,5 @@ class EventTimeJob(FeedJob):
 
 def _append_unseen(table: AppendTable, rows: DataFrame, step: int) -> None:
     stored = table.read(before=step)
-    table.commit(rows if stored is None else rows.join(stored, "seq", "left_anti"), step)
+    unseen = rows if stored is None else rows.join(matching(stored, rows, ["seq"]), "seq", "left_anti")
+    table.commit(unseen, step)

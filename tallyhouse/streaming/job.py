@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.session import is_local, local_rows, shuffle_partitions
 from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.scratch import staging_scope
 from tallyhouse.sources.tables import AppendTable, KeyedTable
 
 _PLAIN_CHECKPOINTS = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -108,7 +109,11 @@ class StreamJob:
 
 
 def _as_step(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    return lambda batch, batch_id: handle(batch, 2 * batch_id)
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with staging_scope(batch.sparkSession):
+            handle(batch, 2 * batch_id)
+
+    return run
 
 
 @contextmanager

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import utc
 from tallyhouse.functions.money import MONEY
 from tallyhouse.operators.ledger import BALANCES, Opening, applied, closing_balances, replay
+from tallyhouse.sources.lookup import matching
 from tallyhouse.sources.tables import AppendTable, KeyedTable, SnapshotTable
 
 ACCOUNT_SCHEMA = f"client bigint, available {MONEY}, held {MONEY}, total {MONEY}, locked boolean"
@@ -32,7 +33,7 @@ class LiveLedger:
         unseen, opening = rows, None
         history = self.journal.read(before=step)
         if history is not None:
-            related = history.join(rows.select("client", "tx").distinct(), ["client", "tx"], "left_semi")
+            related = matching(history, rows, ["client", "tx"])
             unseen = rows.join(related, self.identity, "left_anti").select(*rows.columns)
             opening = Opening(self.accounts.read(before=step, only=rows), related)
         self.journal.commit(replay(unseen, self.order, opening=opening, census=rows), step)
@@ -76,7 +77,7 @@ class HoldQueue:
         if not steps:
             return None
         step = max(steps) | 1
-        return self.advance(None, utc.instant(utc.END_OF_TIME), step), step
+        return self.advance(None, utc.end_of_time(), step), step
 
     @staticmethod
     def _is_due() -> Column:

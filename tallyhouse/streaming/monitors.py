@@ -56,7 +56,7 @@ class Monitor(EventTimeJob):
             # The extra second lets in a row that is exactly as late as allowed.
             return marked.withWatermark("ts", _interval(self.lateness + timedelta(seconds=1)))
 
-        ts, end = F.col("ts"), utc.instant(utc.END_OF_TIME)
+        ts, end = F.col("ts"), utc.end_of_time()
         no_rows = watermarked(arrivals).where(ts > end)
         both = watermarked(rows).where(ts < end).unionByName(no_rows, allowMissingColumns=True)
         return both.dropDuplicates(["seq", "ts"])
@@ -174,7 +174,7 @@ class ClientSessions(Monitor):
 
     def close(self) -> None:
         """Move the watermark to the end of time, which finishes every session. No input can follow."""
-        mark = self.spark.range(1, numPartitions=1).select(utc.instant(utc.END_OF_TIME).alias("ts"))
+        mark = self.spark.range(1, numPartitions=1).select(utc.end_of_time().alias("ts"))
         mark.write.mode("append").parquet(self._end_marks)
         self.catch_up()
 

@@ -1,11 +1,14 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse.session import side_by_side
 from tallyhouse.sources import scratch
+from tallyhouse.sources.lookup import matching
 from tallyhouse.sources.tables import AppendTable, KeyedTable, PartitionedTable, SnapshotTable
 from tests.logs import frame
 
@@ -69,6 +72,23 @@ def test_scratch_lives_in_the_checkpoint_folder_and_removes_only_itself(spark):
     assert str(made.parent) in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_staging_scope_reaches_into_threads_and_cleans_up(spark):
+    with scratch.staging_scope(spark):
+        [staged] = side_by_side(spark, lambda: scratch.stage(spark.range(3)))
+        file = Path(urlparse(staged.inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists()
+    assert scratch.stage(spark.range(3)).count() == 3
+
+
+@pytest.mark.parametrize("sift_above_bytes", [0, 2**60])
+def test_a_lookup_is_exact_with_or_without_the_sieve(spark, sift_above_bytes):
+    stored = spark.range(200_000).selectExpr("id % 1000 AS client", "id DIV 2000 AS tx", "id")
+    batch = spark.range(-5, 1000, 5).selectExpr("id AS client", "explode(array(0L, 0L, 99L, 100L)) AS tx")
+    found = matching(stored, batch, ["client", "tx"], sift_above_bytes)
+    assert sorted(found.collect()) == sorted(stored.where("client % 5 = 0 AND tx IN (0, 99)").collect())
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
