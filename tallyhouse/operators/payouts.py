@@ -1,12 +1,12 @@
 """Deciding withdrawals, for whole accounts and for accounts that are cut into slices.
 
-A slice can be decided by itself once two things are known: how much the slices before it paid out,
-and which of its retries repeat a request that they left unpaid. All slices are therefore scanned in
-parallel from a guess, and those whose guess turns out to matter are scanned again with what the
-others found, until every slice agrees with the ones before it. The result is then exact.
+A stretch of an account's history can be decided by itself once two things are known: how much was paid
+out before it, and which of its retries repeat a request that was left unpaid. So all stretches are
+scanned in parallel from a guess, and those whose guess turns out to matter are scanned again with what
+the others found, until every stretch agrees with the ones before it. The result is then exact.
 
-Each pass settles at least one more slice of every account, and often all of them: a well-funded
-slice decides the same whatever came before it.
+Each pass settles at least one more stretch of every account, and often all of them: a well-funded
+stretch decides the same whatever came before it.
 """
 
 from collections import defaultdict
@@ -20,17 +20,21 @@ from pyspark.sql.types import ByteType, DecimalType, StructField, StructType
 
 from tallyhouse.functions.money import SMALLEST
 from tallyhouse.operators.payout_scan import PAID, REFUSED, scan_requests
-from tallyhouse.operators.timeline import SLICE, SlicedTimeline, Timeline
+from tallyhouse.operators.timeline import SLICE, SlicedTimeline, Timeline, total
 from tallyhouse.session import local_rows
+from tallyhouse.sources.scratch import Scratch, stage
 
 _SUM = DecimalType(38, 4)
 
-# The values of an account's key columns, followed by the number of one of its slices.
-SliceKey = tuple
+# The passes read only withdrawals, which are few and narrow, so a task takes those of several slices.
+_SLICES_PER_STRETCH = 3
+
+# The values of an account's key columns, followed by the number of one of its stretches.
+StretchKey = tuple
 
 
 class Trial(NamedTuple):
-    """A scan of a slice: it pays out `paid` as long as earlier slices paid from `low` to `high`."""
+    """A scan of a stretch: it pays out `paid` as long as earlier stretches paid from `low` to `high`."""
 
     paid: Decimal = Decimal(0)
     low: Decimal | None = None
@@ -49,114 +53,133 @@ def decide(rows: DataFrame, timeline: Timeline) -> DataFrame:
     `rows` have `tx`, `amount`, and the `request`, `retry` and `funds` of `scan_requests`.
     """
     if isinstance(timeline, SlicedTimeline):
-        rows = timeline.scratch.stage(rows)
-        starts, findings = _settle_slices(rows, timeline)
-        rows = _resume(rows, starts, findings, timeline).drop("spent_before")
-    available = F.col("funds") - F.col("spent")
-    return _scan(rows, timeline).withColumn("available", available).drop("request", "retry", "funds", "spent")
+        rows = _independent_slices(timeline.pin(rows), timeline)
+    scanned = _scan(timeline.in_order(rows), timeline.group)
+    return scanned.withColumn("available", F.expr("funds - spent")).drop("request", "retry", "funds", "spent")
 
 
-def _scan(rows: DataFrame, timeline: Timeline) -> DataFrame:
-    schema = StructType([*rows.schema, StructField("verdict", ByteType()), StructField("spent", _SUM)])
-    return timeline.in_order(rows).mapInArrow(partial(scan_requests, group=timeline.group), schema)
+def _scan(ordered: DataFrame, group: list[str]) -> DataFrame:
+    schema = StructType([*ordered.schema, StructField("verdict", ByteType()), StructField("spent", _SUM)])
+    return ordered.mapInArrow(partial(scan_requests, group=group), schema)
 
 
-def _settle_slices(rows: DataFrame, timeline: SlicedTimeline) -> tuple[DataFrame, DataFrame]:
-    """What was paid out before each slice, and the findings of each slice's final scan.
+def _independent_slices(rows: DataFrame, timeline: SlicedTimeline) -> DataFrame:
+    """The rows, restated so that each slice scans correctly by itself.
 
     Slices are ranges over all busy accounts together, so there are fewer than two per shuffle
-    partition. That bounds everything that is collected or broadcast here.
+    partition. That bounds everything that is collected or broadcast in this module.
     """
-    requests = timeline.scratch.stage(_linked_requests(rows, timeline))
-    slices = sorted(map(tuple, rows.select(*timeline.group).distinct().collect()))
-    stale = dict.fromkeys(slices, Decimal(0))
-    findings = requests.select(*timeline.group, "next").limit(0)
-    spent_before = stale
-    while stale:
-        starts = _starts(stale, rows, timeline)
-        remaining = requests.where(F.col(SLICE) >= min(key[-1] for key in stale))
-        fresh = _findings(_scan(_resume(remaining, starts, findings, timeline), timeline), timeline)
-        kept = findings.join(starts, timeline.group, "left_anti")
-        previous, findings = findings, timeline.scratch.stage(fresh.unionByName(kept, allowMissingColumns=True))
-
-        trials, disturbed = _digest(findings, previous, timeline)
-        spent_before = _chain(slices, trials)
-        stale = {
-            key: spent
-            for key, spent in spent_before.items()
-            if key in disturbed or trials[key].nearest_start(spent) != spent
-        }
-    return _starts(spent_before, rows, timeline), findings
+    slices = stage(rows.select(*timeline.group).distinct())
+    stretches = sorted({(*account, number // _SLICES_PER_STRETCH) for *account, number in slices.collect()})
+    with Scratch(rows.sparkSession) as scratch:
+        findings = _Passes(scratch.stage(_linked_requests(rows, timeline)), timeline).until_settled(stretches)
+
+    earlier = total(F.col("paid")).before().over(Window.partitionBy(*timeline.keys).orderBy(SLICE))
+    starts = (
+        slices.unionByName(findings, allowMissingColumns=True)
+        .groupBy(*timeline.group)
+        .agg(F.sum("paid").alias("paid"))
+        .select(*timeline.group, earlier.alias("spent_before"))
+    )
+    return _resume(rows.join(F.broadcast(starts), timeline.group), findings, timeline).drop("spent_before")
 
 
 def _linked_requests(rows: DataFrame, timeline: SlicedTimeline) -> DataFrame:
     """The withdrawals to decide. An id's last request in a slice points to its `next` one, if any."""
-    located = [*timeline.group, *timeline.order]
-    requests = rows.where("request").select(*located, "request", "retry", "tx", "amount", "funds")
-    spans = requests.groupBy(*timeline.group, "tx").agg(
+    stretch = F.floor(F.col(SLICE) / _SLICES_PER_STRETCH).cast("int").alias("stretch")
+    located = [*timeline.keys, *timeline.order]
+    requests = rows.where("request").select(*located, SLICE, stretch, "request", "retry", "tx", "amount", "funds")
+    spans = requests.groupBy(*timeline.group, "stretch", "tx").agg(
         F.min(timeline.place).alias("place"), F.max(timeline.place).alias("last")
     )
-    following = F.lead(F.struct(SLICE, "place")).over(Window.partitionBy(*timeline.keys, "tx").orderBy(SLICE))
-    links = spans.select(*timeline.group, "last.*", following.alias("next"))
-    return requests.join(links.where(F.col("next").isNotNull()), located, "left")
-
-
-def _starts(spent_before: dict[SliceKey, Decimal], rows: DataFrame, timeline: SlicedTimeline) -> DataFrame:
-    schema = StructType([*rows.select(*timeline.group).schema, StructField("spent_before", _SUM)])
-    records = [(*key, spent) for key, spent in spent_before.items()]
-    return F.broadcast(local_rows(rows.sparkSession, records, schema))
-
-
-def _reopened(findings: DataFrame, timeline: SlicedTimeline) -> DataFrame:
-    """Where the retries are whose id an earlier slice left unpaid."""
-    return findings.where(F.col("next").isNotNull()).select(*timeline.keys, f"next.{SLICE}", "next.place.*")
+    following = F.lead(F.struct("stretch", "place")).over(Window.partitionBy(*timeline.keys, "tx").orderBy(SLICE))
+    links = spans.select(*timeline.keys, "last.*", following.alias("next"))
+    return requests.join(links.where("next IS NOT NULL"), located, "left")
 
 
-def _resume(rows: DataFrame, starts: DataFrame, findings: DataFrame, timeline: SlicedTimeline) -> DataFrame:
-    """The rows of the slices in `starts`, restated so that each scans as if nothing came before it."""
-    reopened = _reopened(findings, timeline).withColumn("reopened", F.lit(True))
+def _resume(rows: DataFrame, findings: DataFrame, timeline: SlicedTimeline) -> DataFrame:
+    """Take `spent_before` off the funds, and treat the next request of an unpaid id as a first try."""
+    reopened = findings.where("next IS NOT NULL").select(*timeline.keys, "next.place.*", F.lit(True).alias("reopened"))
     return (
-        rows.join(starts, timeline.group)
-        .join(reopened, [*timeline.group, *timeline.order], "left")
-        .withColumn("funds", F.col("funds") - F.col("spent_before"))
-        .withColumn("retry", F.col("retry") & F.col("reopened").isNull())
+        rows.join(reopened, [*timeline.keys, *timeline.order], "left")
+        .withColumns({"funds": F.expr("funds - spent_before"), "retry": F.expr("retry AND reopened IS NULL")})
         .drop("reopened")
     )
 
 
-def _findings(scanned: DataFrame, timeline: SlicedTimeline) -> DataFrame:
-    """The parts of each slice's `Trial`, with one row per link to the `next` request of an unpaid id."""
-    paid, refused, amount = F.col("verdict") == PAID, F.col("verdict") == REFUSED, F.col("amount")
-    exhausting = F.col("spent_before") + F.col("funds") - F.col("spent")
-    return scanned.groupBy(*timeline.group, F.when(refused, F.col("next")).alias("next")).agg(
-        F.sum(F.when(paid, amount).otherwise(0)).alias("paid"),
-        F.max(F.when(refused & (amount > 0), exhausting - amount + F.lit(SMALLEST))).alias("low"),
-        F.min(F.when(paid, exhausting)).alias("high"),
-    )
-
-
-def _digest(
-    findings: DataFrame, previous: DataFrame, timeline: SlicedTimeline
-) -> tuple[dict[SliceKey, Trial], set[SliceKey]]:
-    """Every slice's latest trial, and the slices whose reopened retries the last pass changed."""
-    scans = findings.groupBy(*timeline.group).agg(F.struct(F.sum("paid"), F.max("low"), F.min("high")).alias("trial"))
-    both = _reopened(findings, timeline).union(_reopened(previous, timeline))
-    changed = both.groupBy(*both.columns).count().where("count = 1").select(*timeline.group).distinct()
-
-    trials, disturbed = defaultdict(Trial), set()
-    for *key, trial in scans.unionByName(changed, allowMissingColumns=True).collect():
-        if trial is None:
-            disturbed.add(tuple(key))
-        else:
-            trials[tuple(key)] = Trial(*trial)
-    return trials, disturbed
+class _Passes:
+    """The repeated scans of busy accounts' requests.
 
+    Their findings have the parts of a `Trial` per slice, and a row per link to the `next` request of
+    an id that the slice left unpaid.
+    """
 
-def _chain(slices: list[SliceKey], trials: dict[SliceKey, Trial]) -> dict[SliceKey, Decimal]:
-    """The payouts before each slice: exact up to an account's first stale trial, a guess beyond it."""
+    def __init__(self, requests: DataFrame, timeline: SlicedTimeline):
+        self.requests = requests
+        self.timeline = timeline
+        self.group = [*timeline.keys, "stretch"]
+
+    def until_settled(self, stretches: list[StretchKey]) -> DataFrame:
+        """The findings of every stretch's last scan, once none of them rests on a wrong guess."""
+        stale = dict.fromkeys(stretches, Decimal(0))
+        findings = self.requests.select(*self.group, SLICE, "next", F.col("funds").alias("paid")).limit(0)
+        while stale:
+            previous, findings = findings, stage(self._rescan(stale, findings))
+            trials, disturbed = self._digest(findings, previous)
+            stale = {
+                key: spent
+                for key, spent in _chain(stretches, trials).items()
+                if key in disturbed or trials[key].nearest_start(spent) != spent
+            }
+        return findings
+
+    def _rescan(self, spent_before: dict[StretchKey, Decimal], findings: DataFrame) -> DataFrame:
+        schema = StructType([*self.requests.select(*self.group).schema, StructField("spent_before", _SUM)])
+        guesses = [(*key, spent) for key, spent in spent_before.items()]
+        starts = F.broadcast(local_rows(self.requests.sparkSession, guesses, schema))
+        unsettled = self.requests.where(F.col("stretch") >= min(key[-1] for key in spent_before))
+        ordered = (
+            _resume(unsettled.join(starts, self.group), findings.where("next.stretch > stretch"), self.timeline)
+            .repartitionById(max(key[-1] for key in spent_before) + 1, F.col("stretch"))
+            .sortWithinPartitions(*self.group, *self.timeline.order)
+        )
+
+        paid, refused, amount = F.col("verdict") == PAID, F.col("verdict") == REFUSED, F.col("amount")
+        exhausting = F.expr("spent_before + funds - spent")
+        fresh = (
+            _scan(ordered, self.group)
+            .groupBy(*self.group, SLICE, F.when(refused, F.col("next")).alias("next"))
+            .agg(
+                F.sum(F.when(paid, amount).otherwise(0)).alias("paid"),
+                F.max(F.when(refused & (amount > 0), exhausting - amount + F.lit(SMALLEST))).alias("low"),
+                F.min(F.when(paid, exhausting)).alias("high"),
+            )
+        )
+        return fresh.unionByName(findings.join(starts, self.group, "left_anti"), allowMissingColumns=True)
+
+    def _digest(self, findings: DataFrame, previous: DataFrame) -> tuple[dict[StretchKey, Trial], set[StretchKey]]:
+        """Every stretch's latest trial, and the stretches whose reopened retries the last pass changed."""
+        scans = findings.groupBy(*self.group).agg(F.struct(F.sum("paid"), F.max("low"), F.min("high")).alias("trial"))
+        now, before = (
+            table.where("next.stretch > stretch").select(*self.timeline.keys, "next.*")
+            for table in (findings, previous)
+        )
+        changed = now.union(before).groupBy(*now.columns).count().where("count = 1").select(*self.group).distinct()
+
+        trials, disturbed = defaultdict(Trial), set()
+        for *key, trial in scans.unionByName(changed, allowMissingColumns=True).collect():
+            if trial is None:
+                disturbed.add(tuple(key))
+            else:
+                trials[tuple(key)] = Trial(*trial)
+        return trials, disturbed
+
+
+def _chain(stretches: list[StretchKey], trials: dict[StretchKey, Trial]) -> dict[StretchKey, Decimal]:
+    """The payouts before each stretch: exact up to an account's first stale trial, a guess beyond it."""
     spent, spent_before = defaultdict(Decimal), {}
     with localcontext(prec=_SUM.precision):
-        for key in slices:
+        for key in stretches:
             account, trial = key[:-1], trials[key]
             spent_before[key] = spent[account]
             spent[account] = max(spent[account], trial.nearest_start(spent[account]) + trial.paid)

@@ -148,28 +148,42 @@ class SlicedTimeline(Timeline):
     """The same operations on busy keys, whose rows carry the number of their slice.
 
     Each operation reads its input twice, once to summarise the slices and once to finish the rows,
-    so it stages that input first. Staging also fixes the slice numbers against task retries.
+    so it pins that input first. Only the last pinned table is kept: apply the operations in a chain,
+    each to what the one before returned.
     """
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str], slices: int, scratch: Scratch):
+    def __init__(self, keys: Sequence[str], order: Sequence[str], slices: int):
         super().__init__(keys, order)
         self.group = [*keys, SLICE]
         self.slices = slices
-        self.scratch = scratch
+        self._pinned_in: Scratch | None = None
+        self._shuffled_since_pin = True
+
+    def pin(self, rows: DataFrame) -> DataFrame:
+        """Stage rows unless they are still cheap to read. This also fixes slice numbers against retries."""
+        if self._shuffled_since_pin:
+            previous, self._pinned_in = self._pinned_in, Scratch(rows.sparkSession)
+            rows, self._shuffled_since_pin = self._pinned_in.stage(rows), False
+            if previous:
+                previous.discard()
+        return rows
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Give each row its slice, so that slices are of about equal size and rise with the order."""
         return rows.repartitionByRange(self.slices, *self.keys, *self.order).withColumn(SLICE, F.spark_partition_id())
 
     def in_order(self, rows: DataFrame) -> DataFrame:
+        self._shuffled_since_pin = True
         return super().in_order(rows.repartitionById(self.slices, F.col(SLICE)))
 
     def reorder(self, rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Timeline]:
-        other = SlicedTimeline(self.keys, order, self.slices, self.scratch)
-        return other.cut(self.scratch.stage(rows)), other
+        rows, other = self.pin(rows), SlicedTimeline(self.keys, order, self.slices)
+        other._pinned_in = self._pinned_in
+        return other.cut(rows), other
 
     def accumulate(self, rows: DataFrame, *within: str, **aggregates: Running) -> DataFrame:
-        rows = self.scratch.stage(rows)
+        rows = self.pin(rows)
+        self._shuffled_since_pin = True
         if within and not busy_keys(rows, [*self.keys, *within]):
             return Timeline(self.keys, self.order).accumulate(rows, *within, **aggregates)
 
@@ -184,9 +198,9 @@ class SlicedTimeline(Timeline):
         return joined.withColumns(finished).drop("carried")
 
     def earliest(self, rows: DataFrame, **conditions: Column) -> DataFrame:
-        rows = self.scratch.stage(rows)
+        rows = self.pin(rows)
         firsts = (self._earliest(met).alias(name) for name, met in conditions.items())
-        places = rows.groupBy(*self.keys).agg(*firsts)
+        places = stage(rows.groupBy(*self.keys).agg(*firsts))
         # One row per busy key, and there are fewer of those than shuffle partitions.
         return rows.join(F.broadcast(places), self.keys)
 
@@ -241,9 +255,8 @@ def per_key(
 
     listed = F.broadcast(spark.createDataFrame(busy.select(keys)))
     crowded = rows.join(listed, list(keys), "left_semi")
-    with Scratch(spark) as scratch:
-        sliced = SlicedTimeline(keys, order, _slice_count(spark, sum(busy["rows"].to_pylist())), scratch)
-        finished = stage(work(sliced.cut(crowded.distinct() if distinct else crowded), sliced).drop(SLICE))
+    sliced = SlicedTimeline(keys, order, _slice_count(spark, sum(busy["rows"].to_pylist())))
+    finished = work(sliced.cut(crowded.distinct() if distinct else crowded), sliced).drop(SLICE)
     return on_whole_keys(rows.join(listed, list(keys), "left_anti")).unionByName(finished)
 
 

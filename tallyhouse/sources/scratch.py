@@ -23,13 +23,16 @@ _scope: ContextVar["Scratch | None"] = ContextVar("staging_scope", default=None)
 class Scratch:
     """A new, uniquely named folder that this object creates and is the only one to remove.
 
-    It goes away at the end of a `with` block, or else when the Spark application ends.
+    It goes away at the end of its `with` block or of the enclosing `staging_scope`, or else when the
+    Spark application ends.
     """
 
     def __init__(self, spark: SparkSession):
-        self.path = f"{_shared_root(spark)}/tallyhouse-{uuid.uuid4().hex}"
+        scope = _scope.get()
+        self.path = f"{scope.path if scope else _shared_root(spark)}/tallyhouse-{uuid.uuid4().hex}"
         self._made = Folder(spark, self.path).make()
-        self._made.file_system.deleteOnExit(self._made.location)
+        if not scope:
+            self._made.file_system.deleteOnExit(self._made.location)
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and return them as a scan of a table in this folder."""
@@ -43,17 +46,21 @@ class Scratch:
         staged = self.stage(rows.observe(seen, F.count("*").alias("rows")))
         return staged, seen.get["rows"]
 
+    def discard(self) -> None:
+        """Remove the folder that this object made, with the tables in it."""
+        self._made.file_system.cancelDeleteOnExit(self._made.location)
+        self._made.file_system.delete(self._made.location, True)
+
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *failure) -> None:
-        self._made.file_system.cancelDeleteOnExit(self._made.location)
-        self._made.file_system.delete(self._made.location, True)
+        self.discard()
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them until the enclosing `staging_scope` ends, or else the application."""
-    return (_scope.get() or Scratch(rows.sparkSession)).stage(rows)
+    return Scratch(rows.sparkSession).stage(rows)
 
 
 @contextmanager

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from tallyhouse.operators import payouts
 from tallyhouse.operators.holds import END_OF_INPUT, NO_HOLD, hold_withdrawals
 from tallyhouse.operators.ledger import BALANCES, Opening, claims_journal, closing_balances, feed_journal, replay
+from tallyhouse.operators.timeline import MIN_SLICE_ROWS_SETTING
 from tests import row_by_row
 from tests.logs import CLEAN, LETTERS, START, frame, in_release_order, random_log, records, shorthand
 
@@ -87,6 +88,14 @@ def test_random_logs_match_the_brute_force_ledger(spark, either_path, seed, char
     assert by_seq(journal) == by_seq(row_by_row.journal(in_release_order(rows, hold)))
 
 
+def test_retries_are_followed_across_many_slices_of_several_accounts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    session.conf.set(MIN_SLICE_ROWS_SETTING, "1")
+    rows = random_log(7, 1500, chargebacks=0, ids=250)
+    assert by_seq(records(replay(frame(session, rows, CLEAN), ["seq"]))) == by_seq(row_by_row.journal(rows))
+
+
 STEPS = st.tuples(st.sampled_from(list(LETTERS.values())), st.integers(0, 2), st.integers(-1, 5))
 
 
@@ -118,8 +127,8 @@ def test_an_account_can_span_arrow_batches(spark):
 
 
 def test_a_well_funded_busy_account_settles_in_one_pass(spark, slicing, monkeypatch):
-    passes, digest = [], payouts._digest
-    monkeypatch.setattr(payouts, "_digest", lambda *arguments: passes.append(1) or digest(*arguments))
+    passes, chain = [], payouts._chain
+    monkeypatch.setattr(payouts, "_chain", lambda *arguments: passes.append(1) or chain(*arguments))
     text = " ".join(f"d{tx}:10 w{tx}:9" for tx in range(200))
     [account] = records(closing_balances(feed_journal(frame(spark, shorthand(text), "payment_feed"), NO_HOLD)))
     assert (account["available"], len(passes)) == (200, 1)
