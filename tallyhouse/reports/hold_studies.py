@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_sum
@@ -23,6 +23,9 @@ CANDIDATE_HOLDS = {
     "end_of_input": END_OF_INPUT,
 }
 
+# How many of the shortest holds are tried on all overdrawn accounts.
+_FIRST_TRIED = 7
+
 
 def sweep(feed: DataFrame, holds: Mapping[str, Hold] = CANDIDATE_HOLDS) -> DataFrame:
     """One row per candidate hold: the withdrawals that it lets through and the overdrafts it leaves."""
@@ -66,18 +69,28 @@ def outcome_changes(feed: DataFrame, hold: Hold = STANDARD_HOLD) -> DataFrame:
 def shortest_safe(feed: DataFrame, days: range = range(2, 31)) -> DataFrame:
     """For each account that was ever overdrawn, the shortest hold among `days` that prevents it.
 
-    A longer hold is not always safer, so every length is tried, but only on those accounts.
+    A longer hold is not always safer, so lengths cannot be bisected. But most accounts are safe with one
+    of the first few, and only the rest are replayed with the others.
     """
-    figures = F.min("available").alias("worst_available"), money_sum("moved", is_kind("withdraw")).alias("withdrawn")
-    overdrawn = stage(feed_journal(feed).groupBy("client").agg(*figures).where("worst_available < 0"))
-    safest = (
-        journals_by_hold(matching(feed, overdrawn, ["client"]), {count: timedelta(days=count) for count in days})
+    overdrawn = stage(feed_journal(feed).groupBy("client").agg(*_exposure()).where("worst_available < 0"))
+    safest = stage(_first_safe(feed, overdrawn, days[:_FIRST_TRIED]))
+    if longer := days[_FIRST_TRIED:]:
+        safest = safest.union(_first_safe(feed, overdrawn.join(safest, "client", "left_anti"), longer))
+    return overdrawn.join(safest, "client", "left").select(
+        "client", "worst_available", "safe_days", "withdrawn", "safe_withdrawn"
+    )
+
+
+def _first_safe(feed: DataFrame, accounts: DataFrame, days: range) -> DataFrame:
+    return (
+        journals_by_hold(matching(feed, accounts, ["client"]), {count: timedelta(days=count) for count in days})
         .groupBy("client", "setting")
-        .agg(*figures)
+        .agg(*_exposure())
         .where("worst_available >= 0")
         .groupBy("client")
         .agg(F.min("setting").alias("safe_days"), F.min_by("withdrawn", "setting").alias("safe_withdrawn"))
     )
-    return overdrawn.join(safest, "client", "left").select(
-        "client", "worst_available", "safe_days", "withdrawn", "safe_withdrawn"
-    )
+
+
+def _exposure() -> list[Column]:
+    return [F.min("available").alias("worst_available"), money_sum("moved", is_kind("withdraw")).alias("withdrawn")]

@@ -21,6 +21,9 @@ SCHEMAS = {
     "type_aliases": "spelling string, kind string",
 }
 
+# Types in Parquet files that Spark converts to the declared ones as it reads.
+_READ_AS = {"int": "bigint", "timestamp_ntz": "timestamp"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
@@ -29,13 +32,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like `read_table`, but fail if the files lack a column instead of reading it as nulls."""
-    require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), name)
+    stored = spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes
+    _require({column: _READ_AS.get(kind, kind) for column, kind in stored}, name)
     return read_table(spark, data_dir, name)
 
 
 def require_columns(rows: DataFrame, name: str) -> None:
     """Fail unless rows have every column of the named table, each with its declared type."""
-    found = dict(rows.dtypes)
+    _require(dict(rows.dtypes), name)
+
+
+def _require(found: dict[str, str], name: str) -> None:
     expected = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
     lacking = [f"{column} {kind}" for column, kind in expected.items() if found.get(column) != kind]
     if lacking:

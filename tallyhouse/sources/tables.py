@@ -52,9 +52,10 @@ class Table:
         self._schema = rows.schema
         return folder
 
-    def read_commit(self, number: int) -> DataFrame:
-        """The rows of one finished commit."""
-        return self._scan([self.commits()[number]])
+    def read_commit(self, *numbers: int) -> DataFrame:
+        """The rows of one finished commit, or of several."""
+        finished = self.commits()
+        return self._scan([finished[number] for number in numbers])
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")

@@ -13,8 +13,9 @@ from tallyhouse.operators.ledger import applied, available_change
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import AppendTable, KeyedTable
 from tallyhouse.streaming.feed import FeedJob
+from tallyhouse.streaming.hold_queue import HoldQueue, last_time
 from tallyhouse.streaming.job import Flow
-from tallyhouse.streaming.live_ledger import ACCOUNT_SCHEMA, HoldQueue, LiveLedger
+from tallyhouse.streaming.live_ledger import ACCOUNT_SCHEMA, LiveLedger
 
 
 class LiveBalances(FeedJob):
@@ -96,22 +97,24 @@ class WallClockLedger(FeedJob):
 
     def close(self) -> None:
         """Wait until the last withdrawal has been held for its full time, then release the rest."""
-        queued = self.queue.table.read()
-        if queued is not None:
-            last_due = queued.agg(F.max(F.col("effective_at").cast("double"))).first()[0]
-            time.sleep(max(0.0, (last_due or 0.0) - time.time()))
-            self.ledger.post(*self.queue.drain())
+        time.sleep(max(0.0, self.queue.progress().last_effective / 1e6 - time.time()))
+        if drained := self.queue.drain():
+            self._post(*drained)
 
     def _handle(self, batch: DataFrame, step: int) -> None:
-        now, arrivals = batch.agg(F.max(F.unix_micros("arrived_at")), F.count("seq")).first()
-        frontier = F.timestamp_micros(F.lit(now) + 1)
-        if not arrivals and not self.queue.has_due(frontier, step):
+        now, rows = last_time(batch, "arrived_at"), batch.where("seq IS NOT NULL").drop("arrived_at")
+        if rows.isEmpty() and not self.queue.has_due(now + 1, step):
             return
-        rows = batch.where(F.col("seq").isNotNull()).drop("arrived_at")
         stamped = cleansing.deliveries(rows).withColumn("arrived_at", F.timestamp_micros(F.lit(now)))
         held = hold_withdrawals(stamped.drop("ts", "received_at"), self.hold, clock="arrived_at")
         side_by_side(
             self.spark,
-            lambda: self.ledger.post(self.queue.advance(held, frontier, step), step),
+            lambda: self._post(self.queue.advance(held, now + 1, step), step),
             lambda: self.set_aside(rows, step),
         )
+
+    def _post(self, due: DataFrame, step: int) -> None:
+        """Post each row as of its first arrival. A redelivery differs from it only in its times."""
+        times = ("arrived_at", "effective_at", "turn")
+        copies = due.groupBy(*due.drop(*times).columns)
+        self.ledger.post(copies.agg(*(F.min(name).alias(name) for name in times)), step)

@@ -10,28 +10,29 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import utc
 from tallyhouse.functions.money import MONEY
-from tallyhouse.operators.cleansing import is_kind
+from tallyhouse.operators.cleansing import CLAIMS, KINDS, is_kind
 from tallyhouse.operators.holds import FEED_ORDER, NO_HOLD, STANDARD_HOLD, hold_withdrawals
 from tallyhouse.reports import disputes
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import AppendTable, SnapshotTable
 from tallyhouse.streaming.feed import LATENESS, EventTimeJob
+from tallyhouse.streaming.hold_queue import HoldQueue
 from tallyhouse.streaming.job import Flow
-from tallyhouse.streaming.live_ledger import HoldQueue, LiveLedger
+from tallyhouse.streaming.live_ledger import LiveLedger
 
 
 class OrderedLedgerJob(EventTimeJob):
     """Queues rows until their order is certain, and then posts them to a ledger for good."""
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str, lateness: timedelta):
+    # The kinds of row that the job's ledger needs.
+    kinds = KINDS
+
+    def __init__(self, spark: SparkSession, inbox: str, output: str, hold: timedelta, lateness: timedelta):
         super().__init__(spark, inbox, output, lateness)
+        self.hold = hold
         self.queue = HoldQueue(spark, output)
         self.ledger = LiveLedger(spark, output, FEED_ORDER)
 
-    def arrivals(self, clean: DataFrame) -> DataFrame:
-        """The clean rows that the ledger needs, with their hold."""
-        raise NotImplementedError
-
     def report(self, entries: DataFrame, step: int) -> None:
         """Write the job's own tables from the entries that a step added to the journal."""
         raise NotImplementedError
@@ -42,17 +43,20 @@ class OrderedLedgerJob(EventTimeJob):
     def close(self) -> None:
         if drained := self.queue.drain():
             rest, step = drained
-            self.report(self.ledger.post(rest, step), step)
+            self.report(self._post(rest, step), step)
 
     def _handle(self, batch: DataFrame, step: int) -> None:
-        arrivals = self.arrivals(self.timely(batch)).drop("ts", "received_at")
+        arrivals = hold_withdrawals(self.timely(batch), self.hold).drop("ts", "received_at")
         entries, _ = side_by_side(
             self.spark,
-            lambda: self.ledger.post(self.queue.advance(arrivals, self.frontier(batch), step), step),
+            lambda: self._post(self.queue.advance(arrivals, self.frontier(batch), step), step),
             lambda: self.set_aside(batch, step),
         )
         self.report(entries, step)
 
+    def _post(self, due: DataFrame, step: int) -> DataFrame:
+        return self.ledger.post(due.where(is_kind(*self.kinds)), step)
+
 
 class HeldWithdrawals(OrderedLedgerJob):
     """Appends to `payouts` one final decision per withdrawal, made once its hold has run out."""
@@ -70,16 +74,12 @@ class HeldWithdrawals(OrderedLedgerJob):
         hold: timedelta = STANDARD_HOLD,
         lateness: timedelta = LATENESS,
     ):
-        super().__init__(spark, inbox, output, lateness)
-        self.hold = hold
+        super().__init__(spark, inbox, output, hold, lateness)
         self.payouts = AppendTable(spark, f"{output}/payouts")
 
     def main_table(self) -> AppendTable:
         return self.payouts
 
-    def arrivals(self, clean: DataFrame) -> DataFrame:
-        return hold_withdrawals(clean, self.hold)
-
     def report(self, entries: DataFrame, step: int) -> None:
         if step in self.too_late.commits():
             missed = self.too_late.read_commit(step).withColumn("outcome", F.lit("too_late"))
@@ -96,6 +96,7 @@ class OverdueDisputes(OrderedLedgerJob):
     """
 
     schema = f"dispute_seq bigint, client bigint, tx bigint, amount {MONEY}, opened_at timestamp, due_at timestamp"
+    kinds = ("deposit", *CLAIMS)
 
     def __init__(
         self,
@@ -105,7 +106,7 @@ class OverdueDisputes(OrderedLedgerJob):
         deadline: timedelta = timedelta(hours=720),
         lateness: timedelta = LATENESS,
     ):
-        super().__init__(spark, inbox, output, lateness)
+        super().__init__(spark, inbox, output, NO_HOLD, lateness)
         self.deadline = deadline
         self.watched = SnapshotTable(spark, f"{output}/watched_cases")
         self.alerts = AppendTable(spark, f"{output}/alerts")
@@ -113,11 +114,6 @@ class OverdueDisputes(OrderedLedgerJob):
     def main_table(self) -> AppendTable:
         return self.alerts
 
-    def arrivals(self, clean: DataFrame) -> DataFrame:
-        """All but withdrawals, which decide no case; the latest of them stays, since it tells the time."""
-        latest = clean.select(F.max_by("seq", "ts")).scalar()
-        return hold_withdrawals(clean.where(~is_kind("withdraw") | (F.col("seq") == latest)), NO_HOLD)
-
     def report(self, entries: DataFrame, step: int) -> None:
         watched = self.watched.read(before=step)
         if watched is not None:
@@ -127,8 +123,8 @@ class OverdueDisputes(OrderedLedgerJob):
             as_entries = still_open.withColumns({"kind": F.lit("dispute"), "outcome": F.lit("applied")})
             entries = entries.unionByName(as_entries, allowMissingColumns=True)
 
-        just_before_frontier = utc.shift("frontier", -timedelta(microseconds=1))
-        now = self.queue.table.read_commit(step).select(F.max(F.least("effective_at", just_before_frontier))).scalar()
+        progress = self.queue.progress(before=step + 1)
+        now = F.timestamp_micros(F.lit(min(progress.last_effective, progress.frontier - 1)))
         due_at = F.col("due_at")
         unclosed = (
             disputes.cases(entries)

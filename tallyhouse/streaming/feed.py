@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions import utc
 from tallyhouse.operators import cleansing
@@ -11,6 +10,7 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources.inputs import SCHEMAS
 from tallyhouse.sources.lookup import matching
 from tallyhouse.sources.tables import AppendTable
+from tallyhouse.streaming.hold_queue import last_time
 from tallyhouse.streaming.job import StreamJob
 
 LATENESS = timedelta(hours=48)
@@ -48,9 +48,9 @@ class EventTimeJob(FeedJob):
         """The clean rows that came in time, redeliveries included."""
         return cleansing.deliveries(feed.where(~self._is_too_late()))
 
-    def frontier(self, batch: DataFrame) -> Column:
+    def frontier(self, batch: DataFrame) -> int:
         """The time before which no timely row can lie that is still to come after a raw micro-batch."""
-        return batch.select(utc.shift(F.max("received_at"), -self.lateness)).scalar()
+        return last_time(batch, "received_at") - utc.micros(self.lateness)
 
     def set_aside(self, batch: DataFrame, step: int) -> None:
         quarantine = super().set_aside

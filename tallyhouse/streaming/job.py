@@ -14,6 +14,9 @@ from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.scratch import staging_scope
 from tallyhouse.sources.tables import AppendTable, KeyedTable
 
+# Unlike Spark's default encoding of timestamps, this one lets readers skip rows by time.
+_TABLE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _PLAIN_CHECKPOINTS = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 # Jobs start one at a time, so that none sees another's settings.
@@ -73,7 +76,8 @@ class StreamJob:
         """Look for input at every `interval`, such as "5 minutes", or without one only for what is there."""
         Folder(self.spark, self.inbox).make()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _STARTING, _session_settings(self.spark, {**self._one_machine_settings(), **self.settings}):
+        settings = {**_TABLE_SETTINGS, **self._one_machine_settings(), **self.settings}
+        with _STARTING, _session_settings(self.spark, settings):
             return [
                 flow.stream.writeStream.outputMode(flow.output_mode)
                 .option("checkpointLocation", f"{self.output}/checkpoints/{flow.name}")

@@ -1,15 +1,19 @@
 """What the streaming jobs do between micro-batches, at their boundaries, and after a crash."""
 
+import os
 import time
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.functions.utc import EPOCH
 from tallyhouse.sources import landing
-from tallyhouse.streaming.balances import AccountAlerts, WallClockLedger
+from tallyhouse.streaming import balances
+from tallyhouse.streaming.balances import AccountAlerts, LiveBalances, WallClockLedger
 from tallyhouse.streaming.deadlines import HeldWithdrawals, OverdueDisputes
 from tallyhouse.streaming.files import FileSettlement, Ingestion
 from tallyhouse.streaming.monitors import ClientSessions, FastDisputes, PartnerVolume
@@ -104,9 +108,36 @@ def test_the_wall_clock_releases_a_withdrawal_without_further_input(spark, folde
     finally:
         query.stop()
     assert column_values(job.result(), "client", "available") == [(1, 5), (2, 0)]
-    for row in records(job.queue.table.read()):
-        assert row["kind"] == "withdraw"
-        assert row["frontier"] > row["effective_at"] == row["arrived_at"] + hold
+    release = max(job.ledger.journal.commits())
+    released = records(job.ledger.journal.read_commit(release))
+    released_at = EPOCH + timedelta(microseconds=job.queue.progress().frontier)
+    assert [row["kind"] for row in released] == ["withdraw"] * 3
+    assert all(released_at > row["effective_at"] == row["arrived_at"] + hold for row in released)
+
+
+def test_a_row_that_is_redelivered_while_on_hold_counts_once(spark, folders, monkeypatch):
+    job = WallClockLedger(spark, *folders, hold=HOUR)
+    rows = shorthand("d1:10 w2:4 w3:20")
+    deliver(job, rows)
+    deliver(job, rows[1:])
+    assert column_values(job.result(), "available") == [(10,)]
+
+    waits = []
+    monkeypatch.setattr(balances, "time", SimpleNamespace(sleep=waits.append, time=time.time))
+    job.close()
+    assert 3000 < waits[0] <= 3600
+    assert column_values(job.ledger.journal.read(), "seq", "available") == [(1001, 10), (1002, 6), (1003, 6)]
+
+
+def test_a_backlog_is_worked_off_in_parts(spark, folders):
+    job = LiveBalances(spark, *folders)
+    job.batch_bytes = 1
+    for age, row in enumerate(shorthand("d1:10 w2:4")):
+        arrive(job, [row])
+        os.utime(f"{job.inbox}/{age}.parquet", (0, age * 86_400 * 30 + 1))
+    job.catch_up()
+    assert list(job.ledger.accounts.commits()) == [0, 2]
+    assert column_values(job.result(), "available", "applied_rows") == [(6, 2)]
 
 
 def test_a_sender_whose_clock_runs_ahead_makes_no_row_late(spark, folders, monkeypatch):
