@@ -30,7 +30,7 @@ def predict_deposit_disputes(
     with staging_scope(claims.sparkSession):
         entries = stage(claims.where(applied("deposit", "dispute")).drop("deposit"))
         examples = stage(deposit_examples(entries, horizon))
-        model = risk.RiskModel(claims.sparkSession, f"{output}/model", features, ["partner_id"])
+        model = risk.RiskModel(claims.sparkSession, f"{output}/model", features, "partner_id")
         model.fit(examples.where(F.col("effective_at") < utc.instant(split - horizon)))
         scored = model.score(examples.where(F.col("effective_at") >= utc.instant(split)))
         return _publish_scores(scored, ["seq", "client", "amount"], output).withColumnRenamed("label", "disputed")

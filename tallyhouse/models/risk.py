@@ -1,74 +1,73 @@
-"""A logistic risk model that is fitted once, saved, and scored from its saved form."""
+"""A logistic risk model that is fitted once, saved as its weights, and scored from those."""
 
-import uuid
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import local_rows
 from tallyhouse.sources.tables import SnapshotTable
 
-# Categories are hashed into this many features, so an unseen one simply has no weight.
+# Categories are hashed into this many slots, so an unseen one simply has no weight.
 _CATEGORY_SLOTS = 256
 
 # A light ridge penalty, which keeps rare categories and tiny samples from getting infinite weights.
 _RIDGE = 0.002
 
-# Scores are rounded to this many places, which hides the order in which tasks summed their parts.
+# Weights are kept to this many places, which hides the order in which tasks summed their parts.
 _PLACES = 6
 
-_VERSION_SCHEMA = "examples bigint, base_rate double, saved_as string"
+_WEIGHTS_SCHEMA = "intercept double, by_number map<string, double>, by_slot array<double>"
 _QUALITY_SCHEMA = "examples bigint, positives bigint, brier_score double, area_under_roc double"
 
 
 class RiskModel:
-    """The chance of a boolean `label`, from columns of numbers and of categories.
+    """The chance of a boolean `label`, from the columns `numbers` and optionally a `category`."""
 
-    Each fit is saved under `path` as a new version, which a row in the table `versions` completes.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, numbers: Sequence[str], categories: Sequence[str] = ()):
-        self.path = path
+    def __init__(self, spark: SparkSession, path: str, numbers: Sequence[str], category: str | None = None):
         self.numbers = list(numbers)
-        self.categories = list(categories)
-        self.versions = SnapshotTable(spark, f"{path}/versions")
+        self.category = category
+        self.weights = SnapshotTable(spark, path)
 
     def fit(self, examples: DataFrame) -> None:
         """Learn from labelled examples. Without both labels, only their smoothed base rate is saved."""
         rows, positives = examples.agg(F.count("*"), F.count_if("label")).first()
-        saved_as = self._fit_regression(examples) if 0 < positives < rows else None
-        version = rows, (positives + 1) / (rows + 2), saved_as
-        self.versions.commit(local_rows(examples.sparkSession, [version], _VERSION_SCHEMA))
+        base_rate = math.log((positives + 1) / (rows - positives + 1))
+        intercept, *weights = self._regress(examples) if 0 < positives < rows else [base_rate]
+        saved = intercept, dict(zip(self.numbers, weights)), weights[len(self.numbers) :]
+        self.weights.commit(local_rows(examples.sparkSession, [saved], _WEIGHTS_SCHEMA))
 
     def score(self, examples: DataFrame) -> DataFrame:
-        """Add each example's `probability` according to the last saved version."""
-        version = self.versions.read().first()
-        if version.saved_as is None:
-            return examples.withColumn("probability", F.lit(version.base_rate))
-        regression = GeneralizedLinearRegressionModel.load(f"{self.path}/{version.saved_as}")
-        predicted = regression.transform(self._vectors(examples))
-        return predicted.select(*examples.columns, F.round("prediction", _PLACES).alias("probability"))
-
-    def _fit_regression(self, examples: DataFrame) -> str:
-        name = f"regression-{uuid.uuid4().hex}"
-        training = self._vectors(examples).select("features", F.col("label").cast("double")).persist()
+        """Add each example's `probability` according to the weights last saved."""
+        saved = self.weights.read().first()
+        log_odds = F.lit(saved.intercept)
+        for name, weight in sorted(saved.by_number.items()):
+            log_odds += F.col(name) * weight
+        if saved.by_slot:
+            log_odds += F.coalesce(F.get(F.lit(saved.by_slot), self._slot()), F.lit(0.0))
+        return examples.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+
+    def _regress(self, examples: DataFrame) -> list[float]:
+        """The intercept, the weight of each number, and that of each slot up to the last one in use."""
+        inputs = self.numbers
+        if self.category:
+            slotted = examples.withColumn("slot", self._slot())
+            encoder = OneHotEncoder(inputCol="slot", outputCol="slots", dropLast=False)
+            examples, inputs = encoder.fit(slotted).transform(slotted), [*inputs, "slots"]
+        vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(examples)
+        training = vectors.select("features", F.col("label").cast("double")).persist()
         try:
-            regression = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE).fit(training)
+            fitted = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE).fit(training)
         finally:
             training.unpersist()
-        regression.save(f"{self.path}/{name}")
-        return name
+        return [round(float(weight), _PLACES) for weight in (fitted.intercept, *fitted.coefficients.toArray())]
 
-    def _vectors(self, examples: DataFrame) -> DataFrame:
-        inputs = self.numbers
-        if self.categories:
-            hasher = FeatureHasher(inputCols=self.categories, numFeatures=_CATEGORY_SLOTS, outputCol="hashed")
-            examples, inputs = hasher.setCategoricalCols(self.categories).transform(examples), [*inputs, "hashed"]
-        return VectorAssembler(inputCols=inputs, outputCol="features").transform(examples)
+    def _slot(self) -> Column:
+        return F.pmod(F.hash(self.category), F.lit(_CATEGORY_SLOTS))
 
 
 def quality(scored: DataFrame) -> DataFrame:

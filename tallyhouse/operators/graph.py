@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.lookup import sifted
 from tallyhouse.sources.scratch import Scratch, stage
 
 
@@ -18,7 +19,8 @@ def shared_links(rows: DataFrame) -> DataFrame:
     """The distinct `client` and `tx` of rows whose id another client uses too, with the id's `first_client`."""
     uses = rows.select("client", "tx")
     ids = uses.groupBy("tx").agg(F.min("client").alias("first_client"), F.max("client").alias("last_client"))
-    return uses.join(ids.where("first_client < last_client"), "tx").select("client", "tx", "first_client").distinct()
+    shared = stage(ids.where("first_client < last_client"))
+    return sifted(uses, shared, ["tx"]).join(shared, "tx").select("client", "tx", "first_client").distinct()
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -51,7 +53,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
         levels = [sources.selectExpr("client", "0L AS hops", "client AS source")]
         for hops in count(1):
             ids = links.join(levels[-1], "client").groupBy("tx").agg(nearest)
-            reached = links.join(ids, "tx").join(reduce(DataFrame.union, levels[-2:]), "client", "left_anti")
+            seen = reduce(DataFrame.union, levels[-2:])
+            reached = sifted(links, ids, ["tx"]).join(ids, "tx").join(seen, "client", "left_anti")
             distance = F.lit(hops).cast("bigint").alias("hops")
             level, size = scratch.stage_counted(reached.groupBy("client").agg(distance, nearest))
             levels.append(level)

@@ -14,5 +14,9 @@ FROM (
         file_id, fields,
         list_filter(['type', 'client', 'tx', 'amount'], lambda n: NOT list_contains(coalesce(fields, []), n)) AS absent
     FROM partner_files
-    LEFT JOIN (SELECT file_id, fields FROM $file_lines WHERE row_no = 0) USING (file_id)
+    LEFT JOIN (
+        SELECT file_id, list_transform(string_split(line, ','), lambda n: regexp_replace(n, '^"(.*)"$', '\1')) AS fields
+        FROM $file_lines
+        WHERE row_no = 0
+    ) USING (file_id)
 )

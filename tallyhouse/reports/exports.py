@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import money
 from tallyhouse.operators.cleansing import evaluate_once
 from tallyhouse.operators.ledger import BALANCES
+from tallyhouse.sources.scratch import stage
 
 FUNDS = ("available", "held", "total")
 
@@ -44,7 +45,7 @@ def changes(exports: DataFrame) -> DataFrame:
     pairs = (
         validated(exports)
         .where("verdict = 'ok'")
-        .join(_comparisons(exports), "exported_at")
+        .join(stage(_comparisons(exports)), "exported_at")
         .groupBy("compared_at", "client")
         .agg(
             F.max_by(F.struct(*BALANCES), F.when(~is_new, F.col("row_id"))).alias("old"),

@@ -9,6 +9,7 @@ from tallyhouse.functions import money, utc
 from tallyhouse.operators import cleansing, timeline
 from tallyhouse.operators.cleansing import TRANSFERS, is_kind
 from tallyhouse.operators.holds import FEED_ORDER, STANDARD_HOLD, Hold, hold_withdrawals
+from tallyhouse.sources.lookup import matching
 from tallyhouse.sources.scratch import stage
 
 # The order in which the rows of CSV files arrived.
@@ -123,7 +124,7 @@ def reconciliation(file_transactions: DataFrame, feed_transactions: DataFrame) -
         return rows.groupBy(*key).agg(F.count("*").alias(f"{name}_rows"), first_amount.alias(f"{name}_amount"))
 
     in_files = stage(side(file_transactions, "file", F.struct(*ARRIVAL_ORDER)))
-    covered = feed_transactions.join(in_files.select("client").distinct(), "client", "left_semi")
+    covered = matching(feed_transactions, in_files, ["client"])
     status = (
         F.when(F.col("file_rows").isNull(), "feed_only")
         .when(F.col("feed_rows").isNull(), "files_only")

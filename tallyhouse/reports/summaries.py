@@ -60,6 +60,7 @@ def amount_quantiles(feed: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Estimated `QUANTILES` of the positive amounts per partner and kind.
 
     The sketch works in doubles, so a second pass swaps each estimate for the exact amount behind it.
+    The estimates are staged, which tells the planner that they are few enough to broadcast.
     """
     amounts = stage(positive_transfers(transactions(feed, "partner_id", "kind", "amount")).drop("seq"))
     approximate = F.col("amount").cast("double")
@@ -67,7 +68,7 @@ def amount_quantiles(feed: DataFrame, rank_error: float = 0.001) -> DataFrame:
         F.count("*").alias("row_count"),
         F.percentile_approx(approximate, list(QUANTILES.values()), round(1 / rank_error)).alias("estimates"),
     )
-    wanted = estimates.select("group", "row_count", F.posexplode("estimates").alias("index", "approximate"))
+    wanted = stage(estimates.select("group", "row_count", F.posexplode("estimates").alias("index", "approximate")))
     return (
         amounts.select(F.struct("partner_id", "kind").alias("group"), approximate.alias("approximate"), "amount")
         .join(wanted, ["group", "approximate"])

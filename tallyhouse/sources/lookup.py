@@ -8,26 +8,30 @@ from pyspark.sql import functions as F
 from tallyhouse.session import input_bytes
 
 # A stored table up to this size is cheaper to shuffle than to sift first.
-SIFT_ABOVE_BYTES = 256 * 1024 * 1024
+SIFT_ABOVE_SETTING = "spark.tallyhouse.siftAboveBytes"
+DEFAULT_SIFT_ABOVE = 256 * 1024 * 1024
 
 # The sieve's size in 64-bit words, and so the most rows that are ever broadcast. A batch of a million
 # keys lets 0.4% of the other stored rows through, and one of ten million 4%.
 _SIEVE_WORDS = 2**22
 
 
-def matching(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], sift_above_bytes: int = SIFT_ABOVE_BYTES
-) -> DataFrame:
-    """The stored rows whose key occurs in the batch.
+def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in the batch."""
+    wanted = batch.select(*keys).distinct()
+    return sifted(stored, wanted, keys).join(wanted, list(keys), "left_semi")
+
+
+def sifted(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key may occur in the batch, ready for an exact join with it.
 
     A batch can be too large to broadcast, so only a fixed-size bitmap of its keys' hashes is. That
-    drops most of the table as it is scanned, and an exact join decides about the rest.
+    drops most of the other rows as the table is scanned.
     """
-    wanted = batch.select(*keys).distinct()
-    if input_bytes(stored) > sift_above_bytes:
-        hashed = F.xxhash64(*keys)
-        word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS)), hashed.bitwiseAND(63).cast("int")
-        bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-        sieve = F.broadcast(wanted.groupBy(word.alias("word")).agg(bits.alias("bits")))
-        stored = stored.join(sieve, (word == F.col("word")) & (F.bit_get("bits", bit) == 1), "left_semi")
-    return stored.join(wanted, list(keys), "left_semi")
+    if input_bytes(stored) <= int(stored.sparkSession.conf.get(SIFT_ABOVE_SETTING, str(DEFAULT_SIFT_ABOVE))):
+        return stored
+    hashed = F.xxhash64(*keys)
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS)), hashed.bitwiseAND(63).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    sieve = F.broadcast(batch.groupBy(word.alias("word")).agg(bits.alias("bits")))
+    return stored.join(sieve, (word == F.col("word")) & (F.bit_get("bits", bit) == 1), "left_semi")

@@ -67,8 +67,8 @@ def test_a_saved_model_scores_unseen_categories_and_copes_with_one_label(spark,
     strangers = spark.range(2).selectExpr("id * 2.0D AS size", "nullif(id * 99, 0) AS sender")
 
     def scores_after(training):
-        risk.RiskModel(spark, str(tmp_path), ["size"], ["sender"]).fit(training)
-        reloaded = risk.RiskModel(spark, str(tmp_path), ["size"], ["sender"])
+        risk.RiskModel(spark, str(tmp_path), ["size"], "sender").fit(training)
+        reloaded = risk.RiskModel(spark, str(tmp_path), ["size"], "sender")
         return [row.probability for row in reloaded.score(strangers).collect()]
 
     low, high = scores_after(examples)

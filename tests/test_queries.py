@@ -6,6 +6,7 @@ import pytest
 from tallyhouse.operators import ledger
 from tallyhouse.operators.timeline import MIN_SLICE_ROWS_SETTING
 from tallyhouse.plans import common, sql
+from tallyhouse.sources.lookup import SIFT_ABOVE_SETTING
 from tallyhouse.sources.scratch import stage
 from tests.plain_sql import Comparison, PlainSql, assert_same_rows, selected_names
 
@@ -34,10 +35,11 @@ def supplied(request, spark, data_dir):
 
 @pytest.fixture(scope="module")
 def sliced(request, spark, odd_dir):
-    """The odd tables with their busy keys sliced. The journal has its own such tests, and is made once."""
+    """The odd tables, handled as huge ones would be. The journal has its own such tests, and is made once."""
     session = spark.newSession()
     journal = stage(common.journal(session, odd_dir))
     session.conf.set(MIN_SLICE_ROWS_SETTING, "4")
+    session.conf.set(SIFT_ABOVE_SETTING, "0")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ledger, "feed_journal", lambda feed: journal)
         with Comparison(session, odd_dir, selected_names(request, "test_with_busy_keys_sliced")) as comparison:

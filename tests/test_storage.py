@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import scratch
-from tallyhouse.sources.lookup import matching
+from tallyhouse.sources.lookup import SIFT_ABOVE_SETTING, matching, sifted
 from tallyhouse.sources.tables import AppendTable, KeyedTable, PartitionedTable, SnapshotTable
 from tests.logs import frame
 
@@ -81,11 +81,13 @@ def test_a_staging_scope_reaches_into_threads_and_cleans_up(spark):
     assert scratch.stage(spark.range(3)).count() == 3
 
 
-@pytest.mark.parametrize("sift_above_bytes", [0, 2**60])
-def test_a_lookup_is_exact_with_or_without_the_sieve(spark, sift_above_bytes):
-    stored = spark.range(200_000).selectExpr("id % 1000 AS client", "id DIV 2000 AS tx", "id")
-    batch = spark.range(-5, 1000, 5).selectExpr("id AS client", "explode(array(0L, 0L, 99L, 100L)) AS tx")
-    found = matching(stored, batch, ["client", "tx"], sift_above_bytes)
+def test_the_sieve_drops_most_other_rows_and_no_wanted_one(spark):
+    session = spark.newSession()
+    session.conf.set(SIFT_ABOVE_SETTING, "0")
+    stored = session.range(200_000).selectExpr("id % 1000 AS client", "id DIV 2000 AS tx", "id")
+    batch = session.range(-5, 1000, 5).selectExpr("id AS client", "explode(array(0L, 0L, 99L, 100L)) AS tx")
+    found = matching(stored, batch, ["client", "tx"])
+    assert sifted(stored, batch, ["client", "tx"]).count() < 900
     assert sorted(found.collect()) == sorted(stored.where("client % 5 = 0 AND tx IN (0, 99)").collect())
 
 
