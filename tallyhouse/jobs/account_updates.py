@@ -1,22 +1,24 @@
 """Jobs that keep a stored account table current: monthly runs, roll-forwards and restatements."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import utc
 from tallyhouse.jobs.publishing import check_exports
 from tallyhouse.operators import cleansing
 from tallyhouse.operators.holds import STANDARD_HOLD, hold_withdrawals
-from tallyhouse.operators.ledger import BALANCES, Opening, settle
+from tallyhouse.operators.ledger import ACCOUNT_SCHEMA, BALANCES, Opening, settle
 from tallyhouse.reports.exports import latest_balances
-from tallyhouse.session import side_by_side
+from tallyhouse.session import local_rows, side_by_side
 from tallyhouse.sources.inputs import require_columns
 from tallyhouse.sources.lookup import matching
 from tallyhouse.sources.scratch import stage, staging_scope
 from tallyhouse.sources.tables import AppendTable, KeyedTable
 
+_CHANGE_SCHEMA = f"cutoff timestamp, change string, {ACCOUNT_SCHEMA}"
+
 
 def changed_accounts(current: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The accounts of `current` that are new (`change` is `inserted`) or differ (`updated`)."""
@@ -46,10 +48,11 @@ class MonthlySettlement:
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Do the run of every month in which the feed has deliveries, and return the change log."""
         require_columns(feed, "payment_feed")
-        for (month,) in sorted(feed.select(utc.month("received_at")).distinct().collect()):
+        months = feed.agg(F.collect_set(utc.month("received_at"))).first()[0]
+        for month in sorted(months):
             self.run(feed, month.year, month.month)
         logged = self.change_log.read()
-        return self._changes(self._held(feed), None, utc.EPOCH) if logged is None else logged
+        return local_rows(self.spark, [], _CHANGE_SCHEMA) if logged is None else logged
 
     def run(self, feed: DataFrame, year: int, month: int) -> None:
         """Settle up to the end of a month, reading only the feed's rows that were received in it."""
@@ -58,36 +61,28 @@ class MonthlySettlement:
             return
         if finished and number < max(finished):
             raise ValueError(f"Month {number} cannot be settled after month {max(finished)}.")
-        cutoff = _end_of_month(number)
-        start, end = utc.instant(datetime(year, month, 1)), utc.instant(cutoff)
+        start, end = utc.instant(datetime(year, month, 1)), _end_of_month(number)
         received = feed.where((F.col("received_at") >= start) & (F.col("received_at") < end))
         side_by_side(
             self.spark,
-            lambda: self.history.commit(self._held(received), number),
+            lambda: self.history.commit(hold_withdrawals(cleansing.transactions(received), self.hold), number),
             lambda: self.quarantine.commit(cleansing.rejects(received), number),
         )
 
         effective = self.history.read().where(F.col("effective_at") < end)
         if finished:
-            last_cutoff = utc.instant(_end_of_month(max(finished)))
+            last_cutoff = _end_of_month(max(finished))
             is_news = (F.col("received_at") >= last_cutoff) | (F.col("effective_at") >= last_cutoff)
             effective = matching(effective, effective.where(is_news), ["client"])
         with staging_scope(self.spark):
-            self.change_log.commit(self._changes(effective, self.accounts.read(), cutoff), number)
+            changes = changed_accounts(settle(effective, census=effective), self.accounts.read())
+            self.change_log.commit(changes.select(end.alias("cutoff"), "change", "client", *BALANCES), number)
         self.accounts.upsert(self.change_log.read_commit(number).select("client", *BALANCES), number)
 
-    def _held(self, feed: DataFrame) -> DataFrame:
-        return hold_withdrawals(cleansing.transactions(feed), self.hold)
-
-    @staticmethod
-    def _changes(rows: DataFrame, stored: DataFrame | None, cutoff: datetime) -> DataFrame:
-        changes = changed_accounts(settle(rows, census=rows), stored)
-        return changes.select(utc.instant(cutoff).alias("cutoff"), "change", "client", *BALANCES)
 
-
-def _end_of_month(number: int) -> datetime:
+def _end_of_month(number: int) -> Column:
     year, month = divmod(number, 100)
-    return datetime(year + month // 12, month % 12 + 1, 1, tzinfo=UTC)
+    return utc.instant(datetime(year + month // 12, month % 12 + 1, 1))
 
 
 def roll_forward(exported: DataFrame, feed: DataFrame, output: str, hold: timedelta = STANDARD_HOLD) -> DataFrame:
@@ -117,6 +112,7 @@ def restate(feed: DataFrame, close: datetime, output: str, hold: timedelta = STA
     late rows are replayed again. Returns those clients with both sets of balances.
     """
     require_columns(feed, "payment_feed")
+    table = KeyedTable(feed.sparkSession, f"{output}/accounts", ["client"])
     begun = feed.where(F.col("ts") < utc.instant(close))
     is_late = F.col("received_at") >= utc.instant(close)
 
@@ -129,12 +125,11 @@ def restate(feed: DataFrame, close: datetime, output: str, hold: timedelta = STA
         affected = matching(begun, late, ["client"])
         return stage(late.join(settle(period_rows(affected), census=affected), "client", "left"))
 
-    table = KeyedTable(feed.sparkSession, f"{output}/accounts", ["client"])
-    restated, _ = side_by_side(
-        feed.sparkSession,
-        restated_accounts,
-        lambda: table.commits() or table.commit(settle(period_rows(begun.where(~is_late)), census=begun), 0),
-    )
+    def close_once() -> None:
+        if not table.commits():
+            table.commit(settle(period_rows(begun.where(~is_late)), census=begun), 0)
+
+    restated, _ = side_by_side(feed.sparkSession, restated_accounts, close_once)
     corrections = restated.where(F.col("total").isNotNull()).select("client", *BALANCES)
     table.upsert(corrections.join(table.read(), corrections.columns, "left_anti"))
 

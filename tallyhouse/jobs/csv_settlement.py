@@ -62,12 +62,12 @@ def settle_separately(spark: SparkSession, folder: str, output: str) -> DataFram
         broken = rejected.where(F.col("reason").isin(*csv_rows.FATAL_REASONS)).select("file_id").distinct()
 
         status = F.when(F.col("verdict") != "ok", "refused").when(F.col("broken"), "aborted").otherwise("settled")
-        judged = csv_rows.verdicts(lines).join(broken.withColumn("broken", F.lit(True)), "file_id", "left")
+        files = csv_rows.verdicts(lines).join(broken.withColumn("broken", F.lit(True)), "file_id", "left")
         usable = csv_rows.transactions(lines).join(broken, "file_id", "left_anti")
         export = AccountCsv(spark, f"{output}/accounts", ["file_id"])
         statuses, _ = side_by_side(
             spark,
-            lambda: publish(judged.select("file_id", status.alias("status")), f"{output}/file_statuses"),
+            lambda: publish(files.select("file_id", status.alias("status")), f"{output}/file_statuses"),
             lambda: export.commit(_balances_per_file(usable)),
         )
     return statuses.join(export.read(), "file_id", "left")
@@ -86,7 +86,7 @@ def quarantine_lines(lines: DataFrame, output: str, strict: bool = False, rules:
 
 
 def _balances_per_file(transactions: DataFrame) -> DataFrame:
-    """Every file's own accounts, spread over all tasks for writing, as each file is small but slow."""
+    """Every file's own accounts, spread over all tasks, since writing many small files takes time."""
     held = hold_withdrawals(transactions, END_OF_INPUT, clock="landed_at").drop("landed_at", "effective_at")
     account = ["file_id", "client"]
     part = F.floor(F.min("row_no") / _LINES_PER_EXPORT).alias("part")

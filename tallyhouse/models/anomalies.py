@@ -34,7 +34,7 @@ def unusual_days(transactions: DataFrame) -> DataFrame:
 
     strongest = F.greatest(*(F.struct(F.col(name).alias("departure"), F.lit(name).alias("name")) for name in measures))
     scored = days.withColumns(departures).select(
-        *("client", "activity_date", "requests", "deposited", "withdrawn"),
+        "client", "activity_date", "requests", "deposited", "withdrawn",
         F.round(F.sqrt(sum(F.col(name) ** 2 for name in measures)), 6).alias("score"),
         F.when(strongest["departure"] > 0, strongest["name"]).alias("stands_out"),
     )

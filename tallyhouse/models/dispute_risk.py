@@ -51,7 +51,7 @@ def deposit_examples(claims: DataFrame, horizon: timedelta = DISPUTE_HORIZON) ->
     """Every credited deposit with its `label` and features from what was effective strictly before it."""
     in_time = utc.micros_between("deposited_at", "disputed_at") <= utc.micros(horizon)
     subjects = deposits.fates(claims).select(
-        *("client", "seq", "partner_id", "amount"),
+        "client", "seq", "partner_id", "amount",
         F.col("deposited_at").alias("effective_at"),
         F.coalesce(in_time, F.lit(False)).alias("label"),
         F.lit(False).alias("is_history"),

@@ -33,10 +33,7 @@ from tallyhouse.operators.payout_scan import DUPLICATE, PAID
 from tallyhouse.operators.timeline import Timeline, count, first, latest, per_key, total
 
 BALANCES = ("available", "held", "total", "locked")
-JOURNAL_COLUMNS = (
-    *("seq", "client", "pos", "effective_at", "partner_id", "kind", "tx", "amount", "outcome", "moved"),
-    *BALANCES,
-)
+ACCOUNT_SCHEMA = f"client bigint, available {MONEY}, held {MONEY}, total {MONEY}, locked boolean"
 
 # The least that `replay` needs of the live feed's rows.
 FEED_INPUT = ("client", *FEED_ORDER, "kind", "tx", "amount")
@@ -136,8 +133,7 @@ def replay(
     """
     columns = rows.columns
     if opening:
-        rows = _with_opening(rows, account, opening)
-        order = (_ERA, *order, _TIEBREAK)
+        rows, order = _with_opening(rows, order, account, opening)
 
     def decide(part: DataFrame, timeline: Timeline) -> DataFrame:
         entries = _decide_withdrawals(_decide_claims(part, timeline), timeline)
@@ -149,7 +145,9 @@ def replay(
 def feed_journal(feed: DataFrame, hold: Hold = STANDARD_HOLD) -> DataFrame:
     """Clean a raw feed, hold its withdrawals and replay it."""
     held = hold_withdrawals(deliveries(feed), hold).drop("ts", "received_at")
-    return replay(held, census=feed).select(*JOURNAL_COLUMNS)
+    return replay(held, census=feed).select(
+        "seq", "client", "pos", "effective_at", "partner_id", "kind", "tx", "amount", "outcome", "moved", *BALANCES
+    )
 
 
 def claims_journal(feed: DataFrame, withdrawals: bool = False) -> DataFrame:
@@ -200,8 +198,16 @@ def settle(
     census: DataFrame | None = None,
 ) -> DataFrame:
     """The closing balances of the accounts that `rows` reach. The arguments are those of `replay`."""
-    needed = rows.select(*dict.fromkeys([*account, *order]), "kind", "tx", "amount")
-    return closing_balances(replay(needed, order, account, opening, census), account=account)
+    rows = rows.select(*account, *order, "kind", "tx", "amount")
+    if opening:
+        rows, order = _with_opening(rows, order, account, opening)
+
+    def close(part: DataFrame, timeline: Timeline) -> DataFrame:
+        funded = _running_funds(_decide_claims(part, timeline), timeline)
+        return payouts.closing_rows(funded, timeline, "pos", "held", "locked").withColumns(_shown_funds())
+
+    states = per_key(rows, account, order, close, distinct=True, census=census, first_within=["tx"])
+    return closing_balances(states.where("pos > 0"), account=account)
 
 
 def _decide_claims(rows: DataFrame, timeline: Timeline) -> DataFrame:
@@ -238,11 +244,11 @@ def _decide_claims(rows: DataFrame, timeline: Timeline) -> DataFrame:
     return rows.withColumn("outcome", F.expr(_CLAIM_OUTCOME)).selectExpr(*columns, "outcome", moved, "deposit", "retry")
 
 
-def _decide_withdrawals(rows: DataFrame, timeline: Timeline) -> DataFrame:
-    """Complete a journal whose other rows have `outcome` and `moved`, and whose withdrawals `retry`."""
+def _running_funds(rows: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add `pos`, `held`, `locked`, the `funds` available but for withdrawals, and each `request` to decide."""
     columns = [name for name in rows.columns if name not in ("deposit", "opening")]
     available, held, locked = (F.expr(_stored(rows.columns, name)) for name in ("available", "held", "locked"))
-    rows = timeline.accumulate(
+    return timeline.accumulate(
         rows,
         pos=count(F.expr("kind != 'opening'")),
         openings=count(is_kind("deposit", "opening")),
@@ -251,18 +257,25 @@ def _decide_withdrawals(rows: DataFrame, timeline: Timeline) -> DataFrame:
         held=total(F.coalesce(held_change(), held)),
     ).selectExpr(
         *columns,
-        *("pos", "funds", "held"),
+        "pos",
+        "funds",
+        "held",
         "if(openings > 0, locks > 0, NULL) AS locked",
         "kind = 'withdraw' AND locks = 0 AS request",
     )
+
+
+def _decide_withdrawals(rows: DataFrame, timeline: Timeline) -> DataFrame:
+    """Complete the journal of rows whose claims are decided."""
+    decided = payouts.decide(_running_funds(rows, timeline), timeline)
+    moved = F.expr(f"if(verdict = {PAID}, amount, moved)")
+    return decided.withColumns({"outcome": F.expr(_OUTCOME), "moved": moved, **_shown_funds()}).drop("verdict")
+
+
+def _shown_funds() -> dict[str, Column]:
+    """The three funds as money, or null while there is no account."""
     funds = {"available": "available", "held": "held", "total": "available + held"}
-    return payouts.decide(rows, timeline).withColumns(
-        {
-            "outcome": F.expr(_OUTCOME),
-            "moved": F.expr(f"if(verdict = {PAID}, amount, moved)"),
-            **{name: F.expr(f"CAST(nvl2(locked, {value}, NULL) AS {MONEY})") for name, value in funds.items()},
-        }
-    )
+    return {name: F.expr(f"CAST(nvl2(locked, {value}, NULL) AS {MONEY})") for name, value in funds.items()}
 
 
 def _stored(columns: Sequence[str], balance: str) -> str:
@@ -270,8 +283,10 @@ def _stored(columns: Sequence[str], balance: str) -> str:
     return f"opening.{balance}" if "opening" in columns else "NULL"
 
 
-def _with_opening(rows: DataFrame, account: Sequence[str], opening: Opening) -> DataFrame:
-    """Put ahead of the new rows one row per stored account, and up to three per remembered id.
+def _with_opening(
+    rows: DataFrame, order: Sequence[str], account: Sequence[str], opening: Opening
+) -> tuple[DataFrame, Sequence[str]]:
+    """The rows and their order, led by one row per stored account and up to three per remembered id.
 
     Carrying state as rows rather than by joins lets it take the same sliced path as all others.
     """
@@ -281,7 +296,7 @@ def _with_opening(rows: DataFrame, account: Sequence[str], opening: Opening) ->
     if opening.journal is not None:
         stand_ins = stand_ins.unionByName(_remembered_ids(opening.journal, account), allowMissingColumns=True)
     together = rows.withColumn(_ERA, F.lit(_NEW)).unionByName(stand_ins, allowMissingColumns=True)
-    return together.withColumn(_TIEBREAK, F.col("tx"))
+    return together.withColumn(_TIEBREAK, F.col("tx")), (_ERA, *order, _TIEBREAK)
 
 
 def _remembered_ids(journal: DataFrame, account: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+SCAN_INPUT = ["request", "retry", "tx", "amount", "funds"]
 NO_REQUEST, PAID, REFUSED, DUPLICATE = range(4)
 
 # Executors then need no installed copy of this package.
@@ -31,7 +32,7 @@ def scan_requests(batches: Iterable[pa.RecordBatch], group: Sequence[str]) -> It
         restarts = _starts_of_groups(keys, last_key)
         last_key = keys[-1:].to_pylist()
         matters = restarts | _flags(batch["request"])
-        steps = batch.select(["request", "retry", "tx", "amount", "funds"]).filter(matters)
+        steps = batch.select(SCAN_INPUT).filter(matters)
         verdicts, totals = [], [spent]
         for restart, request, retry, tx, amount, funds in zip(
             restarts[matters].tolist(),
@@ -63,6 +64,12 @@ def scan_requests(batches: Iterable[pa.RecordBatch], group: Sequence[str]) -> It
         yield batch.append_column("verdict", pa.array(every_verdict)).append_column("spent", every_total)
 
 
+def scan_to_ends(batches: Iterable[pa.RecordBatch], group: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Like `scan_requests`, but return only the last row that each batch has of each group."""
+    for batch in scan_requests(batches, group):
+        yield batch.filter(np.roll(_starts_of_groups(batch.select(group), None), -1))
+
+
 def _starts_of_groups(keys: pa.RecordBatch, last_key: list[dict] | None) -> np.ndarray:
     changes = np.any([_flags(pc.not_equal(column[1:], column[:-1])) for column in keys.columns], axis=0)
     return np.concatenate([[keys[:1].to_pylist() != last_key], changes])

@@ -10,6 +10,7 @@ stretch decides the same whatever came before it.
 """
 
 from collections import defaultdict
+from collections.abc import Callable
 from decimal import Decimal, localcontext
 from functools import partial
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, DecimalType, StructField, StructType
 
 from tallyhouse.functions.money import SMALLEST
-from tallyhouse.operators.payout_scan import PAID, REFUSED, scan_requests
+from tallyhouse.operators.payout_scan import PAID, REFUSED, SCAN_INPUT, scan_requests, scan_to_ends
 from tallyhouse.operators.timeline import SLICE, SlicedTimeline, Timeline, total
 from tallyhouse.session import local_rows
 from tallyhouse.sources.scratch import Scratch, stage
@@ -52,15 +53,29 @@ def decide(rows: DataFrame, timeline: Timeline) -> DataFrame:
 
     `rows` have `tx`, `amount`, and the `request`, `retry` and `funds` of `scan_requests`.
     """
+    scanned = _scan(_scannable(rows, timeline), timeline.group)
+    return scanned.withColumn("available", F.expr("funds - spent")).drop("request", "retry", "funds", "spent")
+
+
+def closing_rows(rows: DataFrame, timeline: Timeline, *columns: str) -> DataFrame:
+    """A few rows per account, its last among them, as its key, `available` and the given columns.
+
+    Passing rows to Python and back costs more than the scan, so this is far cheaper than `decide`.
+    """
+    narrow = _scannable(rows, timeline).select(*timeline.group, *SCAN_INPUT, *columns)
+    ends = _scan(narrow, timeline.group, scan_to_ends)
+    return ends.selectExpr(*timeline.keys, "funds - spent AS available", *columns)
+
+
+def _scannable(rows: DataFrame, timeline: Timeline) -> DataFrame:
     if isinstance(timeline, SlicedTimeline):
         rows = _independent_slices(timeline.pin(rows), timeline)
-    scanned = _scan(timeline.in_order(rows), timeline.group)
-    return scanned.withColumn("available", F.expr("funds - spent")).drop("request", "retry", "funds", "spent")
+    return timeline.in_order(rows)
 
 
-def _scan(ordered: DataFrame, group: list[str]) -> DataFrame:
+def _scan(ordered: DataFrame, group: list[str], scan: Callable = scan_requests) -> DataFrame:
     schema = StructType([*ordered.schema, StructField("verdict", ByteType()), StructField("spent", _SUM)])
-    return ordered.mapInArrow(partial(scan_requests, group=group), schema)
+    return ordered.mapInArrow(partial(scan, group=group), schema)
 
 
 def _independent_slices(rows: DataFrame, timeline: SlicedTimeline) -> DataFrame:
@@ -88,7 +103,7 @@ def _linked_requests(rows: DataFrame, timeline: SlicedTimeline) -> DataFrame:
     """The withdrawals to decide. An id's last request in a slice points to its `next` one, if any."""
     stretch = F.floor(F.col(SLICE) / _SLICES_PER_STRETCH).cast("int").alias("stretch")
     located = [*timeline.keys, *timeline.order]
-    requests = rows.where("request").select(*located, SLICE, stretch, "request", "retry", "tx", "amount", "funds")
+    requests = rows.where("request").select(*located, SLICE, stretch, *SCAN_INPUT)
     spans = requests.groupBy(*timeline.group, "stretch", "tx").agg(
         F.min(timeline.place).alias("place"), F.max(timeline.place).alias("last")
     )

@@ -78,7 +78,7 @@ def rounding_residue(feed: DataFrame, hold: Hold = STANDARD_HOLD) -> DataFrame:
     parsed, residue = F.col("parsed"), F.col("residue")
     raised_by = (F.col("amount") - money.truncate(parsed)).cast("decimal(5,4)")
     rows = hold_withdrawals(cleansing.accepted(cleansing.check(feed)), hold).select(
-        *("client", *FEED_ORDER, "partner_id", "kind", "tx", "amount"),
+        "client", *FEED_ORDER, "partner_id", "kind", "tx", "amount",
         (money.beyond_four_places(parsed) - raised_by).alias("residue"),
     )
     return (

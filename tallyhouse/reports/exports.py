@@ -25,8 +25,8 @@ def validated(exports: DataFrame) -> DataFrame:
         .when(total != available + held, "total_mismatch")
         .otherwise("ok")
     )
-    judged = parsed.withColumns(typed).withColumn("verdict", verdict)
-    return judged.select("row_id", "client", "exported_at", *BALANCES, "verdict", "written")
+    checked = parsed.withColumns(typed).withColumn("verdict", verdict)
+    return checked.select("row_id", "client", "exported_at", *BALANCES, "verdict", "written")
 
 
 def latest_balances(validated_rows: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import MONEY
 from tallyhouse.operators import cleansing
 from tallyhouse.operators.holds import FEED_ORDER, MINIMAL_HOLD, hold_withdrawals
-from tallyhouse.operators.ledger import applied, available_change
+from tallyhouse.operators.ledger import ACCOUNT_SCHEMA, applied, available_change
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import AppendTable, KeyedTable
 from tallyhouse.streaming.feed import FeedJob
 from tallyhouse.streaming.hold_queue import HoldQueue, last_time
 from tallyhouse.streaming.job import Flow
-from tallyhouse.streaming.live_ledger import ACCOUNT_SCHEMA, LiveLedger
+from tallyhouse.streaming.live_ledger import LiveLedger
 
 
 class LiveBalances(FeedJob):

@@ -10,13 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import MONEY
 from tallyhouse.operators.ledger import BALANCES, Opening, applied, closing_balances, replay
 from tallyhouse.sources.lookup import matching
 from tallyhouse.sources.tables import AppendTable, KeyedTable
 
-ACCOUNT_SCHEMA = f"client bigint, available {MONEY}, held {MONEY}, total {MONEY}, locked boolean"
-
 
 class LiveLedger:
     """The tables `journal` and `accounts`, for rows ordered by `order` and known by `identity`."""

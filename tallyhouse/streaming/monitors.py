@@ -102,8 +102,8 @@ class FastDisputes(Monitor):
     # This format keeps a join's state in one store per partition instead of four.
     settings = {**Monitor.settings, "spark.sql.streaming.join.stateFormatVersion": "3"}
 
-    # The deposits of one id are spread over this many state partitions, and its disputes visit all.
-    SALTS = 8
+    # An id's deposits of one period are spread over this many state partitions, and its disputes visit all.
+    SALTS = 4
 
     def __init__(
         self,
@@ -121,21 +121,22 @@ class FastDisputes(Monitor):
         return self.alerts
 
     def watch(self) -> Flow:
+        """Join on the id, a salt and a period as long as `within`, so that only nearby rows are compared."""
+        period = utc.floor_div(F.unix_micros("ts"), max(1, utc.micros(self.within)))
         deposits = (
             self.events(is_kind("deposit") & (F.col("amount") > 0), "client", "tx", "amount")
-            .withColumn("salt", F.pmod(F.hash("seq"), F.lit(self.SALTS)))
+            .withColumns({"period": period, "salt": F.pmod(F.hash("seq"), F.lit(self.SALTS))})
             .withColumnsRenamed({"seq": "deposit_seq", "ts": "deposited_at"})
         )
         disputes = (
             self.events(is_kind("dispute"), "client", "tx")
+            .withColumn("period", F.explode(F.array(period - 1, period)))
             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.SALTS - 1))))
             .withColumnsRenamed({"seq": "dispute_seq", "ts": "disputed_at"})
         )
-        soon_after = F.expr(
-            "deposit.client = dispute.client AND deposit.tx = dispute.tx AND deposit.salt = dispute.salt "
-            f"AND disputed_at >= deposited_at AND disputed_at <= deposited_at + INTERVAL {_interval(self.within)}"
-        )
-        pairs = deposits.alias("deposit").join(disputes.alias("dispute"), soon_after)
+        same_keys = [F.expr(f"deposit.{key} = dispute.{key}") for key in ("client", "tx", "period", "salt")]
+        soon_after = f"disputed_at >= deposited_at AND disputed_at <= deposited_at + INTERVAL {_interval(self.within)}"
+        pairs = deposits.alias("deposit").join(disputes.alias("dispute"), [*same_keys, F.expr(soon_after)])
         columns = "dispute_seq", "deposit_seq", "deposit.client", "deposit.tx", "amount", "deposited_at", "disputed_at"
         return Flow("pairs", pairs.select(*columns), _sink(self.alerts, self.alerts.commit))
 

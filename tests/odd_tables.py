@@ -17,8 +17,8 @@ HALF_HOUR = timedelta(minutes=30)
 TYPES = {"deposit": 30, "withdraw": 36, "dispute": 14, "resolve": 8, "chargeback": 3, "withdrawal": 2}
 ODD_TYPES = ["\u3000deposit\t", " withdraw", "Deposit", "deposit\u200b", "fee", "", None]
 ODD_AMOUNTS = [
-    *(None, "", " ", "0", "-3", "+4.", ".5", "1_0.2_5", "_1", "\u00a07 ", "1e1", "1,5", "NaN", "2.00005", "2.00015"),
-    *("0.00005", "-0.00009", "3.000050000000000001", "1.1234567890123456789"),
+    None, "", " ", "0", "-3", "+4.", ".5", "1_0.2_5", "_1", "\u00a07 ", "1e1", "1,5", "NaN", "2.00005", "2.00015",
+    "0.00005", "-0.00009", "3.000050000000000001", "1.1234567890123456789",
 ]
 FORTUNE = "31415926535897932384.62645"
 ALIASES = {"withdrawal": "withdraw", "Deposit": "withdrawal", "fee": None, "dispute": "deposit"}

@@ -70,8 +70,8 @@ def test_monthly_runs_resume_after_a_stop(spark, tmp_path, monkeypatch):
     resumed = account_updates.MonthlySettlement(spark, str(tmp_path))
     log = records(resumed.catch_up(feed.where("month(received_at) = 2")).orderBy("cutoff", "client"))
     assert [(row["cutoff"].month, row["change"], row["client"], row["total"]) for row in log] == [
-        *((2, "inserted", 1, 10), (2, "inserted", 2, 0), (2, "inserted", 3, 1)),
-        *((3, "updated", 1, 6), (3, "updated", 2, 10)),
+        (2, "inserted", 1, 10), (2, "inserted", 2, 0), (2, "inserted", 3, 1),
+        (3, "updated", 1, 6), (3, "updated", 2, 10),
     ]
     assert stored_totals(spark, tmp_path) == {1: 6, 2: 10, 3: 1}
     assert resumed.quarantine.read().count() == 1

@@ -14,16 +14,16 @@ EXACT = sql.statement_names()
 
 # The queries that all others build on.
 FOUNDATIONS = [
-    *("account_balances", "classify_transactions", "dispute_cases", "ledger_journal"),
-    *("rejected_rows", "settle_csv_files", "validate_account_exports"),
+    "account_balances", "classify_transactions", "dispute_cases", "ledger_journal",
+    "rejected_rows", "settle_csv_files", "validate_account_exports",
 ]
 
 # The queries that order a key's rows in a way of their own, rather than only as the journal does.
 ORDERED = [
-    *("account_status_history", "balances_as_of", "cash_out_disputes", "chargeback_losses", "dispute_cases"),
-    *("file_sequence_audit", "filter_known_accounts", "hold_outcome_changes", "hold_withdrawals", "open_accounts"),
-    *("pending_withdrawals", "sequence_by_client", "settle_csv_files", "trace_withdrawal_funding"),
-    *("union_partner_feeds", "upsert_account_table", "withdrawal_velocity"),
+    "account_status_history", "balances_as_of", "cash_out_disputes", "chargeback_losses", "dispute_cases",
+    "file_sequence_audit", "filter_known_accounts", "hold_outcome_changes", "hold_withdrawals", "open_accounts",
+    "pending_withdrawals", "sequence_by_client", "settle_csv_files", "trace_withdrawal_funding",
+    "union_partner_feeds", "upsert_account_table", "withdrawal_velocity",
 ]
 
 

@@ -69,6 +69,7 @@ def test_alerts_and_balances_survive_a_crash_and_late_redeliveries(spark, folder
 def test_a_quiet_clients_withdrawal_is_released_by_other_traffic(spark, folders, monkeypatch):
     job = HeldWithdrawals(spark, *folders)
     quiet, overtaken = shorthand("d1:10@0 w2:6@1"), shorthand("d1:10@0 w2:6@1 x1@24>72 w3:1@24>73 w4:1@74", client=2)
+    deliver(job, [])
     deliver(job, quiet + overtaken[:2])
     assert records(job.result()) == []
 
