@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse import cli
 from tallyhouse.jobs import account_updates, publishing
 from tallyhouse.operators.holds import NO_HOLD
 from tallyhouse.operators.ledger import feed_journal
@@ -34,6 +35,12 @@ def test_a_second_settlement_replaces_the_first(spark, tmp_path):
     assert [(row.type, row.amount, row.reason) for row in quarantine.collect()] == [("withdraw", "1e3", "bad_amount")]
 
 
+def test_a_feed_is_settled_from_the_command_line(spark, tmp_path):
+    feed_of(spark, "d1:5@0 w2:5@0 x1@2", "d1:5@0 w2:5@0 x1@3").write.parquet(f"{tmp_path}/feed")
+    cli.main(["settle-feed", f"{tmp_path}/feed", f"{tmp_path}/out", "--hold", "3d"])
+    assert stored_totals(spark, tmp_path / "out") == {1: 5, 2: 0}
+
+
 def test_a_feed_without_its_columns_is_refused(spark, tmp_path):
     feed_of(spark, "d1:5").drop("tx").withColumn("amount", F.lit(5.0)).write.parquet(f"{tmp_path}/payment_feed.parquet")
     with pytest.raises(ValueError, match="tx bigint, amount string"):

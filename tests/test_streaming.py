@@ -11,13 +11,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.functions.utc import EPOCH
+from tallyhouse.plans import common, streams
 from tallyhouse.sources import landing
 from tallyhouse.streaming import balances
+from tallyhouse.streaming.backfill import WAVES, in_waves
 from tallyhouse.streaming.balances import AccountAlerts, LiveBalances, WallClockLedger
 from tallyhouse.streaming.deadlines import HeldWithdrawals, OverdueDisputes
 from tallyhouse.streaming.files import FileSettlement, Ingestion
 from tallyhouse.streaming.monitors import ClientSessions, FastDisputes, PartnerVolume
+from tests import row_by_row
 from tests.logs import START, arrow_table, frame, records, shorthand
+from tests.plain_sql import PlainSql
 
 HOUR = timedelta(hours=1)
 
@@ -116,6 +120,15 @@ def test_the_wall_clock_releases_a_withdrawal_without_further_input(spark, folde
     assert all(released_at > row["effective_at"] == row["arrived_at"] + hold for row in released)
 
 
+def test_a_wall_clock_backfill_lets_each_batch_overtake_its_own_withdrawals(spark, odd_dir):
+    waves = in_waves(common.feed(spark, odd_dir), "seq", WAVES)
+    wave_of = {row.seq: number for number, wave in enumerate(waves) for row in wave.select("seq").collect()}
+    clean = PlainSql(odd_dir).result("classify_transactions").to_pylist()
+    clean.sort(key=lambda row: (wave_of[row["seq"]], row["kind"] == "withdraw", row["seq"]))
+    accounts = streams.stream_wall_clock_hold(spark, odd_dir).collect()
+    assert {row.client: row[1:] for row in accounts} == row_by_row.accounts(row_by_row.journal(clean))
+
+
 def test_a_row_that_is_redelivered_while_on_hold_counts_once(spark, folders, monkeypatch):
     job = WallClockLedger(spark, *folders, hold=HOUR)
     rows = shorthand("d1:10 w2:4 w3:20")
