@@ -5,6 +5,7 @@ clients share costs a million rows. Every step aggregates before it shuffles and
 table, and the loops run until they are done, however long the chains.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import count
 
@@ -24,22 +25,26 @@ def shared_links(rows: DataFrame) -> DataFrame:
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
-    """A `group` label for every linked `client`, equal for clients that a chain of links connects.
+    """A `group` label for every linked `client`, equal for clients that a chain of links connects."""
+    edges = links.where("client != first_client").selectExpr("client AS a", "first_client AS b")
+    return contract(edges, _choose_merges).withColumnRenamed("node", "client")
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the
-    neighbour with the smallest hash, which shrinks any graph by a constant factor per step. The
-    merges are then followed back from the last step to the first.
+
+def contract(edges: DataFrame, choose_merges: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """A `group` label for every `node` of the edges `a`, `b`, equal for nodes that a path connects.
+
+    This is randomised contraction (Boegeholz, Brand and Todor, 2020). Given edges and a seed,
+    `choose_merges` names for every `node` the connected node, its `group`, that it merges into. Choosing
+    by a hash shrinks any graph by a constant factor per step. The merges are then followed back from
+    the last step to the first.
     """
-    with Scratch(links.sparkSession) as scratch:
-        edges = links.where("client != first_client").selectExpr("client AS a", "first_client AS b")
+    with Scratch(edges.sparkSession) as scratch:
         merges = []
         for step in count():
-            merges.append(scratch.stage(_choose_merges(edges, seed=step)))
+            merges.append(scratch.stage(choose_merges(edges, step)))
             edges, remaining = scratch.stage_counted(_contract(edges, merges[-1]))
             if not remaining:
-                break
-        labels = reduce(lambda later, merge: _relabel(merge, "group", later), reversed(merges))
-        return stage(labels.withColumnRenamed("node", "client"))
+                return stage(reduce(lambda later, merge: _relabel(merge, "group", later), reversed(merges)))
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:

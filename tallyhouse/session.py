@@ -1,7 +1,8 @@
 """A Spark session for one machine, and what jobs ask of any session."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 import pyarrow as pa
@@ -46,6 +47,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A block within which a SQL setting has the given value."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(name, before)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the largest table or folder that a DataFrame is computed from. Runs no job."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

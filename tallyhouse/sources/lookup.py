@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import input_bytes
+from tallyhouse.sources.scratch import Scratch
 
 # A stored table up to this size is cheaper to shuffle than to sift first.
 SIFT_ABOVE_SETTING = "spark.tallyhouse.siftAboveBytes"
@@ -15,6 +16,21 @@ DEFAULT_SIFT_ABOVE = 256 * 1024 * 1024
 # keys lets 0.4% of the other stored rows through, and one of ten million 4%.
 _SIEVE_WORDS = 2**22
 
+# The most rows of a `join_side` that are broadcast.
+BROADCAST_ROWS_SETTING = "spark.tallyhouse.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 500_000
+
+
+def join_side(rows: DataFrame) -> DataFrame:
+    """Narrow rows, staged and counted, ready to be joined to a larger table that may have a hot key.
+
+    If they are few they are broadcast. Otherwise the join shuffles, and Spark can split the hot key's
+    partition, which it cannot do while an aggregate lies between the shuffle and the join.
+    """
+    staged, size = Scratch(rows.sparkSession).stage_counted(rows)
+    few = size <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return F.broadcast(staged) if few else staged
+
 
 def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in the batch."""

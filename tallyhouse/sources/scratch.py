@@ -14,9 +14,13 @@ from functools import cache
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import is_local
+from tallyhouse.session import is_local, setting
 from tallyhouse.sources.filesystem import Folder
 
+# Once a table is written, the shuffle files behind it are of no more use. Spark would otherwise keep
+# them until its next garbage collection.
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar["Scratch | None"] = ContextVar("staging_scope", default=None)
 
 
@@ -37,7 +41,8 @@ class Scratch:
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and return them as a scan of a table in this folder."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        with setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+            rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def stage_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
