@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.lookup import sifted
 from tallyhouse.sources.scratch import Scratch, stage
 
+# A search rewrites its links without those of the clients that it has left behind after this many hops.
+_PRUNE_EVERY = 4
+
 
 def shared_links(rows: DataFrame) -> DataFrame:
     """The distinct `client` and `tx` of rows whose id another client uses too, with the id's `first_client`."""
     uses = rows.select("client", "tx")
     ids = uses.groupBy("tx").agg(F.min("client").alias("first_client"), F.max("client").alias("last_client"))
     shared = stage(ids.where("first_client < last_client"))
-    return sifted(uses, shared, ["tx"]).join(shared, "tx").select("client", "tx", "first_client").distinct()
+    return sifted(uses, shared, ["tx"]).distinct().join(shared, "tx").select("client", "tx", "first_client")
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -57,11 +60,14 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     with Scratch(links.sparkSession) as scratch:
         levels = [sources.selectExpr("client", "0L AS hops", "client AS source")]
         for hops in count(1):
-            ids = links.join(levels[-1], "client").groupBy("tx").agg(nearest)
-            seen = reduce(DataFrame.union, levels[-2:])
-            reached = sifted(links, ids, ["tx"]).join(ids, "tx").join(seen, "client", "left_anti")
+            ids = scratch.stage(links.join(levels[-1], "client").groupBy("tx").agg(nearest))
+            if hops % _PRUNE_EVERY == 0:
+                passed = reduce(DataFrame.union, levels[-_PRUNE_EVERY:])
+                links = scratch.stage(links.join(passed, "client", "left_anti"))
             distance = F.lit(hops).cast("bigint").alias("hops")
-            level, size = scratch.stage_counted(reached.groupBy("client").agg(distance, nearest))
+            reached = sifted(links, ids, ["tx"]).join(ids, "tx").groupBy("client").agg(distance, nearest)
+            seen = reduce(DataFrame.union, levels[-2:])
+            level, size = scratch.stage_counted(reached.join(seen, "client", "left_anti"))
             levels.append(level)
             if not size:
                 return stage(reduce(DataFrame.union, levels[1:]))

@@ -212,7 +212,7 @@ def unmatched_causes(claims: DataFrame, clean: DataFrame) -> DataFrame:
     )
     return (
         unmatched.join(uses.withColumn("used_by_client", F.lit(True)), ["client", "tx"], "left")
-        .join(uses.select("tx", F.lit(True).alias("used")).distinct(), "tx", "left")
+        .join(stage(uses.select("tx", F.lit(True).alias("used")).distinct()), "tx", "left")
         .select("seq", "client", "tx", "partner_id", cause.alias("cause"))
     )
 

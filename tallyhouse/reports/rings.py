@@ -26,7 +26,7 @@ def linked_groups(claims: DataFrame) -> DataFrame:
             money_sum("charged_back").alias("group_charged_back"),
         )
     )
-    return members.join(groups, "group").drop("group")
+    return members.join(stage(groups), "group").drop("group")
 
 
 def distances_to_locked(claims: DataFrame) -> DataFrame:

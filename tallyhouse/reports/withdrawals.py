@@ -72,7 +72,8 @@ def pending(feed: DataFrame, cutoff: datetime, hold: timedelta = STANDARD_HOLD)
     )
     history = matching(by_cutoff, waiting, ["client"])
     effective = hold_withdrawals(deliveries(history), hold).where(F.col("effective_at") <= utc.instant(cutoff))
-    return queues.join(settle(effective, census=history), "client", "left").select(
+    funds = stage(settle(effective, census=history).select("client", "available"))
+    return queues.join(funds, "client", "left").select(
         "seq",
         "client",
         "tx",

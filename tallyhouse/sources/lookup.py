@@ -32,10 +32,19 @@ def join_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(staged) if few else staged
 
 
+def join_evenly(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join a staged side without null keys, in a way that leaves Spark free to split a hot key of `rows`.
+
+    Spark declines to split if a later step could reuse the join's partitioning. None can reuse that by a struct.
+    """
+    keyed = side.withColumn("side_key", F.struct(*keys)).drop(*keys)
+    return rows.join(keyed, F.struct(*keys) == F.col("side_key"), how).drop("side_key")
+
+
 def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the batch."""
-    wanted = batch.select(*keys).distinct()
-    return sifted(stored, wanted, keys).join(wanted, list(keys), "left_semi")
+    """The stored rows whose key occurs in the batch. No task has to read all rows of a hot key."""
+    wanted = join_side(batch.select(*keys).dropna().distinct())
+    return join_evenly(sifted(stored, wanted, keys), wanted, keys, "left_semi")
 
 
 def sifted(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
