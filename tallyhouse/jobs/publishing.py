@@ -25,7 +25,7 @@ class UnbalancedBooks(ValueError):
 def publish(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the table at `path` by the given rows, and return it as stored."""
     table = SnapshotTable(rows.sparkSession, path, partition_by)
-    table.commit(rows)
+    table.replace(rows)
     return table.read()
 
 
@@ -80,7 +80,7 @@ def publish_client_sketches(feed: DataFrame, output: str) -> DataFrame:
 def export_accounts(accounts: DataFrame, output: str) -> AccountCsv:
     """Write an account table as headed CSV under `accounts`."""
     export = AccountCsv(accounts.sparkSession, f"{output}/accounts")
-    export.commit(accounts)
+    export.replace(accounts)
     return export
 
 

@@ -21,6 +21,16 @@ class Folder:
         self.file_system.mkdirs(self.location)
         return self
 
+    def move_into(self, parent: "Folder") -> None:
+        """Move the folder, with its name and all that it holds, into another on the same file system."""
+        if not self.file_system.rename(self.location, parent.location.suffix(f"/{self.location.getName()}")):
+            raise OSError(f"{self.uri} could not be moved into {parent.uri}")
+
+    def files_matching(self, pattern: str) -> list[str]:
+        """The URIs of the files in the folder whose names match a glob pattern."""
+        found = self.file_system.globStatus(self.location.suffix(f"/{pattern}")) or []
+        return [status.getPath().toUri().toString() for status in found if status.isFile()]
+
     def has(self, name: str) -> bool:
         """Whether there is a file or folder at a path below this one."""
         return self.file_system.exists(self.location.suffix(f"/{name}"))

@@ -3,18 +3,22 @@
 A commit is one ordinary Spark write to a new folder, and it counts once Spark has marked it with
 `_SUCCESS`. Nothing is overwritten or deleted, so a job that stops midway leaves the table as it
 was, and a job that repeats a commit number changes nothing. The classes differ only in how the
-commits add up to the table. Expiring superseded commits is left to the storage's retention rules.
+commits add up to the table.
+
+Old commits can be part of a table, so never expire anything within a table's folder by its age. Only
+the folders named `<table>.superseded` hold nothing that is needed.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.filesystem import Folder
-from tallyhouse.sources.lookup import matching
+from tallyhouse.sources.lookup import matching, sifted
 
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)-\w+")
 
@@ -76,9 +80,75 @@ class AppendTable(Table):
         return self._scan(list(self.commits(before).values()))
 
 
+class IndexedTable(AppendTable):
+    """An append-only table in which a small batch finds its keys without a scan of all history.
+
+    Every `FOLD_EVERY` commits, the columns that lookups need are copied into a fold, with a folder per hash
+    bucket of the key. Folds take in their predecessors as the digits of a binary counter do, so only
+    logarithmically many are in use. A lookup reads the batch's buckets of those, and the commits since.
+    """
+
+    FOLD_EVERY = 8
+    BUCKETS = 256
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str] = ()):
+        super().__init__(spark, path)
+        self.keys = list(keys)
+        self._columns = [*keys, *values]
+        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(self.BUCKETS)).alias("bucket")
+        self._folds = AppendTable(spark, f"{path}.index", ["bucket"])
+
+    def lookup(self, batch: DataFrame, before: int) -> DataFrame | None:
+        """The keys and values of the rows below commit `before` whose key is in the batch; None without commits."""
+        candidates = self.candidates(batch, before)
+        return None if candidates is None else matching(candidates, batch, self.keys)
+
+    def candidates(self, batch: DataFrame, before: int) -> DataFrame | None:
+        """What a `lookup` has to read."""
+        numbers = list(self.commits(before))
+        if not numbers:
+            return None
+        recent = numbers[len(numbers) - len(numbers) % self.FOLD_EVERY :]
+        parts = [self.read_commit(*recent) if recent else self.read_commit(numbers[-1]).limit(0)]
+        if folds := list(self._folds_of(numbers)):
+            wanted = {f"bucket={row.bucket}" for row in batch.select(self._bucket).distinct().collect()}
+            folders = [f"{fold}/{name}" for fold in folds for name in wanted & {*Folder(self.spark, fold).names()}]
+            parts += [self._folds._scan(folders)] if folders else []
+        return reduce(DataFrame.union, (part.select(*self._columns) for part in parts))
+
+    def add_unseen(self, rows: DataFrame, number: int) -> None:
+        """Commit the rows whose key no earlier commit has."""
+        candidates = self.candidates(rows, number)
+        if candidates is not None:
+            rows = rows.join(sifted(candidates, rows, self.keys), self.keys, "left_anti").select(*rows.columns)
+        self.commit(rows, number)
+
+    def _folds_of(self, numbers: list[int]) -> Iterator[str]:
+        """The folds that cover all but the most recent of the commits. A missing one is made on the way."""
+        fold = len(numbers) // self.FOLD_EVERY
+        while fold:
+            previous = fold & (fold - 1)
+            if fold not in self._folds.commits():
+                covered = self.read_commit(*numbers[previous * self.FOLD_EVERY : fold * self.FOLD_EVERY])
+                bucketed = covered.select(*self._columns, self._bucket).hint("rebalance", "bucket")
+                self._folds.commit(bucketed.sortWithinPartitions("bucket", *self.keys), fold)
+            yield self._folds.commits()[fold]
+            fold = previous
+
+
 class SnapshotTable(Table):
     """A table that each commit replaces as a whole."""
 
+    def replace(self, rows: DataFrame) -> None:
+        """Commit rows, and leave only them in the table's folder, so that any reader of it gets them alone.
+
+        The commits before are kept in `<table>.superseded`. They move only once the new one is finished.
+        """
+        self.commit(rows)
+        *superseded, _ = self.commits().values()
+        for folder in superseded:
+            Folder(self.spark, folder).move_into(Folder(self.spark, f"{self.path.rstrip('/')}.superseded").make())
+
     def current_folder(self, before: int | None = None) -> str | None:
         """The folder of the last commit, or of the last one below `before`."""
         return next(reversed(self.commits(before).values()), None)
@@ -137,7 +207,8 @@ class KeyedTable(Table):
         if versions is None:
             return None
         if only is not None:
-            versions = matching(versions, only, self.keys)
+            wanted = only.select(*self.keys).distinct()
+            versions = sifted(versions, wanted, self.keys).join(wanted, self.keys, "left_semi")
         return self._newest(versions) if len(live) > 1 else versions.drop("commit")
 
     def _live_folders(self, before: int | None) -> list[str]:

@@ -8,10 +8,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import scratch
-from tallyhouse.sources.lookup import SIFT_ABOVE_SETTING, matching, sifted
-from tallyhouse.sources.tables import AppendTable, KeyedTable, PartitionedTable, SnapshotTable
+from tallyhouse.sources.lookup import BROADCAST_ROWS_SETTING, SIFT_ABOVE_SETTING, matching, sifted
+from tallyhouse.sources.tables import AppendTable, IndexedTable, KeyedTable, PartitionedTable, SnapshotTable
 from tests.logs import frame
 
+# No broadcasts, and thresholds under which a few thousand rows count as a full task.
+SMALL_CLUSTER = {
+    BROADCAST_ROWS_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "24",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+}
+
 
 def pairs(spark, *rows):
     return frame(spark, [{"key": key, "value": value} for key, value in rows], "key bigint, value string")
@@ -91,6 +101,34 @@ def test_the_sieve_drops_most_other_rows_and_no_wanted_one(spark):
     assert sorted(found.collect()) == sorted(stored.where("client % 5 = 0 AND tx IN (0, 99)").collect())
 
 
+def test_a_hot_key_is_split_even_if_the_next_step_groups_by_it(spark):
+    session = spark.newSession()
+    for name, value in SMALL_CLUSTER.items():
+        session.conf.set(name, value)
+    stored = session.range(90_000, numPartitions=16).selectExpr("if(id % 3 = 0, 7, id) AS client", "xxhash64(id) AS tx")
+    found = matching(stored, session.range(90_000).toDF("client"), ["client"])
+    grouped = found.groupBy("client", F.spark_partition_id().alias("task")).agg(F.count("*").alias("rows"), F.max("tx"))
+    per_task = grouped.toPandas().groupby("task")["rows"].sum()
+    assert per_task.sum() == 90_000
+    assert per_task.max() < 3 * per_task.median() < 30_000
+
+
+def test_a_small_batch_reads_only_its_own_buckets(spark, tmp_path):
+    table = IndexedTable(spark, str(tmp_path / "table"), ["key"], ["value"])
+    table.FOLD_EVERY, table.BUCKETS = 2, 16
+    for number in range(7):
+        table.commit(pairs(spark, *((key, str(number)) for key in range(100 * number, 100 * number + 150))), number)
+
+    batch = pairs(spark, (120, ""))
+    folders = [Path(urlparse(file).path).parent for file in table.candidates(batch, 7).inputFiles()]
+    assert len({folder for folder in folders if folder.name.startswith("bucket=")}) == 2
+    assert {folder.name[:15] for folder in folders if folder.name.startswith("commit=")} == {"commit=00000006"}
+    assert contents(table.lookup(batch, 7)) == [(120, "0"), (120, "1")]
+    assert contents(table.lookup(pairs(spark, (620, ""), (-1, "")), 7)) == [(620, "5"), (620, "6")]
+    assert contents(table.lookup(pairs(spark, (620, "")), 6)) == [(620, "5")]
+    assert contents(table.lookup(pairs(spark), 6)) == []
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
