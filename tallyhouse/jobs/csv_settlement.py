@@ -10,14 +10,11 @@ from tallyhouse.jobs.publishing import export_accounts, publish
 from tallyhouse.operators import csv_rows, ledger
 from tallyhouse.operators.csv_rows import STANDARD_RULES, Rules
 from tallyhouse.operators.holds import END_OF_INPUT, FILE_ORDER, MINIMAL_HOLD, Hold, hold_withdrawals
-from tallyhouse.session import shuffle_partitions, side_by_side
+from tallyhouse.session import side_by_side
 from tallyhouse.sources import landing
 from tallyhouse.sources.account_csv import AccountCsv
 from tallyhouse.sources.scratch import stage, staging_scope
 
-# The accounts of a file with more lines than this are written in several parts, by several tasks.
-_LINES_PER_EXPORT = 10_000_000
-
 
 def settle_folder(
     spark: SparkSession,
@@ -33,7 +30,7 @@ def settle_folder(
     withdrawals. A `strict` run writes nothing if a header, a line's shape or a key is broken.
     """
     with staging_scope(spark):
-        lines = stage(landing.read_lines(spark, folder))
+        lines = _every_file(spark, folder)
         if strict:
             csv_rows.require_headers(lines)
             csv_rows.require_readable_rows(lines, rules)
@@ -50,25 +47,26 @@ def settle_folder(
 def settle_separately(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Settle every file as a strict run of its own, with its withdrawals held until it ends.
 
-    All files go through one replay, keyed by file and client. Each settled file gets its own CSV
-    under `accounts`, and `file_statuses` tells which were `settled`, `refused` or `aborted`.
-    Returns the statuses joined with the accounts as read back.
+    All files go through one replay, keyed by file and client. Each settled file gets exactly one CSV
+    under `accounts`, even if it opens none. `file_statuses` has every file's `path`, and tells whether it
+    was `settled`, `refused` or `aborted`. Returns the statuses joined with the accounts as read back.
     """
     with staging_scope(spark):
-        lines = stage(landing.read_lines(spark, folder))
+        lines = _every_file(spark, folder)
         rejected, _ = side_by_side(
             spark, lambda: quarantine_lines(lines, output), lambda: quarantine_files(lines, output)
         )
-        broken = rejected.where(F.col("reason").isin(*csv_rows.FATAL_REASONS)).select("file_id").distinct()
+        broken = stage(rejected.where(F.col("reason").isin(*csv_rows.FATAL_REASONS)).select("file_id").distinct())
 
         status = F.when(F.col("verdict") != "ok", "refused").when(F.col("broken"), "aborted").otherwise("settled")
         files = csv_rows.verdicts(lines).join(broken.withColumn("broken", F.lit(True)), "file_id", "left")
         usable = csv_rows.transactions(lines).join(broken, "file_id", "left_anti")
+        settled = files.where(status == "settled").select("file_id")
         export = AccountCsv(spark, f"{output}/accounts", ["file_id"])
         statuses, _ = side_by_side(
             spark,
-            lambda: publish(files.select("file_id", status.alias("status")), f"{output}/file_statuses"),
-            lambda: export.commit(_balances_per_file(usable)),
+            lambda: publish(files.select("file_id", "path", status.alias("status")), f"{output}/file_statuses"),
+            lambda: export.replace(_balances_per_file(usable).unionByName(settled, allowMissingColumns=True)),
         )
     return statuses.join(export.read(), "file_id", "left")
 
@@ -85,10 +83,10 @@ def quarantine_lines(lines: DataFrame, output: str, strict: bool = False, rules:
     return publish(csv_rows.rejected_lines(lines, rules), f"{output}/rejected_lines")
 
 
+def _every_file(spark: SparkSession, folder: str) -> DataFrame:
+    return stage(landing.read_lines(spark, folder).unionByName(landing.unread_files(spark, folder)))
+
+
 def _balances_per_file(transactions: DataFrame) -> DataFrame:
-    """Every file's own accounts, spread over all tasks, since writing many small files takes time."""
-    held = hold_withdrawals(transactions, END_OF_INPUT, clock="landed_at").drop("landed_at", "effective_at")
-    account = ["file_id", "client"]
-    part = F.floor(F.min("row_no") / _LINES_PER_EXPORT).alias("part")
-    accounts = ledger.closing_balances(ledger.replay(held, ["turn", "row_no"], account), part, account=account)
-    return accounts.repartition(shuffle_partitions(transactions.sparkSession), "file_id", "part")
+    held = hold_withdrawals(transactions, END_OF_INPUT, clock="landed_at")
+    return ledger.settle(held, ["turn", "row_no"], ["file_id", "client"])

@@ -14,7 +14,7 @@ from tallyhouse.sources import landing
 
 def validate_feed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every file's header."""
-    return csv_rows.verdicts(file_lines(spark, data_dir)).select("file_id", "verdict", "missing")
+    return csv_rows.verdicts(landing.archived_headers(files(spark, data_dir))).select("file_id", "verdict", "missing")
 
 
 def scan_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def parse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Quarantine every line that cannot become a transaction, with its text and the reason."""
-    return csv_settlement.quarantine_lines(file_lines(spark, data_dir), folder(spark, output), strict)
+    return csv_settlement.quarantine_lines(file_lines(spark, data_dir), folder(spark, output), strict).drop("path")
 
 
 def union_partner_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +58,4 @@ def settle_csv_files(spark: SparkSession, data_dir: str, output: str | None = No
 
 def settle_each_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Settle every landed file by itself, so that a broken file spoils only its own output."""
-    return csv_settlement.settle_separately(spark, landed(spark, data_dir), folder(spark, output))
+    return csv_settlement.settle_separately(spark, landed(spark, data_dir), folder(spark, output)).drop("path")

@@ -65,6 +65,14 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
+def input_files(rows: DataFrame) -> DataFrame:
+    """The `uri` of every file that Spark has listed for a DataFrame. The list never leaves the JVM."""
+    spark = rows.sparkSession
+    listed = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(rows._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(listed, as_text).toDF(), spark).toDF("uri")
+
+
 def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows as a DataFrame. Sent through Arrow, they have a known size and need no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

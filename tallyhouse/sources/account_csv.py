@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.tables import SnapshotTable
 
 # The columns of an account file, in the order of its header.
@@ -24,7 +25,8 @@ def format_accounts(accounts: DataFrame, *other_columns: str) -> DataFrame:
 class AccountCsv(SnapshotTable):
     """A folder of account exports, in which each new export replaces the one before.
 
-    With `partition_by`, a bigint column, each of its values gets a folder of its own.
+    With `partition_by`, a bigint column, each of its values gets a folder with exactly one file. A row
+    with a null `client` stands for no account, and only makes sure that there is such a file.
     """
 
     def lines(self) -> DataFrame:
@@ -34,7 +36,18 @@ class AccountCsv(SnapshotTable):
         return text.select(client.alias("client"), F.col("value").alias("line"))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return format_accounts(rows, *self.partition_by).write.format("csv").option("header", True)
+        formatted = format_accounts(rows, *self.partition_by)
+        if not self.partition_by:
+            return formatted.write.format("csv").option("header", True)
+
+        # Spark makes no file for a partition without rows, so here the header is written as the first row.
+        header, fields = F.lit(list(COLUMNS)), F.array(*(F.col(name).cast("string") for name in COLUMNS))
+        spread = formatted.repartition(shuffle_partitions(self.spark), *self.partition_by)
+        first = F.row_number().over(Window.partitionBy(*self.partition_by).orderBy("client")) == 1
+        lines = F.array_compact(F.array(F.when(F.col("first"), header), F.when(F.col("client").isNotNull(), fields)))
+        exploded = spread.withColumn("first", first).select(*self.partition_by, F.explode(lines).alias("line"))
+        columns = (F.col("line")[index].alias(name) for index, name in enumerate(COLUMNS))
+        return exploded.select(*self.partition_by, *columns).write.format("csv")
 
     def _scan(self, folders: Sequence[str], keep_commit: bool = False) -> DataFrame | None:
         if not folders:

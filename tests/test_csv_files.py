@@ -3,13 +3,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tallyhouse import cli
-from tallyhouse.jobs import csv_settlement
+from tallyhouse.jobs import csv_settlement, publishing
 from tallyhouse.operators import csv_rows
 from tallyhouse.plans import common
 from tallyhouse.sources import landing
-from tallyhouse.sources.account_csv import AccountCsv
 from tallyhouse.sources.tables import SnapshotTable
 from tests.logs import START, frame, records
 from tests.plain_sql import assert_same_rows
@@ -25,10 +26,9 @@ def archive(spark, *contents):
     return frame(spark, files, "partner_files")
 
 
-def written(spark, output):
-    """The lines of each file of the current export that has accounts, by the name of its folder."""
-    files = Path(AccountCsv(spark, f"{output}/accounts").current_folder()).rglob("*.csv")
-    return {file.parent.name: lines for file in files if len(lines := file.read_text().splitlines()) > 1}
+def written(output):
+    """The name of the folder and the lines of each file in the export."""
+    return sorted((file.parent.name, file.read_text().splitlines()) for file in Path(output, "accounts").rglob("*.csv"))
 
 
 @pytest.mark.parametrize(
@@ -45,7 +45,7 @@ def written(spark, output):
 def test_one_file_from_the_command_line(spark, tmp_path, content, options, line):
     (tmp_path / "my file.csv").write_text(content)
     cli.main(["settle", str(tmp_path / "my file.csv"), str(tmp_path / "out"), *options.split()])
-    assert list(written(spark, tmp_path / "out").values()) == [[ACCOUNT_HEADER, line]]
+    assert [lines for _, lines in written(tmp_path / "out") if lines != [ACCOUNT_HEADER]] == [[ACCOUNT_HEADER, line]]
 
 
 def test_the_command_line_lists_and_runs_queries(spark, tiny_dir, tmp_path, capsys):
@@ -80,14 +80,63 @@ def test_large_files_keep_their_order_when_read_in_pieces(spark, tmp_path):
     landing.land(files, folder)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    assert_same_rows(landing.read_lines(session, folder, whole_file_bytes=1000), landing.archived_lines(files, 1000))
+    read_back = landing.read_lines(session, folder, 1000).unionByName(landing.unread_files(session, folder))
+    assert_same_rows(read_back.drop("path"), landing.archived_lines(files).drop("path"))
+
+
+def test_headers_are_found_without_splitting_the_files(spark):
+    files = archive(spark, CASH_OUT, "\N{BYTE ORDER MARK} \t\r\n\na\r\r\nb", "\n" * 90_000 + "\r", " \n ", "", None)
+    assert_same_rows(landing.archived_headers(files), landing.archived_lines(files).where("coalesce(row_no, 0) = 0"))
+
+
+def test_files_land_on_a_store_that_only_spark_can_reach(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.landing.link./in", tmp_path.as_uri())
+    files, folder = archive(spark, CASH_OUT, CASH_OUT + "cut\r", CASH_OUT[:-3], None), "viewfs://landing/in/files"
+    landing.land(files, folder)
+    assert_same_rows(landing.read_lines(spark, folder).drop("path"), landing.archived_lines(files).drop("path"))
+    assert landing.unread_files(spark, folder).isEmpty()
+
+
+def test_every_file_of_a_plain_folder_gets_a_status_under_its_path(spark, tmp_path):
+    folder = tmp_path / "in 100%"
+    (folder / "older").mkdir(parents=True)
+    contents = {"a+é.csv": CASH_OUT, "_b.csv": CASH_OUT, "no thing.csv": "", "header.csv": HEADER, "older/c": CASH_OUT}
+    for name, content in contents.items():
+        (folder / name).write_text(content)
+
+    result = csv_settlement.settle_separately(spark, str(folder), f"{tmp_path}/out").collect()
+    statuses = ["settled", "refused", "refused", "settled", "settled"]
+    assert sorted(row[1:3] for row in result) == sorted(zip((f"file:{folder / name}" for name in contents), statuses))
+    refused = SnapshotTable(spark, f"{tmp_path}/out/refused_files").read().collect()
+    assert {Path(row.path).name: row.verdict for row in refused} == {"_b.csv": "hidden_name", "no thing.csv": "empty"}
+    assert len(written(tmp_path / "out")) == 3
+
+    (folder / "_b.csv").unlink()
+    with pytest.raises(csv_rows.BrokenInput, match="/no thing.csv is refused as empty"):
+        cli.main(["settle", str(folder), f"{tmp_path}/strict", "--strict"])
+
+
+def test_a_second_export_replaces_the_first_for_any_reader(spark, tmp_path):
+    def totals():
+        return [row.total for row in spark.read.csv(f"{tmp_path}/out/accounts", header=True).collect()]
+
+    for content in CASH_OUT, CHARGED_BACK:
+        (tmp_path / "in.csv").write_text(content)
+        accounts = csv_settlement.settle_folder(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out")
+    assert totals() == ["12.5000"]
+    failing = accounts.withColumn("locked", F.expr("boolean(raise_error('lost'))"))
+    with pytest.raises(PySparkException, match="lost"):
+        publishing.export_accounts(failing, f"{tmp_path}/out")
+    assert totals() == ["12.5000"]
+    assert len(list((tmp_path / "out/accounts.superseded").iterdir())) == 1
 
 
 @pytest.mark.parametrize(
     "content, complaint",
     [
+        ("", "in.csv is refused as empty"),
         ("type,tx,client,amount\n", "wrong_order"),
-        (HEADER + "dispute,1,1", "malformed_row"),
+        (HEADER + "dispute,1,1", "Row 1 of file:.*in.csv is rejected as malformed_row"),
         (HEADER + "deposit,-1,1,5", "bad_key"),
     ],
 )
@@ -107,7 +156,10 @@ def test_a_broken_file_spoils_only_its_own_output(spark, tmp_path):
         ("refused", None),
         ("settled", None),
     ]
-    assert written(spark, tmp_path / "out") == {"file_id=0": [ACCOUNT_HEADER, "3,12.5000,0.0000,12.5000,true"]}
+    assert written(tmp_path / "out") == [
+        ("file_id=0", [ACCOUNT_HEADER, "3,12.5000,0.0000,12.5000,true"]),
+        ("file_id=3", [ACCOUNT_HEADER]),
+    ]
     rejected = SnapshotTable(spark, f"{tmp_path}/out/rejected_lines").read()
     assert sorted(row[:3] for row in rejected.collect()) == [(0, 3, "unknown_type"), (1, 4, "bad_key")]
     refused = SnapshotTable(spark, f"{tmp_path}/out/refused_files").read()
