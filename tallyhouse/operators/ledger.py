@@ -20,7 +20,7 @@ over each transaction id, and the withdrawals are then decided against the funds
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,12 @@ ACCOUNT_SCHEMA = f"client bigint, available {MONEY}, held {MONEY}, total {MONEY}
 # The least that `replay` needs of the live feed's rows.
 FEED_INPUT = ("client", *FEED_ORDER, "kind", "tx", "amount")
 
+# The columns of a feed's journal.
+JOURNAL = ("seq", "client", "pos", "effective_at", "partner_id", "kind", "tx", "amount", "outcome", "moved", *BALANCES)
+
+# What an `Opening` needs of earlier entries, beside their account and `tx`.
+REMEMBERED = ("kind", "amount", "outcome")
+
 # The order of a feed's deposits and claims among themselves, under any hold.
 CLAIM_ORDER = ("effective_at", "seq")
 
@@ -124,30 +130,49 @@ def replay(
     account: Sequence[str] = ("client",),
     opening: Opening | None = None,
     census: DataFrame | None = None,
+    columns: Sequence[str] = (),
+    withdrawals_only: bool = False,
 ) -> DataFrame:
     """The journal: each row once, with its `pos`, `outcome`, amount `moved` and `BALANCES` after it.
 
     `rows` need `kind`, `tx`, `amount` and the columns of `order` and `account`; other columns pass
     through, and exact copies count once. With an `opening`, balances go on from it, while `pos` counts
     only the new rows. `census` is as for `timeline.per_key`.
+
+    Spark cannot prune rows or columns through the payout scan, so it is cheaper to ask here for just some
+    `columns`, or for `withdrawals_only`, than to select them afterwards.
     """
-    columns = rows.columns
+    columns = columns or (*rows.columns, "pos", "outcome", "moved", *BALANCES)
     if opening:
         rows, order = _with_opening(rows, order, account, opening)
 
     def decide(part: DataFrame, timeline: Timeline) -> DataFrame:
-        entries = _decide_withdrawals(_decide_claims(part, timeline), timeline)
-        return entries.where(~is_kind("opening")).select(*columns, "pos", "outcome", "moved", *BALANCES)
+        return _decide_withdrawals(_decide_claims(part, timeline), timeline, columns, withdrawals_only)
 
     return per_key(rows, account, order, decide, distinct=True, census=census, first_within=["tx"])
 
 
-def feed_journal(feed: DataFrame, hold: Hold = STANDARD_HOLD) -> DataFrame:
-    """Clean a raw feed, hold its withdrawals and replay it."""
+def feed_journal(
+    feed: DataFrame, hold: Hold = STANDARD_HOLD, columns: Sequence[str] = JOURNAL, withdrawals_only: bool = False
+) -> DataFrame:
+    """Clean a raw feed, hold its withdrawals and `replay` it."""
     held = hold_withdrawals(deliveries(feed), hold).drop("ts", "received_at")
-    return replay(held, census=feed).select(
-        "seq", "client", "pos", "effective_at", "partner_id", "kind", "tx", "amount", "outcome", "moved", *BALANCES
-    )
+    return replay(held, census=feed, columns=columns, withdrawals_only=withdrawals_only)
+
+
+def lock_journal(feed: DataFrame, hold: Hold = STANDARD_HOLD) -> DataFrame:
+    """A raw feed's journal as far as it goes without a look at any balance, and so without the payout scan.
+
+    There are no balances, and a withdrawal's `outcome` is null unless it is `account_locked`.
+    """
+    held = hold_withdrawals(deliveries(feed), hold).drop("ts", "received_at")
+
+    def decide(part: DataFrame, timeline: Timeline) -> DataFrame:
+        outcome = "if(kind = 'withdraw' AND locked, 'account_locked', outcome) AS outcome"
+        placed = _running_funds(_decide_claims(part, timeline), timeline)
+        return placed.selectExpr(*held.columns, "pos", outcome, "moved")
+
+    return per_key(held, ["client"], FEED_ORDER, decide, distinct=True, census=feed, first_within=["tx"])
 
 
 def claims_journal(feed: DataFrame, withdrawals: bool = False) -> DataFrame:
@@ -167,8 +192,10 @@ def claims_journal(feed: DataFrame, withdrawals: bool = False) -> DataFrame:
     return per_key(wanted, ["client"], CLAIM_ORDER, decide, distinct=True, census=feed, first_within=["tx"])
 
 
-def journals_by_hold(feed: DataFrame, holds: Mapping[str | int, Hold]) -> DataFrame:
-    """The journal of a raw feed under each of several holds, told apart by their key as `setting`.
+def journals_by_hold(
+    feed: DataFrame, holds: Mapping[str | int, Hold], columns: Sequence[str], withdrawals_only: bool = False
+) -> DataFrame:
+    """Some `columns` of a raw feed's journal under each of several holds, told apart by their key as `setting`.
 
     Deposits and claims fare the same under every hold, so only the withdrawals are decided anew.
     """
@@ -177,7 +204,8 @@ def journals_by_hold(feed: DataFrame, holds: Mapping[str | int, Hold]) -> DataFr
     clean = deliveries(feed).drop("received_at", "partner_id")
     claims = per_key(clean, ["client"], ["ts", "seq"], _decide_claims, distinct=True, census=feed, first_within=["tx"])
     held = hold_withdrawals(claims.select("*", settings), F.col("hold")).drop("ts", "effective_at", "hold")
-    return per_key(held, ["client", "setting"], FEED_ORDER, _decide_withdrawals, census=feed.select("client", settings))
+    decide = partial(_decide_withdrawals, columns=("setting", *columns), withdrawals_only=withdrawals_only)
+    return per_key(held, ["client", "setting"], FEED_ORDER, decide, census=feed.select("client", settings))
 
 
 def closing_columns() -> list[Column]:
@@ -265,11 +293,14 @@ def _running_funds(rows: DataFrame, timeline: Timeline) -> DataFrame:
     )
 
 
-def _decide_withdrawals(rows: DataFrame, timeline: Timeline) -> DataFrame:
+def _decide_withdrawals(
+    rows: DataFrame, timeline: Timeline, columns: Sequence[str], withdrawals_only: bool
+) -> DataFrame:
     """Complete the journal of rows whose claims are decided."""
-    decided = payouts.decide(_running_funds(rows, timeline), timeline)
+    wanted = _running_funds(rows, timeline).where(is_kind("withdraw") if withdrawals_only else ~is_kind("opening"))
+    decided = payouts.decide(wanted, timeline, *columns, "kind", "outcome", "moved", "held", "locked")
     moved = F.expr(f"if(verdict = {PAID}, amount, moved)")
-    return decided.withColumns({"outcome": F.expr(_OUTCOME), "moved": moved, **_shown_funds()}).drop("verdict")
+    return decided.withColumns({"outcome": F.expr(_OUTCOME), "moved": moved, **_shown_funds()}).select(*columns)
 
 
 def _shown_funds() -> dict[str, Column]:

@@ -2,33 +2,35 @@
 
 A stretch of an account's history can be decided by itself once two things are known: how much was paid
 out before it, and which of its retries repeat a request that was left unpaid. So all stretches are
-scanned in parallel from a guess, and those whose guess turns out to matter are scanned again with what
-the others found, until every stretch agrees with the ones before it. The result is then exact.
+first scanned in parallel from a guess. That often settles them all, since a well-funded stretch decides
+the same whatever came before it.
 
-Each pass settles at least one more stretch of every account, and often all of them: a well-funded
-stretch decides the same whatever came before it.
+Where the guess mattered, each further pass rescans an account's first stale stretch, which by then has
+exact inputs and is settled for good. It takes later ones along only while that pays, and from a limited
+allowance. So there are at most three scans per stretch in all, and the result is exact.
 """
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from decimal import Decimal, localcontext
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, DecimalType, StructField, StructType
 
 from tallyhouse.functions.money import SMALLEST
 from tallyhouse.operators.payout_scan import PAID, REFUSED, SCAN_INPUT, scan_requests, scan_to_ends
-from tallyhouse.operators.timeline import SLICE, SlicedTimeline, Timeline, total
+from tallyhouse.operators.timeline import SLICE, SlicedTimeline, Timeline, min_slice_rows, total
 from tallyhouse.session import local_rows
 from tallyhouse.sources.scratch import Scratch, stage
 
 _SUM = DecimalType(38, 4)
 
-# The passes read only withdrawals, which are few and narrow, so a task takes those of several slices.
-_SLICES_PER_STRETCH = 3
+# The passes read only withdrawals, which are few and narrow. A stretch is as many consecutive slices as hold
+# this multiple of `minSliceRows` requests.
+_STRETCH_FACTOR = 20
 
 # The values of an account's key columns, followed by the number of one of its stretches.
 StretchKey = tuple
@@ -48,13 +50,12 @@ class Trial(NamedTuple):
         return spent if self.high is None else min(spent, self.high)
 
 
-def decide(rows: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add each row's `verdict` and the funds `available` after it.
+def decide(rows: DataFrame, timeline: Timeline, *columns: str) -> DataFrame:
+    """Each row's `verdict` and the funds `available` after it, with its `amount` and those `columns` that it has.
 
     `rows` have `tx`, `amount`, and the `request`, `retry` and `funds` of `scan_requests`.
     """
-    scanned = _scan(_scannable(rows, timeline), timeline.group)
-    return scanned.withColumn("available", F.expr("funds - spent")).drop("request", "retry", "funds", "spent")
+    return _scan(_scannable(rows, timeline, columns), timeline.group).withColumn("available", F.expr("funds - spent"))
 
 
 def closing_rows(rows: DataFrame, timeline: Timeline, *columns: str) -> DataFrame:
@@ -62,15 +63,15 @@ def closing_rows(rows: DataFrame, timeline: Timeline, *columns: str) -> DataFram
 
     Passing rows to Python and back costs more than the scan, so this is far cheaper than `decide`.
     """
-    narrow = _scannable(rows, timeline).select(*timeline.group, *SCAN_INPUT, *columns)
-    ends = _scan(narrow, timeline.group, scan_to_ends)
+    ends = _scan(_scannable(rows, timeline, columns), timeline.group, scan_to_ends)
     return ends.selectExpr(*timeline.keys, "funds - spent AS available", *columns)
 
 
-def _scannable(rows: DataFrame, timeline: Timeline) -> DataFrame:
+def _scannable(rows: DataFrame, timeline: Timeline, columns: Sequence[str]) -> DataFrame:
     if isinstance(timeline, SlicedTimeline):
         rows = _independent_slices(timeline.pin(rows), timeline)
-    return timeline.in_order(rows)
+    needed = {*timeline.group, *SCAN_INPUT, *columns}
+    return timeline.in_order(rows).select(*(name for name in rows.columns if name in needed))
 
 
 def _scan(ordered: DataFrame, group: list[str], scan: Callable = scan_requests) -> DataFrame:
@@ -84,10 +85,15 @@ def _independent_slices(rows: DataFrame, timeline: SlicedTimeline) -> DataFrame:
     Slices are ranges over all busy accounts together, so there are fewer than two per shuffle
     partition. That bounds everything that is collected or broadcast in this module.
     """
-    slices = stage(rows.select(*timeline.group).distinct())
-    stretches = sorted({(*account, number // _SLICES_PER_STRETCH) for *account, number in slices.collect()})
+    slices = stage(rows.groupBy(*timeline.group).agg(F.count_if("request").alias("requests")))
+    sizes = slices.collect()
+    stretch_of = _stretch_numbers(sizes, _STRETCH_FACTOR * min_slice_rows(rows.sparkSession))
+    stretches = sorted({(*account, stretch_of[number]) for *account, number, _ in sizes})
     with Scratch(rows.sparkSession) as scratch:
-        findings = _Passes(scratch.stage(_linked_requests(rows, timeline)), timeline).until_settled(stretches)
+        requests = _linked_requests(rows, timeline, F.get(F.lit(stretch_of), F.col(SLICE)).alias("stretch"))
+        # With a file per stretch, a pass reads only the stretches that it scans.
+        stored = scratch.stage(requests.repartitionById(stretch_of[-1] + 1, F.col("stretch")))
+        findings = _Passes(stored, timeline).until_settled(stretches)
 
     earlier = total(F.col("paid")).before().over(Window.partitionBy(*timeline.keys).orderBy(SLICE))
     starts = (
@@ -99,9 +105,22 @@ def _independent_slices(rows: DataFrame, timeline: SlicedTimeline) -> DataFrame:
     return _resume(rows.join(F.broadcast(starts), timeline.group), findings, timeline).drop("spent_before")
 
 
-def _linked_requests(rows: DataFrame, timeline: SlicedTimeline) -> DataFrame:
+def _stretch_numbers(sizes: Sequence[tuple], most_requests: int) -> list[int]:
+    """The stretch of each slice, from rows that end in a slice's number and a count of requests in it."""
+    requests = [0] * (max((number for *_, number, _ in sizes), default=0) + 1)
+    for *_, number, count in sizes:
+        requests[number] += count
+    stretch_of, stretch, filled = [], 0, 0
+    for count in requests:
+        if filled and filled + count > most_requests:
+            stretch, filled = stretch + 1, 0
+        stretch_of.append(stretch)
+        filled += count
+    return stretch_of
+
+
+def _linked_requests(rows: DataFrame, timeline: SlicedTimeline, stretch: Column) -> DataFrame:
     """The withdrawals to decide. An id's last request in a slice points to its `next` one, if any."""
-    stretch = F.floor(F.col(SLICE) / _SLICES_PER_STRETCH).cast("int").alias("stretch")
     located = [*timeline.keys, *timeline.order]
     requests = rows.where("request").select(*located, SLICE, stretch, *SCAN_INPUT)
     spans = requests.groupBy(*timeline.group, "stretch", "tx").agg(
@@ -136,23 +155,30 @@ class _Passes:
 
     def until_settled(self, stretches: list[StretchKey]) -> DataFrame:
         """The findings of every stretch's last scan, once none of them rests on a wrong guess."""
-        stale = dict.fromkeys(stretches, Decimal(0))
         findings = self.requests.select(*self.group, SLICE, "next", F.col("funds").alias("paid")).limit(0)
-        while stale:
-            previous, findings = findings, stage(self._rescan(stale, findings))
-            trials, disturbed = self._digest(findings, previous)
+        chosen, disturbed = dict.fromkeys(stretches, Decimal(0)), set()
+        ahead, reach, allowance = [], 1, len(stretches)
+        while chosen:
+            previous, findings = findings, stage(self._rescan(chosen, findings))
+            trials, newly_disturbed = self._digest(findings, previous)
+            disturbed = disturbed.difference(chosen) | newly_disturbed
             stale = {
                 key: spent
                 for key, spent in _chain(stretches, trials).items()
                 if key in disturbed or trials[key].nearest_start(spent) != spent
             }
+            reach = 2 * reach if ahead and stale.keys().isdisjoint(ahead) else 1
+            firsts = {key[:-1]: key for key in reversed(stale)}
+            ahead = [key for key in stale if key != firsts[key[:-1]]][: min(reach, allowance)]
+            allowance -= len(ahead)
+            chosen = {key: stale[key] for key in (*firsts.values(), *ahead)}
         return findings
 
     def _rescan(self, spent_before: dict[StretchKey, Decimal], findings: DataFrame) -> DataFrame:
         schema = StructType([*self.requests.select(*self.group).schema, StructField("spent_before", _SUM)])
         guesses = [(*key, spent) for key, spent in spent_before.items()]
         starts = F.broadcast(local_rows(self.requests.sparkSession, guesses, schema))
-        unsettled = self.requests.where(F.col("stretch") >= min(key[-1] for key in spent_before))
+        unsettled = self.requests.where(F.col("stretch").isin(*{key[-1] for key in spent_before}))
         ordered = (
             _resume(unsettled.join(starts, self.group), findings.where("next.stretch > stretch"), self.timeline)
             .repartitionById(max(key[-1] for key in spent_before) + 1, F.col("stretch"))

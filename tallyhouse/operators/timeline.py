@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from operator import and_
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -245,7 +246,7 @@ def per_key(
         together, whole = part.repartition(*keys), Timeline(keys, order)
         return work(whole.drop_copies(together, *first_within) if distinct else together, whole)
 
-    if input_bytes(rows if census is None else census) < _min_slice_rows(spark) * _BYTES_PER_ROW:
+    if input_bytes(rows if census is None else census) < min_slice_rows(spark) * _BYTES_PER_ROW:
         return on_whole_keys(rows)
     if census is None:
         rows = census = stage(rows)
@@ -272,13 +273,28 @@ def accumulate(
     return per_key(rows, keys, order, lambda part, line: line.accumulate(part, **aggregates), distinct, census)
 
 
+def ranked(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add each row's `rank`, from 1, in an order of the whole table.
+
+    Each range of the order is numbered by its own task, and only the sizes of the ranges are collected.
+    """
+    ranges = shuffle_partitions(rows.sparkSession)
+    in_order = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    # Such an id has the task's number in its upper bits, and counts the task's rows in the lower 33.
+    within = F.monotonically_increasing_id() % 2**33
+    numbered = stage(in_order.withColumns({SLICE: F.spark_partition_id(), "rank": within + 1}))
+    sizes = dict(numbered.groupBy(SLICE).count().collect())
+    rows_before = F.lit(np.cumsum([0, *(sizes.get(number, 0) for number in range(ranges))]))
+    return numbered.withColumn("rank", F.get(rows_before, F.col(SLICE)) + F.col("rank")).drop(SLICE)
+
+
 def busy_keys(census: DataFrame, keys: Sequence[str]) -> pa.Table:
     """The keys with more than an even share of a shuffle, and their estimated `rows`.
 
     By that definition there are fewer of them than shuffle partitions, whatever the data. The
     sample only steers the plan, as in Spark's own range partitioner; every row is processed.
     """
-    floor, partitions = _min_slice_rows(census.sparkSession), shuffle_partitions(census.sparkSession)
+    floor, partitions = min_slice_rows(census.sparkSession), shuffle_partitions(census.sparkSession)
     rate = min(1.0, _PROBES_PER_SLICE / floor)
     probes = Observation()
     sampled = census.select(*keys).sample(rate, seed=0).observe(probes, F.count("*").alias("count"))
@@ -291,10 +307,11 @@ def busy_keys(census: DataFrame, keys: Sequence[str]) -> pa.Table:
 
 
 def _slice_count(spark: SparkSession, rows: float) -> int:
-    most = math.ceil(rows / _min_slice_rows(spark))
+    most = math.ceil(rows / min_slice_rows(spark))
     wanted = max(spark.sparkContext.defaultParallelism, math.ceil(most / _LARGEST_SLICE_FACTOR))
     return min(wanted, most, shuffle_partitions(spark))
 
 
-def _min_slice_rows(spark: SparkSession) -> int:
+def min_slice_rows(spark: SparkSession) -> int:
+    """The number of rows below which a key is never sliced."""
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))

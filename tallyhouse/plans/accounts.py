@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import publishing
+from tallyhouse.operators import ledger
 from tallyhouse.plans.common import feed, folder, journal
 from tallyhouse.reports import accounts, balances
 from tallyhouse.sources.inputs import read_table
@@ -20,7 +21,7 @@ def filter_known_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lock_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locked accounts, with the chargeback that locked them and the business turned away since."""
-    return accounts.locks(journal(spark, data_dir))
+    return accounts.locks(ledger.lock_journal(feed(spark, data_dir)))
 
 
 def account_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,9 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payment_feed")
 
 
-def journal(spark: SparkSession, data_dir: str) -> DataFrame:
+def journal(spark: SparkSession, data_dir: str, withdrawals_only: bool = False) -> DataFrame:
     """The feed's journal under the standard hold."""
-    return ledger.feed_journal(feed(spark, data_dir))
+    return ledger.feed_journal(feed(spark, data_dir), withdrawals_only=withdrawals_only)
 
 
 def claims(spark: SparkSession, data_dir: str, withdrawals: bool = False) -> DataFrame:

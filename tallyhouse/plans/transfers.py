@@ -28,12 +28,12 @@ def rounding_residue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every withdrawal as decided at its release, with the funds it met and any shortfall."""
-    return withdrawals.decisions(journal(spark, data_dir))
+    return withdrawals.decisions(journal(spark, data_dir, withdrawals_only=True))
 
 
 def dedup_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each withdrawal id followed through its retries to the single payout, if any."""
-    return withdrawals.retries(journal(spark, data_dir))
+    return withdrawals.retries(journal(spark, data_dir, withdrawals_only=True))
 
 
 def pending_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import money_sum
 from tallyhouse.operators.cleansing import is_kind
 from tallyhouse.operators.holds import END_OF_INPUT, MINIMAL_HOLD, NO_HOLD, STANDARD_HOLD, Hold
-from tallyhouse.operators.ledger import applied, closing_balances, feed_journal, journals_by_hold
+from tallyhouse.operators.ledger import BALANCES, applied, closing_balances, feed_journal, journals_by_hold
 from tallyhouse.session import local_rows
 from tallyhouse.sources.lookup import matching
 from tallyhouse.sources.scratch import stage
@@ -26,11 +26,13 @@ CANDIDATE_HOLDS = {
 # How many of the shortest holds are tried on all overdrawn accounts.
 _FIRST_TRIED = 7
 
+_EXPOSURE_INPUT = ("client", "kind", "moved", "available")
+
 
 def sweep(feed: DataFrame, holds: Mapping[str, Hold] = CANDIDATE_HOLDS) -> DataFrame:
     """One row per candidate hold: the withdrawals that it lets through and the overdrafts it leaves."""
     accounts = closing_balances(
-        journals_by_hold(feed, holds),
+        journals_by_hold(feed, holds, ("client", "pos", "kind", "outcome", "moved", *BALANCES)),
         F.count_if(applied("withdraw")).alias("paid"),
         money_sum("moved", is_kind("withdraw")).alias("paid_amount"),
         F.count_if(F.col("outcome") == "insufficient_funds").alias("unfunded"),
@@ -58,8 +60,7 @@ def outcome_changes(feed: DataFrame, hold: Hold = STANDARD_HOLD) -> DataFrame:
     """The withdrawals that fare differently with the hold than without, knock-on effects included."""
     holds = {"outcome_without": NO_HOLD, "outcome_with": hold}
     return (
-        journals_by_hold(feed, holds)
-        .where(is_kind("withdraw"))
+        journals_by_hold(feed, holds, ("seq", "client", "tx", "amount", "outcome"), withdrawals_only=True)
         .groupBy("seq", "client", "tx", "amount")
         .agg(*(F.max(F.when(F.col("setting") == name, F.col("outcome"))).alias(name) for name in holds))
         .where("outcome_without != outcome_with")
@@ -72,7 +73,8 @@ def shortest_safe(feed: DataFrame, days: range = range(2, 31)) -> DataFrame:
     A longer hold is not always safer, so lengths cannot be bisected. But most accounts are safe with one
     of the first few, and only the rest are replayed with the others.
     """
-    overdrawn = stage(feed_journal(feed).groupBy("client").agg(*_exposure()).where("worst_available < 0"))
+    journal = feed_journal(feed, columns=_EXPOSURE_INPUT)
+    overdrawn = stage(journal.groupBy("client").agg(*_exposure()).where("worst_available < 0"))
     safest = stage(_first_safe(feed, overdrawn, days[:_FIRST_TRIED]))
     if longer := days[_FIRST_TRIED:]:
         safest = safest.union(_first_safe(feed, overdrawn.join(safest, "client", "left_anti"), longer))
@@ -82,8 +84,9 @@ def shortest_safe(feed: DataFrame, days: range = range(2, 31)) -> DataFrame:
 
 
 def _first_safe(feed: DataFrame, accounts: DataFrame, days: range) -> DataFrame:
+    holds = {count: timedelta(days=count) for count in days}
     return (
-        journals_by_hold(matching(feed, accounts, ["client"]), {count: timedelta(days=count) for count in days})
+        journals_by_hold(matching(feed, accounts, ["client"]), holds, _EXPOSURE_INPUT)
         .groupBy("client", "setting")
         .agg(*_exposure())
         .where("worst_available >= 0")

@@ -134,6 +134,20 @@ def test_a_well_funded_busy_account_settles_in_one_pass(spark, slicing, monkeypa
     assert (account["available"], len(passes)) == (200, 1)
 
 
+def test_an_account_that_keeps_running_dry_costs_linear_work(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "14")
+    session.conf.set(MIN_SLICE_ROWS_SETTING, "1")
+    scans, rescan = [], payouts._Passes._rescan
+    monkeypatch.setattr(payouts._Passes, "_rescan", lambda *given: scans.append(len(given[1])) or rescan(*given))
+
+    rows = [{**row, "client": 1} for row in random_log(8, 700, chargebacks=0, ids=2000)]
+    assert by_seq(records(replay(frame(session, rows, CLEAN), ["seq"]))) == by_seq(row_by_row.journal(rows))
+    stretches = scans[0]
+    assert stretches >= 12 and len(scans) > 2
+    assert sum(scans) <= 3 * stretches
+
+
 def test_a_replay_continues_from_an_earlier_one(spark, either_path):
     rows = random_log(5, 1200, chargebacks=0.006, ids=90)
     earlier = replay(frame(spark, rows[:500], CLEAN), ["seq"])

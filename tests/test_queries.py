@@ -23,7 +23,7 @@ ORDERED = [
     "account_status_history", "balances_as_of", "cash_out_disputes", "chargeback_losses", "dispute_cases",
     "file_sequence_audit", "filter_known_accounts", "hold_outcome_changes", "hold_withdrawals", "open_accounts",
     "pending_withdrawals", "sequence_by_client", "settle_csv_files", "trace_withdrawal_funding",
-    "union_partner_feeds", "upsert_account_table", "withdrawal_velocity",
+    "union_partner_feeds", "upsert_account_table", "withdrawal_velocity", "apply_withdrawals", "lock_accounts",
 ]
 
 
@@ -41,7 +41,8 @@ def sliced(request, spark, odd_dir):
     session.conf.set(MIN_SLICE_ROWS_SETTING, "4")
     session.conf.set(SIFT_ABOVE_SETTING, "0")
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(ledger, "feed_journal", lambda feed: journal)
+        whole = ledger.feed_journal
+        patch.setattr(ledger, "feed_journal", lambda feed, **cut: whole(feed, **cut) if any(cut.values()) else journal)
         with Comparison(session, odd_dir, selected_names(request, "test_with_busy_keys_sliced")) as comparison:
             yield comparison
 
