@@ -8,8 +8,7 @@ from tallyhouse.functions import utc
 from tallyhouse.operators import cleansing
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.inputs import SCHEMAS
-from tallyhouse.sources.lookup import matching
-from tallyhouse.sources.tables import AppendTable
+from tallyhouse.sources.tables import IndexedTable
 from tallyhouse.streaming.hold_queue import last_time
 from tallyhouse.streaming.job import StreamJob
 
@@ -21,7 +20,7 @@ class FeedJob(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         super().__init__(spark, inbox, output)
-        self.quarantine = AppendTable(spark, f"{output}/quarantine")
+        self.quarantine = IndexedTable(spark, f"{output}/quarantine", ["seq"])
 
     def feed(self) -> DataFrame:
         """The raw rows of the files that arrive in the inbox."""
@@ -29,7 +28,7 @@ class FeedJob(StreamJob):
 
     def set_aside(self, batch: DataFrame, step: int) -> None:
         """Store the rows of a raw micro-batch that the job does not use."""
-        _append_unseen(self.quarantine, cleansing.rejects(batch), step)
+        self.quarantine.add_unseen(cleansing.rejects(batch), step)
 
 
 class EventTimeJob(FeedJob):
@@ -42,7 +41,7 @@ class EventTimeJob(FeedJob):
     def __init__(self, spark: SparkSession, inbox: str, output: str, lateness: timedelta = LATENESS):
         super().__init__(spark, inbox, output)
         self.lateness = lateness
-        self.too_late = AppendTable(spark, f"{output}/too_late")
+        self.too_late = IndexedTable(spark, f"{output}/too_late", ["seq"])
 
     def timely(self, feed: DataFrame) -> DataFrame:
         """The clean rows that came in time, redeliveries included."""
@@ -55,13 +54,7 @@ class EventTimeJob(FeedJob):
     def set_aside(self, batch: DataFrame, step: int) -> None:
         quarantine = super().set_aside
         late = cleansing.transactions(batch.where(self._is_too_late()))
-        side_by_side(self.spark, lambda: quarantine(batch, step), lambda: _append_unseen(self.too_late, late, step))
+        side_by_side(self.spark, lambda: quarantine(batch, step), lambda: self.too_late.add_unseen(late, step))
 
     def _is_too_late(self) -> Column:
         return utc.micros_between("ts", "received_at") > utc.micros(self.lateness)
-
-
-def _append_unseen(table: AppendTable, rows: DataFrame, step: int) -> None:
-    stored = table.read(before=step)
-    unseen = rows if stored is None else rows.join(matching(stored, rows, ["seq"]), "seq", "left_anti")
-    table.commit(unseen, step)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import timedelta
 from threading import Lock
 from typing import NamedTuple
 
@@ -49,6 +50,7 @@ class StreamJob:
         self.inbox = inbox
         self.output = output
         self.batch_bytes: int | None = None
+        self.remember_files = timedelta(days=36_500)
 
     def flows(self) -> list[Flow]:
         """The job's streaming queries."""
@@ -64,9 +66,12 @@ class StreamJob:
         return local_rows(self.spark, [], schema) if stored is None else stored.select(*schema.names)
 
     def reader(self) -> DataStreamReader:
-        """A reader for the inbox. Set `batch_bytes` to work off a backlog in parts, oldest files first."""
-        # By default a file stream skips files that are a week older than the newest one it has seen.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        """A reader for the inbox. Set `batch_bytes` to work off a backlog in parts, oldest files first.
+
+        Spark keeps each file's name in memory for `remember_files`, and ignores a file that is dated that
+        long before the newest. Shorten it only for an inbox in which no file can turn up so late.
+        """
+        reader = self.spark.readStream.option("maxFileAge", f"{self.remember_files.total_seconds():.0f}s")
         return reader.option("maxBytesPerTrigger", self.batch_bytes) if self.batch_bytes else reader
 
     def close(self) -> None:
@@ -97,6 +102,14 @@ class StreamJob:
             for query in queries:
                 query.stop()
 
+    def catch_up_at_once(self) -> None:
+        """Like `catch_up`, but in one micro-batch, as it must be for files that are in no order among themselves."""
+        limit, self.batch_bytes = self.batch_bytes, None
+        try:
+            self.catch_up()
+        finally:
+            self.batch_bytes = limit
+
     def _one_machine_settings(self) -> dict[str, str]:
         """Avoid costs per state file that only a cluster makes up for.
 

@@ -3,6 +3,9 @@
 Each step runs the batch ledger on its new rows, starting from the stored accounts and from the
 earlier entries with the same ids. So the rules exist once, a busy client is sliced as in any batch,
 and no client's deposits, which stay disputable for ever, pile up in a single state partition.
+
+What has been posted is final. A new row that belongs before one that its client has had posted
+could not be decided rightly any more, so it goes to the table `out_of_order` instead of the journal.
 """
 
 from collections.abc import Sequence
@@ -10,33 +13,71 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ledger import BALANCES, Opening, applied, closing_balances, replay
-from tallyhouse.sources.lookup import matching
-from tallyhouse.sources.tables import AppendTable, KeyedTable
+from tallyhouse.operators.ledger import BALANCES, REMEMBERED, Opening, applied, closing_columns, replay
+from tallyhouse.session import side_by_side
+from tallyhouse.sources.lookup import join_evenly
+from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.tables import AppendTable, IndexedTable, KeyedTable
+
+
+class Accounts(KeyedTable):
+    """The stored accounts. The files also remember the last row of each client that has none yet."""
+
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
+        clients = self.read_clients(before, only)
+        return None if clients is None else clients.where("total IS NOT NULL")
+
+    def read_clients(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
+        """Like `read`, but with the clients that have no account, whose balances are null."""
+        return super().read(before, only)
 
 
 class LiveLedger:
-    """The tables `journal` and `accounts`, for rows ordered by `order` and known by `identity`."""
+    """The tables `journal`, `accounts` and `out_of_order`, for rows ordered by `order` and known by `identity`."""
 
     def __init__(self, spark: SparkSession, output: str, order: Sequence[str], identity: Sequence[str] = ("seq",)):
+        self.spark = spark
         self.order = order
         self.identity = list(identity)
-        self.journal = AppendTable(spark, f"{output}/journal")
-        self.accounts = KeyedTable(spark, f"{output}/accounts", ["client"])
+        self.journal = IndexedTable(spark, f"{output}/journal", ["client", "tx"], [*REMEMBERED, *identity])
+        self.accounts = Accounts(spark, f"{output}/accounts", ["client"])
+        self.out_of_order = AppendTable(spark, f"{output}/out_of_order")
+        self._last = {name: f"last_{name}" for name in order}
 
     def post(self, rows: DataFrame, step: int) -> DataFrame:
         """Apply the rows that the journal lacks, upsert their accounts, and return their entries."""
-        unseen, opening = rows, None
-        history = self.journal.read(before=step)
-        if history is not None:
-            related = matching(history, rows, ["client", "tx"])
-            unseen = rows.join(related, self.identity, "left_anti").select(*rows.columns)
-            opening = Opening(self.accounts.read(before=step, only=rows), related)
-        self.journal.commit(replay(unseen, self.order, opening=opening, census=rows), step)
+        if not self.journal.commits(before=step):
+            return self._record(replay(rows, self.order, census=rows), None, step)
+        with Scratch(self.spark) as scratch:
+            related, clients = side_by_side(
+                self.spark,
+                lambda: scratch.stage(self.journal.lookup(rows, step)),
+                lambda: scratch.stage(self.accounts.read_clients(step, only=rows)),
+            )
+            in_order, behind = self._by_order(rows.join(related, self.identity, "left_anti"), clients)
+            opening = Opening(clients.where("total IS NOT NULL"), related)
+            journal = replay(in_order.select(*rows.columns), self.order, opening=opening, census=rows)
+            entries, _ = side_by_side(
+                self.spark,
+                lambda: self._record(journal, clients, step),
+                lambda: self.out_of_order.commit(behind, step),
+            )
+        return entries
+
+    def _by_order(self, unseen: DataFrame, clients: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that follow their client's last posted one, and those that belong before it."""
+        placed = join_evenly(unseen, clients.select("client", *self._last.values()), ["client"], "left")
+        # For a new client every field of `last` is null, and in a struct that sorts before any value.
+        last = F.struct(*(F.col(stored).alias(name) for name, stored in self._last.items()))
+        return placed.where(F.struct(*self.order) > last), placed.where(F.struct(*self.order) <= last)
 
+    def _record(self, journal: DataFrame, clients: DataFrame | None, step: int) -> DataFrame:
+        self.journal.commit(journal, step)
         entries = self.journal.read_commit(step)
-        states = entries.select("client", "pos", *BALANCES, applied().cast("bigint").alias("applied_rows"))
-        if opening:
-            states = states.unionByName(opening.accounts.withColumn("pos", F.lit(0)))
-        self.accounts.upsert(closing_balances(states, F.sum("applied_rows").alias("applied_rows")), step)
+        last, counted = self._last.values(), applied().cast("bigint").alias("applied_rows")
+        states = entries.withColumnsRenamed(self._last).select("client", "pos", *BALANCES, *last, counted)
+        if clients is not None:
+            states = states.unionByName(clients.withColumn("pos", F.lit(0)))
+        figures = [F.sum("applied_rows").alias("applied_rows"), *(F.max_by(name, "pos").alias(name) for name in last)]
+        self.accounts.upsert(states.groupBy("client").agg(*closing_columns(), *figures), step)
         return entries

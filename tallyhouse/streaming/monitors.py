@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import utc
 from tallyhouse.functions.money import MONEY, money_sum
 from tallyhouse.operators.cleansing import TRANSFERS, is_kind
+from tallyhouse.session import local_rows, side_by_side
 from tallyhouse.sources.filesystem import Folder
-from tallyhouse.sources.tables import AppendTable, KeyedTable, Table
+from tallyhouse.sources.tables import AppendTable, IndexedTable, KeyedTable, SnapshotTable, Table
 from tallyhouse.streaming.feed import LATENESS, EventTimeJob
 from tallyhouse.streaming.job import Flow
 
 
 class Monitor(EventTimeJob):
-    """A job with one watermarked query, beside one that fills the side tables."""
+    """A job with one watermarked query, beside one that fills the side tables.
+
+    If the feed does not keep to `received_at` order, the watermark may have passed a timely row before it
+    comes. Every new row that this could have kept out of the results is listed in the table `out_of_order`.
+    """
 
     settings = {
         "spark.sql.session.timeZone": "UTC",
@@ -33,10 +38,20 @@ class Monitor(EventTimeJob):
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
+    def __init__(self, spark: SparkSession, inbox: str, output: str, lateness: timedelta = LATENESS):
+        super().__init__(spark, inbox, output, lateness)
+        self.out_of_order = AppendTable(spark, f"{output}/out_of_order")
+        self._arrivals = IndexedTable(spark, f"{output}/arrivals", ["seq"])
+        self._frontiers = SnapshotTable(spark, f"{output}/frontier")
+
     def watch(self) -> Flow:
         """The monitor's own query."""
         raise NotImplementedError
 
+    def set_aside(self, batch: DataFrame, step: int) -> None:
+        unusable = super().set_aside
+        side_by_side(self.spark, lambda: unusable(batch, step), lambda: self._check_order(batch, step))
+
     def flows(self) -> list[Flow]:
         return [self.watch(), Flow("side_tables", self.feed(), self.set_aside)]
 
@@ -61,6 +76,16 @@ class Monitor(EventTimeJob):
         both = watermarked(rows).where(ts < end).unionByName(no_rows, allowMissingColumns=True)
         return both.dropDuplicates(["seq", "ts"])
 
+    def _check_order(self, batch: DataFrame, step: int) -> None:
+        stored = self._frontiers.read(before=step)
+        passed = -utc.FOREVER_MICROS if stored is None else stored.first().frontier
+        behind = self.timely(batch).where(F.unix_micros("ts") < passed)
+        if stored is not None and not behind.isEmpty():
+            seen = self._arrivals.lookup(behind, step)
+            self.out_of_order.commit(behind.join(seen, "seq", "left_anti").distinct(), step)
+        self._arrivals.commit(batch.select("seq"), step)
+        self._frontiers.commit(local_rows(self.spark, [(max(passed, self.frontier(batch)),)], "frontier bigint"), step)
+
 
 class PartnerVolume(Monitor):
     """Keeps the table `hourly_volume` current: rows and amounts per hour, partner and kind."""

@@ -3,6 +3,7 @@
 import os
 import time
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,16 +13,19 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.functions.utc import EPOCH
 from tallyhouse.plans import common, streams
+from tallyhouse.session import input_bytes, side_by_side
 from tallyhouse.sources import landing
+from tallyhouse.sources.inputs import read_table
+from tallyhouse.sources.scratch import stage
 from tallyhouse.streaming import balances
-from tallyhouse.streaming.backfill import WAVES, in_waves
+from tallyhouse.streaming.backfill import WAVES, backfill_feed, backfill_files, in_waves
 from tallyhouse.streaming.balances import AccountAlerts, LiveBalances, WallClockLedger
 from tallyhouse.streaming.deadlines import HeldWithdrawals, OverdueDisputes
 from tallyhouse.streaming.files import FileSettlement, Ingestion
 from tallyhouse.streaming.monitors import ClientSessions, FastDisputes, PartnerVolume
 from tests import row_by_row
 from tests.logs import START, arrow_table, frame, records, shorthand
-from tests.plain_sql import PlainSql
+from tests.plain_sql import PlainSql, assert_same_rows
 
 HOUR = timedelta(hours=1)
 
@@ -154,6 +158,64 @@ def test_a_backlog_is_worked_off_in_parts(spark, folders):
     assert column_values(job.result(), "available", "applied_rows") == [(6, 2)]
 
 
+SMALL_BATCH_JOBS = {
+    "stream_account_balances": LiveBalances,
+    "stream_account_alerts": AccountAlerts,
+    "stream_hold_withdrawals": HeldWithdrawals,
+    "stream_overdue_disputes": OverdueDisputes,
+    "stream_csv_settlement": FileSettlement,
+    "stream_partner_volume": PartnerVolume,
+    "stream_fast_disputes": FastDisputes,
+    "stream_client_sessions": ClientSessions,
+}
+
+
+def test_small_batches_from_a_shuffled_archive_change_no_result(spark, odd_dir, tmp_path):
+    feed, files = (stage(read(spark, odd_dir).repartition(4)) for read in (common.feed, common.files))
+
+    def backfill(name):
+        kind, session = SMALL_BATCH_JOBS[name], spark.newSession()
+        more = [read_table(session, odd_dir, "partners")] if kind is PartnerVolume else []
+        job = kind(session, f"{tmp_path}/{name}/inbox", f"{tmp_path}/{name}", *more)
+        if kind is FileSettlement:
+            job.batch_bytes = files.selectExpr("sum(octet_length(content))").first()[0] // 3 - 1
+            return job, backfill_files(job, files, waves=1)
+        job.batch_bytes = input_bytes(feed) // 3 - 1
+        return job, backfill_feed(job, feed, waves=1)
+
+    plain = PlainSql(odd_dir)
+    runs = side_by_side(spark, *(partial(backfill, name) for name in SMALL_BATCH_JOBS))
+    for name, (job, result) in zip(SMALL_BATCH_JOBS, runs):
+        assert len(job.main_table().commits()) >= 4, name
+        assert_same_rows(result, plain.result(name))
+
+
+def test_a_row_that_comes_out_of_order_is_reported_instead_of_posted(spark, folders):
+    job = LiveBalances(spark, *folders)
+    first, second, third = (shorthand(text, n) for n, text in enumerate(["d1:10 w2:10 x1", "d1:5 w2:1", "d1:7"], 1))
+    deliver(job, [first[0], first[2], second[1]])
+    deliver(job, first + second + shorthand("d1:3", client=0) + third)
+    assert column_values(job.result(), "client", "available", "held") == [(0, 3, 0), (1, 0, 10), (3, 7, 0)]
+    assert column_values(job.ledger.out_of_order.read(), "seq", "last_seq") == [(1002, 1003), (2001, 2002)]
+
+
+def test_a_monitor_reports_new_rows_behind_its_watermark(spark, folders):
+    job = FastDisputes(spark, *folders)
+    rows = shorthand("d1:5@0 x1@1 d2:1@500")
+    deliver(job, [rows[0], rows[2]])
+    deliver(job, rows)
+    assert column_values(job.out_of_order.read(), "seq") == [(1002,)]
+
+
+def test_old_deposits_stay_disputable_once_the_journal_is_indexed(spark, folders):
+    job = LiveBalances(spark, *folders)
+    job.ledger.journal.FOLD_EVERY = 1
+    rows = shorthand("d1:10 w2:4 x1 w2:1 c1")
+    for batch in rows[:2], rows[1:3], rows:
+        deliver(job, batch)
+    assert column_values(job.result(), "total", "locked", "applied_rows") == [(-4, True, 4)]
+
+
 def test_a_sender_whose_clock_runs_ahead_makes_no_row_late(spark, folders, monkeypatch):
     job = PartnerVolume(spark, *folders, frame(spark, [{"partner_id": 1, "partner_name": "One"}], "partners"))
     rows = shorthand("d1:1@0 d2:2@5000>1 d3:4@48 d4:8@0>48 d5:16@0>49")
@@ -209,6 +271,18 @@ def test_an_interrupted_ingestion_loads_no_file_twice(spark, folders, monkeypatc
     assert manifest == [(1, 2, 1, 1), (2, 1, 1, 0)]
 
 
+def test_empty_and_hidden_files_are_in_the_manifest_once(spark, folders):
+    job = Ingestion(spark, *folders)
+    Path(job.inbox, "empty.csv").touch()
+    Path(job.inbox, "_b.csv").write_text("type,client,tx,amount")
+    job.catch_up()
+    assert column_values(job.result(), "verdict") == [("empty",), ("hidden_name",)]
+    land(job, 1, ["deposit,1,1,5"])
+    job.catch_up()
+    assert column_values(job.result(), "verdict", "loaded") == [("empty", 0), ("hidden_name", 0), ("ok", 1)]
+    assert [Path(path).name for (path,) in column_values(job.refused_files.read(), "path")] == ["_b.csv", "empty.csv"]
+
+
 def test_files_that_land_together_are_ordered_across_batches(spark, folders):
     job = FileSettlement(spark, *folders)
     for file_id, lines in ((2, ["withdraw,1,2,5", "dispute,1,1,"]), (1, ["deposit,1,1,5"])):
