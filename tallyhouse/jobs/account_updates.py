@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import utc
 from tallyhouse.jobs.publishing import check_exports
-from tallyhouse.operators import cleansing
-from tallyhouse.operators.holds import STANDARD_HOLD, hold_withdrawals
-from tallyhouse.operators.ledger import ACCOUNT_SCHEMA, BALANCES, Opening, settle
+from tallyhouse.operators import cleansing, ledger
+from tallyhouse.operators.holds import STANDARD_HOLD, effective_before, hold_withdrawals
+from tallyhouse.operators.ledger import ACCOUNT_SCHEMA, BALANCES, FEED_INPUT, REMEMBERED, Opening, settle
 from tallyhouse.reports.exports import latest_balances
 from tallyhouse.session import local_rows, side_by_side
 from tallyhouse.sources.inputs import require_columns
-from tallyhouse.sources.lookup import matching
+from tallyhouse.sources.lookup import join_evenly, matching
 from tallyhouse.sources.scratch import stage, staging_scope
-from tallyhouse.sources.tables import AppendTable, KeyedTable
+from tallyhouse.sources.tables import AppendTable, IndexedTable, KeyedTable
 
 _CHANGE_SCHEMA = f"cutoff timestamp, change string, {ACCOUNT_SCHEMA}"
 
@@ -32,15 +32,17 @@ def changed_accounts(current: DataFrame, stored: DataFrame | None) -> DataFrame:
 class MonthlySettlement:
     """An account table that is brought up to each month's end from that month's deliveries.
 
-    A run saves its clean rows and replays the saved history of just the clients for whom something
-    became effective, so that a late row takes its true place and a pending withdrawal waits. Commits
-    are numbered by month, and the account table's comes last: it marks the run as finished.
+    A run saves its clean rows, and applies those that became effective to the stored accounts, so a
+    pending withdrawal waits. Only a client with a late row, one that belongs before the last cutoff, is
+    replayed from its first row, so that the late one takes its true place. Commits are numbered by
+    month, and the account table's comes last: it marks the run as finished.
     """
 
     def __init__(self, spark: SparkSession, output: str, hold: timedelta = STANDARD_HOLD):
         self.spark = spark
         self.hold = hold
         self.history = AppendTable(spark, f"{output}/transactions")
+        self.decisions = IndexedTable(spark, f"{output}/decisions", ["client", "tx"], ["seq", "run", *REMEMBERED])
         self.quarantine = AppendTable(spark, f"{output}/quarantine")
         self.change_log = AppendTable(spark, f"{output}/change_log")
         self.accounts = KeyedTable(spark, f"{output}/accounts", ["client"])
@@ -55,12 +57,18 @@ class MonthlySettlement:
         return local_rows(self.spark, [], _CHANGE_SCHEMA) if logged is None else logged
 
     def run(self, feed: DataFrame, year: int, month: int) -> None:
-        """Settle up to the end of a month, reading only the feed's rows that were received in it."""
+        """Settle up to the end of a month, reading only the feed's rows that were received in it.
+
+        An earlier run that was stopped midway is finished first.
+        """
         number, finished = year * 100 + month, self.accounts.commits()
         if number in finished:
             return
         if finished and number < max(finished):
             raise ValueError(f"Month {number} cannot be settled after month {max(finished)}.")
+        if unfinished := self.history.commits(before=number).keys() - finished.keys():
+            self.run(feed, *divmod(min(unfinished), 100))
+            finished = self.accounts.commits()
         start, end = utc.instant(datetime(year, month, 1)), _end_of_month(number)
         received = feed.where((F.col("received_at") >= start) & (F.col("received_at") < end))
         side_by_side(
@@ -69,16 +77,33 @@ class MonthlySettlement:
             lambda: self.quarantine.commit(cleansing.rejects(received), number),
         )
 
-        effective = self.history.read().where(F.col("effective_at") < end)
-        if finished:
-            last_cutoff = _end_of_month(max(finished))
-            is_news = (F.col("received_at") >= last_cutoff) | (F.col("effective_at") >= last_cutoff)
-            effective = matching(effective, effective.where(is_news), ["client"])
         with staging_scope(self.spark):
-            changes = changed_accounts(settle(effective, census=effective), self.accounts.read())
-            self.change_log.commit(changes.select(end.alias("cutoff"), "change", "client", *BALANCES), number)
+            rows, opening = self._due(number, max(finished, default=None))
+            columns = ("client", "tx", "seq", *REMEMBERED, "pos", *BALANCES)
+            entries = ledger.replay(rows, opening=opening, census=rows, columns=columns)
+            self.decisions.commit(entries.withColumn("run", F.lit(number)), number)
+        changes = changed_accounts(ledger.closing_balances(self.decisions.read_commit(number)), self.accounts.read())
+        self.change_log.commit(changes.select(end.alias("cutoff"), "change", "client", *BALANCES), number)
         self.accounts.upsert(self.change_log.read_commit(number).select("client", *BALANCES), number)
 
+    def _due(self, number: int, last_run: int | None) -> tuple[DataFrame, Opening | None]:
+        """The rows that a run has to decide, and what the clients without late rows go on from."""
+        by_end = effective_before(_end_of_month(number))
+        received = self.history.read_commit(number).where(by_end).select(*FEED_INPUT)
+        if last_run is None:
+            return received, None
+
+        earlier = self.history.read(before=last_run + 1).select(*FEED_INPUT)
+        by_last_run = effective_before(_end_of_month(last_run))
+        news = received.union(earlier.where(by_end & ~by_last_run))
+        late = stage(received.where(by_last_run).select("client").distinct())
+        punctual = join_evenly(news, late, ["client"], "left_anti")
+        # A replay may have changed an outcome, so each row counts as its last run decided it.
+        versions = self.decisions.lookup(punctual, last_run + 1).groupBy("client", "tx", "seq", "kind", "amount")
+        remembered = versions.agg(F.max_by("outcome", "run").alias("outcome"))
+        rows = news.union(matching(earlier.where(by_last_run), late, ["client"]))
+        return rows, Opening(self.accounts.read(only=punctual), remembered)
+
 
 def _end_of_month(number: int) -> Column:
     year, month = divmod(number, 100)

@@ -54,6 +54,11 @@ def hold_withdrawals(clean: DataFrame, hold: Hold, clock: str = "ts") -> DataFra
     )
 
 
+def effective_before(instant: Column) -> Column:
+    """Whether a held row takes effect before an instant. As a test of `turn`, it lets scans skip row groups."""
+    return F.col("turn") < F.unix_micros(instant) * 2
+
+
 def hold_by_partner(clean: DataFrame, partners: DataFrame, default: timedelta = MINIMAL_HOLD) -> DataFrame:
     """Hold each withdrawal for the window agreed with its sender, or `default` without one."""
     window = F.least("dispute_window_ms", F.lit(utc.FOREVER_MICROS // 1000)) * 1000

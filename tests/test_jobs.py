@@ -90,6 +90,16 @@ def test_monthly_runs_resume_after_a_stop(spark, tmp_path, monkeypatch):
         resumed.run(feed, 2024, 12)
 
 
+def test_a_monthly_run_replays_history_only_for_clients_with_late_rows(spark, tmp_path):
+    # The second client's late dispute refuses a withdrawal that January had paid, so its id is free again in March.
+    feed = feed_of(spark, "d1:10@0 w2:4@1 w2:1@35 x1@36 r1@70", "d1:10@0 w2:10@5 x1@3>40 r1@60 w2:3@61")
+    job = account_updates.MonthlySettlement(spark, str(tmp_path))
+    job.catch_up(feed)
+    decided = {run: sorted(row.seq for row in job.decisions.read_commit(run).collect()) for run in (202502, 202503)}
+    assert decided == {202502: [1003, 1004, 2001, 2002, 2003], 202503: [1005, 2004, 2005]}
+    assert stored_totals(spark, tmp_path) == {1: 6, 2: 7}
+
+
 def test_merging_a_feed_again_changes_nothing(spark, tmp_path):
     export = {"exported_at": START, "available": "10", "held": "2", "total": "12", "locked": False}
     rows = [{**export, "row_id": n, "client": n} for n in (1, 3)] + [{**export, "row_id": 9, "client": 1, "total": "0"}]
