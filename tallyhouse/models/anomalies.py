@@ -38,9 +38,7 @@ def unusual_days(transactions: DataFrame) -> DataFrame:
         F.round(F.sqrt(sum(F.col(name) ** 2 for name in measures)), 6).alias("score"),
         F.when(strongest["departure"] > 0, strongest["name"]).alias("stands_out"),
     )
-    queue = scored.withColumns({"queue": F.lit("review"), "priority": -F.col("score")})
-    ranked = timeline.accumulate(queue, ["queue"], ["priority", "client", "activity_date"], rank=timeline.count())
-    return ranked.select(*scored.columns, "rank")
+    return timeline.ranked(scored, F.desc("score"), "client", "activity_date")
 
 
 def _measured_days(transactions: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.session import local_rows
 from tallyhouse.sources.tables import SnapshotTable
 
-# Categories are hashed into this many slots, so an unseen one simply has no weight.
-_CATEGORY_SLOTS = 256
+# Spark's regression takes at most this many inputs, and each category is one of them.
+_MAX_INPUTS = 4096
 
 # A light ridge penalty, which keeps rare categories and tiny samples from getting infinite weights.
 _RIDGE = 0.002
@@ -21,12 +21,15 @@ _RIDGE = 0.002
 # Weights are kept to this many places, which hides the order in which tasks summed their parts.
 _PLACES = 6
 
-_WEIGHTS_SCHEMA = "intercept double, by_number map<string, double>, by_slot array<double>"
+_WEIGHTS_SCHEMA = "intercept double, by_number map<string, double>, by_category map<string, double>"
 _QUALITY_SCHEMA = "examples bigint, positives bigint, brier_score double, area_under_roc double"
 
 
 class RiskModel:
-    """The chance of a boolean `label`, from the columns `numbers` and optionally a `category`."""
+    """The chance of a boolean `label`, from the columns `numbers` and optionally a `category`.
+
+    Every category that the examples have, null among them, gets its own weight. An unseen one has none.
+    """
 
     def __init__(self, spark: SparkSession, path: str, numbers: Sequence[str], category: str | None = None):
         self.numbers = list(numbers)
@@ -37,8 +40,9 @@ class RiskModel:
         """Learn from labelled examples. Without both labels, only their smoothed base rate is saved."""
         rows, positives = examples.agg(F.count("*"), F.count_if("label")).first()
         base_rate = math.log((positives + 1) / (rows - positives + 1))
-        intercept, *weights = self._regress(examples) if 0 < positives < rows else [base_rate]
-        saved = intercept, dict(zip(self.numbers, weights)), weights[len(self.numbers) :]
+        categories = self._categories(examples) if self.category else []
+        intercept, *weights = self._regress(examples, categories) if 0 < positives < rows else [base_rate]
+        saved = intercept, dict(zip(self.numbers, weights)), dict(zip(categories, weights[len(self.numbers) :]))
         self.weights.commit(local_rows(examples.sparkSession, [saved], _WEIGHTS_SCHEMA))
 
     def score(self, examples: DataFrame) -> DataFrame:
@@ -47,17 +51,18 @@ class RiskModel:
         log_odds = F.lit(saved.intercept)
         for name, weight in sorted(saved.by_number.items()):
             log_odds += F.col(name) * weight
-        if saved.by_slot:
-            log_odds += F.coalesce(F.get(F.lit(saved.by_slot), self._slot()), F.lit(0.0))
+        if saved.by_category:
+            own = F.get(F.lit(list(saved.by_category.values())), self._position(list(saved.by_category)))
+            log_odds += F.coalesce(own, F.lit(0.0))
         return examples.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
-    def _regress(self, examples: DataFrame) -> list[float]:
-        """The intercept, the weight of each number, and that of each slot up to the last one in use."""
+    def _regress(self, examples: DataFrame, categories: list[str]) -> list[float]:
+        """The intercept, the weight of each number, and that of each category."""
         inputs = self.numbers
-        if self.category:
-            slotted = examples.withColumn("slot", self._slot())
-            encoder = OneHotEncoder(inputCol="slot", outputCol="slots", dropLast=False)
-            examples, inputs = encoder.fit(slotted).transform(slotted), [*inputs, "slots"]
+        if len(categories) > 1:
+            placed = examples.withColumn("position", self._position(categories))
+            encoder = OneHotEncoder(inputCol="position", outputCol="categories", dropLast=False)
+            examples, inputs = encoder.fit(placed).transform(placed), [*inputs, "categories"]
         vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(examples)
         training = vectors.select("features", F.col("label").cast("double")).persist()
         try:
@@ -66,8 +71,18 @@ class RiskModel:
             training.unpersist()
         return [round(float(weight), _PLACES) for weight in (fitted.intercept, *fitted.coefficients.toArray())]
 
-    def _slot(self) -> Column:
-        return F.pmod(F.hash(self.category), F.lit(_CATEGORY_SLOTS))
+    def _categories(self, examples: DataFrame) -> list[str]:
+        room = _MAX_INPUTS - len(self.numbers)
+        found = examples.select(self._category_name()).distinct().take(room + 1)
+        if len(found) > room:
+            raise ValueError(f"{self.category} has more than {room} values, which are too many for a category.")
+        return sorted(name for (name,) in found)
+
+    def _position(self, categories: list[str]) -> Column:
+        return F.array_position(F.lit(categories), self._category_name()).cast("int") - 1
+
+    def _category_name(self) -> Column:
+        return F.coalesce(F.col(self.category).cast("string"), F.lit(""))
 
 
 def quality(scored: DataFrame) -> DataFrame:
@@ -75,6 +90,6 @@ def quality(scored: DataFrame) -> DataFrame:
     known = scored.where(F.col("label").isNotNull()).select(F.col("label").cast("double"), "probability")
     error = F.col("probability") - F.col("label")
     rows, positives, brier = known.agg(F.count("*"), F.count_if(F.col("label") == 1), F.avg(error * error)).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
     area = evaluator.evaluate(known) if 0 < positives < rows else None
     return local_rows(scored.sparkSession, [(rows, positives, brier, area)], _QUALITY_SCHEMA)

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from tallyhouse.jobs.publishing import feed_balances
+from tallyhouse.operators import payouts
 from tallyhouse.plans import common
 from tallyhouse.plans.catalog import QUERIES
 from tallyhouse.reports import summaries
+from tallyhouse.sources.scratch import Scratch
 
 
 @pytest.fixture
@@ -36,7 +38,8 @@ def test_balances_read_only_what_they_need_and_parse_it_once(spark, tiny_dir, pl
 
 
 @pytest.mark.parametrize(
-    "name", ["dedup_deposits", "open_disputes", "hold_withdrawals", "open_accounts", "withdrawal_velocity"]
+    "name",
+    ["dedup_deposits", "open_disputes", "hold_withdrawals", "open_accounts", "withdrawal_velocity", "lock_accounts"],
 )
 def test_queries_without_balances_shuffle_once_and_stay_in_the_jvm(spark, tiny_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, tiny_dir))
@@ -44,6 +47,28 @@ def test_queries_without_balances_shuffle_once_and_stay_in_the_jvm(spark, tiny_d
     assert not re.search("Arrow|Python|Join", plan)
 
 
+@pytest.mark.parametrize("name", ["apply_withdrawals", "dedup_withdrawals", "hold_outcome_changes"])
+def test_only_withdrawals_enter_the_payout_scan(spark, tiny_dir, monkeypatch, name):
+    entering, scan = [], payouts._scan
+    monkeypatch.setattr(payouts, "_scan", lambda rows, group: entering.append(rows) or scan(rows, group))
+    QUERIES[name](spark, tiny_dir)
+    assert {row.kind for row in entering[0].collect()} == {"withdraw"}
+
+
+def test_headers_take_one_scan_and_no_explosion(spark, tiny_dir, plan_of):
+    plan = plan_of(QUERIES["validate_feed_headers"](spark, tiny_dir))
+    assert [operators(plan, name) for name in ("Scan", "Generate", "Exchange")] == [1, 0, 0]
+    assert operators(plan_of(QUERIES["parse_keys"](spark, tiny_dir)), "Scan") == 1
+
+
+@pytest.mark.parametrize("name", ["score_unusual_activity", "lock_accounts", "format_accounts"])
+def test_no_step_gathers_its_rows_in_one_task(spark, tiny_dir, plan_of, either_path, monkeypatch, name):
+    steps, stage = [], Scratch.stage
+    monkeypatch.setattr(Scratch, "stage", lambda scratch, rows: steps.append(plan_of(rows)) or stage(scratch, rows))
+    steps.append(plan_of(QUERIES[name](spark, tiny_dir)))
+    assert not re.search("SinglePartition|Cartesian|NestedLoop", "".join(steps))
+
+
 def test_a_sample_is_cut_down_before_it_is_shuffled(spark, tiny_dir, plan_of):
     plan = plan_of(summaries.audit_sample(common.journal(spark, tiny_dir)))
     assert re.search(r"row_number\(\), 50, Partial", plan)
