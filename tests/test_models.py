@@ -19,8 +19,8 @@ ACCOUNTS = "client bigint, deposits bigint, withdrawals bigint, disputes bigint,
 
 
 @pytest.fixture(scope="module")
-def journal(spark):
-    return stage(common.journal(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")))
+def journal(spark, data_root):
+    return stage(common.journal(spark, os.path.join(data_root, "sf0.1")))
 
 
 def area_under_roc(scores, labels):
