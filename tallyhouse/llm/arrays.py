@@ -32,9 +32,9 @@ def cut_values(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def span_array(starts: np.ndarray, ends: np.ndarray) -> pa.StructArray:
-    """Half-open ranges as structs of `start` and `end`."""
-    return pa.StructArray.from_arrays([pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], ["start", "end"])
+def int_structs(**fields: np.ndarray) -> pa.StructArray:
+    """Structs whose fields are the given integers."""
+    return pa.StructArray.from_arrays([pa.array(values, pa.int32()) for values in fields.values()], list(fields))
 
 
 def code_points_before(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.batches import SLICE_SIZE, group_offsets, map_batches, whole_groups
+from tallyhouse.sources.scratch import stage
 
 SECTION_TURNS = 4096
 
@@ -99,18 +100,18 @@ CHATML = ChatTemplate(named_role=("<|im_start|>", "<|im_sep|>", "<|im_end|>"), l
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = BRACKETS, section_turns: int = SECTION_TURNS, piece_bytes: int = 2**23
 ) -> DataFrame:
-    """Rows of `conv_id`, `turn` (counted from 0), `role` and `text` as one formatted `text` per conversation.
+    """Rows of `conv_id`, `turn`, `role` and `text` as one formatted `text` per conversation.
 
-    `loss_spans` has the range of code points of each text of the template's learned role. A conversation
-    too long for one row continues in further ones, in the order of `section` and `piece`: a section is a range of
-    `section_turns` turn numbers, which is shuffled by itself, and a new piece begins every `piece_bytes`.
+    `loss_spans` has the range of code points of each text of the template's learned role. A conversation too long
+    for one row continues in further ones, in the order of `section` and `piece`. Each section of one of the
+    `long_conversations` is shuffled by itself, and a new piece begins every `piece_bytes`.
 
     Every row is a turn, even a repeated one. A null role or text is empty, null turn numbers come first, ties go
     by role and text, and the rows with a null `conv_id` are one conversation. Other columns are ignored.
     """
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    section = F.expr(f"greatest(turn, 0) DIV {section_turns:d}")
-    rows = turns.select("conv_id", section.alias("section"), "turn", role.alias("role"), text.alias("text"))
+    filled = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    measured = filled.join(long_conversations(turns, section_turns), F.expr("conv_id <=> long_id"), "left")
+    rows = measured.select(*filled.columns, F.expr("coalesce(floor((turn - first_turn) / stride), 0) AS section"))
     in_order = Window.partitionBy("conv_id", "section").orderBy("turn", "role", "text")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     bytes_before = F.coalesce(F.sum(F.octet_length("role") + F.octet_length("text") + 1).over(earlier), F.lit(0))
@@ -124,6 +125,17 @@ def format_conversations(
     return map_batches(ordered, partial(_format, template=template), result)
 
 
+def long_conversations(turns: DataFrame, section_turns: int = SECTION_TURNS) -> DataFrame:
+    """The `long_id` of each conversation with more than `section_turns` turns, and how to cut it into sections.
+
+    From `first_turn` on, a section is `stride` turn numbers, which on average hold that many turns.
+    """
+    turn, size = F.col("turn").cast("double"), F.count("*")
+    stride = (F.max(turn) - F.min(turn) + 1) * section_turns / size
+    measures = size.alias("size"), F.min(turn).alias("first_turn"), stride.alias("stride")
+    return stage(turns.groupBy(F.col("conv_id").alias("long_id")).agg(*measures).where(F.col("size") > section_turns))
+
+
 def _format(batches: Iterator[pa.RecordBatch], template: ChatTemplate) -> Iterator[dict]:
     for batch in whole_groups(batches, _EXAMPLE):
         examples = group_offsets(batch, _EXAMPLE)
@@ -148,11 +160,11 @@ def _assemble(turns: pa.RecordBatch, examples: np.ndarray, template: ChatTemplat
     edges = places[learned, _TEXT], places[learned, _FOOTER] + template.learn_footer * lengths[learned, _FOOTER]
     bounds = offsets[examples * len(_SEGMENTS)]
     origins = arrays.code_points_before(output, bounds)[arrays.owners(examples)[learned]]
-    spans = arrays.span_array(*(arrays.code_points_before(output, at) - origins for at in edges))
+    start, end = (arrays.code_points_before(output, at) - origins for at in edges)
     return {name: turns[name].take(examples[:-1]) for name in _EXAMPLE} | {
         "text": arrays.cut_bytes(buffer, bounds).view(pa.large_string()),
         "n_turns": np.diff(examples),
-        "loss_spans": arrays.cut_values(spans, arrays.offsets_of(learned)[examples]),
+        "loss_spans": arrays.cut_values(arrays.int_structs(start=start, end=end), arrays.offsets_of(learned)[examples]),
     }
 
 

@@ -50,10 +50,20 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines and passages that occur earlier, and where they stood in the original."""
+    """Each document without the lines and passages that occur earlier, and where they stood in the original.
+
+    `removed_passages` counts the cuts that are as long as a passage, as against short lines of boilerplate.
+    """
     cut = substrings.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     removed_chars = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
-    return cut.select("doc_id", "text", removed_chars.alias("removed_chars"), F.col("removed").alias("removed_spans"))
+    passages = F.filter("removed", lambda span: span.words >= substrings.Units().passage_words)
+    return cut.select(
+        "doc_id",
+        "text",
+        F.size(passages).cast("bigint").alias("removed_passages"),
+        removed_chars.alias("removed_chars"),
+        F.col("removed").alias("removed_spans"),
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import arrays
 from tallyhouse.llm.batches import map_column, map_slices, packed, unpacked
 from tallyhouse.llm.documents import ordinal
-from tallyhouse.llm.words import Words, split_words
+from tallyhouse.llm.words import split_words
 from tallyhouse.sources.scratch import Scratch, stage
 
 _DOC = ["rank", "doc"]
 _UNITS = "rank bigint, doc bigint, start int, end int, anchor bigint, digest bigint"
-_CUT = "struct<text: string, removed: array<struct<start: int, end: int>>, words_left: boolean>"
+_CUT = "struct<text: string, removed: array<struct<start: int, end: int, words: int>>, words_left: boolean>"
 
 # The base of the polynomial hash over words. It is odd, and so has an inverse modulo 2^64.
 _BASE = 0x9E3779B97F4A7C15
@@ -56,10 +56,11 @@ class Units:
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | str = "doc_id") -> DataFrame:
     """Every row with the repeats cut out of its `text`, and with the spans `removed`.
 
-    `removed` lists the cuts as disjoint ranges of code points in the original text. An occurrence is earlier
-    if its integer `rank` is lower (null is highest; a hash of the text breaks ties), or if it begins earlier
-    in the same text. Rows with the same rank and text are one document, and get the same result. A null text
-    stays null, and lines without words are no units. `removed` replaces any column of that name.
+    `removed` lists the cuts as disjoint ranges of code points in the original text, each with its number of
+    `words`, and replaces any column of that name. An occurrence is earlier if its integer `rank` is lower (null
+    is highest; a hash of the text breaks ties), or if it begins earlier in the same text. Rows with the same
+    rank and text are one document, and get the same result. A null text stays null, and lines without words
+    are no units.
     """
     return unpacked(_edited(docs, units, rank), text=F.col("cut.text"), removed=F.col("cut.removed"))
 
@@ -127,7 +128,7 @@ class _Texts:
     def __init__(self, batch: pa.RecordBatch):
         self.batch = batch
         self.data, self.offsets = arrays.text_bytes(batch["text"])
-        self.words: Words = split_words(batch["text"])
+        self.words = split_words(batch["text"])
         self.hashes = self.words.hashes()
         self.owners = arrays.owners(self.words.offsets)
         powers = np.cumprod(np.full(len(self.hashes), _BASE, np.uint64))
@@ -221,10 +222,12 @@ def _cut(rows: pa.StructArray) -> pa.StructArray:
     left = arrays.cut_bytes(data[kept], offsets - arrays.offsets_of(ends - starts)[span_offsets])
 
     origin = arrays.code_points_before(data, offsets)[arrays.owners(span_offsets)]
-    removed = arrays.span_array(*(arrays.code_points_before(data, bound) - origin for bound in (starts, ends)))
+    start, end = (arrays.code_points_before(data, bound) - origin for bound in (starts, ends))
+    words = split_words(texts)
+    words_cut = np.searchsorted(words.starts, ends) - np.searchsorted(words.starts, starts)
     fields = {
         "text": pc.if_else(texts.is_valid(), left.view(pa.large_string()), None),
-        "removed": arrays.cut_values(removed, span_offsets),
-        "words_left": pa.array(np.diff(split_words(left).offsets) > 0),
+        "removed": arrays.cut_values(arrays.int_structs(start=start, end=end, words=words_cut), span_offsets),
+        "words_left": pa.array(np.diff(words.offsets - arrays.offsets_of(words_cut)[span_offsets]) > 0),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

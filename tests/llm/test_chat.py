@@ -47,7 +47,7 @@ def test_hostile_texts_survive_the_round_trip_in_any_number_of_rows(spark):
 def test_odd_rows(spark):
     long = "é" * 2_000_000
     turns = [(None, 0, "user", None), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, None, None, "c")]
-    rows = table(spark, "conversations", [*turns, (2, -5, "assistant", long), (2, 1, "assistant", "")])
+    rows = table(spark, "conversations", [*turns, (2, -5, "assistant", long), (2, 2**62, "assistant", "")])
     found = {row.conv_id: row for row in format_conversations(with_clashes(rows)).collect()}
     assert found[None].text == "<s>[INST][/INST]"
     assert found[1].text == "<s>[ROLE][/ROLE]c[/TURN][INST]a[/INST][INST]a[/INST][INST]b[/INST]"

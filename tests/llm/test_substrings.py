@@ -24,7 +24,8 @@ def brute_force(docs, passage_words=50):
                 marks[start:end] = b"x" * (end - start)
             seen.add(unit)
         left = text and "".join(letter for letter, mark in zip(text, marks) if not mark)
-        results[doc_id] = (doc_id, left, [cut.span() for cut in re.finditer(b"x+", marks)])
+        cuts = [cut.span() for cut in re.finditer(b"x+", marks)]
+        results[doc_id] = (doc_id, left, [(a, b, len(words(text[a:b]))) for a, b in cuts])
     return [results[doc_id] for doc_id, _ in docs]
 
 
@@ -36,7 +37,7 @@ def test_lines_by_hand(spark):
     docs = documents(spark, [(1, "All rights reserved.\nfirst"), (2, "é own\nALL rights,  reserved\n\né own\nend")])
     assert outcome(remove_repeats(docs)) == [
         (1, "All rights reserved.\nfirst", []),
-        (2, "é own\n\nend", [(6, 28), (29, 35)]),
+        (2, "é own\n\nend", [(6, 28, 3), (29, 35, 2)]),
     ]
     by_latest = remove_repeats(docs, Units(min_words=3, passage_words=None), rank=-F.col("doc_id"))
     assert [text for _, text, _ in outcome(by_latest)] == ["first", "é own\nALL rights,  reserved\n\né own\nend"]
@@ -44,7 +45,7 @@ def test_lines_by_hand(spark):
 
 def test_paragraphs_by_hand(spark):
     docs = documents(spark, [(1, "a b\nc\n\nd"), (2, "x\n\na\nb c\n\n\nc\ne")])
-    assert outcome(remove_repeats(docs, Units(paragraphs=True)))[1] == (2, "x\n\nc\ne", [(3, 11)])
+    assert outcome(remove_repeats(docs, Units(paragraphs=True)))[1] == (2, "x\n\nc\ne", [(3, 11, 3)])
 
 
 def test_a_passage_within_a_line_goes_exactly_and_a_shorter_one_stays(spark):
