@@ -21,6 +21,9 @@ from tallyhouse.llm.words import split_words
 # Responses are computed for this many words at a time, however long the text.
 _BLOCK_WORDS = 2**13
 
+# Latin-1, general and CJK punctuation, and emoji, which would otherwise stick to the word beside them.
+_WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{1F300}-\x{1FAFF}]"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -175,7 +178,7 @@ class _Adam:
 
 def _word_buckets(texts: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of all words, with a row for whole words and one per length of stem, and each text's offset."""
-    words = split_words(pc.utf8_lower(texts))
+    words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "))
     terms, numbers = words.terms()
     data, offsets = text_bytes(terms)
     starts, ends = offsets[:-1], offsets[1:]

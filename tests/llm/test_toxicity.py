@@ -49,7 +49,7 @@ def test_wide_filters_learn_the_order_of_words():
 
 
 def test_odd_rows_and_an_insult_at_the_very_end(spark, model):
-    docs = with_clashes(documents(spark, [*ODD_TEXTS, (50, prose("long", 120_000) + " GRUMBLEFROGS")]))
+    docs = with_clashes(documents(spark, [*ODD_TEXTS, (50, prose("long", 120_000) + " «GRUMBLEFROGS»")]))
     judged = model.judge(docs).collect()
     assert len(judged) == len(ODD_TEXTS) + 1 and all(0 <= row.score <= 1 for row in judged)
     assert [row.doc_id for row in judged if row.rejected] == [50]
