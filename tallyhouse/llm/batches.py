@@ -85,6 +85,11 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
         yield unfinished
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used. It passes through a list of one."""
+    return F.transform(F.array(value), use)[0]
+
+
 def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
     """Add the named fields of a struct as columns, in place of any columns that have those names."""
     holder = names[0]

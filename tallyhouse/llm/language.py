@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays, markup
-from tallyhouse.llm.batches import map_batches, map_column, slices
-from tallyhouse.sources.lookup import join_side
+from tallyhouse.llm.batches import computed_once, map_batches, map_column, slices
 from tallyhouse.sources.scratch import stage
 
 # The model has a row of weights per language and is sent to every task, so their number is checked.
@@ -189,15 +188,15 @@ def _host_priors(pages: DataFrame, languages: tuple[str, ...]) -> DataFrame:
     site = F.coalesce(F.nullif(F.regexp_extract("host", _SITE, 1), F.lit("")), "host").alias("site")
     suffix = F.regexp_extract("host", _SUFFIX, 1).alias("suffix")
     hosts = stage(pages.groupBy("host").agg(_summed("own", size).alias("counts")).select("*", site, suffix))
-    sites = join_side(hosts.groupBy("site").agg(_summed("counts", size).alias("in_site")))
-    suffixes = join_side(hosts.groupBy("suffix").agg(_summed("counts", size).alias("in_suffix")))
+    sites = stage(hosts.groupBy("site").agg(_summed("counts", size).alias("in_site")))
+    suffixes = stage(hosts.groupBy("suffix").agg(_summed("counts", size).alias("in_suffix")))
     in_crawl = F.lit([total or 0.0 for total in suffixes.agg(_summed("in_suffix", size)).first()[0]])
 
     crawl = _smoothed(_minus(in_crawl, F.col("in_suffix")), F.lit([1 / size] * size))
     of_suffix = _smoothed(_minus(F.col("in_suffix"), F.col("in_site")), _toward_country(crawl, languages))
     of_site = _smoothed(_minus(F.col("in_site"), F.col("counts")), of_suffix)
     levels = hosts.join(sites, "site").join(suffixes, "suffix")
-    return join_side(levels.select("host", "counts", of_site.alias("parent")))
+    return stage(levels.select("host", "counts", of_site.alias("parent")))
 
 
 def _toward_country(shares: Column, languages: tuple[str, ...]) -> Column:
@@ -228,9 +227,9 @@ def _minus(whole: Column, part: Column) -> Column:
 
 
 def _normalised(weights: Column) -> Column:
-    """Weights divided by their sum. They pass through a list of one so as to be computed only once."""
+    """Weights divided by their sum."""
 
     def shares(values: Column) -> Column:
         return F.reduce(values, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(values, lambda a: a / total))
 
-    return F.transform(F.array(weights), shares)[0]
+    return computed_once(weights, shares)
