@@ -2,7 +2,6 @@
 
 import argparse
 import inspect
-import os
 import re
 from collections.abc import Sequence
 from datetime import timedelta
@@ -13,7 +12,7 @@ from tallyhouse.jobs import csv_settlement, publishing
 from tallyhouse.operators import holds
 from tallyhouse.operators.csv_rows import Rules
 from tallyhouse.plans.catalog import QUERIES
-from tallyhouse.session import local_rows, local_session
+from tallyhouse.session import application_session, local_rows
 from tallyhouse.sources.inputs import SCHEMAS
 
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -26,9 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name}: {query.__doc__}")
         return
-    # Under spark-submit the JVM is there already, with the cluster's own settings.
-    spark = SparkSession.builder.getOrCreate() if "PYSPARK_GATEWAY_PORT" in os.environ else local_session()
-    _run(spark, options).show(truncate=False)
+    _run(application_session(), options).show(truncate=False)
 
 
 def parse_hold(text: str) -> holds.Hold:

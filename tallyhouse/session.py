@@ -1,5 +1,6 @@
 """A Spark session for one machine, and what jobs ask of any session."""
 
+import os
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -37,6 +38,11 @@ def local_session(cores: int | str = "*", partitions: int = 8, memory: str = "8g
     return builder.config(map=_LOCAL_SETTINGS | sizes).getOrCreate()
 
 
+def application_session() -> SparkSession:
+    """The session of a script. Under spark-submit the JVM is there already, with the cluster's own settings."""
+    return SparkSession.builder.getOrCreate() if "PYSPARK_GATEWAY_PORT" in os.environ else local_session()
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
     return spark.sparkContext.master.startswith("local")
