@@ -5,10 +5,13 @@ Each stage takes `(spark, docs, data_dir)`, where `data_dir` holds the tables of
 All but the last return the columns that they were given, and every stage accepts an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import bpe, decontamination, queries, simhash, substrings
 from tallyhouse.llm.documents import read_table
+from tallyhouse.session import application_session
 from tallyhouse.sources.scratch import Scratch, staging_scope
 
 
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = result
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a folder of corpus tables into training tokens.")
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the tokens, as Parquet")
+    options = parser.parse_args()
+    run(application_session(), options.data_dir).write.parquet(options.output)
