@@ -5,24 +5,29 @@ Every pattern runs in linear time, and a tag or element that is never closed end
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from urllib.parse import urljoin
 
 # The rest of a tag after its name. A quoted attribute value may contain ">".
 _TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>?"""
 
 # Elements that begin a new line of text.
-_BLOCKS = (
-    "address|article|aside|blockquote|br|dd|div|dl|dt|figcaption|footer|form|h[1-6]|header|hr|li|main|nav|ol|"
-    "option|p|pre|section|table|td|th|title|tr|ul"
+_BLOCKS = frozenset(
+    "address article aside blockquote br dd div dl dt figcaption footer form h1 h2 h3 h4 h5 h6 header hr li main "
+    "nav ol option p pre section table td th title tr ul".split()
 )
 
 _UNSEEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style|template)(?=[\s>]).*?(?:</\1\s*>|\Z))", re.I | re.S)
 _FURNITURE = re.compile(r"<(nav|aside|footer)(?=[\s>]).*?(?:</\1\s*>|\Z)", re.I | re.S)
-_TAG = re.compile(rf"<(?:/?({_BLOCKS})(?=[\s/>])|[a-z/!?]){_TAG_REST}", re.I)
+_TAG = re.compile(rf"<(?=[a-zA-Z/!?])/?([^\s/>=]*+){_TAG_REST}")
 _DESCRIBING = re.compile(rf"<(html|base|meta|a|link|img|iframe)(?=[\s/>])({_TAG_REST})", re.I)
 _ATTRIBUTE = re.compile(r"""([^\s=/>]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?""")
 _TITLE = re.compile(r"<title(?=[\s>])[^<>]*+>([^<]*+)", re.I)
 
+# Most links are a path from the root with nothing in it to normalise, and need only their page's origin.
+_ORIGIN = re.compile(r"https?://[\w.:-]++(?=[/?#]|\Z)", re.A)
+_PLAIN_PATH = re.compile(r"(?:/[^./?#;\s][^/?#;\s]*+)++/?")
+
 
 def without_code(page: str) -> str:
     """A page without its comments, scripts, styles and templates, which is what the other functions expect."""
@@ -36,9 +41,11 @@ def without_furniture(page: str) -> str:
 
 def visible_text(page: str) -> str:
     """The text of a page, with a line per block element, entities decoded and white space collapsed."""
-    flowing = _TAG.sub(lambda tag: "\n" if tag[1] else "", page.replace("\n", " "))
-    lines = (" ".join(line.split()) for line in html.unescape(flowing).split("\n"))
-    return "\n".join(filter(None, lines))
+    parts = _TAG.split(page.replace("\n", " "))
+    parts[1::2] = ["\n" if name.lower() in _BLOCKS else "" for name in parts[1::2]]
+    lines = filter(None, map(str.strip, html.unescape("".join(parts)).split("\n")))
+    # The blank is the only printable white space, so most lines need not be taken apart.
+    return "\n".join([line if line.isprintable() and "  " not in line else " ".join(line.split()) for line in lines])
 
 
 def title(page: str) -> str | None:
@@ -50,8 +57,20 @@ def title(page: str) -> str | None:
 def describing_tags(page: str) -> Iterator[tuple[str, dict[str, str]]]:
     """The name and attributes of each tag that describes the page or links to something, in order."""
     for tag in _DESCRIBING.finditer(page):
-        attributes = reversed(_ATTRIBUTE.findall(tag[2]))
-        yield tag[1].lower(), {name.lower(): html.unescape("".join(value)) for name, *value in attributes}
+        attributes = {}
+        for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(tag[2]):
+            attributes.setdefault(name.lower(), html.unescape(double_quoted or single_quoted or bare))
+        yield tag[1].lower(), attributes
+
+
+def resolve_links(base: str, targets: Iterable[str]) -> Iterator[str]:
+    """Link targets as absolute addresses. One that cannot be resolved stays as it is."""
+    origin = _ORIGIN.match(base)
+    for target in targets:
+        try:
+            yield origin[0] + target if origin and _PLAIN_PATH.fullmatch(target) else urljoin(base, target.strip())
+        except ValueError:
+            yield target
 
 
 def declared_language(page: str) -> str:

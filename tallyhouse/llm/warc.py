@@ -1,40 +1,36 @@
 """Derivatives of a web archive: for each response, a metadata record and a plain-text conversion record.
 
-Both name their response in `WARC-Refers-To` and each other in `WARC-Concurrent-To` or their content, and carry its
-address, date and digests. Their own ids are derived from the response's, so a repeated task or job writes the
-same records. Reading, deriving and writing are one pass without a shuffle.
+Both name their response in `WARC-Refers-To` and carry its address, date and digests, and the metadata names the
+conversion in `WARC-Concurrent-To`. Their own ids are derived from the response's, so a repeated task or job writes
+the same records. Reading, deriving and writing are one pass without a shuffle, and only payloads go through Python.
 """
 
-import gzip
 import io
-import json
-import uuid
-import zlib
 from collections.abc import Iterator
-from urllib.parse import urljoin
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from tallyhouse.llm import markup, warc_format
-from tallyhouse.llm.batches import SLICE_SIZE, map_batches, map_slices
-from tallyhouse.llm.warc_format import Message
-
-_DERIVED = {
-    "warc_type": "string",
-    "record_id": "string",
-    "refers_to": "string",
-    "target_uri": "string",
-    "source_payload_digest": "string",
-    "source_verified": "boolean",
-    "problem": "string",
-    "header": "string",
-    "content": "string",
-}
+from tallyhouse.llm import markup, warc_streams
+from tallyhouse.llm import warc_format as syntax
+from tallyhouse.llm.batches import SLICE_SIZE, map_batches, map_column
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 
+_PAYLOAD = pa.struct(
+    {
+        "text": pa.string(),
+        "problem": pa.string(),
+        "unchunked": pa.binary(),
+        "title": pa.string(),
+        "language": pa.string(),
+        "metas": pa.list_(pa.map_(pa.string(), pa.string())),
+        "links": pa.list_(pa.struct({"tag": pa.string(), "url": pa.string()})),
+    }
+)
+
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Each `record` of the plain or gzipped WARC files at a path, as bytes, with its `file` and `number` in it.
@@ -57,130 +53,140 @@ def derive(records: DataFrame) -> DataFrame:
     Other kinds of record give nothing. A payload that cannot be decoded gives only metadata, with a `problem`; a
     null or broken record gives a row with nothing but that. Repeated records give repeated, equal rows.
     """
-    result = ", ".join(f"{name} {kind}" for name, kind in _DERIVED.items())
-    return map_slices(records.select(F.col("record").cast("binary")), _derive_slice, result, by="record")
+    sources = _with_metadata(_responses(records))
+    converted = F.col("text").isNotNull()
+    sibling = {"WARC-Concurrent-To": F.when(converted, F.col("conversion_id"))}
+    metadata = _derivative("metadata", "application/json", F.col("json"), sibling)
+    conversion = _derivative("conversion", "text/plain; charset=utf-8", F.col("text"), {})
+    made = F.when(~F.col("whole"), None).when(converted, F.array(metadata, conversion)).otherwise(F.array(metadata))
+    of_source = ("refers_to", "target_uri", "source_payload_digest", "source_verified")
+    return sources.select(
+        *(F.when(F.col("whole"), F.col(name)).alias(name) for name in of_source),
+        F.when(F.col("whole"), F.col("problem")).otherwise("not a whole WARC record").alias("problem"),
+        F.inline_outer(made),
+    )
 
 
 def write_derivatives(derived: DataFrame, path: str, compression: str = "gzip") -> None:
     """Write WARC files to a new folder, under `warc_type=metadata` and `warc_type=conversion`."""
     records = derived.where("header IS NOT NULL").select("warc_type", F.concat("header", "content"))
-    records.write.partitionBy("warc_type").text(path, compression, lineSep=warc_format.RECORD_END)
-
-
-def _records_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            number = 0
-            for records in _record_runs(content.as_buffer()):
-                yield {"file": [path] * len(records), "number": range(number, number + len(records)), "record": records}
-                number += len(records)
-
-
-def _record_runs(content: pa.Buffer) -> Iterator[list[bytes | None]]:
-    stream = io.BufferedReader(pa.BufferReader(content))
-    run, size = [], 0
-    try:
-        for record in warc_format.split_records(gzip.open(stream) if stream.peek(2)[:2] == b"\x1f\x8b" else stream):
-            if size > SLICE_SIZE:
-                yield run
-                run, size = [], 0
-            run.append(record)
-            size += len(record)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        run.append(None)
-    yield run
+    records.write.partitionBy("warc_type").text(path, compression, lineSep=syntax.RECORD_END)
+
+
+def _responses(records: DataFrame) -> DataFrame:
+    """The responses and the records that are not `whole`: their `head`, their `block`, and that as `http` message."""
+    messages = records.select(F.inline(F.array(syntax.split_message(F.col("record").cast("binary")))))
+    head, block = F.col("head"), F.col("block")
+    sized = messages.withColumn("length", syntax.field(head, "Content-Length").try_cast("int"))
+    whole = F.coalesce(head.startswith("WARC/") & F.col("length").between(0, F.length("body")), F.lit(False))
+    blocks = sized.select(head, F.substr("body", F.lit(1), "length").alias("block"), whole.alias("whole"))
+
+    bare = F.struct(F.lit("").alias("head"), block.alias("body"))
+    http = F.when(F.startswith(block, F.lit(b"HTTP/")), syntax.split_message(block)).otherwise(bare)
+    is_response = F.lower(syntax.field(head, "WARC-Type")) == "response"
+    return blocks.where(is_response | ~F.col("whole")).withColumn("http", http)
+
+
+def _with_metadata(responses: DataFrame) -> DataFrame:
+    """Add what the derivatives say about each response: ids and digests, the payload's `text`, and `json`."""
+    head, http_head, body = F.col("head"), F.col("http.head"), F.col("http.body")
+    names = ("content-type", "content-encoding", "transfer-encoding")
+    address = F.btrim(syntax.field(head, "WARC-Target-URI"), F.lit("<>")).alias("target_uri")
+    coded = F.struct(body, "target_uri", *(F.lower(syntax.field(http_head, name)).alias(name) for name in names))
+    read = responses.select("*", address).withColumns(
+        {
+            "payload": map_column(coded, _read_payloads, from_arrow_type(_PAYLOAD).simpleString()),
+            "refers_to": F.coalesce(
+                syntax.field(head, "WARC-Record-ID"), syntax.record_id(F.concat(head, F.sha1("block")), "response")
+            ),
+            "date": syntax.field(head, "WARC-Date"),
+            "block_digest": syntax.field(head, "WARC-Block-Digest"),
+            "payload_digest": syntax.field(head, "WARC-Payload-Digest"),
+        }
+    )
+    # Crawlers differ in whether a payload's digest includes the framing of its chunks, so either is accepted.
+    payload_matches = (syntax.digest_matches(F.col("payload_digest"), it) for it in (body, F.col("payload.unchunked")))
+    block_matches = syntax.digest_matches(F.col("block_digest"), F.col("block"))
+    described = F.struct(
+        syntax.fields(head).alias("warc_headers"),
+        F.substring_index(http_head, "\n", 1).alias("http_status"),
+        syntax.fields(http_head).alias("http_headers"),
+        *(f"payload.{name}" for name in ("title", "language", "metas", "links")),
+    )
+    return read.select(
+        "*",
+        "payload.text",
+        "payload.problem",
+        F.to_json(described).alias("json"),
+        F.coalesce("payload_digest", syntax.digest(body)).alias("source_payload_digest"),
+        F.least(block_matches, F.greatest(*payload_matches)).alias("source_verified"),
+        *(syntax.record_id(F.col("refers_to"), kind).alias(f"{kind}_id") for kind in ("metadata", "conversion")),
+    )
+
+
+def _derivative(warc_type: str, content_type: str, content: Column, more: dict[str, Column]) -> Column:
+    own_id = F.col(f"{warc_type}_id")
+    values = {
+        "WARC-Type": warc_type,
+        "WARC-Record-ID": own_id,
+        "WARC-Date": F.col("date"),
+        "WARC-Target-URI": F.col("target_uri"),
+        "WARC-Refers-To": F.col("refers_to"),
+        "WARC-Source-Block-Digest": F.col("block_digest"),
+        "WARC-Source-Payload-Digest": F.col("source_payload_digest"),
+        **more,
+        "Content-Type": content_type,
+        "WARC-Block-Digest": syntax.digest(content),
+        "Content-Length": F.octet_length(content),
+    }
+    header = syntax.format_head("WARC/1.1", values).alias("header")
+    return F.struct(F.lit(warc_type).alias("warc_type"), own_id.alias("record_id"), header, content.alias("content"))
 
 
-def _derive_slice(batch: pa.RecordBatch) -> dict:
-    rows = [row for raw in batch["record"].to_pylist() for row in _derivatives(raw or b"")]
-    return {name: [row.get(name) for row in rows] for name in _DERIVED}
+def _read_payloads(responses: pa.StructArray) -> pa.StructArray:
+    return pa.array(map(_read_payload, *(column.to_pylist() for column in responses.flatten())), _PAYLOAD)
 
 
-def _derivatives(raw: bytes) -> list[dict]:
-    try:
-        source = warc_format.parse_record(raw)
-    except ValueError as error:
-        return [{"problem": str(error)}]
-    if source.get("warc-type").lower() != "response":
-        return []
-
-    over_http = source.body.startswith(b"HTTP/")
-    response = warc_format.parse_message(source.body) if over_http else Message("", [], source.body)
-    shared = {
-        "refers_to": source.get("warc-record-id") or _record_id(warc_format.digest(raw), "response"),
-        "target_uri": source.get("warc-target-uri").strip("<>") or None,
-        "source_payload_digest": source.get("warc-payload-digest") or warc_format.digest(response.body),
-        "source_verified": _verified(source, response),
-    }
-    metadata = {"warc_headers": source.fields, "http_status": response.first_line, "http_headers": response.fields}
+def _read_payload(
+    body: bytes | None, address: str | None, content_type: str | None, encoding: str | None, transfer: str | None
+) -> dict:
+    """A payload's plain text, if it has any, and what a page says about itself."""
+    found, media_type = {}, (content_type or "").partition(";")[0].strip()
     try:
-        text, page = _read_payload(response, shared["target_uri"] or "")
+        if "chunked" in (transfer or ""):
+            body = found["unchunked"] = warc_streams.unchunked(body)
+        if media_type in (*_HTML_TYPES, "text/plain"):
+            found["text"] = warc_streams.payload_text(body, encoding, content_type)
     except ValueError as error:
-        text, page, shared["problem"] = None, {}, str(error)
-
-    if text is None:
-        return [_record("metadata", "application/json", _json(metadata), source, shared)]
-    conversion = _record("conversion", "text/plain; charset=utf-8", text, source, shared)
-    sibling = {"WARC-Concurrent-To": conversion["record_id"]}
-    return [_record("metadata", "application/json", _json(metadata | page), source, shared, **sibling), conversion]
+        return found | {"problem": str(error)}
+    return found | _read_page(found["text"], address or "") if media_type in _HTML_TYPES else found
 
 
-def _verified(source: Message, response: Message) -> bool | None:
-    """Crawlers differ in whether the payload's digest includes the framing of chunks, so either is accepted."""
-    stated = source.get("warc-payload-digest")
-    try:
-        payload = warc_format.digest_matches(stated, response.body)
-        payload = payload or warc_format.digest_matches(stated, warc_format.unchunked(response))
-    except ValueError:
-        payload = False if stated else None
-    checks = {warc_format.digest_matches(source.get("warc-block-digest"), source.body), payload} - {None}
-    return all(checks) if checks else None
-
-
-def _read_payload(response: Message, address: str) -> tuple[str | None, dict]:
-    """The payload's plain text, if it has any, and what a page says about itself."""
-    media_type = response.get("content-type").partition(";")[0].strip().lower()
-    if media_type not in _HTML_TYPES:
-        return warc_format.payload_text(response) if media_type == "text/plain" else None, {}
-    page = markup.without_code(warc_format.payload_text(response))
+def _read_page(html: str, address: str) -> dict:
+    page = markup.without_code(html)
     tags = list(markup.describing_tags(page))
-    base = _resolved(address, next((found.get("href", "") for name, found in tags if name == "base"), ""))
-    targets = ((name, found.get("href") or found.get("src")) for name, found in tags if name != "base")
-    return markup.visible_text(page), {
+    bases = (found["href"] for name, found in tags if name == "base" and "href" in found)
+    links = [(name, url) for name, found in tags if name != "base" and (url := found.get("href") or found.get("src"))]
+    resolved = markup.resolve_links(next(markup.resolve_links(address, bases), address), (url for _, url in links))
+    return {
+        "text": markup.visible_text(page),
         "title": markup.title(page),
         "language": markup.declared_language(page) or None,
-        "metas": [found for name, found in tags if name == "meta"],
-        "links": [{"tag": name, "url": _resolved(base, target)} for name, target in targets if target],
-    }
-
-
-def _resolved(base: str, target: str) -> str:
-    try:
-        return urljoin(base, target.strip())
-    except ValueError:
-        return target
-
-
-def _record(warc_type: str, content_type: str, content: str, source: Message, shared: dict, **more: str) -> dict:
-    block, record_id = content.encode(errors="replace"), _record_id(shared["refers_to"], warc_type)
-    fields = {
-        "WARC-Type": warc_type,
-        "WARC-Record-ID": record_id,
-        "WARC-Date": source.get("warc-date"),
-        "WARC-Target-URI": shared["target_uri"],
-        "WARC-Refers-To": shared["refers_to"],
-        "WARC-Source-Block-Digest": source.get("warc-block-digest"),
-        "WARC-Source-Payload-Digest": shared["source_payload_digest"],
-        **more,
-        "Content-Type": content_type,
+        "metas": [list(found.items()) for name, found in tags if name == "meta"],
+        "links": [(name, url) for (name, _), url in zip(links, resolved)],
     }
-    header = warc_format.format_header(fields, block)
-    return shared | {"warc_type": warc_type, "record_id": record_id, "header": header, "content": block}
 
 
-def _record_id(origin: str, warc_type: str) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{origin}#{warc_type}').urn}>"
-
+def _records_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def rows(path: str, run: dict[int, bytes | None]) -> dict:
+        return {"file": [path] * len(run), "number": list(run), "record": list(run.values())}
 
-def _json(value: dict) -> str:
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            run, size, file = {}, 0, io.BufferedReader(pa.BufferReader(content.as_buffer()))
+            for number, record in enumerate(warc_streams.split_records(file)):
+                run[number], size = record, size + len(record or b"")
+                if size > SLICE_SIZE:
+                    yield rows(path, run)
+                    run, size = {}, 0
+            yield rows(path, run)

@@ -1,133 +1,85 @@
-"""The syntax of WARC records (ISO 28500) and of the HTTP responses within them."""
+"""The syntax of WARC records (ISO 28500) and of the HTTP responses within them, as column expressions.
 
-import base64
-import hashlib
-import io
-import re
-import zlib
-from collections.abc import Iterator
-from typing import BinaryIO, NamedTuple
+Both are messages: a first line and named fields, which are their head, then a blank line and a body.
+"""
 
-RECORD_END = "\r\n\r\n"
+import string
+import uuid
+from collections.abc import Mapping
 
-# A compressed payload that unpacks to more than this is reported as unreadable, since it would not fit a task.
-MAX_PAYLOAD_BYTES = 2**28
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
-_CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
+from tallyhouse.llm.batches import computed_once
 
+RECORD_END = "\r\n\r\n"
 
-class Message(NamedTuple):
-    """A first line, named fields in their original order and spelling, and the bytes after them."""
+# The digits of base 32 as Spark's `conv` writes them, and as RFC 4648 does.
+_CONV_DIGITS = string.digits + string.ascii_uppercase[:22]
+_BASE32_DIGITS = string.ascii_uppercase + "234567"
 
-    first_line: str
-    fields: list[tuple[str, str]]
-    body: bytes
 
-    def get(self, name: str) -> str:
-        """The first value of a field, whose name is given in lower case, or "" without one."""
-        return next((value for field, value in self.fields if field.lower() == name), "")
+def split_message(raw: Column) -> Column:
+    """A message's `head` as text, with plain line ends and folded lines joined, and its `body` as bytes."""
 
+    def parts(head: Column) -> Column:
+        end = F.octet_length(head) + 1
+        blank_line = F.when(F.substr(raw, end, F.lit(1)) == F.lit(b"\n"), 2).otherwise(4)
+        lines = F.regexp_replace(F.replace(F.make_valid_utf8(head), F.lit("\r")), r"\n[ \t]+", " ")
+        return F.struct(lines.alias("head"), F.substr(raw, end + blank_line).alias("body"))
 
-def parse_message(raw: bytes) -> Message:
-    """Split a WARC record or an HTTP response. Folded lines are joined to the field that they continue."""
-    head, *body = _BLANK_LINE.split(raw, maxsplit=1)
-    first_line, *lines = re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace")).split("\n")
-    fields = [(name.strip(), value.strip()) for name, colon, value in (line.partition(":") for line in lines) if colon]
-    return Message(first_line.strip(), fields, b"".join(body))
+    return computed_once(F.substring_index(F.substring_index(raw.cast("string"), "\r\n\r\n", 1), "\n\n", 1), parts)
 
 
-def parse_record(raw: bytes) -> Message:
-    """A WARC record with exactly its block as the body. Raises ValueError if it is not a whole one."""
-    record = parse_message(raw)
-    length = _block_length(record)
-    if len(record.body) < length:
-        raise ValueError("the record is cut off")
-    return record._replace(body=record.body[:length])
+def field(head: Column, name: str) -> Column:
+    """The first value of a field, in whatever case its name is written. Null if it is absent or empty."""
+    return F.trim(F.get(F.regexp_extract_all(head, F.lit(rf"(?i)\n{name}:[ \t]*+([^\n]+)")), 0))
 
 
-def split_records(stream: BinaryIO) -> Iterator[bytes]:
-    """The records of a file, one at a time. Stray lines between records come out too, for `parse_record` to refuse."""
-    head = []
-    for line in stream:
-        if line.startswith(b"WARC/") and head:
-            yield b"".join(head)
-            head = []
-        if line.strip():
-            head.append(line)
-        elif head:
-            raw, head = b"".join([*head, line]), []
-            try:
-                yield raw + stream.read(_block_length(parse_message(raw)))
-            except ValueError:
-                yield raw
-    if head:
-        yield b"".join(head)
+def fields(head: Column) -> Column:
+    """All fields in their original order and spelling, each as a list of its name and its value."""
+    lines = F.regexp_extract_all(head, F.lit(r"\n([^\n:]*+:[^\n]*)"))
+    return F.transform(lines, lambda line: F.split(line, r":\s*", 2))
 
 
-def format_header(fields: dict[str, str], block: bytes) -> str:
-    """Everything of a new record that precedes its block. Fields without a value are left out."""
-    complete = fields | {"WARC-Block-Digest": digest(block), "Content-Length": str(len(block))}
-    return "".join(["WARC/1.1\r\n", *(f"{name}: {value}\r\n" for name, value in complete.items() if value), "\r\n"])
+def format_head(first_line: str, values: Mapping[str, Column | str]) -> Column:
+    """The head of a new message with the blank line after it. A field whose value is null is left out."""
+    lines = (F.concat(F.lit(f"{name}: "), F.lit(value).cast("string")) for name, value in values.items())
+    return F.concat_ws("\r\n", F.lit(first_line), *lines, F.lit("\r\n"))
 
 
-def digest(data: bytes) -> str:
+def digest(data: Column) -> Column:
     """The customary labelled digest: SHA-1 in Base32."""
-    return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
-
-
-def digest_matches(labelled: str, data: bytes) -> bool | None:
-    """Whether data has a labelled digest, in Base32 or hexadecimal. None if there is none of a known kind."""
-    label, _, value = labelled.lower().partition(":")
-    if (algorithm := label.replace("-", "")) not in ("md5", "sha1", "sha256", "sha512"):
-        return None
-    actual = hashlib.new(algorithm, data).digest()
-    return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
-
-
-def payload_text(response: Message) -> str:
-    """The body of an HTTP response, unchunked, unpacked and decoded by its declared character set, or else UTF-8."""
-    body = unchunked(response)
-    encoding = response.get("content-encoding").lower()
-    if encoding in ("gzip", "x-gzip", "deflate"):
-        body = _inflate(body)
-    elif encoding not in ("", "identity"):
-        raise ValueError(f"unknown content encoding {encoding}")
-    declared = _CHARSET.search(response.get("content-type").encode()) or _CHARSET.search(body, 0, 1024)
-    try:
-        text = body.decode(declared[1].decode() if declared else "utf-8", "replace")
-    except (LookupError, ValueError):
-        text = body.decode(errors="replace")
-    return text.removeprefix("﻿")
-
-
-def unchunked(response: Message) -> bytes:
-    """The body of an HTTP response without the framing of a chunked transfer."""
-    if "chunked" not in response.get("transfer-encoding").lower():
-        return response.body
-    stream, chunks = io.BytesIO(response.body), []
-    while size := re.match(rb"\s*([0-9a-fA-F]{1,15})\s*(?:;|$)", stream.readline()):
-        if not (length := int(size[1], 16)):
-            return b"".join(chunks)
-        chunks.append(stream.read(length))
-        stream.readline()
-    raise ValueError("the chunks of the payload are damaged")
-
-
-def _block_length(record: Message) -> int:
-    length = record.get("content-length")
-    if not record.first_line.startswith("WARC/") or not re.fullmatch(r"[0-9]{1,10}", length):
-        raise ValueError("not a WARC record")
-    return int(length)
-
-
-def _inflate(packed: bytes) -> bytes:
-    # Adding 32 to the window size makes zlib accept a gzip header as well as its own.
-    unpacker = zlib.decompressobj(zlib.MAX_WBITS + 32)
-    try:
-        body = unpacker.decompress(packed, MAX_PAYLOAD_BYTES)
-    except zlib.error as error:
-        raise ValueError("the compressed payload is damaged") from error
-    if not unpacker.eof:
-        raise ValueError("the compressed payload is cut off or too large")
-    return body
+    return F.concat(F.lit("sha1:"), computed_once(F.sha1(data), _base32))
+
+
+def digest_matches(labelled: Column, data: Column) -> Column:
+    """Whether data has a labelled digest, in Base32 or hexadecimal. Null if there is none of a known kind."""
+    label = F.replace(F.lower(F.substring_index(labelled, ":", 1)), F.lit("-"))
+    stated = F.upper(F.btrim(F.substring_index(labelled, ":", -1), F.lit("=")))
+    actual = (
+        F.when(label == "sha1", F.sha1(data))
+        .when(label == "sha256", F.sha2(data, 256))
+        .when(label == "sha512", F.sha2(data, 512))
+        .when(label == "md5", F.md5(data))
+    )
+    return computed_once(actual, lambda digits: (stated == F.upper(digits)) | (stated == _base32(digits)))
+
+
+def record_id(origin: Column, warc_type: str) -> Column:
+    """The id of the record of a type that is made from `origin`: a name-based UUID of version 5."""
+    name = F.concat(origin, F.lit(f"#{warc_type}")).cast("binary")
+
+    def as_urn(hashed: Column) -> Column:
+        variant = F.translate(hashed.substr(17, 1), "0123456789abcdef", "89ab" * 4)
+        groups = hashed.substr(1, 8), hashed.substr(9, 4), hashed.substr(14, 3), variant, hashed.substr(18, 3)
+        return F.format_string("<urn:uuid:%s-%s-5%s-%s%s-%s>", *groups, hashed.substr(21, 12))
+
+    return computed_once(F.sha1(F.concat(F.lit(uuid.NAMESPACE_URL.bytes), name)), as_urn)
+
+
+def _base32(hexadecimal: Column) -> Column:
+    """Ten hexadecimal digits make eight of base 32. There is no padding."""
+    tens = F.regexp_extract_all(hexadecimal, F.lit("(.{1,10})"))
+    digits = F.array_join(F.transform(tens, lambda ten: F.lpad(F.conv(F.rpad(ten, 10, "0"), 16, 32), 8, "0")), "")
+    return F.left(F.translate(digits, _CONV_DIGITS, _BASE32_DIGITS), F.ceil(F.length(hexadecimal) * 4 / 5).cast("int"))

@@ -4,10 +4,14 @@ import base64
 import gzip
 import hashlib
 import json
+import uuid
+from urllib.parse import urljoin
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from tallyhouse.llm import markup, warc
+from tallyhouse.llm import markup, warc, warc_format
 from tallyhouse.session import local_rows
 from tests.llm.corpora import with_clashes
 
@@ -54,6 +58,7 @@ def test_derivatives_link_to_their_response_and_keep_its_headers(spark):
         }
         assert row.source_verified and row.problem is None
     assert fields(metadata.header)["WARC-Concurrent-To"] == conversion.record_id != metadata.record_id
+    assert conversion.record_id == f"<{uuid.uuid5(uuid.NAMESPACE_URL, '<urn:test:a>#conversion').urn}>"
     assert conversion.content == TEXT
 
     described = json.loads(metadata.content)
@@ -75,6 +80,18 @@ def test_payloads_are_unchunked_unpacked_and_decoded(spark):
     assert derive(spark, record("a", chunked, headers))[1].content == TEXT
 
 
+def test_digests_of_other_kinds_are_verified(spark):
+    rows = [
+        (f"{label}:{spell(hashlib.new(label.replace('-', ''), b'data').digest()).decode()}", data)
+        for label in ("md5", "SHA-1", "sha256", "sha512")
+        for spell in (base64.b16encode, base64.b32encode)
+        for data in (b"data", b"other")
+    ]
+    stated = local_rows(spark, [*rows, ("crc:1", b""), (None, b"")], "digest string, data binary")
+    found = stated.select(warc_format.digest_matches(stated.digest, stated.data)).collect()
+    assert [row[0] for row in found] == [True, False] * 8 + [None, None]
+
+
 def test_odd_records(spark):
     long = record("long", b"<p>word " * 300_000)
     both = ["metadata", "conversion"]
@@ -113,6 +130,11 @@ def test_files_round_trip(spark, tmp_path):
     assert sorted(row.record for row in warc.read_records(spark, str(tmp_path / "out")).collect()) == expected
 
 
+@given(st.sampled_from(["http://a.test", "https://a.test:80/b/c?d#e", "x", ""]), st.text("/a.?#;: \t", max_size=7))
+def test_links_resolve_as_in_the_standard_library(base, target):
+    assert list(markup.resolve_links(base, [target])) == [urljoin(base, target.strip())]
+
+
 @pytest.mark.parametrize("scrap", ["<a ", "<script>", "<!--", "<a b='", '<a b=" ', "<title ", "&#", "<nav>", "<a b ="])
 def test_unclosed_markup_takes_linear_time(scrap):
     page = markup.without_code("kept " + scrap * 100_000)
