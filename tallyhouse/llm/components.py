@@ -1,4 +1,4 @@
-"""Connected components of a graph of document ids."""
+"""Connected components of a graph whose nodes are 64-bit integers."""
 
 from collections.abc import Iterator
 from functools import partial
@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import mix
 from tallyhouse.llm.batches import map_batches
 from tallyhouse.operators.graph import contract
-from tallyhouse.sources.scratch import stage
 
 
-def smallest_reachable(edges: DataFrame) -> DataFrame:
-    """For every `node` of the edges `a`, `b`, the smallest node of its `component`."""
-    groups = contract(edges, _choose_merges)
-    smallest = stage(groups.groupBy("group").agg(F.min("node").alias("component")))
-    return groups.join(smallest, "group").select("node", "component")
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """A `group` label for every `node` of the edges `a`, `b`, equal for nodes that a path connects."""
+    return contract(edges, _choose_merges)
 
 
 def unite(groups: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:

@@ -52,8 +52,10 @@ def report(index: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WO
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The documents without any exact window of the benchmark, unchanged. Rows with the same id go together."""
-    return without(docs, contamination(docs, benchmark, window_words, slop=0).where("n_hit > 0"))
+    """The documents without any exact window of the benchmark, unchanged. Ids may be null or repeated."""
+    key = F.xxhash64("doc_id", "text")
+    found = contamination(docs.select(key.alias("doc_id"), "text"), benchmark, window_words, slop=0)
+    return without(docs, key, found.where("n_hit > 0").select("doc_id"))
 
 
 def _union(lists: Column) -> Column:

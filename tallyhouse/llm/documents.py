@@ -25,7 +25,6 @@ def ordinal(doc_id: Column | str) -> Column:
     return F.coalesce(doc_id, F.lit(2**63 - 1)).cast("bigint")
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows whose `doc_id` is not in `dropped`. Texts are shuffled only if those ids are too many to broadcast."""
-    ids = join_side(dropped.select(ordinal("doc_id").alias("id")).distinct())
-    return packed(docs, id=ordinal("doc_id")).join(ids, "id", "left_anti").select("row.*")
+def without(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
+    """The rows whose `key` is not in the one column of `dropped`. Texts are shuffled only if those are many."""
+    return packed(docs, key=key).join(join_side(dropped.toDF("key").distinct()), "key", "left_anti").select("row.*")

@@ -35,10 +35,9 @@ _FRONTIER = 2**16
 
 
 def spanning_links(points: DataFrame, max_distance: int, task_rows: int = 50_000) -> DataFrame:
-    """Edges `a`, `b` between `id`s that connect exactly what chains of close fingerprints connect.
+    """Edges `a`, `b` between fingerprints that connect exactly what chains of close ones connect.
 
-    `points` have an `id` and a `fingerprint`, both distinct. No pair of nodes with more than `task_rows`
-    fingerprints is given to a task.
+    `points` have each `fingerprint` once. No pair of nodes with more than `task_rows` of them is given to a task.
     """
     if not 0 <= max_distance < 64 or task_rows < 2:
         raise ValueError("max_distance must be from 0 to 63, and task_rows at least 2")
@@ -76,14 +75,14 @@ def _member(depth: int, other: Column) -> list[Column]:
     """The columns of a row under the pair of its own node and the `other` one."""
     own = _path(depth)
     nodes = [F.least(own, other).alias("left"), F.greatest(own, other).alias("right"), (own > other).alias("on_right")]
-    return [F.col("trie"), F.lit(depth).alias("depth"), *nodes, F.col("key"), F.col("id")]
+    return [F.col("trie"), F.lit(depth).alias("depth"), *nodes, F.col("key"), F.col("fingerprint")]
 
 
 def _roots(points: DataFrame, max_distance: int, depth: int) -> DataFrame:
     """The pairs at the end of each trie's first block. With no errors allowed there, they pair a node with itself."""
     bits, starts = F.col("fingerprint"), _block_starts(max_distance)
     turned = [F.shiftleft(bits, by).bitwiseOR(F.shiftrightunsigned(bits, -by % 64)) for by in starts]
-    return points.select("id", F.posexplode(F.array(*turned)).alias("trie", "key")).select(_member(depth, _path(depth)))
+    return points.select(bits, F.posexplode(F.array(*turned)).alias("trie", "key")).select(_member(depth, _path(depth)))
 
 
 def _crowded_pairs(members: DataFrame, task_rows: int) -> DataFrame:
@@ -110,9 +109,9 @@ def _finish(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[di
         with_itself = np.asarray(batch["left"])[starts] == np.asarray(batch["right"])[starts]
         pairs = np.array([starts, middles, np.where(with_itself, starts, middles), ends, np.zeros_like(starts)])
         groups = _walk(np.asarray(batch["key"]).view(np.uint64), pairs.astype(np.int32), max_distance)
-        ids = np.asarray(batch["id"])
-        linked = ids != ids[groups]
-        yield {"a": ids[groups][linked], "b": ids[linked]}
+        own = np.asarray(batch["fingerprint"])
+        linked = own != own[groups]
+        yield {"a": own[groups][linked], "b": own[linked]}
 
 
 def _walk(keys: np.ndarray, pairs: np.ndarray, max_distance: int) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 `docs` have `doc_id` and `text`. Documents are linked if their fingerprints differ in at most `max_distance`
 bits, and a group is whatever chains of links connect. Null and blank texts have the fingerprint zero, and
-are linked like any other. A null id counts as the greatest, and rows with the same id as one document.
+are linked like any other. Every row is judged by its own text, even if its id is null or repeated.
 """
 
 from functools import partial
@@ -14,11 +14,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import map_column
-from tallyhouse.llm.components import smallest_reachable
+from tallyhouse.llm.batches import map_column, packed
+from tallyhouse.llm.components import connected_groups
 from tallyhouse.llm.documents import ordinal, without
 from tallyhouse.llm.hamming_trie import spanning_links
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.lookup import join_evenly
+from tallyhouse.sources.scratch import Scratch, stage
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -42,24 +43,39 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Every row's `doc_id`, `fingerprint` and `component_id`, the smallest id in its group.
-
-    Equal fingerprints are merged first, so any number of exact copies enters the search as one.
-    """
+    """Every row's `doc_id`, `fingerprint` and `component_id`, the smallest id in its group that is not null."""
     prints = stage(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
-    points = stage(prints.groupBy("fingerprint").agg(F.min(ordinal("doc_id")).alias("id")))
-    components = smallest_reachable(spanning_links(points, max_distance)).withColumnRenamed("node", "id")
-    component_id = F.coalesce("component", "id").alias("component_id")
-    groups = points.join(components, "id", "left").select("fingerprint", component_id)
-    return prints.join(stage(groups), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _with_least(prints, "doc_id", max_distance).selectExpr("doc_id", "fingerprint", "least AS component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Of each group, the document with the smallest id, unchanged."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return without(docs, groups.where(ordinal("doc_id") != F.col("component_id")))
+    """Exactly one row of each group, unchanged: that with the smallest id, where null is the greatest."""
+    key = F.struct(ordinal("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    prints = stage(docs.select(key.alias("key"), fingerprint("text", shingle_words).alias("fingerprint")))
+    fates = _with_least(prints, "key", max_distance).groupBy("key", F.expr("key = least AS stays")).count()
+    surplus = stage(fates.where("NOT stays OR count > 1"))
+    kept = without(docs, key, surplus.select("key"))
+
+    # No key tells the repeats of a row apart, so all of them were taken out, and one comes back.
+    repeated, found = Scratch(docs.sparkSession).stage_counted(surplus.where("stays").select("key"))
+    if not found:
+        return kept
+    repeats = join_evenly(packed(docs, key=key), repeated, ["key"], "left_semi")
+    return kept.union(repeats.dropDuplicates(["key"]).select("row.*"))
+
+
+def _with_least(prints: DataFrame, column: str, max_distance: int) -> DataFrame:
+    """Add the `least` value of a column in each row's group.
+
+    Equal fingerprints are merged first, so any number of exact copies enters the search as one.
+    """
+    points = stage(prints.groupBy("fingerprint").agg(F.min(column).alias("least")))
+    labels = connected_groups(spanning_links(points, max_distance)).withColumnRenamed("node", "fingerprint")
+    of_groups = stage(points.join(labels, "fingerprint").groupBy("group").agg(F.min("least").alias("least")))
+    linked = labels.join(of_groups, "group").select(*points.columns)
+    return prints.join(stage(points.join(labels, "fingerprint", "left_anti").union(linked)), "fingerprint")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

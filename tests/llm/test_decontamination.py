@@ -77,6 +77,12 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and {row.doc_id for row in kept.collect()} == {1, 2, 3, 5, None}
 
 
+def test_a_clean_row_stays_even_if_it_shares_its_id_with_a_contaminated_one(spark):
+    docs = documents(spark, [(None, "leak"), (None, "clean"), (1, "leak"), (1, "clean")])
+    kept = decontamination.drop_contaminated(docs, table(spark, "benchmark", [(1, "leak")]))
+    assert [row.text for row in kept.collect()] == ["clean"] * 2
+
+
 def test_empty_tables(spark):
     report = decontamination.contamination(documents(spark, [(1, "a b"), (2, None)]), table(spark, "benchmark", []))
     assert bag(report.collect()) == [(1, 2, 0, [], []), (2, 0, 0, [], [])]

@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from tallyhouse.llm import queries, simhash
-from tallyhouse.llm.components import smallest_reachable
+from tallyhouse.llm.components import connected_groups
 from tallyhouse.llm.hamming_trie import spanning_links
 from tallyhouse.session import local_rows, setting
 from tests.llm.corpora import ODD_TEXTS, bag, documents, stored, with_clashes
@@ -31,6 +31,11 @@ def plain_components(fingerprints: dict[int, int], max_distance: int) -> dict[in
     return component
 
 
+def smallest_reachable(edges) -> dict[int, int]:
+    smallest, labels = {}, connected_groups(edges).orderBy("node").collect()
+    return {row.node: smallest.setdefault(row.group, row.node) for row in labels}
+
+
 def signed(bits: int) -> int:
     return bits - (bits >> 63 << 64)
 
@@ -43,31 +48,33 @@ def test_the_trie_connects_what_all_pairs_would(spark, max_distance, task_rows):
         flipped = chance.sample(range(64), max_distance + chance.randrange(2))
         values.append(chance.choice(values) ^ sum(1 << bit for bit in flipped))
     values += [hot ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 5))) for _ in range(250)]
-    fingerprints = dict(enumerate(set(values)))
+    fingerprints = {signed(bits): bits for bits in values}
 
-    points = local_rows(spark, [(n, signed(bits)) for n, bits in fingerprints.items()], "id bigint, fingerprint bigint")
-    found = dict(smallest_reachable(spanning_links(points, max_distance, task_rows)).collect())
+    points = local_rows(spark, [(bits,) for bits in fingerprints], "fingerprint bigint")
+    found = smallest_reachable(spanning_links(points, max_distance, task_rows))
     assert {n: found.get(n, n) for n in fingerprints} == plain_components(fingerprints, max_distance)
 
 
 def test_a_dense_cluster_gives_few_edges(spark):
-    edges = spanning_links(spark.range(2**14).selectExpr("id", "id AS fingerprint"), 4)
+    edges = spanning_links(spark.range(2**14).toDF("fingerprint"), 4)
     assert edges.count() < 5 * 2**14
-    assert smallest_reachable(edges).groupBy("component").count().collect() == [(0, 2**14)]
+    assert smallest_reachable(edges) == dict.fromkeys(range(2**14), 0)
 
 
 def test_a_long_chain_scattered_over_small_batches_is_one_component(spark):
     edges = spark.range(3000).selectExpr("id * 7 % 3001 AS a", "(id + 1) * 7 % 3001 AS b").repartition(8)
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "200"):
-        assert smallest_reachable(edges).groupBy("component").count().collect() == [(0, 3001)]
+        assert smallest_reachable(edges) == dict.fromkeys(range(3001), 0)
 
 
 def test_odd_rows(spark):
-    docs = with_clashes(documents(spark, ODD_TEXTS))
-    merged = {2: 1, 3: 3, 7: 6, None: 2**63 - 1}
-    expected = [(n, signed(plain_fingerprint(text)), merged.get(n, n)) for n, text in ODD_TEXTS]
+    texts = [*ODD_TEXTS, (None, "one"), (7, prose("same id", 20))]
+    docs = with_clashes(documents(spark, texts))
+    merged = {"": 1, prose("twice", 70): 6, "one": 2**62}
+    expected = [(n, signed(plain_fingerprint(text)), merged.get(text, n)) for n, text in texts]
     assert bag(simhash.near_duplicate_groups(docs).collect()) == bag(expected)
-    assert bag(simhash.drop_near_duplicates(docs).collect()) == bag(r for r in docs.collect() if r.doc_id not in (2, 7))
+    kept = {row for row in docs.collect() if row.doc_id == merged.get(row.text, row.doc_id)}
+    assert bag(simhash.drop_near_duplicates(docs).collect()) == bag(kept)
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
 
 
