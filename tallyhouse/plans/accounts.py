@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import publishing
 from tallyhouse.operators import ledger
-from tallyhouse.plans.common import feed, folder, journal
+from tallyhouse.plans.common import feed, folder, journal, movements
 from tallyhouse.reports import accounts, balances
 from tallyhouse.sources.inputs import read_table
 
@@ -26,12 +26,12 @@ def lock_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each account was in good standing, under dispute, overdrawn or locked."""
-    return accounts.status_periods(journal(spark, data_dir))
+    return accounts.status_periods(movements(spark, data_dir))
 
 
 def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that still hold money but have been idle for 60 days."""
-    return accounts.dormant(journal(spark, data_dir))
+    return accounts.dormant(movements(spark, data_dir))
 
 
 def top_overdrawn_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,22 +41,22 @@ def top_overdrawn_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_account_balances(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store, by date, each account's closing and lowest balance for every day on which money moved."""
-    return publishing.publish_daily_balances(journal(spark, data_dir), folder(spark, output))
+    return publishing.publish_daily_balances(movements(spark, data_dir), folder(spark, output))
 
 
 def monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly statement for every account, with flows and the average daily balance."""
-    return balances.statements(journal(spark, data_dir))
+    return balances.statements(movements(spark, data_dir))
 
 
 def balances_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inquiry from audit and support, answered with the balances at the moment asked about."""
-    return balances.as_of(journal(spark, data_dir), read_table(spark, data_dir, "balance_inquiries"))
+    return balances.as_of(movements(spark, data_dir), read_table(spark, data_dir, "balance_inquiries"))
 
 
 def daily_trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the money in and out and the funds owed to all clients at the close."""
-    return balances.trial_balance(journal(spark, data_dir))
+    return balances.trial_balance(movements(spark, data_dir))
 
 
 def double_entry_postings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

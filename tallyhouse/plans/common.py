@@ -18,9 +18,20 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payment_feed")
 
 
-def journal(spark: SparkSession, data_dir: str, withdrawals_only: bool = False) -> DataFrame:
+def journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's journal under the standard hold."""
-    return ledger.feed_journal(feed(spark, data_dir), withdrawals_only=withdrawals_only)
+    return ledger.feed_journal(feed(spark, data_dir))
+
+
+def movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of the journal that reports on balances need: no ids, senders or requested amounts."""
+    columns = ("client", "pos", "effective_at", "kind", "outcome", "moved", *ledger.BALANCES)
+    return ledger.feed_journal(feed(spark, data_dir), columns=columns)
+
+
+def decided_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The journal's withdrawals."""
+    return ledger.feed_journal(feed(spark, data_dir), withdrawals_only=True)
 
 
 def claims(spark: SparkSession, data_dir: str, withdrawals: bool = False) -> DataFrame:

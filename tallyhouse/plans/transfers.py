@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.common import QUARTER_CLOSE, claims, feed, journal
+from tallyhouse.plans.common import QUARTER_CLOSE, claims, decided_withdrawals, feed, journal
 from tallyhouse.reports import deposits, hold_studies, withdrawals
 
 
@@ -28,12 +28,12 @@ def rounding_residue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every withdrawal as decided at its release, with the funds it met and any shortfall."""
-    return withdrawals.decisions(journal(spark, data_dir, withdrawals_only=True))
+    return withdrawals.decisions(decided_withdrawals(spark, data_dir))
 
 
 def dedup_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each withdrawal id followed through its retries to the single payout, if any."""
-    return withdrawals.retries(journal(spark, data_dir, withdrawals_only=True))
+    return withdrawals.retries(decided_withdrawals(spark, data_dir))
 
 
 def pending_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,4 +39,8 @@ class Folder:
         """The sorted names in the folder; none if it does not exist."""
         if not self.file_system.exists(self.location):
             return []
-        return sorted(status.getPath().getName() for status in self.file_system.listStatus(self.location))
+        # Joined in the JVM, a listing of any length costs Python a fixed number of calls.
+        statuses = self.file_system.listStatus(self.location)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)

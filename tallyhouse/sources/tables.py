@@ -142,12 +142,16 @@ class SnapshotTable(Table):
     def replace(self, rows: DataFrame) -> None:
         """Commit rows, and leave only them in the table's folder, so that any reader of it gets them alone.
 
-        The commits before are kept in `<table>.superseded`. They move only once the new one is finished.
+        The commit before moves to `<table>.superseded` once the new one is finished. So does whatever a
+        failed write has left.
         """
-        self.commit(rows)
-        *superseded, _ = self.commits().values()
-        for folder in superseded:
-            Folder(self.spark, folder).move_into(Folder(self.spark, f"{self.path.rstrip('/')}.superseded").make())
+        try:
+            self.commit(rows)
+        finally:
+            current, superseded = self.current_folder(), Folder(self.spark, f"{self.path.rstrip('/')}.superseded")
+            for folder in {f"{self.path}/{name}" for name in filter(_COMMIT_FOLDER.match, self._folder.names())}:
+                if folder != current:
+                    Folder(self.spark, folder).move_into(superseded.make())
 
     def current_folder(self, before: int | None = None) -> str | None:
         """The folder of the last commit, or of the last one below `before`."""

@@ -128,7 +128,7 @@ def test_a_second_export_replaces_the_first_for_any_reader(spark, tmp_path):
     with pytest.raises(PySparkException, match="lost"):
         publishing.export_accounts(failing, f"{tmp_path}/out")
     assert totals() == ["12.5000"]
-    assert len(list((tmp_path / "out/accounts.superseded").iterdir())) == 1
+    assert len(list((tmp_path / "out/accounts.superseded").glob("*/_SUCCESS"))) == 1
 
 
 @pytest.mark.parametrize(

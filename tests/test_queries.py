@@ -37,12 +37,15 @@ def supplied(request, spark, data_dir):
 def sliced(request, spark, odd_dir):
     """The odd tables, handled as huge ones would be. The journal has its own such tests, and is made once."""
     session = spark.newSession()
-    journal = stage(common.journal(session, odd_dir))
+    journal, feed_journal = stage(common.journal(session, odd_dir)), ledger.feed_journal
+
+    def made_once(feed, columns=ledger.JOURNAL, withdrawals_only=False):
+        return feed_journal(feed, withdrawals_only=True) if withdrawals_only else journal.select(*columns)
+
     session.conf.set(MIN_SLICE_ROWS_SETTING, "4")
     session.conf.set(SIFT_ABOVE_SETTING, "0")
     with pytest.MonkeyPatch.context() as patch:
-        whole = ledger.feed_journal
-        patch.setattr(ledger, "feed_journal", lambda feed, **cut: whole(feed, **cut) if any(cut.values()) else journal)
+        patch.setattr(ledger, "feed_journal", made_once)
         with Comparison(session, odd_dir, selected_names(request, "test_with_busy_keys_sliced")) as comparison:
             yield comparison
 
