@@ -9,7 +9,7 @@ from tallyhouse.llm import queries, simhash
 from tallyhouse.llm.components import connected_groups
 from tallyhouse.llm.hamming_trie import spanning_links
 from tallyhouse.session import local_rows, setting
-from tests.llm.corpora import ODD_TEXTS, bag, documents, stored, with_clashes
+from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, stored, with_clashes
 
 
 def plain_fingerprint(text: str | None) -> int:
