@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,6 +15,10 @@ from tallyhouse.llm.arrays import bounded_runs
 # Working arrays are tens of times larger than their text. Slices of this size keep them in the processor's caches.
 SLICE_SIZE = 2**19
 
+# A batch is held several times over outside the JVM's heap, and with whole documents Spark's default fills 64 MB.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "6m"
+
 
 def slices(column: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Runs of rows with at most `size` bytes, or list elements, in all. A larger row stands alone.
@@ -32,11 +36,13 @@ def map_column(
     """A column of the type `result`, computed by a function that takes and returns one value per row."""
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
+    _prefer_small_batches(SparkSession.active())
 
     def by_slices(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in columns:
             for rows in slices(values, size):
                 yield function(values[rows]).cast(arrow_type)
+        _release_memory()
 
     return F.arrow_udf(by_slices, result_type)(column)
 
@@ -47,10 +53,12 @@ def map_batches(
     """Rows of the schema `result`, from a function that turns a task's batches into dictionaries of columns."""
     schema = DataType.fromDDL(result)
     arrow_schema = to_arrow_schema(schema)
+    _prefer_small_batches(rows.sparkSession)
 
     def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(filter(len, batches)):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(converted, schema)
 
@@ -105,3 +113,15 @@ def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
     """The rows that went into `packed`, with the given columns added or put in place of their namesakes."""
     own = [columns.pop(name.lower(), F.col("row")[name]).alias(name) for name in rows.schema["row"].dataType.names]
     return rows.select(*own, *(column.alias(name) for name, column in columns.items()))
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Set the session's batch size unless someone has chosen one. It has to stay set, since results are lazy."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Python workers are reused, and would each keep as much memory as their largest task ever took."""
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()

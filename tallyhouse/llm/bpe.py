@@ -74,15 +74,17 @@ class Vocabulary:
         return arrays.cut_bytes(data, token_offsets[offsets])
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: Column | str = "text") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, text: Column | str = "text", audit: bool = False) -> DataFrame:
     """Every row with its text's `token_ids`, and in `token_offsets` the byte at which each token begins.
 
     These replace any columns of the same names. There are no special tokens. A null text has no tokens,
     like an empty one, and bytes that are not valid UTF-8 are encoded as U+FFFD. Nothing is shuffled.
+
+    `audit` adds the column `decoded`, which is what `decode` makes of the ids, without a second Python worker.
     """
-    result = "struct<token_ids: array<int>, token_offsets: array<int>>"
-    tokens = map_column(F.make_valid_utf8(text), _Encoder(vocabulary).encode, result)
-    return with_fields(docs, tokens, "token_ids", "token_offsets")
+    fields = {"token_ids": "array<int>", "token_offsets": "array<int>"} | ({"decoded": "binary"} if audit else {})
+    result = ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    return with_fields(docs, map_column(F.make_valid_utf8(text), _Encoder(vocabulary, audit).encode, result), *fields)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -96,8 +98,9 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 class _Encoder:
     """What one task knows. Ids are kept as packed 32-bit integers, which Arrow can copy in bulk."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, audit: bool):
         self.vocabulary = vocabulary
+        self.audit = audit
         self.cache: dict[bytes, bytes] = {}
 
     @cached_property
@@ -113,8 +116,10 @@ class _Encoder:
         byte_offsets = arrays.offsets_of(self.vocabulary.lengths.take(ids))
         offsets = np.searchsorted(byte_offsets, text_offsets)
         within_text = (byte_offsets[:-1] - np.repeat(text_offsets[:-1], np.diff(offsets))).astype(np.int32)
-        lists = [arrays.cut_values(values, offsets) for values in (ids, within_text)]
-        return pa.StructArray.from_arrays(lists, ["token_ids", "token_offsets"])
+        found = {"token_ids": arrays.cut_values(ids, offsets), "token_offsets": arrays.cut_values(within_text, offsets)}
+        if self.audit:
+            found["decoded"] = self.vocabulary.spell(found["token_ids"])
+        return pa.StructArray.from_arrays(list(found.values()), list(found))
 
     def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
         """A piece that is a token is that token, whether or not merging would lead to it."""

@@ -33,7 +33,7 @@ _BOUNDARY = b""
 _CANDIDATES = 2**19
 
 
-def build_index(docs: DataFrame, segment_bytes: int = 6 * 2**20) -> DataFrame:
+def build_index(docs: DataFrame, segment_bytes: int = 2**23) -> DataFrame:
     """The index of every word of every row's `text`, built without a shuffle. Store it before searching it.
 
     Each row is a document, whatever its `doc_id`. A null text has no words.

@@ -34,8 +34,8 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the bytes that they decode to."""
-    vocabulary = standard_vocabulary(tokenizer_dir)
-    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select("doc_id", *token_digests(vocabulary))
+    docs = read_table(spark, data_dir, "documents")
+    return audited_tokens(docs, "doc_id", tokenizer_dir=tokenizer_dir)
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,13 +92,14 @@ def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
-def token_digests(vocabulary: bpe.Vocabulary) -> list[Column]:
-    """`n_tokens`, `ids_sha256` and `decoded_sha256` of `token_ids`, by which an encoding can be audited."""
-    return [
+def audited_tokens(docs: DataFrame, *columns: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Some columns of the encoded documents, with the count and digests by which the encoding can be audited."""
+    return bpe.encode(docs, standard_vocabulary(tokenizer_dir), audit=True).select(
+        *columns,
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         _list_digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
-    ]
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def _held_out() -> Column:
