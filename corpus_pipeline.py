@@ -9,7 +9,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.llm import bpe, decontamination, queries, simhash, substrings
+from tallyhouse.llm import decontamination, queries, simhash, substrings
 from tallyhouse.llm.documents import read_table
 from tallyhouse.session import application_session
 from tallyhouse.sources.scratch import Scratch, staging_scope
@@ -37,9 +37,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's token ids, with the digests of those and of their decoded bytes. A null text has no tokens."""
-    vocabulary = queries.standard_vocabulary()
-    encoded = bpe.encode(docs, vocabulary)
-    return encoded.select("doc_id", "lang", "source", "token_ids", *queries.token_digests(vocabulary))
+    return queries.audited_tokens(docs, "doc_id", "lang", "source", "token_ids")
 
 
 STAGES = [
