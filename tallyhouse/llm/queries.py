@@ -26,10 +26,17 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of each web page, with a text model learned from all documents."""
-    model = language.fit_text_model(read_table(spark, data_dir, "documents"))
-    return language.identify_languages(read_table(spark, data_dir, "pages"), model)
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each web page and of each document, under its `page_id` or its `doc_id`.
+
+    The text model is learned from the languages stored with the documents, so for them this is an audit of
+    those. A document has no markup to declare anything, and its source stands in for a host.
+    """
+    docs, pages = (read_table(spark, data_dir, name) for name in ("documents", "pages"))
+    plain = docs.select("doc_id", F.col("source").alias("url"), F.replace("text", F.lit("<"), F.lit(" ")).alias("html"))
+    both = plain.unionByName(pages.select("page_id", "url", "html"), allowMissingColumns=True)
+    keyed = both.withColumn("ids", F.struct("doc_id", "page_id"))
+    return language.identify_languages(keyed, language.fit_text_model(docs), "ids").select("ids.*", "*").drop("ids")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

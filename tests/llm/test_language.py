@@ -69,7 +69,8 @@ def test_held_out_accuracy(spark, data_dir):
     assert language.identify_languages(pages, fitted, "truth").selectExpr("avg(int(lang = truth))").first()[0] > 0.97
 
 
-def test_the_query_agrees_with_what_pages_declare(spark, data_dir):
-    found = queries.page_languages(spark, data_dir)
-    assert found.count() == read_table(spark, data_dir, "pages").count()
-    assert found.selectExpr("avg(int(lang = declared_lang))").first()[0] > 0.95
+def test_the_query_covers_both_tables_and_agrees_with_what_pages_declare(spark, data_dir):
+    found = queries.text_languages(spark, data_dir)
+    docs, pages, agreed = found.selectExpr("count(doc_id)", "count(page_id)", "avg(int(lang = declared_lang))").first()
+    assert [docs, pages] == [read_table(spark, data_dir, name).count() for name in ("documents", "pages")]
+    assert agreed > 0.95
