@@ -84,7 +84,10 @@ def quarantine_lines(lines: DataFrame, output: str, strict: bool = False, rules:
 
 
 def _every_file(spark: SparkSession, folder: str) -> DataFrame:
-    return stage(landing.read_lines(spark, folder).unionByName(landing.unread_files(spark, folder)))
+    lines, unread = side_by_side(
+        spark, lambda: stage(landing.read_lines(spark, folder)), lambda: stage(landing.unread_files(spark, folder))
+    )
+    return lines.unionByName(unread)
 
 
 def _balances_per_file(transactions: DataFrame) -> DataFrame:
