@@ -47,7 +47,8 @@ class ToxicityModel:
     def drop_toxic(self, docs: DataFrame) -> DataFrame:
         """The rows that are not rejected, unchanged."""
         judged = self.judge(packed(docs, text=F.col("text"), lang=F.col("lang")))
-        return judged.where("NOT rejected").select("row.*")
+        # From a plain negation Spark would infer a null check on the score, and score every text again for it.
+        return judged.where("NOT coalesce(rejected, false)").select("row.*")
 
 
 def fit(

@@ -57,6 +57,11 @@ def test_odd_rows_and_an_insult_at_the_very_end(spark, model):
     assert model.judge(documents(spark, [])).collect() == []
 
 
+def test_filtering_scores_each_text_once(spark, model, capsys):
+    model.drop_toxic(documents(spark, TEXTS)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_a_score_does_not_depend_on_the_neighbouring_rows(model):
     texts = pa.array(["grumblefrog", None, prose(1, 9000), "ka", "grumblefrog lo"])
     alone = [model.network.probabilities(texts[at : at + 1])[0].as_py() for at in range(len(texts))]
