@@ -46,12 +46,15 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in shards of equal row counts, with its size and checksum for a manifest."""
+    """Each document's place in shards of equal row counts, with its size and checksum for a manifest.
+
+    The checksum also tells apart documents whose id is null or repeated, so that they are shuffled like any other.
+    """
     content = F.coalesce("text", F.lit("")).cast("binary")
     size = (F.length(content) + 1).cast("bigint")
     docs = read_table(spark, data_dir, "documents")
     manifest = docs.select("doc_id", "source", size.alias("size"), F.crc32(content).alias("text_crc32"))
-    return sharding.assign_shards(manifest, SHARDS).selectExpr(
+    return sharding.assign_shards(manifest, SHARDS, identity=("doc_id", "text_crc32")).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "source"
     )
 

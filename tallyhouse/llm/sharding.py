@@ -43,8 +43,13 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards` to a new folder, as one Parquet file per shard in the order of its slots."""
-    assigned.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write the result of `assign_shards` to a new folder, with a folder of Parquet files per shard.
+
+    Each task writes a range of slots, so a shard may be far larger than a task. Read in the order of their
+    part numbers, a shard's files give its rows in the order of their slots.
+    """
+    place = ["shard", "slot"]
+    assigned.repartitionByRange(*place).sortWithinPartitions(*place).write.partitionBy("shard").parquet(path)
 
 
 def _as_fraction(hashed: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.sharding import assign_shards, write_shards
+from tallyhouse.session import setting
 from tests.llm.corpora import ODD_TEXTS, bag, documents, stored, table, with_clashes
 
 SOURCES = ["hot"] * 1500 + ["books"] * 700 + [None] * 230 + [""] * 33 + [f"site{n}" for n in range(40)]
@@ -37,6 +38,22 @@ def test_every_shard_has_the_mixture_and_is_written_in_order(corpus, tmp_path):
         assert all(abs(mixture[source] - size / 7) < 3 for source, size in Counter(SOURCES).items())
 
 
+def test_a_large_shard_is_written_by_many_tasks(spark, corpus, tmp_path):
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        write_shards(assign_shards(corpus, 1), str(tmp_path / "out"))
+    parts = [pq.ParquetFile(file).read() for file in sorted((tmp_path / "out").glob("shard=0/*.parquet"))]
+    assert [slot for part in parts for slot in part["slot"].to_pylist()] == list(range(len(SOURCES)))
+    assert max(map(len, parts)) < len(SOURCES) / 4
+
+
+def test_documents_without_ids_are_shuffled_whatever_their_stored_order(spark, tmp_path):
+    docs = documents(spark, [(None, f"text {n}") for n in range(200)]).coalesce(1)
+    for name, order in ("rising", F.asc), ("falling", F.desc):
+        docs.sortWithinPartitions(order("text")).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    rising, falling = (queries.shard_assignment(spark, f"{tmp_path}/{name}") for name in ("rising", "falling"))
+    assert bag(rising.collect()) == bag(falling.collect())
+
+
 def test_odd_rows_and_more_shards_than_rows(spark):
     docs = with_clashes(documents(spark, ODD_TEXTS))
     assigned = assign_shards(docs, 16)
