@@ -7,6 +7,8 @@ the same records. Reading, deriving and writing are one pass without a shuffle,
 
 import io
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +21,11 @@ from tallyhouse.llm.batches import SLICE_SIZE, map_batches, map_column
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 
+# Streamed files are cut wherever this stands, in a payload too, and the pieces are joined again before they are parsed.
+_PIECE_SEPARATOR = "WARC/"
+
+_RECORDS = "file string, number bigint, record binary"
+
 _PAYLOAD = pa.struct(
     {
         "text": pa.string(),
@@ -36,10 +43,25 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Each `record` of the plain or gzipped WARC files at a path, as bytes, with its `file` and `number` in it.
 
     A task holds one file as stored, and unpacks it a record at a time. Where a gzipped file is damaged, a
-    null record stands for the rest of it.
+    null record stands for the rest of it. Files that are too large to hold are for `stream_records`.
+    """
+    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "content")
+    return map_batches(files, _records_of_files, _RECORDS)
+
+
+def stream_records(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_records`, for files of any size: a task holds only a batch of records at a time.
+
+    Spark itself unpacks a file named `.gz`, so a damaged one fails the job with its name. It reads a plain file
+    in several tasks, and since records can only be told apart in sequence, the pieces of those are shuffled.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return map_batches(files, _records_of_files, "file string, number bigint, record binary")
+    pieces = spark.read.text(path, lineSep=_PIECE_SEPARATOR)
+    gzipped = F.col("_metadata.file_name").endswith(".gz")
+    columns = "_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary").alias("piece")
+    plain = pieces.where(~gzipped).select(*columns, F.monotonically_increasing_id().alias("scan_no"))
+    in_order = plain.repartition("file_path").sortWithinPartitions("file_path", "file_block_start", "scan_no")
+    both = pieces.where(gzipped).select(*columns).union(in_order.drop("scan_no"))
+    return map_batches(both, _records_of_pieces, _RECORDS)
 
 
 def derive(records: DataFrame) -> DataFrame:
@@ -178,15 +200,26 @@ def _read_page(html: str, address: str) -> dict:
 
 
 def _records_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    def rows(path: str, run: dict[int, bytes | None]) -> dict:
+    for batch in batches:
+        for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
+            yield from _numbered_records(path, io.BufferedReader(pa.BufferReader(content.as_buffer())))
+
+
+def _records_of_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    rows = (row for batch in batches for row in zip(batch["file_path"].to_pylist(), batch["piece"].to_pylist()))
+    for path, of_file in groupby(rows, itemgetter(0)):
+        file = warc_streams.JoinedFile(map(itemgetter(1), of_file), _PIECE_SEPARATOR.encode())
+        yield from _numbered_records(path, io.BufferedReader(file))
+
+
+def _numbered_records(path: str, file: io.BufferedReader) -> Iterator[dict]:
+    def rows(run: dict[int, bytes | None]) -> dict:
         return {"file": [path] * len(run), "number": list(run), "record": list(run.values())}
 
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            run, size, file = {}, 0, io.BufferedReader(pa.BufferReader(content.as_buffer()))
-            for number, record in enumerate(warc_streams.split_records(file)):
-                run[number], size = record, size + len(record or b"")
-                if size > SLICE_SIZE:
-                    yield rows(path, run)
-                    run, size = {}, 0
-            yield rows(path, run)
+    run, size = {}, 0
+    for number, record in enumerate(warc_streams.split_records(file)):
+        run[number], size = record, size + len(record or b"")
+        if size > SLICE_SIZE:
+            yield rows(run)
+            run, size = {}, 0
+    yield rows(run)

@@ -1,19 +1,44 @@
 """The two framings in a web archive that can only be read in sequence: records in a file, and a payload's codings."""
 
+import codecs
 import gzip
 import io
 import re
 import zlib
 from collections.abc import Iterator
 
+import pyarrow as pa
+
 # A compressed payload that unpacks to more than this is reported as unreadable, since it would not fit a task.
 MAX_PAYLOAD_BYTES = 2**28
 
+# The content codings beyond those of zlib, with Arrow's names for them.
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+
+# Browsers read pages that declare these character sets as Windows-1252, and authors rely on it.
+_READ_AS_WINDOWS = ("ascii", "iso8859-1")
+
 _LENGTH = re.compile(rb"\AWARC/.*?\ncontent-length:[ \t]*([0-9]{1,10})\s", re.I | re.S)
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]{1,15})\s*(?:;|$)")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
 
 
+class JoinedFile(io.RawIOBase):
+    """A file that reads as `separator.join(pieces)`, and holds one piece at a time."""
+
+    def __init__(self, pieces: Iterator[bytes], separator: bytes):
+        self._pieces, self._separator = pieces, separator
+        self._current = io.BytesIO(next(pieces, b""))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (size := self._current.readinto(buffer)) and (piece := next(self._pieces, None)) is not None:
+            self._current = io.BytesIO(self._separator + piece)
+        return size
+
+
 def split_records(file: io.BufferedReader) -> Iterator[bytes | None]:
     """The records of a plain or gzipped file, and any stray lines between them. None stands for a damaged rest."""
     stream, head = gzip.open(file) if file.peek(2).startswith(b"\x1f\x8b") else file, []
@@ -45,20 +70,44 @@ def unchunked(body: bytes) -> bytes:
 
 
 def payload_text(payload: bytes, content_encoding: str | None, content_type: str) -> str:
-    """A payload unpacked, and decoded by the character set that its type or its first lines declare, or as UTF-8."""
+    """A payload unpacked, and decoded by the character set that it declares, or else as UTF-8."""
     if content_encoding in ("gzip", "x-gzip", "deflate"):
         payload = _inflate(payload)
+    elif content_encoding in _ARROW_CODECS:
+        payload = _decompress(payload, _ARROW_CODECS[content_encoding])
     elif content_encoding not in (None, "identity"):
         raise ValueError(f"unknown content encoding {content_encoding}")
-    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(payload, 0, 1024)
     try:
-        text = payload.decode(declared[1].decode() if declared else "utf-8", "replace")
+        text = payload.decode(_character_set(payload, content_type), "replace")
     except (LookupError, ValueError):
         text = payload.decode(errors="replace")
     # Some codecs can yield halves of surrogate pairs, which no column can hold.
     return text.encode(errors="replace").decode("utf-8-sig")
 
 
+def _character_set(payload: bytes, content_type: str) -> str:
+    """A byte order mark counts before the content type, and that before the payload's first lines."""
+    if payload.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        return "utf-16"
+    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(payload, 0, 1024)
+    if not declared or payload.startswith(codecs.BOM_UTF8):
+        return "utf-8"
+    name = codecs.lookup(declared[1].decode()).name
+    return "cp1252" if name in _READ_AS_WINDOWS else name
+
+
+def _decompress(packed: bytes, codec: str) -> bytes:
+    stream, payload = pa.input_stream(pa.py_buffer(packed), compression=codec), bytearray()
+    try:
+        while chunk := stream.read(io.DEFAULT_BUFFER_SIZE):
+            payload += chunk
+            if len(payload) > MAX_PAYLOAD_BYTES:
+                raise ValueError("the compressed payload is too large")
+    except OSError as error:
+        raise ValueError("the compressed payload is damaged") from error
+    return bytes(payload)
+
+
 def _inflate(packed: bytes) -> bytes:
     # Adding 32 to the window size makes zlib accept a gzip header as well as its own.
     unpacker = zlib.decompressobj(zlib.MAX_WBITS + 32)

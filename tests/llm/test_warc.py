@@ -7,13 +7,14 @@ import json
 import uuid
 from urllib.parse import urljoin
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyhouse.llm import markup, warc, warc_format
+from tallyhouse.llm import markup, warc, warc_format, warc_streams
 from tallyhouse.session import local_rows
-from tests.llm.corpora import with_clashes
+from tests.llm.corpora import bag, prose, with_clashes
 
 PAGE = """<html lang="fr"><head><title>Caf&eacute;</title><base href="/docs/"><meta name=robots content="none">
 <script>var end = "</p>";</script></head><body><!-- <p>hidden --><p>Un <b>é</b>té,
@@ -80,6 +81,23 @@ def test_payloads_are_unchunked_unpacked_and_decoded(spark):
     assert derive(spark, record("a", chunked, headers))[1].content == TEXT
 
 
+@pytest.mark.parametrize(("encoding", "codec"), [("br", "brotli"), ("zstd", "zstd"), ("gzip", "gzip")])
+def test_a_packed_payload_is_read_whole_or_refused(encoding, codec, monkeypatch):
+    text = prose("packed", 40_000)
+    packed = pa.compress(text.encode(), codec, asbytes=True)
+    assert warc_streams.payload_text(packed, encoding, "text/plain") == text
+    with pytest.raises(ValueError):
+        warc_streams.payload_text(packed[:-9], encoding, "text/plain")
+    monkeypatch.setattr(warc_streams, "MAX_PAYLOAD_BYTES", 1000)
+    with pytest.raises(ValueError, match="too large"):
+        warc_streams.payload_text(packed, encoding, "text/plain")
+
+
+@pytest.mark.parametrize("written_as", ["cp1252", "utf-8-sig", "utf-16"])
+def test_a_page_that_declares_latin_1_is_read_as_in_a_browser(written_as):
+    assert warc_streams.payload_text("“été”".encode(written_as), None, "text/html; charset=iso-8859-1") == "“été”"
+
+
 def test_digests_of_other_kinds_are_verified(spark):
     rows = [
         (f"{label}:{spell(hashlib.new(label.replace('-', ''), b'data').digest()).decode()}", data)
@@ -130,6 +148,25 @@ def test_files_round_trip(spark, tmp_path):
     assert sorted(row.record for row in warc.read_records(spark, str(tmp_path / "out")).collect()) == expected
 
 
+def test_streamed_files_give_the_same_records_however_they_are_split(spark, tmp_path):
+    payloads = [bytes(range(256)) * n + record("inner", b"WARWARC/") * (n % 3) for n in range(60)]
+    records = [record(f"r{n}", payload) for n, payload in enumerate(payloads)]
+    for name in "a", "b 100%":
+        (tmp_path / f"{name}.warc").write_bytes(b"stray\r\n" + b"".join(records)[:-99])
+        (tmp_path / f"{name}.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "50001")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+
+    streamed = warc.stream_records(session, str(tmp_path)).collect()
+    assert len(streamed) == 4 * len(records) + 2
+    assert bag(streamed) == bag(warc.read_records(spark, str(tmp_path)).collect())
+
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(records[0])[:15])
+    with pytest.raises(Exception, match="FAILED_READ_FILE.*cut.warc.gz"):
+        warc.stream_records(session, str(tmp_path / "cut.warc.gz")).collect()
+
+
 @given(st.sampled_from(["http://a.test", "https://a.test:80/b/c?d#e", "x", ""]), st.text("/a.?#;: \t", max_size=7))
 def test_links_resolve_as_in_the_standard_library(base, target):
     assert list(markup.resolve_links(base, [target])) == [urljoin(base, target.strip())]
