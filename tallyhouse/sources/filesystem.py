@@ -1,5 +1,7 @@
 """Folders as Hadoop sees them, so that every path Spark can read works here too."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -26,10 +28,23 @@ class Folder:
         if not self.file_system.rename(self.location, parent.location.suffix(f"/{self.location.getName()}")):
             raise OSError(f"{self.uri} could not be moved into {parent.uri}")
 
-    def files_matching(self, pattern: str) -> list[str]:
-        """The URIs of the files in the folder whose names match a glob pattern."""
-        found = self.file_system.globStatus(self.location.suffix(f"/{pattern}")) or []
-        return [status.getPath().toUri().toString() for status in found if status.isFile()]
+    def files_matching(self, pattern: str, accept: Callable[[str], bool]) -> list[str]:
+        """The URIs of the files, at any depth, that have a matching name or lie below a folder with one.
+
+        A name has to match the glob pattern, which keeps all others in the JVM, and then to be accepted.
+        """
+        glob, levels = self.file_system.globStatus, [self.location]
+        while glob(levels[-1].suffix("/*/*")):
+            levels.append(levels[-1].suffix("/*"))
+        matches = (status for level in levels for status in glob(level.suffix(f"/{pattern}")) or [])
+        pending, files = [status for status in matches if accept(status.getPath().getName())], {}
+        while pending:
+            status = pending.pop()
+            if status.isFile():
+                files[status.getPath().toString()] = status.getPath().toUri().toString()
+            else:
+                pending.extend(self.file_system.listStatus(status.getPath()))
+        return sorted(files.values())
 
     def has(self, name: str) -> bool:
         """Whether there is a file or folder at a path below this one."""

@@ -116,6 +116,18 @@ def test_every_file_of_a_plain_folder_gets_a_status_under_its_path(spark, tmp_pa
         cli.main(["settle", str(folder), f"{tmp_path}/strict", "--strict"])
 
 
+def test_hidden_names_at_any_depth_get_exactly_one_verdict(spark, tmp_path):
+    read = ["a.csv", "_day=1.csv", "_day=2/b.csv"]
+    hidden = ["may/_c.csv", "june/late/.d.csv", "_old/e.csv", "_old/deep/_f.csv", "_SUCCESSES.csv"]
+    for name in *read, *hidden, "may/_SUCCESS", "_temporary/0/part-0":
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(CASH_OUT)
+
+    lines = landing.read_lines(spark, str(tmp_path)).unionByName(landing.unread_files(spark, str(tmp_path)))
+    found = [(row.path.removeprefix(f"file:{tmp_path}/"), row.verdict) for row in csv_rows.verdicts(lines).collect()]
+    assert sorted(found) == sorted([(name, "ok") for name in read] + [(name, "hidden_name") for name in hidden])
+
+
 def test_a_second_export_replaces_the_first_for_any_reader(spark, tmp_path):
     def totals():
         return [row.total for row in spark.read.csv(f"{tmp_path}/out/accounts", header=True).collect()]
