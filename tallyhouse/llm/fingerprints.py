@@ -1,15 +1,19 @@
 """Fuzzy fingerprints of documents by context-triggered piecewise hashing (Kornblum, 2006).
 
 A rolling hash of the last seven bytes ends a chunk about once per block size, and every chunk gives one
-letter of a signature. An edit changes only the letters of the chunks that it touches, wherever it moves the
+letter of a signature. An edit changes only the letters of the chunks around it, wherever it moves the
 rest, so the edit distance of two signatures says how much their texts have in common.
 
+Repetitive text triggers the hash all the time or never. So the block size depends on the text's length alone,
+and every chunk has from a quarter of a block to three blocks, except that the last one may be shorter.
+
 A fingerprint is `block size:signature:signature at twice the block size:checksum`. The second signature lets
 texts of somewhat different lengths be compared. The format is this library's own.
 """
 
 import string
 import zlib
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import arrays
 from tallyhouse.llm.batches import map_column
 
-# The block size is the smallest power of two, from 2 on, that cuts the whole text into at most this many chunks.
+# The block size is the smallest power of two, from 2 on, at which this many blocks cover the whole text.
 SIGNATURE_LENGTH = 64
 
 _WINDOW_BYTES = 7
@@ -78,15 +82,32 @@ def _rolling_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _fingerprint(text: bytes, rolling: np.ndarray) -> str:
-    """A chunk ends where the rolling hash is below 2^32 / block size, so the coarser cuts are among the finer ones."""
     block_size = 2
-    if len(rolling) >= SIGNATURE_LENGTH:
-        one_too_many = int(np.partition(rolling, SIGNATURE_LENGTH - 1)[SIGNATURE_LENGTH - 1])
-        block_size = 2 ** (33 - one_too_many.bit_length())
-    fine, coarse = (np.flatnonzero(rolling < 2**32 // size) + 1 for size in (block_size, 2 * block_size))
-    return f"{block_size}:{_signature(text, fine)}:{_signature(text, coarse)}:{zlib.crc32(text):08x}"
+    while block_size * SIGNATURE_LENGTH < len(text):
+        block_size *= 2
+    fine, coarse = (_signature(text, _cuts(rolling, size)) for size in (block_size, 2 * block_size))
+    return f"{block_size}:{fine}:{coarse}:{zlib.crc32(text):08x}"
+
 
+def _cuts(rolling: np.ndarray, block_size: int) -> list[int]:
+    """Where each chunk but the last ends, given the rolling hash at each byte but the last.
 
-def _signature(text: bytes, cuts: np.ndarray) -> str:
-    bounds = [0, *cuts.tolist(), len(text)] if text else []
+    Among the lengths that it may have, a chunk ends at the first hash below 2^32 / block size. If there is
+    none and the rest of the text is too long for a chunk, it ends at the first of the smallest hashes.
+    """
+    shortest, longest = max(block_size // 4, 1), 3 * block_size
+    triggers = [*(np.flatnonzero(rolling < 2**32 // block_size) + 1).tolist(), len(rolling) + 1]
+    cuts, start = [], 0
+    while (earliest := start + shortest) <= len(rolling):
+        end = triggers[bisect_left(triggers, earliest)]
+        if end > start + longest:
+            end = earliest + int(rolling[earliest - 1 : start + longest].argmin())
+        if end <= len(rolling):
+            cuts.append(end)
+        start = end
+    return cuts
+
+
+def _signature(text: bytes, cuts: list[int]) -> str:
+    bounds = [0, *cuts, len(text)] if text else []
     return "".join([_LETTERS[zlib.crc32(text[start:end]) % len(_LETTERS)] for start, end in zip(bounds, bounds[1:])])

@@ -6,9 +6,13 @@ from tallyhouse.llm.fingerprints import fingerprint, likeness
 from tallyhouse.session import local_rows
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, with_clashes
 
+# Made-up spam: a letter, a word or a line many times over, alone and amid other text.
+REPEATS = ["z" * 9000, "ab" * 500, *((prose(n, n % 12 + 1) + "\n") * 300 for n in range(24))]
+REPETITIVE_TEXTS = [*REPEATS, *(f"{prose('head', 40)} {text} {prose('tail', 40)}" for text in REPEATS)]
+
 
 def byte_by_byte(text: str | None) -> str:
-    """The same fingerprint from a hash that really rolls, trying one block size after another."""
+    """The same fingerprint from a hash that really rolls, trying one end of a chunk after another."""
     data, base, rolling, hashes = (text or "").encode(), 0x9E3779B1, 0, []
     for at, byte in enumerate(data):
         leaving = (data[at - 7] + 1) * base**7 if at >= 7 else 0
@@ -16,10 +20,14 @@ def byte_by_byte(text: str | None) -> str:
         hashes.append(rolling)
 
     def chunks(size: int) -> list[bytes]:
-        cuts = [0, *(at for at, value in enumerate(hashes[:-1], 1) if value < 2**32 // size), len(data)]
-        return [data[a:b] for a, b in zip(cuts, cuts[1:]) if data]
+        cuts = [0]
+        while cuts[-1] < len(data):
+            ends = range(min(cuts[-1] + max(size // 4, 1), len(data)), cuts[-1] + 3 * size + 1)
+            triggered = (end for end in ends if end == len(data) or hashes[end - 1] < 2**32 // size)
+            cuts.append(next(triggered, None) or min(ends, key=lambda end: hashes[end - 1]))
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    size = next(2**power for power in range(1, 40) if len(chunks(2**power)) <= 64)
+    size = next(2**power for power in range(1, 40) if len(data) <= 64 * 2**power)
     letters = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
     fine, coarse = ("".join(letters[zlib.crc32(chunk) % 64] for chunk in chunks(it)) for it in (size, 2 * size))
     return f"{size}:{fine}:{coarse}:{zlib.crc32(data):08x}"
@@ -32,6 +40,7 @@ def likenesses(spark, pairs) -> list[float]:
 
 def test_fingerprints_equal_the_sequential_ones(spark):
     rows = [*ODD_TEXTS, *((n, prose(n, n)) for n in range(10, 400, 7)), (500, "ab" * 500)]
+    rows += enumerate(REPETITIVE_TEXTS, 600)
     found = with_clashes(documents(spark, rows)).select("doc_id", fingerprint("text"))
     assert bag(found.collect()) == bag((doc_id, byte_by_byte(text)) for doc_id, text in rows)
     assert documents(spark, []).select(fingerprint("text")).collect() == []
@@ -57,3 +66,15 @@ def test_edits_anywhere_stay_alike_and_strangers_do_not(spark):
     edited = [text[: (at := chance.randrange(len(text)))] + prose(at, len(text) // 80) + text[at:] for text in texts]
     assert min(likenesses(spark, list(zip(texts, edited)))) > 0.6
     assert max(likenesses(spark, list(zip(texts, texts[1:])))) < 0.3
+
+
+def test_repetitive_texts_get_signatures_of_a_useful_length(spark):
+    rows = documents(spark, list(enumerate(REPETITIVE_TEXTS))).select(fingerprint("text")).collect()
+    for _, fine, coarse, _ in (row[0].split(":") for row in rows):
+        assert 11 <= len(fine) <= 256 and 6 <= len(coarse) <= 128
+
+
+def test_a_repetitive_text_stays_alike_when_a_character_changes(spark):
+    # Made-up damage: one character in the middle is overwritten.
+    pairs = [(text, text[: len(text) // 2] + "#" + text[len(text) // 2 + 1 :]) for text in REPETITIVE_TEXTS]
+    assert min(likenesses(spark, pairs)) > 0.6
