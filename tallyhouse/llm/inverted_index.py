@@ -8,6 +8,7 @@ of the empty term lists where the segment's documents begin and end, and has the
 Words are those of `words.split_words`.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -21,12 +22,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.batches import map_batches, slices
+from tallyhouse.llm.batches import map_batches, map_slices, slices
 from tallyhouse.llm.words import split_words
-from tallyhouse.sources.scratch import stage
+from tallyhouse.session import local_rows
+from tallyhouse.sources.scratch import Scratch, stage
 
 _INDEX = "segment bigint, term binary, positions array<int>, doc_ids array<bigint>"
 _MATCHES = "segment bigint, doc int, doc_id bigint, start int, end int, gaps int, item_ids array<{}>"
+_BLOCKS = "block bigint, terms array<binary>, windows array<int>, item_ids array<array<{}>>"
 _BOUNDARY = b""
 
 # The most candidate positions that a task intersects at once.
@@ -57,18 +60,21 @@ def search(index: DataFrame, items: DataFrame, window_words: int, slop: int = 0,
     `indexed_documents`, the `start` and `end` in its words, the number of `gaps` (0 for the exact phrase), and
     the `item_ids` that have the window.
 
-    Items are sent to the executors in blocks of about `block_bytes`, and the index is searched once per block.
+    The executors find the distinct windows and pack them into blocks, each with about as many as `block_bytes`
+    of running text have. One finished block at a time is fetched and sent to the segments, which are searched for it.
     """
     spark = index.sparkSession
-    schema = StructType.fromDDL(_MATCHES.format(items.schema["item_id"].dataType.simpleString()))
+    schema = StructType.fromDDL(_MATCHES.format(_id_type(items)))
 
-    def matches(block: pa.RecordBatch) -> DataFrame:
+    def matches(block: pa.Table) -> DataFrame:
         windows = _Windows(block, window_words, slop, to_arrow_schema(schema))
         terms = spark.createDataFrame(pa.table({"term": windows.terms.cast(pa.binary())}))
         postings = index.join(F.broadcast(terms), "term", "left_semi")
         return stage(postings.groupBy("segment").applyInArrow(lambda segment: windows.find(segment), schema))
 
-    return reduce(DataFrame.union, map(matches, _blocks(items.select("item_id", "text"), block_bytes)))
+    with Scratch(spark) as scratch:
+        found = [matches(block) for block in _blocks(items, window_words, block_bytes, scratch)]
+    return reduce(DataFrame.union, found) if found else local_rows(spark, [], schema)
 
 
 def _segments(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[dict]:
@@ -87,33 +93,62 @@ def _segments(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator
         }
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The items, streamed a block at a time. No block exceeds the bound by more than its last item."""
-    block, size, schema = [], 0, to_arrow_schema(items.schema)
-    for item in items.where("text != ''").toLocalIterator():
-        if size >= block_bytes:
-            yield pa.RecordBatch.from_pylist(block, schema)
-            block, size = [], 0
-        block.append(item.asDict())
-        size += len(item.text.encode())
-    yield pa.RecordBatch.from_pylist(block, schema)
+def _id_type(items: DataFrame) -> str:
+    return items.schema["item_id"].dataType.simpleString()
+
+
+def _distinct_windows(items: DataFrame, size: int) -> DataFrame:
+    """Each `window` once, with its `item_ids`. Those pass through structs, since a set would drop a null one."""
+    schema = f"window binary, item_id {_id_type(items)}"
+    uses = map_slices(items.select("item_id", "text"), partial(_item_windows, size=size), schema)
+    return uses.groupBy("window").agg(F.sort_array(F.collect_set(F.struct("item_id")))["item_id"].alias("item_ids"))
+
+
+def _item_windows(items: pa.RecordBatch, size: int) -> dict:
+    """Every window of every item, as its words with spaces between them."""
+    words = split_words(items["text"])
+    terms, term_of_word = words.terms()
+    lengths = np.diff(words.offsets)
+    counts = np.maximum(lengths - size + 1, lengths > 0)
+    item = arrays.owners(arrays.offsets_of(counts))
+    widths = np.minimum(lengths, size)[item]
+    places = arrays.ranges(arrays.ranges(words.offsets[:-1], counts), widths)
+    windows = arrays.cut_values(terms.cast(pa.binary()).take(term_of_word[places]), arrays.offsets_of(widths))
+    return {"window": pc.binary_join(windows, b" "), "item_id": items["item_id"].take(item)}
+
+
+def _blocks(items: DataFrame, size: int, block_bytes: int, scratch: Scratch) -> Iterator[pa.Table]:
+    """The items' distinct windows, dealt into blocks by their hash. A word of running text is in `size` windows."""
+    windows = scratch.stage(_distinct_windows(items, size))
+    total_bytes = windows.agg(F.sum(F.length("window") + 8 * F.size("item_ids").cast("bigint"))).first()[0]
+    if not total_bytes:
+        return
+    count = math.ceil(total_bytes / (size * block_bytes))
+    schema = StructType.fromDDL(_BLOCKS.format(_id_type(items)))
+    arrow_schema = to_arrow_schema(schema)
+    dealt = windows.withColumn("block", F.pmod(F.xxhash64("window"), F.lit(count))).groupBy("block")
+    blocks = scratch.stage(dealt.applyInArrow(lambda block: _pack(block, size, arrow_schema), schema))
+    yield from filter(len, (blocks.where(F.col("block") == number).toArrow() for number in range(count)))
+
+
+def _pack(block: pa.Table, size: int, schema: pa.Schema) -> pa.Table:
+    """A block as one row: its terms and the boundary, `size` term numbers per window, and each window's items."""
+    words = split_words(block["window"].combine_chunks())
+    terms, term_of_word = words.terms()
+    windows = np.full((len(block), size), -1, np.int32)
+    windows[np.arange(size) < np.diff(words.offsets)[:, None]] = term_of_word
+    terms = pa.concat_arrays([terms, pa.array([_BOUNDARY], terms.type)])
+    columns = terms, windows.ravel(), block["item_ids"].combine_chunks()
+    lists = [arrays.cut_values(values, np.array([0, len(values)])) for values in columns]
+    return pa.Table.from_arrays([block["block"][:1], *lists], schema=schema)
 
 
 class _Windows:
-    """The distinct windows of a block of items, as rows of term numbers, where -1 fills up a short one."""
+    """The windows of a packed block, as rows of term numbers, where -1 fills up a short one."""
 
-    def __init__(self, items: pa.RecordBatch, size: int, slop: int, result: pa.Schema):
-        words = split_words(items["text"])
-        terms, term_of_word = words.terms()
-        lengths = np.diff(words.offsets)
-        counts = np.maximum(lengths - size + 1, lengths > 0)
-        item = arrays.owners(arrays.offsets_of(counts))
-        places = arrays.ranges(words.offsets[:-1], counts)[:, None] + np.arange(size)
-        windows = np.where(places < words.offsets[item + 1, None], term_of_word.take(places, mode="clip"), -1)
-
-        self.windows, number, uses = np.unique(windows, axis=0, return_inverse=True, return_counts=True)
-        self.item_ids = arrays.cut_values(items["item_id"].take(item[number.argsort()]), arrays.offsets_of(uses))
-        self.terms = pa.concat_arrays([terms, pa.array([_BOUNDARY], terms.type)])
+    def __init__(self, block: pa.Table, size: int, slop: int, result: pa.Schema):
+        self.terms, self.item_ids = block["terms"][0].values, block["item_ids"][0].values
+        self.windows = block["windows"][0].values.to_numpy().reshape(-1, size)
         self.slop, self.result = slop, result
 
     def find(self, postings: pa.Table) -> pa.Table:

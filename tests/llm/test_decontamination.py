@@ -4,9 +4,9 @@ from collections import defaultdict
 
 import pytest
 
-from tallyhouse.llm import decontamination, queries
+from tallyhouse.llm import decontamination, inverted_index, queries
 from tallyhouse.llm.inverted_index import build_index, search
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import Scratch, stage
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, stored, table, with_clashes, words
 
 
@@ -58,6 +58,23 @@ def test_search_equals_brute_force_across_segments_and_blocks(spark, slop):
     assert {(row.doc_id, row.start, row.end, row.gaps, item) for row in found for item in row.item_ids} == expected
 
 
+def test_a_window_of_many_items_is_found_once_whatever_the_blocks(spark):
+    shared, ids = prose("shared", 4), [None, *range(8)]
+    items = table(spark, "benchmark", [(n, f"{shared} {prose(n, 2)} {shared}") for n in ids])
+    index = stage(build_index(documents(spark, [(1, f"before {shared} after")])))
+    found = search(index, items, 4, block_bytes=200).collect()
+    assert [(row.start, row.end, row.item_ids) for row in found] == [(1, 5, ids)]
+
+
+def test_blocks_are_bounded_and_have_each_window_once(spark):
+    items = [(n, prose(n % 100, 23)) for n in range(200)]
+    with Scratch(spark) as scratch:
+        blocks = list(inverted_index._blocks(table(spark, "benchmark", items), 4, 6000, scratch))
+    sizes = [len(block["item_ids"][0]) for block in blocks]
+    assert sum(sizes) == len(windows_of(items, 4)) == 2000
+    assert len(sizes) > 2 and max(sizes) < 6000 / 8
+
+
 def test_a_quote_with_a_word_put_in_is_near_but_not_hit(spark):
     benchmark = table(spark, "benchmark", [(7, "What is the capital of Nowhere?")])
     docs = [(1, "So: WHAT is the capital of nowhere"), (2, "what is the old capital of nowhere"), (3, "what is the")]
@@ -89,6 +106,12 @@ def test_empty_tables(spark):
     assert decontamination.contamination(documents(spark, []), table(spark, "benchmark", [(None, "a")])).collect() == []
 
 
+def test_items_without_any_word_match_nothing(spark):
+    benchmark = table(spark, "benchmark", [(1, None), (2, ""), (3, "?!")])
+    report = decontamination.contamination(documents(spark, [(1, "a b")]), benchmark)
+    assert bag(report.collect()) == [(1, 2, 0, [], [])]
+
+
 def test_the_query_equals_brute_force(spark, data_dir):
     docs, items = stored(data_dir, "documents", "doc_id", "text"), stored(data_dir, "benchmark", "item_id", "text")
     expected = [
