@@ -198,14 +198,24 @@ def journals_by_hold(
     """Some `columns` of a raw feed's journal under each of several holds, told apart by their key as `setting`.
 
     Deposits and claims fare the same under every hold, so only the withdrawals are decided anew.
+    The holds already spread a busy account over tasks, and slicing would move each copy of its rows
+    several more times. So its journal under one hold is sliced only beyond a core's share of the work.
     """
     keys_and_holds = (part for key, hold in holds.items() for part in (F.lit(key), hold_micros(hold)))
     settings = F.explode(F.create_map(*keys_and_holds)).alias("setting", "hold")
     clean = deliveries(feed).drop("received_at", "partner_id")
     claims = per_key(clean, ["client"], ["ts", "seq"], _decide_claims, distinct=True, census=feed, first_within=["tx"])
-    held = hold_withdrawals(claims.select("*", settings), F.col("hold")).drop("ts", "effective_at", "hold")
+    held = _under_each_hold(claims, settings, columns)
     decide = partial(_decide_withdrawals, columns=("setting", *columns), withdrawals_only=withdrawals_only)
-    return per_key(held, ["client", "setting"], FEED_ORDER, decide, census=feed.select("client", settings))
+    census, cores = feed.select("client", settings), feed.sparkSession.sparkContext.defaultParallelism
+    return per_key(held, ["client", "setting"], FEED_ORDER, decide, census=census, shares=cores)
+
+
+def _under_each_hold(claims: DataFrame, settings: Column, columns: Sequence[str]) -> DataFrame:
+    """A held copy of each row per setting. A decided row keeps its id and amount only if `columns` has them."""
+    undecided = {name: F.when(is_kind("withdraw"), F.col(name)) for name in ("tx", "amount") if name not in columns}
+    copies = claims.drop("deposit").withColumns(undecided).select("*", settings)
+    return hold_withdrawals(copies, F.col("hold")).drop("ts", "effective_at", "hold")
 
 
 def closing_columns() -> list[Column]:

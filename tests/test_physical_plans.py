@@ -1,15 +1,17 @@
 """Properties of the plans that decide whether they scale."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
 from tallyhouse.jobs.publishing import feed_balances
-from tallyhouse.operators import payouts
+from tallyhouse.operators import ledger, payouts
 from tallyhouse.plans import common
 from tallyhouse.plans.catalog import QUERIES
 from tallyhouse.reports import summaries
 from tallyhouse.sources.scratch import Scratch
+from tests.logs import frame, shorthand
 
 
 @pytest.fixture
@@ -72,3 +74,14 @@ def test_no_step_gathers_its_rows_in_one_task(spark, tiny_dir, plan_of, either_p
 def test_a_sample_is_cut_down_before_it_is_shuffled(spark, tiny_dir, plan_of):
     plan = plan_of(summaries.audit_sample(common.journal(spark, tiny_dir)))
     assert re.search(r"row_number\(\), 50, Partial", plan)
+
+
+def test_a_busy_account_is_not_sliced_again_under_each_of_many_holds(spark, slicing, monkeypatch):
+    sliced, independent = [], payouts._independent_slices
+    monkeypatch.setattr(payouts, "_independent_slices", lambda *parts: sliced.append(parts) or independent(*parts))
+    feed = frame(spark, shorthand("d1:5@0 w2:5@0 x1@3 r1@4 d3:1@5 d4:1@6") * 20, "payment_feed")
+    holds = {hours: timedelta(hours=hours) for hours in range(1, 7)}
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    journals = ledger.journals_by_hold(feed, holds, ["available"])
+    assert dict(journals.groupBy("setting").min("available").collect()) == {1: -5, 2: -5, 3: -5, 4: 0, 5: 0, 6: 0}
+    assert not sliced
