@@ -10,7 +10,7 @@ from tallyhouse.jobs.publishing import export_accounts, publish
 from tallyhouse.operators import csv_rows, ledger
 from tallyhouse.operators.csv_rows import STANDARD_RULES, Rules
 from tallyhouse.operators.holds import END_OF_INPUT, FILE_ORDER, MINIMAL_HOLD, Hold, hold_withdrawals
-from tallyhouse.session import side_by_side
+from tallyhouse.session import many_small_files, side_by_side
 from tallyhouse.sources import landing
 from tallyhouse.sources.account_csv import AccountCsv
 from tallyhouse.sources.scratch import stage, staging_scope
@@ -68,7 +68,8 @@ def settle_separately(spark: SparkSession, folder: str, output: str) -> DataFram
             lambda: publish(files.select("file_id", "path", status.alias("status")), f"{output}/file_statuses"),
             lambda: export.replace(_balances_per_file(usable).unionByName(settled, allowMissingColumns=True)),
         )
-    return statuses.join(export.read(), "file_id", "left")
+    with many_small_files(spark):
+        return statuses.join(stage(export.read()), "file_id", "left")
 
 
 def quarantine_files(lines: DataFrame, output: str) -> DataFrame:
@@ -84,9 +85,10 @@ def quarantine_lines(lines: DataFrame, output: str, strict: bool = False, rules:
 
 
 def _every_file(spark: SparkSession, folder: str) -> DataFrame:
-    lines, unread = side_by_side(
-        spark, lambda: stage(landing.read_lines(spark, folder)), lambda: stage(landing.unread_files(spark, folder))
-    )
+    with many_small_files(spark):
+        lines, unread = side_by_side(
+            spark, lambda: stage(landing.read_lines(spark, folder)), lambda: stage(landing.unread_files(spark, folder))
+        )
     return lines.unionByName(unread)
 
 

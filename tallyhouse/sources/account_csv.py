@@ -1,18 +1,27 @@
 """The account export: headed CSV with money as exact text."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, DataFrameWriter, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.tables import SnapshotTable
 
 # The columns of an account file, in the order of its header.
 COLUMNS = {"client": "bigint", "available": MONEY, "held": MONEY, "total": MONEY, "locked": "boolean"}
 HEADER_LINE = ",".join(COLUMNS)
 
+# What Spark reads as null in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def format_accounts(accounts: DataFrame, *other_columns: str) -> DataFrame:
     """The export's columns, with money as plain text of exactly four places."""
@@ -35,13 +44,45 @@ class AccountCsv(SnapshotTable):
         client = F.substring_index("value", ",", 1).cast("bigint")
         return text.select(client.alias("client"), F.col("value").alias("line"))
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        """To a mounted folder, the executors write a file per partition themselves.
+
+        There Spark's writer starts several processes for each file, and then moves all files one by one.
+        Each is written under a hidden name first, and a retried task merely writes the same file again.
+        """
+        location = urlparse(Folder(self.spark, folder).uri)
+        if not self.partition_by or location.scheme != "file":
+            super()._write(rows, folder)
+            return
+        root = Path(unquote(location.path))
+
+        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pairs = (pair for batch in batches for pair in zip(batch["name"].to_pylist(), batch["line"].to_pylist()))
+            for partition, lines in groupby(pairs, lambda pair: pair[0]):
+                hidden = root / partition / f".{uuid.uuid4().hex}"
+                hidden.parent.mkdir(parents=True, exist_ok=True)
+                with hidden.open("w", encoding="utf-8", newline="") as file:
+                    file.write(f"{HEADER_LINE}\n")
+                    file.writelines(f"{text}\n" for _, text in lines if text is not None)
+                hidden.replace(hidden.with_name("part-00000.csv"))
+            yield from ()
+
+        values = {key: F.coalesce(F.col(key).cast("string"), F.lit(_NULL_PARTITION)) for key in self.partition_by}
+        name = F.concat_ws("/", *(F.concat(F.lit(f"{key}="), value) for key, value in values.items()))
+        line = F.when(F.col("client").isNotNull(), F.array_join(_fields(), ",", ""))
+        spread = format_accounts(rows, *values).repartition(shuffle_partitions(self.spark), *values)
+        ordered = spread.sortWithinPartitions(*values, "client").select(name.alias("name"), line.alias("line"))
+        root.mkdir(parents=True)
+        ordered.mapInArrow(write_files, "name string").count()
+        (root / "_SUCCESS").touch()
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         formatted = format_accounts(rows, *self.partition_by)
         if not self.partition_by:
             return formatted.write.format("csv").option("header", True)
 
         # Spark makes no file for a partition without rows, so here the header is written as the first row.
-        header, fields = F.lit(list(COLUMNS)), F.array(*(F.col(name).cast("string") for name in COLUMNS))
+        header, fields = F.lit(list(COLUMNS)), _fields()
         spread = formatted.repartition(shuffle_partitions(self.spark), *self.partition_by)
         first = F.row_number().over(Window.partitionBy(*self.partition_by).orderBy("client")) == 1
         lines = F.array_compact(F.array(F.when(F.col("first"), header), F.when(F.col("client").isNotNull(), fields)))
@@ -55,3 +96,7 @@ class AccountCsv(SnapshotTable):
         columns = COLUMNS | dict.fromkeys(self.partition_by, "bigint")
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
         return self.spark.read.csv(list(folders), schema, header=True, enforceSchema=False, mode="FAILFAST")
+
+
+def _fields() -> Column:
+    return F.array(*(F.col(name).cast("string") for name in COLUMNS))

@@ -176,3 +176,16 @@ def test_a_broken_file_spoils_only_its_own_output(spark, tmp_path):
     assert sorted(row[:3] for row in rejected.collect()) == [(0, 3, "unknown_type"), (1, 4, "bad_key")]
     refused = SnapshotTable(spark, f"{tmp_path}/out/refused_files").read()
     assert [row.missing for row in refused.collect()] == ["client,tx,amount"]
+
+
+def test_small_files_are_settled_many_to_a_task_and_written_without_side_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "4m")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    landing.land(archive(session, *[CASH_OUT] * 40), f"{tmp_path}/in")
+    result = csv_settlement.settle_separately(session, f"{tmp_path}/in", f"{tmp_path}/out 100%")
+    assert sorted((row.file_id, row.held) for row in result.collect()) == [(number, 80) for number in range(40)]
+    assert len(result.inputFiles()) < 10
+    exported = [file.suffix for file in (tmp_path / "out 100%/accounts").glob("*/file_id=*/*")]
+    assert exported == [".csv"] * 40
