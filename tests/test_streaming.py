@@ -290,3 +290,26 @@ def test_files_that_land_together_are_ordered_across_batches(spark, folders):
         job.catch_up()
     job.close()
     assert column_values(job.result(), "available", "held") == [(0, 5)]
+
+
+def test_small_files_are_streamed_many_to_a_task(spark, folders, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "4m")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    job = FileSettlement(session, *folders)
+    for tx in range(40):
+        # Made-up files of one deposit each.
+        Path(job.inbox, f"{tx}.csv").write_text(f"type,client,tx,amount\ndeposit,1,{tx},1")
+    tasks, numbered = [], landing.number_pieces
+
+    def count_tasks(pieces):
+        tasks.append(pieces.rdd.getNumPartitions())
+        return numbered(pieces)
+
+    monkeypatch.setattr(landing, "number_pieces", count_tasks)
+    job.catch_up()
+    job.close()
+    assert column_values(job.result(), "total") == [(40,)]
+    assert tasks == [1]
+    assert session.conf.get("spark.sql.files.openCostInBytes") == "4m"
