@@ -1,6 +1,7 @@
 """Jobs that keep a stored account table current: monthly runs, roll-forwards and restatements."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,7 +103,10 @@ class MonthlySettlement:
         versions = self.decisions.lookup(punctual, last_run + 1).groupBy("client", "tx", "seq", "kind", "amount")
         remembered = versions.agg(F.max_by("outcome", "run").alias("outcome"))
         rows = news.union(matching(earlier.where(by_last_run), late, ["client"]))
-        return rows, Opening(self.accounts.read(only=punctual), remembered)
+        # The replay reads each of these again to find busy accounts and to slice them.
+        inputs = rows, self.accounts.read(only=punctual), remembered
+        rows, *opening = side_by_side(self.spark, *(partial(stage, part) for part in inputs))
+        return rows, Opening(*opening)
 
 
 def _end_of_month(number: int) -> Column:

@@ -1,7 +1,9 @@
 """Builders of small transaction logs. Every client, id and amount here is made up for the tests."""
 
+import io
 import random
 import re
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
@@ -80,3 +82,10 @@ def in_release_order(rows: list[dict], hold: timedelta) -> list[dict]:
     waits = [hold if row["kind"] == "withdraw" else timedelta(0) for row in rows]
     keyed = [((row["ts"] + wait, not wait, row["seq"]), row) for row, wait in zip(rows, waits)]
     return [{**row, "effective_at": key[0]} for key, row in sorted(keyed, key=lambda pair: pair[0])]
+
+
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether reading the rows again repeats no parsing, join or aggregate."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    return not re.search("Generate|Join|Aggregate", plan.getvalue())

@@ -12,7 +12,7 @@ from tallyhouse.operators.ledger import feed_journal
 from tallyhouse.plans import settlement
 from tallyhouse.reports import balances
 from tallyhouse.sources.tables import KeyedTable, SnapshotTable
-from tests.logs import START, frame, records, shorthand
+from tests.logs import START, frame, is_plain_scan, records, shorthand
 
 DAY = timedelta(days=1)
 
@@ -123,3 +123,18 @@ def test_a_restatement_keeps_the_closed_balances(spark, tmp_path):
         assert sides == [(1, 3, 2), (3, None, 2)]
         assert stored_totals(spark, tmp_path) == {1: 2, 2: 6, 3: 2}
     assert stored_totals(spark, tmp_path, before=1) == {1: 3, 2: 6}
+
+
+def test_a_monthly_run_gathers_the_inputs_of_its_replay_once(spark, tmp_path, monkeypatch):
+    stored, replay = [], account_updates.ledger.replay
+
+    def note_inputs(rows, opening, **options):
+        if opening:
+            stored.extend(map(is_plain_scan, (rows, opening.accounts, opening.journal)))
+        return replay(rows, opening=opening, **options)
+
+    monkeypatch.setattr(account_updates.ledger, "replay", note_inputs)
+    feed = feed_of(spark, "d1:10@0 w2:4@35", "d1:10@0 w2:10@5 x1@3>40")
+    account_updates.MonthlySettlement(spark, str(tmp_path)).catch_up(feed)
+    assert stored_totals(spark, tmp_path) == {1: 6, 2: 10}
+    assert stored == [True] * 3
