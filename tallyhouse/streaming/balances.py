@@ -11,6 +11,7 @@ from tallyhouse.operators import cleansing
 from tallyhouse.operators.holds import FEED_ORDER, MINIMAL_HOLD, hold_withdrawals
 from tallyhouse.operators.ledger import ACCOUNT_SCHEMA, applied, available_change
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import AppendTable, KeyedTable
 from tallyhouse.streaming.feed import FeedJob
 from tallyhouse.streaming.hold_queue import HoldQueue, last_time
@@ -117,4 +118,5 @@ class WallClockLedger(FeedJob):
         """Post each row as of its first arrival. A redelivery differs from it only in its times."""
         times = ("arrived_at", "effective_at", "turn")
         copies = due.groupBy(*due.drop(*times).columns)
-        self.ledger.post(copies.agg(*(F.min(name).alias(name) for name in times)), step)
+        with Scratch(self.spark) as scratch:
+            self.ledger.post(scratch.stage(copies.agg(*(F.min(name).alias(name) for name in times))), step)

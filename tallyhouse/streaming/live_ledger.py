@@ -45,7 +45,10 @@ class LiveLedger:
         self._last = {name: f"last_{name}" for name in order}
 
     def post(self, rows: DataFrame, step: int) -> DataFrame:
-        """Apply the rows that the journal lacks, upsert their accounts, and return their entries."""
+        """Apply the rows that the journal lacks, upsert their accounts, and return their entries.
+
+        `rows` are read several times, so they should be stored or staged.
+        """
         if not self.journal.commits(before=step):
             return self._record(replay(rows, self.order, census=rows), None, step)
         with Scratch(self.spark) as scratch:

@@ -24,7 +24,7 @@ from tallyhouse.streaming.deadlines import HeldWithdrawals, OverdueDisputes
 from tallyhouse.streaming.files import FileSettlement, Ingestion
 from tallyhouse.streaming.monitors import ClientSessions, FastDisputes, PartnerVolume
 from tests import row_by_row
-from tests.logs import START, arrow_table, frame, records, shorthand
+from tests.logs import START, arrow_table, frame, is_plain_scan, records, shorthand
 from tests.plain_sql import PlainSql, assert_same_rows
 
 HOUR = timedelta(hours=1)
@@ -313,3 +313,18 @@ def test_small_files_are_streamed_many_to_a_task(spark, folders, monkeypatch):
     assert column_values(job.result(), "total") == [(40,)]
     assert tasks == [1]
     assert session.conf.get("spark.sql.files.openCostInBytes") == "4m"
+
+
+def posts_of_stored_rows(monkeypatch, job):
+    """A list that will tell, for each post to the job's ledger, whether its rows were cheap to read again."""
+    stored, post = [], job.ledger.post
+    monkeypatch.setattr(job.ledger, "post", lambda rows, step: stored.append(is_plain_scan(rows)) or post(rows, step))
+    return stored
+
+
+def test_the_wall_clock_ledger_merges_redeliveries_once_per_step(spark, folders, monkeypatch):
+    job = WallClockLedger(spark, *folders)
+    stored = posts_of_stored_rows(monkeypatch, job)
+    deliver(job, shorthand("d1:10 d2:4") * 2)
+    assert column_values(job.result(), "total") == [(14,)]
+    assert stored == [True]
