@@ -1,6 +1,7 @@
 """Monitors of the live feed that need no ledger: hourly volumes, fast disputes and client sessions.
 
-They use Spark's own stateful operators, whose state a watermark keeps to the last few days.
+The first two use Spark's own stateful operators, whose state a watermark keeps to the last few days.
+Sessions are nearly as many as rows, so they are formed per micro-batch, and only open ones are carried over.
 """
 
 from collections.abc import Callable, Iterator
@@ -8,16 +9,17 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import utc
 from tallyhouse.functions.money import MONEY, money_sum
 from tallyhouse.operators.cleansing import TRANSFERS, is_kind
 from tallyhouse.session import local_rows, side_by_side
-from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import AppendTable, IndexedTable, KeyedTable, SnapshotTable, Table
 from tallyhouse.streaming.feed import LATENESS, EventTimeJob
+from tallyhouse.streaming.hold_queue import HoldQueue
 from tallyhouse.streaming.job import Flow
 
 
@@ -55,21 +57,20 @@ class Monitor(EventTimeJob):
     def flows(self) -> list[Flow]:
         return [self.watch(), Flow("side_tables", self.feed(), self.set_aside)]
 
-    def events(self, wanted: Column, *columns: str, end_marks: DataFrame | None = None) -> DataFrame:
+    def events(self, wanted: Column, *columns: str) -> DataFrame:
         """The timely clean rows that are `wanted`, each once, as `seq`, a watermarked `ts` and `columns`.
 
         A sender whose clock runs ahead must not push the watermark past rows still to come. So arrival
         times carry a second watermark, on a branch that yields no rows, and Spark takes the earlier
-        of the two. A row of `end_marks` moves both to the end of time.
+        of the two.
         """
         feed = self.feed()
         rows = _drop_nearby_copies(self.timely(feed).where(wanted).select("seq", "ts", *columns))
         arrivals = feed.select(F.col("received_at").alias("ts"))
 
         def watermarked(times: DataFrame) -> DataFrame:
-            marked = times if end_marks is None else times.unionByName(end_marks, allowMissingColumns=True)
             # The extra second lets in a row that is exactly as late as allowed.
-            return marked.withWatermark("ts", _interval(self.lateness + timedelta(seconds=1)))
+            return times.withWatermark("ts", _interval(self.lateness + timedelta(seconds=1)))
 
         ts, end = F.col("ts"), utc.end_of_time()
         no_rows = watermarked(arrivals).where(ts > end)
@@ -167,21 +168,17 @@ class FastDisputes(Monitor):
 
 
 class ClientSessions(Monitor):
-    """Appends to `sessions` each burst of a client's deposits and withdrawals, once it cannot grow."""
+    """Appends to `sessions` each burst of a client's deposits and withdrawals, once it cannot grow.
+
+    Rows wait in a queue, whose frontier is the watermark, until none can come before them any more. The
+    sessions that later rows may still extend wait in the table `open_sessions`.
+    """
 
     schema = (
         "client bigint, started_at timestamp, ended_at timestamp, "
         f"deposits bigint, withdrawals bigint, deposited {MONEY}, withdrawn {MONEY}"
     )
 
-    # Every task merges its own rows into sessions first, so a busy client shuffles only those. And a
-    # session ends when the watermark passes it, whether or not more rows come.
-    settings = {
-        **Monitor.settings,
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        "spark.sql.streaming.noDataMicroBatches.enabled": "true",
-    }
-
     def __init__(
         self,
         spark: SparkSession,
@@ -193,34 +190,75 @@ class ClientSessions(Monitor):
         super().__init__(spark, inbox, output, lateness)
         self.gap = gap
         self.sessions = AppendTable(spark, f"{output}/sessions")
-        self._end_marks = f"{output}/end_marks"
+        self.queue = HoldQueue(spark, output)
+        self.open_sessions = SnapshotTable(spark, f"{output}/open_sessions")
 
     def main_table(self) -> AppendTable:
         return self.sessions
 
     def close(self) -> None:
         """Move the watermark to the end of time, which finishes every session. No input can follow."""
-        mark = self.spark.range(1, numPartitions=1).select(utc.end_of_time().alias("ts"))
-        mark.write.mode("append").parquet(self._end_marks)
-        self.catch_up()
+        if drained := self.queue.drain():
+            self._extend(*drained)
 
     def watch(self) -> Flow:
-        Folder(self.spark, self._end_marks).make()
-        end_marks = self.spark.readStream.schema("ts timestamp").parquet(self._end_marks)
-        positive = F.col("amount") > 0
-        sessions = (
-            self.events(is_kind(*TRANSFERS), "client", "kind", "amount", end_marks=end_marks)
-            .groupBy("client", F.session_window("ts", _interval(self.gap)))
-            .agg(
-                F.min("ts").alias("started_at"),
-                F.max("ts").alias("ended_at"),
-                F.count_if(is_kind("deposit")).alias("deposits"),
-                F.count_if(is_kind("withdraw")).alias("withdrawals"),
-                money_sum("amount", is_kind("deposit") & positive).alias("deposited"),
-                money_sum("amount", is_kind("withdraw") & positive).alias("withdrawn"),
+        return Flow("sessions", self.feed(), self._handle)
+
+    def _handle(self, batch: DataFrame, step: int) -> None:
+        """Copies of a row share its time, so they either leave the queue with it or come behind the frontier."""
+        in_order = F.unix_micros("ts") >= self.queue.progress(step).frontier
+        transfers = self.timely(batch).where(is_kind(*TRANSFERS) & in_order)
+        arrivals = transfers.select("seq", F.col("ts").alias("effective_at"), "client", "kind", "amount")
+        self._extend(self.queue.advance(arrivals, self.frontier(batch), step), step)
+
+    def _extend(self, due: DataFrame, step: int) -> None:
+        """Add rows that left the queue to the open sessions, and append those that are then finished."""
+        bursts, still_open = _bursts(due.distinct(), self.gap), self.open_sessions.read(before=step)
+        frontier = self.queue.progress(before=step + 1).frontier
+        finished = F.unix_micros("ended_at") + utc.micros(self.gap) < frontier
+        with Scratch(self.spark) as scratch:
+            sessions = scratch.stage(_joined(bursts if still_open is None else bursts.union(still_open), self.gap))
+            side_by_side(
+                self.spark,
+                lambda: self.open_sessions.commit(sessions.where(~finished), step),
+                lambda: self.sessions.commit(sessions.where(finished), step),
             )
+
+
+def _bursts(transfers: DataFrame, gap: timedelta) -> DataFrame:
+    """Each client's rows summed up per period as long as the gap, within which no session can end."""
+    period = utc.floor_div(F.unix_micros("effective_at"), max(1, utc.micros(gap)))
+    positive = F.col("amount") > 0
+    return (
+        transfers.groupBy("client", period.alias("period"))
+        .agg(
+            F.min("effective_at").alias("started_at"),
+            F.max("effective_at").alias("ended_at"),
+            F.count_if(is_kind("deposit")).alias("deposits"),
+            F.count_if(is_kind("withdraw")).alias("withdrawals"),
+            money_sum("amount", is_kind("deposit") & positive).alias("deposited"),
+            money_sum("amount", is_kind("withdraw") & positive).alias("withdrawn"),
+        )
+        .drop("period")
+    )
+
+
+def _joined(bursts: DataFrame, gap: timedelta) -> DataFrame:
+    """Sessions from bursts that do not overlap. However busy a client is, it has only one new burst per period."""
+    in_order = Window.partitionBy("client").orderBy("started_at")
+    after_gap = utc.micros_between(F.lag("ended_at").over(in_order), "started_at") > utc.micros(gap)
+    return (
+        bursts.withColumn("after_gap", after_gap)
+        .withColumn("session", F.count_if("after_gap").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("client", "session")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            *(F.sum(name).alias(name) for name in ("deposits", "withdrawals")),
+            *(money_sum(name).alias(name) for name in ("deposited", "withdrawn")),
         )
-        return Flow("sessions", sessions.drop("session_window"), _sink(self.sessions, self.sessions.commit))
+        .drop("session")
+    )
 
 
 def _sink(table: Table, write: Callable[[DataFrame, int], object]) -> Callable[[DataFrame, int], None]:

@@ -328,3 +328,17 @@ def test_the_wall_clock_ledger_merges_redeliveries_once_per_step(spark, folders,
     deliver(job, shorthand("d1:10 d2:4") * 2)
     assert column_values(job.result(), "total") == [(14,)]
     assert stored == [True]
+
+
+def test_an_open_session_is_carried_as_one_row_through_a_crash(spark, folders, monkeypatch):
+    job = ClientSessions(spark, *folders, lateness=timedelta(minutes=10))
+    rows = shorthand("d1:1@0 d2:2@31 d3:4@45 d4:8@85 d5:16@75>85 d6:32@116", unit=timedelta(minutes=1))
+    deliver(job, rows[:4] * 2)
+    assert column_values(job.result(), "deposits", "deposited") == [(1, 1)]
+    assert column_values(job.open_sessions.read(), "deposits", "deposited") == [(2, 6)]
+
+    arrive(job, rows)
+    crash_after(monkeypatch, job, job.sessions)
+    for _ in range(2):
+        job.close()
+        assert column_values(job.result(), "deposits", "deposited") == [(1, 1), (1, 32), (4, 30)]
