@@ -30,7 +30,7 @@ from tallyhouse.operators import payouts
 from tallyhouse.operators.cleansing import CLAIMS, TRANSFERS, deliveries, is_kind
 from tallyhouse.operators.holds import FEED_ORDER, STANDARD_HOLD, Hold, hold_micros, hold_withdrawals
 from tallyhouse.operators.payout_scan import DUPLICATE, PAID
-from tallyhouse.operators.timeline import Timeline, count, first, latest, per_key, total
+from tallyhouse.operators.timeline import SLICE, SlicedTimeline, Timeline, count, first, latest, per_key, total
 
 BALANCES = ("available", "held", "total", "locked")
 ACCOUNT_SCHEMA = f"client bigint, available {MONEY}, held {MONEY}, total {MONEY}, locked boolean"
@@ -198,17 +198,27 @@ def journals_by_hold(
     """Some `columns` of a raw feed's journal under each of several holds, told apart by their key as `setting`.
 
     Deposits and claims fare the same under every hold, so only the withdrawals are decided anew.
+    An ordinary account is shuffled once, and its rows are copied for the holds within its task.
+
     The holds already spread a busy account over tasks, and slicing would move each copy of its rows
     several more times. So its journal under one hold is sliced only beyond a core's share of the work.
     """
     keys_and_holds = (part for key, hold in holds.items() for part in (F.lit(key), hold_micros(hold)))
     settings = F.explode(F.create_map(*keys_and_holds)).alias("setting", "hold")
     clean = deliveries(feed).drop("received_at", "partner_id")
-    claims = per_key(clean, ["client"], ["ts", "seq"], _decide_claims, distinct=True, census=feed, first_within=["tx"])
-    held = _under_each_hold(claims, settings, columns)
     decide = partial(_decide_withdrawals, columns=("setting", *columns), withdrawals_only=withdrawals_only)
     census, cores = feed.select("client", settings), feed.sparkSession.sparkContext.defaultParallelism
-    return per_key(held, ["client", "setting"], FEED_ORDER, decide, census=census, shares=cores)
+
+    def replay_each(part: DataFrame, timeline: Timeline) -> DataFrame:
+        held, keys = _under_each_hold(_decide_claims(part, timeline), settings, columns), ["client", "setting"]
+        if isinstance(timeline, SlicedTimeline):
+            return per_key(held.drop(SLICE), keys, FEED_ORDER, decide, census=census, shares=cores)
+        return decide(held, Timeline(keys, FEED_ORDER))
+
+    order = ["ts", "seq"]
+    return per_key(
+        clean, ["client"], order, replay_each, distinct=True, census=feed, first_within=["tx"], fan_out=len(holds)
+    )
 
 
 def _under_each_hold(claims: DataFrame, settings: Column, columns: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from tallyhouse.jobs.publishing import feed_balances
 from tallyhouse.operators import ledger, payouts
 from tallyhouse.plans import common
 from tallyhouse.plans.catalog import QUERIES
-from tallyhouse.reports import summaries
+from tallyhouse.reports import hold_studies, summaries
 from tallyhouse.sources.scratch import Scratch
 from tests.logs import frame, shorthand
 
@@ -85,3 +85,9 @@ def test_a_busy_account_is_not_sliced_again_under_each_of_many_holds(spark, slic
     journals = ledger.journals_by_hold(feed, holds, ["available"])
     assert dict(journals.groupBy("setting").min("available").collect()) == {1: -5, 2: -5, 3: -5, 4: 0, 5: 0, 6: 0}
     assert not sliced
+
+
+def test_rows_are_copied_for_the_holds_after_their_only_shuffle(spark, tiny_dir, plan_of):
+    plan = plan_of(ledger.journals_by_hold(common.feed(spark, tiny_dir), hold_studies.CANDIDATE_HOLDS, ["available"]))
+    assert operators(plan, "Exchange") == 1
+    assert not re.search(r"hashpartitioning\([^)]*setting", plan)
