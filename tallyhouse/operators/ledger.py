@@ -132,6 +132,7 @@ def replay(
     census: DataFrame | None = None,
     columns: Sequence[str] = (),
     withdrawals_only: bool = False,
+    with_withdrawals: bool = True,
 ) -> DataFrame:
     """The journal: each row once, with its `pos`, `outcome`, amount `moved` and `BALANCES` after it.
 
@@ -140,14 +141,18 @@ def replay(
     only the new rows. `census` is as for `timeline.per_key`.
 
     Spark cannot prune rows or columns through the payout scan, so it is cheaper to ask here for just some
-    `columns`, or for `withdrawals_only`, than to select them afterwards.
+    `columns`, or for `withdrawals_only`, than to select them afterwards. For a ledger of deposits and claims
+    alone, turn off `with_withdrawals`: the journal is that of those rows, and none of them leaves the JVM.
     """
     columns = columns or (*rows.columns, "pos", "outcome", "moved", *BALANCES)
+    if not with_withdrawals:
+        rows = rows.where(~is_kind("withdraw"))
     if opening:
         rows, order = _with_opening(rows, order, account, opening)
 
     def decide(part: DataFrame, timeline: Timeline) -> DataFrame:
-        return _decide_withdrawals(_decide_claims(part, timeline), timeline, columns, withdrawals_only)
+        claims = _decide_claims(part, timeline)
+        return _decide_withdrawals(claims, timeline, columns, withdrawals_only, with_withdrawals)
 
     return per_key(rows, account, order, decide, distinct=True, census=census, first_within=["tx"])
 
@@ -314,11 +319,12 @@ def _running_funds(rows: DataFrame, timeline: Timeline) -> DataFrame:
 
 
 def _decide_withdrawals(
-    rows: DataFrame, timeline: Timeline, columns: Sequence[str], withdrawals_only: bool
+    rows: DataFrame, timeline: Timeline, columns: Sequence[str], withdrawals_only: bool, has_requests: bool = True
 ) -> DataFrame:
     """Complete the journal of rows whose claims are decided."""
     wanted = _running_funds(rows, timeline).where(is_kind("withdraw") if withdrawals_only else ~is_kind("opening"))
-    decided = payouts.decide(wanted, timeline, *columns, "kind", "outcome", "moved", "held", "locked")
+    kept = (*columns, "kind", "outcome", "moved", "held", "locked")
+    decided = payouts.decide(wanted, timeline, *kept, has_requests=has_requests)
     moved = F.expr(f"if(verdict = {PAID}, amount, moved)")
     return decided.withColumns({"outcome": F.expr(_OUTCOME), "moved": moved, **_shown_funds()}).select(*columns)
 

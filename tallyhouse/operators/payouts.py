@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, DecimalType, StructField, StructType
 
 from tallyhouse.functions.money import SMALLEST
-from tallyhouse.operators.payout_scan import PAID, REFUSED, SCAN_INPUT, scan_requests, scan_to_ends
+from tallyhouse.operators.payout_scan import NO_REQUEST, PAID, REFUSED, SCAN_INPUT, scan_requests, scan_to_ends
 from tallyhouse.operators.timeline import SLICE, SlicedTimeline, Timeline, min_slice_rows, total
 from tallyhouse.session import local_rows
 from tallyhouse.sources.scratch import Scratch, stage
@@ -50,11 +50,14 @@ class Trial(NamedTuple):
         return spent if self.high is None else min(spent, self.high)
 
 
-def decide(rows: DataFrame, timeline: Timeline, *columns: str) -> DataFrame:
+def decide(rows: DataFrame, timeline: Timeline, *columns: str, has_requests: bool = True) -> DataFrame:
     """Each row's `verdict` and the funds `available` after it, with its `amount` and those `columns` that it has.
 
-    `rows` have `tx`, `amount`, and the `request`, `retry` and `funds` of `scan_requests`.
+    `rows` have `tx`, `amount`, and the `request`, `retry` and `funds` of `scan_requests`. Rows that are known
+    to hold no request pay nothing out, so all their funds are available.
     """
+    if not has_requests:
+        return rows.withColumns({"verdict": F.lit(NO_REQUEST).cast(ByteType()), "available": F.col("funds")})
     return _scan(_scannable(rows, timeline, columns), timeline.group).withColumn("available", F.expr("funds - spent"))
 
 

@@ -31,7 +31,7 @@ class OrderedLedgerJob(EventTimeJob):
         super().__init__(spark, inbox, output, lateness)
         self.hold = hold
         self.queue = HoldQueue(spark, output)
-        self.ledger = LiveLedger(spark, output, FEED_ORDER)
+        self.ledger = LiveLedger(spark, output, FEED_ORDER, with_withdrawals="withdraw" in self.kinds)
 
     def report(self, entries: DataFrame, step: int) -> None:
         """Write the job's own tables from the entries that a step added to the journal."""

@@ -9,8 +9,9 @@ could not be decided rightly any more, so it goes to the table `out_of_order` in
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ledger import BALANCES, REMEMBERED, Opening, applied, closing_columns, replay
@@ -33,9 +34,19 @@ class Accounts(KeyedTable):
 
 
 class LiveLedger:
-    """The tables `journal`, `accounts` and `out_of_order`, for rows ordered by `order` and known by `identity`."""
-
-    def __init__(self, spark: SparkSession, output: str, order: Sequence[str], identity: Sequence[str] = ("seq",)):
+    """The tables `journal`, `accounts` and `out_of_order`, for rows ordered by `order` and known by `identity`.
+
+    `with_withdrawals` is as for `replay`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        order: Sequence[str],
+        identity: Sequence[str] = ("seq",),
+        with_withdrawals: bool = True,
+    ):
         self.spark = spark
         self.order = order
         self.identity = list(identity)
@@ -43,6 +54,7 @@ class LiveLedger:
         self.accounts = Accounts(spark, f"{output}/accounts", ["client"])
         self.out_of_order = AppendTable(spark, f"{output}/out_of_order")
         self._last = {name: f"last_{name}" for name in order}
+        self._replay = partial(replay, order=order, with_withdrawals=with_withdrawals)
 
     def post(self, rows: DataFrame, step: int) -> DataFrame:
         """Apply the rows that the journal lacks, upsert their accounts, and return their entries.
@@ -50,16 +62,16 @@ class LiveLedger:
         `rows` are read several times, so they should be stored or staged.
         """
         if not self.journal.commits(before=step):
-            return self._record(replay(rows, self.order, census=rows), None, step)
+            return self._record(self._replay(rows, census=rows), None, step)
         with Scratch(self.spark) as scratch:
             related, clients = side_by_side(
                 self.spark,
                 lambda: scratch.stage(self.journal.lookup(rows, step)),
                 lambda: scratch.stage(self.accounts.read_clients(step, only=rows)),
             )
-            in_order, behind = self._by_order(rows.join(related, self.identity, "left_anti"), clients)
+            in_order, behind = self._unseen(rows, related, clients, scratch)
             opening = Opening(clients.where("total IS NOT NULL"), related)
-            journal = replay(in_order.select(*rows.columns), self.order, opening=opening, census=rows)
+            journal = self._replay(in_order, opening=opening, census=rows)
             entries, _ = side_by_side(
                 self.spark,
                 lambda: self._record(journal, clients, step),
@@ -67,12 +79,22 @@ class LiveLedger:
             )
         return entries
 
-    def _by_order(self, unseen: DataFrame, clients: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that follow their client's last posted one, and those that belong before it."""
-        placed = join_evenly(unseen, clients.select("client", *self._last.values()), ["client"], "left")
+    def _unseen(
+        self, rows: DataFrame, related: DataFrame, clients: DataFrame, scratch: Scratch
+    ) -> tuple[DataFrame, DataFrame]:
+        """The new rows that follow their client's last posted one, and those that belong before it.
+
+        A row beyond every related entry and every client's last row is both new and in order, so only
+        the other rows are joined with those tables.
+        """
+        identity, order = self.identity[0], self.order[0]
+        is_clear = _beyond(identity, related, identity) & _beyond(order, clients, self._last[order])
+        unseen = rows.where(~is_clear).join(related, self.identity, "left_anti")
+        placed = scratch.stage(join_evenly(unseen, clients.select("client", *self._last.values()), ["client"], "left"))
         # For a new client every field of `last` is null, and in a struct that sorts before any value.
         last = F.struct(*(F.col(stored).alias(name) for name, stored in self._last.items()))
-        return placed.where(F.struct(*self.order) > last), placed.where(F.struct(*self.order) <= last)
+        following = placed.where(F.struct(*self.order) > last).select(*rows.columns)
+        return rows.where(is_clear).unionByName(following), placed.where(F.struct(*self.order) <= last)
 
     def _record(self, journal: DataFrame, clients: DataFrame | None, step: int) -> DataFrame:
         self.journal.commit(journal, step)
@@ -84,3 +106,9 @@ class LiveLedger:
         figures = [F.sum("applied_rows").alias("applied_rows"), *(F.max_by(name, "pos").alias(name) for name in last)]
         self.accounts.upsert(states.groupBy("client").agg(*closing_columns(), *figures), step)
         return entries
+
+
+def _beyond(column: str, stored: DataFrame, stored_column: str) -> Column:
+    """Whether a column exceeds every value of a stored one. It is never null, and lets scans skip row groups."""
+    value, greatest = F.col(column), stored.agg(F.max(stored_column)).first()[0]
+    return value.isNotNull() if greatest is None else value.isNotNull() & (value > greatest)

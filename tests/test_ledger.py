@@ -176,3 +176,9 @@ def test_a_busy_client_whose_rows_are_all_rejected(spark, slicing):
 def test_a_negative_hold_is_refused(spark):
     with pytest.raises(ValueError, match="negative"):
         hold_withdrawals(frame(spark, [], CLEAN), timedelta(seconds=-1))
+
+
+def test_a_ledger_without_withdrawals_matches_the_brute_force_ledger(spark, either_path):
+    rows = random_log(9, 600, chargebacks=0.01, ids=60)
+    journal = replay(frame(spark, rows, CLEAN), ["seq"], with_withdrawals=False)
+    assert by_seq(records(journal)) == by_seq(row_by_row.journal([row for row in rows if row["kind"] != "withdraw"]))

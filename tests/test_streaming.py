@@ -12,19 +12,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.functions.utc import EPOCH
+from tallyhouse.operators import payouts
 from tallyhouse.plans import common, streams
 from tallyhouse.session import input_bytes, side_by_side
 from tallyhouse.sources import landing
 from tallyhouse.sources.inputs import read_table
 from tallyhouse.sources.scratch import stage
-from tallyhouse.streaming import balances
+from tallyhouse.streaming import balances, live_ledger
 from tallyhouse.streaming.backfill import WAVES, backfill_feed, backfill_files, in_waves
 from tallyhouse.streaming.balances import AccountAlerts, LiveBalances, WallClockLedger
 from tallyhouse.streaming.deadlines import HeldWithdrawals, OverdueDisputes
 from tallyhouse.streaming.files import FileSettlement, Ingestion
 from tallyhouse.streaming.monitors import ClientSessions, FastDisputes, PartnerVolume
 from tests import row_by_row
-from tests.logs import START, arrow_table, frame, is_plain_scan, records, shorthand
+from tests.logs import CLEAN, START, arrow_table, frame, is_plain_scan, random_log, records, shorthand
 from tests.plain_sql import PlainSql, assert_same_rows
 
 HOUR = timedelta(hours=1)
@@ -342,3 +343,25 @@ def test_an_open_session_is_carried_as_one_row_through_a_crash(spark, folders, m
     for _ in range(2):
         job.close()
         assert column_values(job.result(), "deposits", "deposited") == [(1, 1), (1, 32), (4, 30)]
+
+
+def test_only_rows_that_may_be_out_of_order_are_joined_with_their_accounts(spark, tmp_path, monkeypatch):
+    joined, join = [], live_ledger.join_evenly
+    monkeypatch.setattr(live_ledger, "join_evenly", lambda *given: joined.extend(records(given[0])) or join(*given))
+    ledger, rows = live_ledger.LiveLedger(spark, str(tmp_path), ["seq"]), random_log(1, 60)
+    rows[10]["client"] = 99
+    ledger.post(frame(spark, rows[:10] + rows[11:30], CLEAN), 0)
+    ledger.post(frame(spark, rows, CLEAN), 2)
+    assert [row["seq"] for row in joined] == [10]
+    expected = sorted((entry["seq"], entry["outcome"], entry["total"]) for entry in row_by_row.journal(rows))
+    assert column_values(ledger.journal.read(), "seq", "outcome", "total") == expected
+
+
+def test_watching_disputes_sends_no_row_through_the_payout_scan(spark, folders, monkeypatch):
+    scanned, scan = [], payouts._scan
+    monkeypatch.setattr(payouts, "_scan", lambda *given: scanned.extend(given[0].inputFiles()) or scan(*given))
+    job = OverdueDisputes(spark, *folders)
+    deliver(job, shorthand("d1:5@0 d2:3@0 x1@1 d3:1@900"))
+    assert column_values(job.result(), "dispute_seq", "amount") == [(1003, 5)]
+    assert column_values(job.ledger.accounts.read(), "available", "held", "total") == [(3, 5, 8)]
+    assert not [path for path in scanned if job.output in path]
