@@ -3,7 +3,7 @@
 import time
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY
@@ -18,6 +18,9 @@ from tallyhouse.streaming.hold_queue import HoldQueue, last_time
 from tallyhouse.streaming.job import Flow
 from tallyhouse.streaming.live_ledger import LiveLedger
 
+# What `alerts` needs of a journal.
+_ALERT_INPUT = ("seq", "client", "tx", "ts", "pos", "kind", "outcome", "moved", "available", "total")
+
 
 class LiveBalances(FeedJob):
     """Keeps the table `accounts` current for a feed that arrives in `seq` order, with no hold."""
@@ -55,16 +58,18 @@ class AccountAlerts(LiveBalances):
 
     def _post(self, batch: DataFrame, step: int) -> DataFrame:
         entries = super()._post(batch, step)
-        self.alerts.commit(alerts(entries, self.ledger.accounts.read(before=step)), step)
+        with Scratch(self.spark) as scratch:
+            notable = scratch.stage(entries.where(_crosses_zero() | applied("chargeback")).select(*_ALERT_INPUT))
+            charged_back = self.ledger.accounts.read(before=step, only=notable.where(applied("chargeback")))
+            self.alerts.commit(alerts(notable, charged_back), step)
         return entries
 
 
 def alerts(entries: DataFrame, accounts_before: DataFrame | None = None) -> DataFrame:
     """The journal entries that take available funds across zero or first lock their account."""
     details = F.struct("seq", "client", "tx", "ts", "available", "total")
-    overdrawn, was_overdrawn = F.col("available") < 0, F.col("available") - available_change() < 0
-    crossings = entries.where(overdrawn != was_overdrawn).select(
-        details.alias("entry"), F.when(overdrawn, "overdrawn").otherwise("recovered").alias("alert")
+    crossings = entries.where(_crosses_zero()).select(
+        details.alias("entry"), F.when(F.col("available") < 0, "overdrawn").otherwise("recovered").alias("alert")
     )
     locks = entries.where(applied("chargeback")).groupBy("client").agg(F.min_by(details, "pos").alias("entry"))
     if accounts_before is not None:
@@ -73,6 +78,11 @@ def alerts(entries: DataFrame, accounts_before: DataFrame | None = None) -> Data
     return both.select("seq", "client", "tx", "ts", "alert", "available", "total")
 
 
+def _crosses_zero() -> Column:
+    available = F.col("available")
+    return (available < 0) != (available < available_change())
+
+
 class WallClockLedger(FeedJob):
     """Keeps `accounts` current for a feed without usable times, holding withdrawals by the wall clock.
 

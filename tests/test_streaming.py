@@ -365,3 +365,20 @@ def test_watching_disputes_sends_no_row_through_the_payout_scan(spark, folders,
     assert column_values(job.result(), "dispute_seq", "amount") == [(1003, 5)]
     assert column_values(job.ledger.accounts.read(), "available", "held", "total") == [(3, 5, 8)]
     assert not [path for path in scanned if job.output in path]
+
+
+def test_alerts_are_drawn_from_notable_entries_and_their_accounts_alone(spark, folders, monkeypatch):
+    job = AccountAlerts(spark, *folders)
+    troubled, calm = shorthand("d1:10 w2:8 x1 c1 x1 c1"), shorthand("d1:5 w2:5 d3:1", client=2)
+    deliver(job, troubled[:4] + calm[:1])
+    merged, read = [], job.ledger.accounts.read
+
+    def note_accounts(*given, **options):
+        accounts = read(*given, **options)
+        merged.extend(column_values(accounts, "client"))
+        return accounts
+
+    monkeypatch.setattr(job.ledger.accounts, "read", note_accounts)
+    deliver(job, troubled[4:] + calm[1:])
+    assert column_values(job.result(), "seq", "alert") == [(1003, "overdrawn"), (1004, "locked")]
+    assert merged == [(1,)]
