@@ -27,6 +27,9 @@ class LiveBalances(FeedJob):
 
     schema = f"{ACCOUNT_SCHEMA}, applied_rows bigint"
 
+    # The ledger's rows are narrow, so their count bounds an Arrow batch. A limit in bytes is checked after every row.
+    settings = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         super().__init__(spark, inbox, output)
         self.ledger = LiveLedger(spark, output, ["seq"])
@@ -41,7 +44,7 @@ class LiveBalances(FeedJob):
         side_by_side(self.spark, lambda: self._post(batch, step), lambda: self.set_aside(batch, step))
 
     def _post(self, batch: DataFrame, step: int) -> DataFrame:
-        return self.ledger.post(cleansing.deliveries(batch), step)
+        return self.ledger.post(cleansing.deliveries(batch), step, census=batch)
 
 
 class AccountAlerts(LiveBalances):

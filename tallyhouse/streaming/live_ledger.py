@@ -56,22 +56,24 @@ class LiveLedger:
         self._last = {name: f"last_{name}" for name in order}
         self._replay = partial(replay, order=order, with_withdrawals=with_withdrawals)
 
-    def post(self, rows: DataFrame, step: int) -> DataFrame:
+    def post(self, rows: DataFrame, step: int, census: DataFrame | None = None) -> DataFrame:
         """Apply the rows that the journal lacks, upsert their accounts, and return their entries.
 
-        `rows` are read several times, so they should be stored or staged.
+        `rows` are read several times, so they should be stored or staged, or else come with a `census`:
+        a table that is cheap to read and has the `client` and `tx` of all of them, and perhaps of a few more.
         """
+        census = rows if census is None else census
         if not self.journal.commits(before=step):
-            return self._record(self._replay(rows, census=rows), None, step)
+            return self._record(self._replay(rows, census=census), None, step)
         with Scratch(self.spark) as scratch:
             related, clients = side_by_side(
                 self.spark,
-                lambda: scratch.stage(self.journal.lookup(rows, step)),
-                lambda: scratch.stage(self.accounts.read_clients(step, only=rows)),
+                lambda: scratch.stage(self.journal.lookup(census, step)),
+                lambda: scratch.stage(self.accounts.read_clients(step, only=census)),
             )
             in_order, behind = self._unseen(rows, related, clients, scratch)
             opening = Opening(clients.where("total IS NOT NULL"), related)
-            journal = self._replay(in_order, opening=opening, census=rows)
+            journal = self._replay(in_order, opening=opening, census=census)
             entries, _ = side_by_side(
                 self.spark,
                 lambda: self._record(journal, clients, step),
@@ -104,7 +106,8 @@ class LiveLedger:
         if clients is not None:
             states = states.unionByName(clients.withColumn("pos", F.lit(0)))
         figures = [F.sum("applied_rows").alias("applied_rows"), *(F.max_by(name, "pos").alias(name) for name in last)]
-        self.accounts.upsert(states.groupBy("client").agg(*closing_columns(), *figures), step)
+        closing = states.groupBy("client").agg(*closing_columns(), *figures, F.max("pos").alias("posted"))
+        self.accounts.upsert(closing.where("posted > 0").drop("posted"), step)
         return entries
 
 

@@ -382,3 +382,20 @@ def test_alerts_are_drawn_from_notable_entries_and_their_accounts_alone(spark, f
     deliver(job, troubled[4:] + calm[1:])
     assert column_values(job.result(), "seq", "alert") == [(1003, "overdrawn"), (1004, "locked")]
     assert merged == [(1,)]
+
+
+def test_earlier_entries_are_looked_up_without_parsing_the_batch(spark, folders, monkeypatch):
+    job = LiveBalances(spark, *folders)
+    active, garbled = shorthand("d1:10 x1"), shorthand("d1:5 d1:junk", client=2)
+    deliver(job, [active[0], garbled[0]])
+    plain, lookup = [], job.ledger.journal.lookup
+
+    def note_plan(ids, step):
+        plain.append(is_plain_scan(ids))
+        return lookup(ids, step)
+
+    monkeypatch.setattr(job.ledger.journal, "lookup", note_plan)
+    deliver(job, [active[1], garbled[1]])
+    assert plain == [True]
+    assert column_values(job.result(), "client", "available", "held", "applied_rows") == [(1, 0, 10, 2), (2, 5, 0, 1)]
+    assert column_values(job.ledger.accounts.read_commit(2), "client") == [(1,)]
